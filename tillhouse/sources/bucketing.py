@@ -1,0 +1,59 @@
+"""Bucketed Parquet folders, which join on their key without being shuffled.
+
+Spark learns of bucketing from its catalog only. Each call therefore registers the folder as an
+external table for a moment; dropping an external table leaves its files alone.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse import settings
+from tillhouse.entities import Schema
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.frames import ddl, input_bytes
+
+# Fewer buckets would starve readers of tasks, and Spark allows no more by default.
+MIN_BUCKETS = 32
+MAX_BUCKETS = 100_000
+
+_PREFIX = "buckets-"
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write rows below a path: bucketed by key if they are large, as plain files otherwise."""
+    spark = rows.sparkSession
+    buckets = min(input_bytes(rows) // settings.bucket_bytes(spark), MAX_BUCKETS)
+    if buckets < MIN_BUCKETS:
+        return rows.write.parquet(path)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    with _passing_table(spark) as table:
+        writer.saveAsTable(table, format="parquet", path=f"{path}/{_PREFIX}{buckets}")
+
+
+def read_bucketed(folder: Folder, schema: Schema, keys: Sequence[str]) -> DataFrame:
+    """Read what ``write_bucketed`` wrote."""
+    spark = folder.spark
+    name = next(iter(folder.names(_PREFIX)), None)
+    if name is None:
+        return spark.read.schema(ddl(schema)).parquet(folder.path)
+    columns = ", ".join(f"`{key}`" for key in keys)
+    with _passing_table(spark) as table:
+        spark.sql(
+            f"""CREATE TABLE {table} ({ddl(schema)}) USING parquet
+            CLUSTERED BY ({columns}) SORTED BY ({columns})
+            INTO {int(name.removeprefix(_PREFIX))} BUCKETS LOCATION :location""",
+            args={"location": (folder / name).path},
+        )
+        return spark.table(table).select(*schema)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    table = f"tillhouse_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
