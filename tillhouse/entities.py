@@ -53,7 +53,7 @@ class Entity:
     @cached_property
     def cleaned(self) -> dict[str, Column]:
         """Each column's cleaned value, as an expression over the raw columns."""
-        return {field.name: field.clean(F.col(field.name)) for field in self.fields}
+        return {f.name: f.clean(F.col(f.name)).alias(f.name) for f in self.fields}
 
     @cached_property
     def first_failure(self) -> Column:

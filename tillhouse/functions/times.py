@@ -32,7 +32,8 @@ def instant(moment: date | None) -> Column:
     """A literal UTC time; a bare date means its midnight."""
     if isinstance(moment, datetime) and moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    text = f"'{moment.isoformat()}'" if moment else "NULL"
+    return F.expr(f"CAST({text} AS timestamp_ntz)")
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -47,4 +47,5 @@ class Lake:
         return self.keyed("silver", name or entity.name, entity.schema, entity.keys)
 
     def quarantine(self, entity: Entity, name: str | None = None) -> BatchLog:
-        return self.log("quarantine", name or entity.name, entity.schema | {REASON: "string"})
+        schema = entity.schema | {REASON: "string"}
+        return self.log("silver", name or f"{entity.name}_quarantine", schema)

@@ -44,7 +44,7 @@ def valid_versions(bronze: DataFrame, entity: Entity) -> DataFrame:
 def _judged(rows: DataFrame, entity: Entity, raw_columns: Sequence[str]) -> DataFrame:
     # Spark copies a projected expression into every filter that uses it, which would parse each
     # amount and time several times. Filters do not move past a generator, so it is parsed once.
-    values = F.struct(*[entity.cleaned[name].alias(name) for name in raw_columns])
-    kept = [name for name in rows.columns if name not in raw_columns]
-    cleaned = rows.select(*kept, F.inline(F.array(values)))
-    return cleaned.select(*rows.columns, entity.first_failure.alias(REASON))
+    values = F.struct(*[entity.cleaned[name] for name in raw_columns])
+    columns = [f"_clean.`{name}`" if name in raw_columns else f"`{name}`" for name in rows.columns]
+    cleaned = rows.withColumn("_clean", F.explode(F.array(values))).selectExpr(*columns)
+    return cleaned.withColumn(REASON, entity.first_failure)

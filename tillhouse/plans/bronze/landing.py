@@ -38,7 +38,7 @@ class LandingIngest:
         self.tracking = lake.log("control", f"{name}_file_tracking", TRACKING_SCHEMA | _LINE_COUNTS)
         self.bronze = lake.log("bronze", name, entity.raw_schema | _FILE)
         self.malformed = lake.log(
-            "quarantine", f"{name}_lines", _FILE | {"line_no": "int", "line": "string"}
+            "bronze", f"{name}_line_quarantine", _FILE | {"line_no": "int", "line": "string"}
         )
 
     def attempts(self) -> DataFrame:

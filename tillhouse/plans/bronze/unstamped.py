@@ -13,7 +13,7 @@ from tillhouse.sources.tables import BatchLog
 def unstamped_table(lake: Lake, entity: Entity) -> BatchLog:
     """The raw unstamped rows of a source, equal ones stored together with their ``copies``."""
     schema = entity.raw_schema | {"copies": "bigint", REASON: "string"}
-    return lake.log("quarantine", f"{entity.name}_unstamped", schema)
+    return lake.log("silver", f"{entity.name}_unstamped_quarantine", schema)
 
 
 def quarantine_unstamped(lake: Lake, entity: Entity, bronze: DataFrame) -> None:

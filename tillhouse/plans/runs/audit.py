@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import utc_now
 from tillhouse.lake import Lake
-from tillhouse.sources.frames import one_row
+from tillhouse.sources.frames import ddl, no_rows, one_row
 from tillhouse.sources.inputs import AUDIT_SCHEMA
 
 STARTED, SUCCESS, FAILED = "Started", "Success", "Failed"
@@ -20,16 +20,17 @@ log = logging.getLogger(__name__)
 
 
 class AuditLog:
+    """Each event has a folder of its own, so any number of runs can log at the same time."""
+
     def __init__(self, lake: Lake):
         self._spark = lake.spark
-        self._events = lake.log("control", "audit_log", AUDIT_SCHEMA)
-
-    @property
-    def path(self) -> str:
-        return self._events.folder.path
+        self.folder = lake.folder("control", "audit_log")
 
     def read(self) -> DataFrame:
-        return self._events.read().select(*AUDIT_SCHEMA)
+        if not self.folder.exists():
+            return no_rows(self._spark, AUDIT_SCHEMA)
+        reader = self._spark.read.schema(ddl(AUDIT_SCHEMA))
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     @contextmanager
     def run(self, pipeline_name: str, source_name: str, run_id: str | None = None) -> Iterator[str]:
@@ -47,10 +48,12 @@ class AuditLog:
         self._record(run_id, SUCCESS)
 
     def _record(self, run_id: str, status: str, **details: str) -> None:
+        now = utc_now()
         event = {
             "run_id": run_id,
             "activity_name": _ACTIVITIES[status],
             "status": status,
-            "logged_at": utc_now(),
+            "logged_at": now,
         }
-        self._events.append(one_row(self._spark, AUDIT_SCHEMA, event | details))
+        files = self.folder / now.date().isoformat() / uuid.uuid4().hex
+        one_row(self._spark, AUDIT_SCHEMA, event | details).write.parquet(files.path)

@@ -1,12 +1,11 @@
 """Warehouse runs: stage a source, merge it into silver, and export typed files for a warehouse."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import settings
 from tillhouse.concurrency import side_by_side
 from tillhouse.entities import CUSTOMERS, INVENTORY, Entity, Schema
 from tillhouse.functions.numbers import integer
@@ -18,8 +17,6 @@ from tillhouse.plans.silver.load import LoadResult, SilverLoad
 from tillhouse.sources.inputs import Location, read_bronze
 from tillhouse.sources.tables import Snapshot
 
-_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
-
 
 @dataclass(frozen=True)
 class WarehouseLoad:
@@ -75,7 +72,8 @@ class WarehouseLoad:
 
     def _export_typed(self, lake: Lake, silver: DataFrame) -> None:
         typed = [_as_type(F.col(name), kind).alias(name) for name, kind in self.export_types.items()]
-        with _int96_timestamps(lake.spark):
+        # Warehouse loaders expect INT96 timestamps, which Spark offers as a session setting only.
+        with settings.overridden(lake.spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
             lake.snapshot("exports", self.silver_export).overwrite(silver.select(*typed))
 
 
@@ -92,7 +90,7 @@ WAREHOUSE_CUSTOMERS = WarehouseLoad(
     },
     staging_table="customers",
     silver_table="customers",
-    error_table="customers",
+    error_table="customers_quarantine",
     silver_export="customers_silver",
     error_export="customers_rejected",
 )
@@ -109,7 +107,7 @@ WAREHOUSE_INVENTORY = WarehouseLoad(
     },
     staging_table="inventory",
     silver_table="inventory",
-    error_table="inventory",
+    error_table="inventory_quarantine",
     silver_export="inventory_silver",
     error_export="inventory_rejected",
 )
@@ -124,14 +122,3 @@ def _as_type(value: Column, kind: str) -> Column:
     if kind == "timestamp":
         return with_zone(value.cast("timestamp_ntz"))
     return value.try_cast(kind)
-
-
-@contextmanager
-def _int96_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Warehouse loaders expect INT96, which Spark offers as a session setting only."""
-    usual = spark.conf.get(_TIMESTAMP_ENCODING)
-    spark.conf.set(_TIMESTAMP_ENCODING, "INT96")
-    try:
-        yield
-    finally:
-        spark.conf.set(_TIMESTAMP_ENCODING, usual)

@@ -11,9 +11,10 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.entities import STAMP, Entity
 from tillhouse.lake import Lake
 from tillhouse.operators.merge import unseen
-from tillhouse.operators.validation import REASON, accepted, judge_latest, rejected
+from tillhouse.operators.validation import REASON, judge_latest, rejected
 from tillhouse.operators.watermarks import DEFAULT_WATERMARK, stamped
-from tillhouse.sources.frames import cached
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.frames import ddl
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import BATCH, BatchLog
 
@@ -66,13 +67,19 @@ class SilverLoad:
         if until and until < watermark:
             raise ValueError("stopping before the watermark would bring back older versions")
         start = watermark - lookback
-        with cached(judge_latest(stamped(bronze, start, until), self.entity)) as judged:
-            total, invalid, newest = judged.agg(F.count("*"), F.count(REASON), F.max(STAMP)).first()
-            side_by_side(
+        judged = judge_latest(stamped(bronze, start, until), self.entity)
+        with self.silver.upserting(judged, wanted=F.isnull(REASON)) as (valid, rejects):
+            (total, invalid, newest), earlier = side_by_side(
                 bronze.sparkSession,
-                lambda: self._merge(judged, total),
-                lambda: self.set_aside(rejected(judged), start),
+                self._read(valid, rejects).agg(F.count("*"), F.count(REASON), F.max(STAMP)).first,
+                lambda: self._quarantined_after(start),
             )
+            if earlier is None:
+                self.quarantine.adopt(rejects)
+            else:
+                self.quarantine.append(unseen(self._read(rejects), earlier, list(self.entity.schema)))
+        if self.merge_rejected:
+            self.silver.upsert(rejected(judged))
         result = LoadResult(
             source_name=self.entity.name,
             old_watermark=watermark,
@@ -84,18 +91,17 @@ class SilverLoad:
         log.info("%s", result)
         return result
 
-    def set_aside(self, invalid: DataFrame, stamped_after: datetime) -> None:
-        """Append a run's rejects to quarantine, less those that an earlier run has put there."""
-        earlier = stamped(self.quarantine.read(), stamped_after)
-        fresh = unseen(invalid, earlier, list(self.entity.schema))
-        self.quarantine.append(fresh.hint("rebalance"))
-
     def rejects(self) -> DataFrame:
         """The quarantine table, with the number of the run that added each row."""
         return self.quarantine.read().select(F.col(BATCH).alias("run_no"), *self.quarantine.schema)
 
-    def _merge(self, judged: DataFrame, total_rows: int) -> None:
-        if total_rows:
-            self.silver.upsert(judged.drop(REASON) if self.merge_rejected else accepted(judged))
-        else:
-            self.silver.create_if_missing()
+    def _quarantined_after(self, start: datetime) -> DataFrame | None:
+        """Rejects that this run may meet again. There are some after a restart or a lookback."""
+        if not self.quarantine.batches():
+            return None
+        earlier = stamped(self.quarantine.read(), start)
+        return None if earlier.isEmpty() else earlier
+
+    def _read(self, *folders: Folder) -> DataFrame:
+        reader = folders[0].spark.read.schema(ddl(self.quarantine.schema))
+        return reader.parquet(*[folder.path for folder in folders])

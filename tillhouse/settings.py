@@ -1,5 +1,8 @@
 """Tuning settings, read from the Spark session. They change how work is split, never results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
@@ -23,3 +26,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """Spark's own broadcast limit; negative if broadcasting is off."""
     return spark._jconf.autoBroadcastJoinThreshold()
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    usual = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)

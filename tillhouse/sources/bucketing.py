@@ -7,6 +7,7 @@ external table for a moment; dropping an external table leaves its files alone.
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,35 +20,53 @@ from tillhouse.sources.frames import ddl, input_bytes
 MIN_BUCKETS = 32
 MAX_BUCKETS = 100_000
 
-_PREFIX = "buckets-"
-
-
-def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Write rows below a path: bucketed by key if they are large, as plain files otherwise."""
-    spark = rows.sparkSession
-    buckets = min(input_bytes(rows) // settings.bucket_bytes(spark), MAX_BUCKETS)
-    if buckets < MIN_BUCKETS:
-        return rows.write.parquet(path)
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    with _passing_table(spark) as table:
-        writer.saveAsTable(table, format="parquet", path=f"{path}/{_PREFIX}{buckets}")
-
-
-def read_bucketed(folder: Folder, schema: Schema, keys: Sequence[str]) -> DataFrame:
-    """Read what ``write_bucketed`` wrote."""
-    spark = folder.spark
-    name = next(iter(folder.names(_PREFIX)), None)
-    if name is None:
-        return spark.read.schema(ddl(schema)).parquet(folder.path)
-    columns = ", ".join(f"`{key}`" for key in keys)
-    with _passing_table(spark) as table:
-        spark.sql(
-            f"""CREATE TABLE {table} ({ddl(schema)}) USING parquet
-            CLUSTERED BY ({columns}) SORTED BY ({columns})
-            INTO {int(name.removeprefix(_PREFIX))} BUCKETS LOCATION :location""",
-            args={"location": (folder / name).path},
-        )
-        return spark.table(table).select(*schema)
+_MARK = "_buckets-"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How rows are spread over files: in hash buckets of their key, or freely if there are none."""
+
+    keys: Sequence[str]
+    buckets: int = 0
+
+    @classmethod
+    def suited_to(cls, rows: DataFrame, keys: Sequence[str]) -> "Layout":
+        buckets = min(input_bytes(rows) // settings.bucket_bytes(rows.sparkSession), MAX_BUCKETS)
+        return cls(keys, buckets if buckets >= MIN_BUCKETS else 0)
+
+    @classmethod
+    def of(cls, folder: Folder, keys: Sequence[str]) -> "Layout":
+        marks = folder.names(_MARK)
+        return cls(keys, int(marks[0].removeprefix(_MARK)) if marks else 0)
+
+    def write(self, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+        if not self.buckets:
+            rows.write.parquet(folder.path, partitionBy=list(partition_by))
+            return
+        arranged = rows.repartition(self.buckets, *self.keys)
+        writer = arranged.write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
+        with _passing_table(folder.spark) as table:
+            writer.saveAsTable(table, "parquet", partitionBy=list(partition_by), path=folder.path)
+
+    def mark(self, folder: Folder) -> None:
+        """Note the layout beside the files, where ``of`` finds it."""
+        if self.buckets:
+            (folder / f"{_MARK}{self.buckets}").create()
+
+    def read(self, folder: Folder, schema: Schema) -> DataFrame:
+        spark = folder.spark
+        if not self.buckets:
+            return spark.read.schema(ddl(schema)).parquet(folder.path)
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        with _passing_table(spark) as table:
+            spark.sql(
+                f"""CREATE TABLE {table} ({ddl(schema)}) USING parquet
+                CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS
+                LOCATION :location""",
+                args={"location": folder.path},
+            )
+            return spark.table(table).select(*schema)
 
 
 @contextmanager

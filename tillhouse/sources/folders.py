@@ -1,21 +1,23 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Folder:
     """A path, reached through Hadoop with the session's settings and credentials."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
+        self.spark = spark
+        self.path = path
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", parent=self)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -24,7 +26,7 @@ class Folder:
         """The direct children whose names start with a prefix; none if the folder is missing."""
         if not self.exists():
             return []
-        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        wanted = self._java("org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
         children = self._file_system.listStatus(self._hadoop_path, wanted)
         return [child.getPath().getName() for child in children]
 
@@ -37,6 +39,10 @@ class Folder:
         qualified = self._file_system.makeQualified(self._hadoop_path).toString()
         return Folder(self.spark, qualified)._hadoop_path.toUri().toString()
 
+    def create(self) -> None:
+        """Make the folder unless it is there."""
+        self._file_system.mkdirs(self._hadoop_path)
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that nothing has yet, in one step."""
         if target.exists():
@@ -50,8 +56,14 @@ class Folder:
             self._file_system.rename(strayed._hadoop_path, self._hadoop_path)
             raise FileExistsError(target.path)
 
-    def create(self) -> None:
-        self._file_system.mkdirs(self._hadoop_path)
+    @contextmanager
+    def workspace(self) -> Iterator["Folder"]:
+        """A new subfolder that readers ignore. What is still in it at the end is removed."""
+        child = self / f"_pending-{uuid.uuid4().hex}"
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
 
     def new_temporary_child(self) -> "Folder":
         """Make a subfolder with a fresh name. It alone is removed when the application ends."""
@@ -60,11 +72,16 @@ class Folder:
         self._file_system.deleteOnExit(child._hadoop_path)
         return child
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._hadoop_path.getFileSystem(settings)

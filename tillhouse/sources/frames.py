@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import settings
 from tillhouse.entities import Schema
 from tillhouse.functions.times import instant
 
@@ -15,9 +16,14 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the schema's columns, in its order and with its types."""
+    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in schema.items()])
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) `{name}`" for name, kind in schema.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def one_row(spark: SparkSession, schema: Schema, values: Mapping[str, object]) -> DataFrame:
@@ -46,7 +52,10 @@ def input_bytes(rows: DataFrame) -> int:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several actions. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise even a few rows keep all shuffle partitions, and are written as that many files.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings.overridden(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,15 +1,16 @@
 """Upserts on Parquet, which Spark's ``MERGE INTO`` does not support."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Schema
 from tillhouse.operators import merge
-from tillhouse.sources.bucketing import read_bucketed, write_bucketed
+from tillhouse.sources.bucketing import Layout
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.frames import no_rows
+from tillhouse.sources.frames import conformed, no_rows
 from tillhouse.sources.tables import BATCH, BatchLog
 
 DELETED = "is_deleted"
@@ -23,13 +24,15 @@ class KeyedTable:
     """A table with one row per key: a base, and the change sets written since.
 
     An upsert writes only its own rows, so it costs what the batch costs, however large the
-    table is. Reading is an anti join and a union. Every write is one numbered version, published
-    in one step; files never change, so earlier versions stay readable. Of two jobs that write at
-    the same time, the slower one fails without effect. A null key matches no other key.
+    table is. Reading is an anti join and a union; a large base is bucketed by key, so that it is
+    not shuffled for this. A null key matches no other key.
+
+    Every write is one numbered version, published in one step. Files never change, so earlier
+    versions stay readable. Of two writes at a time, the slower one raises ``FileExistsError``.
     """
 
     def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str]):
-        self.spark = folder.spark
+        self.folder = folder
         self.schema = schema
         self.keys = list(keys)
         self._bases = BatchLog(folder / "base", schema)
@@ -46,13 +49,14 @@ class KeyedTable:
         """The rows now, or as of a version. A missing table has no rows."""
         base, change_sets = self._parts(version)
         if not base:
-            return no_rows(self.spark, self.schema)
-        rows = read_bucketed(self._bases.batch_folder(base), self.schema, self.keys)
+            return no_rows(self.folder.spark, self.schema)
+        files = self._bases.batch_folder(base)
+        rows = Layout.of(files, self.keys).read(files, self.schema)
         if not change_sets:
             return rows
         changes = self._changes.read(change_sets)
         last = merge.last_writes(changes, self.keys, BATCH) if len(change_sets) > 1 else changes
-        written = last.where(~F.col(DELETED)).select(*self.schema)
+        written = last.where(f"{DELETED} IS NOT TRUE").drop(DELETED, BATCH)
         return merge.without_keys(rows, changes, self.keys).unionByName(written)
 
     def replaced_since(self, version: int) -> bool:
@@ -64,16 +68,16 @@ class KeyedTable:
         """The rows that later writes inserted, rewrote or deleted; all rows after a replace."""
         if self.replaced_since(version):
             return self.read()
-        return self._changes.read(range(version + 1, self.version() + 1)).select(*self.schema)
+        return self._changes.read(range(version + 1, self.version() + 1)).drop(DELETED, BATCH)
 
     def create_if_missing(self) -> None:
         """Store version 0: the table's columns without rows."""
         if not self.exists():
-            self._write_base(no_rows(self.spark, self.schema), 0)
+            self._bases.append(no_rows(self.folder.spark, self.schema), batch=0)
 
     def replace(self, rows: DataFrame) -> None:
         with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            self._write_base(unique, self.version() + 1)
+            self._write(self._bases, unique, self.version() + 1)
 
     def upsert(
         self, rows: DataFrame, delete_where: str = "false", after_version: int | None = None
@@ -81,13 +85,12 @@ class KeyedTable:
         """Replace whole rows by key and insert the others, creating the table if need be.
 
         Rows that meet the SQL condition ``delete_where`` remove their key instead. A source that
-        repeats a key raises ``DuplicateKeyError`` and changes nothing. If the rows were derived
-        from ``after_version`` and that is no longer the latest, ``FileExistsError`` is raised.
+        repeats a key raises ``DuplicateKeyError`` and changes nothing. ``after_version`` is the
+        version that the rows were derived from, which must still be the latest.
         """
-        deleted = F.expr(delete_where).eqNullSafe(True)
         version = self.version() if after_version is None else after_version
         with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            self._write_changes(unique.withColumn(DELETED, deleted), version + 1)
+            self._write_changes(unique.withColumn(DELETED, F.expr(delete_where)), version + 1)
 
     def upsert_columns(self, rows: DataFrame, update: Sequence[str], insert: Sequence[str]) -> None:
         """Upsert the listed columns only. Others keep their value, and are null in new rows."""
@@ -96,11 +99,36 @@ class KeyedTable:
             changes = merge.column_changes(self.read(version), unique, self.keys, update, insert)
             self._write_changes(changes.withColumn(DELETED, F.lit(False)), version + 1)
 
+    @contextmanager
+    def upserting(self, rows: DataFrame, wanted: Column) -> Iterator[tuple[Folder, Folder]]:
+        """Upsert the wanted rows and set the others aside, computing all of them just once.
+
+        Both parts are written in one pass, and their folders are yielded. When the block ends
+        without an error, the first becomes the next version, unless it is empty. The rows must
+        have the table's types.
+        """
+        version = self.version() + 1
+        log = self._bases if version == 1 else self._changes
+        layout = self._layout(log, rows)
+        with self.folder.workspace() as files:
+            with merge.refusing_repeated_keys(rows, self.keys) as unique:
+                layout.write(unique.withColumn("wanted", wanted.eqNullSafe(True)), files, ["wanted"])
+            kept, set_aside = files / "wanted=true", files / "wanted=false"
+            has_rows = kept.exists()
+            kept.create()
+            set_aside.create()
+            yield kept, set_aside
+            if has_rows:
+                layout.mark(kept)
+                log.adopt(kept, version)
+        self.create_if_missing()
+        self._fold_if_worthwhile()
+
     def fold(self) -> None:
         """Write the current rows as a new base, so that reading is a plain scan again."""
         _, change_sets = self._parts()
         if change_sets:
-            self._write_base(self.read(change_sets[-1]), change_sets[-1])
+            self._write(self._bases, self.read(change_sets[-1]), change_sets[-1])
 
     def obsolete_folders(self, keep_from: int | None = None) -> list[str]:
         """Folders that no version from ``keep_from`` on needs, for a retention policy to act on."""
@@ -115,20 +143,26 @@ class KeyedTable:
         base = max((n for n in self._bases.batches() if n <= limit), default=0)
         return base, [n for n in self._changes.batches() if base < n <= limit]
 
-    def _write_base(self, rows: DataFrame, version: int) -> None:
-        rows = self._bases.conformed(rows)
-        self._bases.publish(lambda path: write_bucketed(rows, path, self.keys), version)
+    def _layout(self, log: BatchLog, rows: DataFrame) -> Layout:
+        return Layout.suited_to(rows, self.keys) if log is self._bases else Layout(self.keys)
+
+    def _write(self, log: BatchLog, rows: DataFrame, version: int) -> None:
+        layout = self._layout(log, rows)
+        with self.folder.workspace() as files:
+            layout.write(conformed(rows, log.schema), files)
+            layout.mark(files)
+            log.adopt(files, version)
 
     def _write_changes(self, changes: DataFrame, version: int) -> None:
         if version == 1:
-            return self._write_base(changes.where(~F.col(DELETED)), version)
-        self._changes.publish(self._changes.conformed(changes).write.parquet, version)
-        if self._worth_folding():
-            self.fold()
+            self._write(self._bases, changes.where(f"{DELETED} IS NOT TRUE"), version)
+        else:
+            self._write(self._changes, changes, version)
+            self._fold_if_worthwhile()
 
-    def _worth_folding(self) -> bool:
+    def _fold_if_worthwhile(self) -> None:
         base, change_sets = self._parts()
-        if len(change_sets) < FOLD_AT_CHANGE_SETS:
-            return False
-        changed_bytes = sum(self._changes.batch_folder(n).size() for n in change_sets)
-        return changed_bytes >= FOLD_AT_SHARE * self._bases.batch_folder(base).size()
+        if len(change_sets) >= FOLD_AT_CHANGE_SETS:
+            changed_bytes = sum(self._changes.batch_folder(n).size() for n in change_sets)
+            if changed_bytes >= FOLD_AT_SHARE * self._bases.batch_folder(base).size():
+                self.fold()

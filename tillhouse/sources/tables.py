@@ -1,14 +1,13 @@
 """Plain Parquet tables: one that only grows, and one that is replaced as a whole."""
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillhouse.entities import Schema
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.frames import ddl, no_rows
+from tillhouse.sources.frames import conformed, ddl, no_rows
 
 BATCH = "batch"
 
@@ -48,25 +47,21 @@ class BatchLog:
         Naming the batch makes a replay, such as that of a streaming micro-batch, harmless.
         """
         if batch is None or not self.batch_folder(batch).exists():
-            self.publish(self.conformed(rows).write.parquet, batch)
+            with self.folder.workspace() as files:
+                conformed(rows, self.schema).write.parquet(files.path)
+                self.adopt(files, batch)
 
-    def publish(self, write: Callable[[str], None], batch: int | None = None) -> None:
-        """Let ``write`` fill a path, then expose that as the given batch or the next free one."""
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        write(pending.path)
+    def adopt(self, files: Folder, batch: int | None = None) -> None:
+        """Make freshly written files the next free batch, or a given one that must be free."""
         while True:
             number = self.last_batch() + 1 if batch is None else batch
             try:
-                return pending.rename_to(self.batch_folder(number))
+                files.rename_to(self.batch_folder(number))
+                return
             except FileExistsError:
                 if batch is not None:
                     raise
 
-    def conformed(self, rows: DataFrame) -> DataFrame:
-        """Exactly the table's columns, in its order and with its types."""
-        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        return rows.selectExpr(*casts)
-
 
 @dataclass(frozen=True)
 class Snapshot:

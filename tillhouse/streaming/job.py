@@ -1,10 +1,12 @@
 """What all streaming jobs share: reading a folder as a stream, checkpoints and triggers."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse import settings
 from tillhouse.entities import Schema
 from tillhouse.lake import Lake
 from tillhouse.sources.frames import ddl
@@ -27,6 +29,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    query_settings: Mapping[str, str] = {}
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -52,7 +55,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.lake.folder("checkpoints", self.name).path)
             .foreachBatch(self.apply)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with settings.overridden(self.lake.spark, self.query_settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""

@@ -47,15 +47,14 @@ class LiveSales(_OrderKeeper):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.quarantine = lake.quarantine(SALES, self.name)
+        self.quarantine = lake.quarantine(SALES, f"{self.name}_quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            side_by_side(
-                batch.sparkSession,
-                lambda: self.keep_newest(batch),
-                lambda: self.quarantine.append(rejected(batch), batch_id),
-            )
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.keep_newest(batch),
+            lambda: self.quarantine.append(rejected(batch), batch_id),
+        )
 
     def read(self) -> DataFrame:
         return self.orders.read().drop(RAW)

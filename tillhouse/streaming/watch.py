@@ -22,11 +22,13 @@ from tillhouse.streaming.job import StreamJob
 class IngestionQuality(StreamJob):
     """Rows and invalid rows per source over a sliding window; takes one stream per entity.
 
-    The state is one small row per source and window. It grows with the calendar, not the data.
+    The state is one small row per source and window. It grows with the calendar and not with the
+    data, so two state stores hold it on a cluster of any size; rows are counted before the shuffle.
     """
 
     name = "ingestion_quality"
     output_mode = "update"
+    query_settings = {"spark.sql.shuffle.partitions": "2"}
 
     def __init__(
         self, lake: Lake, entities: Sequence[Entity], length: str = "24 hours", slide: str = "6 hours"
