@@ -1,11 +1,42 @@
 """Comparing Spark results with DuckDB's: names, types and rows, in any order."""
 
 import math
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.catalog import Query
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows as sorted tuples with nulls last, or as plain values for a single column."""
+    chosen = rows.select(*columns or rows.columns).collect()
+    ordered = sorted(map(tuple, chosen), key=lambda row: [(value is None, value) for value in row])
+    return [row[0] for row in ordered] if len(columns) == 1 else ordered
+
+
+@contextmanager
+def running(
+    request: pytest.FixtureRequest, queries: Mapping[str, Query], spark: SparkSession, folder: str
+) -> Iterator[dict[str, Future]]:
+    """Start the queries that the selected tests name, several at a time to fill idle cores."""
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -13,7 +44,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
@@ -21,10 +52,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -2,11 +2,11 @@
 
 import logging
 from dataclasses import asdict
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from tillhouse.entities import Schema
 from tillhouse.lake import Lake
-from tillhouse.sources.frames import one_row
+from tillhouse.sources.frames import from_records
 
 log = logging.getLogger(__name__)
 
@@ -18,9 +18,10 @@ class Stored:
     schema: ClassVar[Schema]
 
     def save(self, lake: Lake) -> None:
-        lake.snapshot("models", self.table).overwrite(one_row(lake.spark, self.schema, asdict(self)))
+        row = from_records(lake.spark, self.schema, asdict(self))
+        lake.snapshot("models", self.table).overwrite(row)
         log.info("%s", self)
 
     @classmethod
-    def load(cls, lake: Lake):
+    def load(cls, lake: Lake) -> Self:
         return cls(**lake.snapshot("models", cls.table).read().first().asDict())

@@ -1,9 +1,13 @@
 """What a source's rules make of its bronze rows: rejects, repairs, conflicts and delays."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES, STAMP, Entity
+from tillhouse.functions.text import identifier
 from tillhouse.functions.times import instant, micros_between, month_of
 from tillhouse.operators.ranking import FREQUENCY, histogram, values_at_ranks
 from tillhouse.operators.skew import lookup
@@ -59,24 +63,22 @@ def reconciliation(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 def key_conflicts(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Keys that are spelled in several ways, or have different rows tied at their latest stamp."""
-    key = ["record_key", "store_key"]
     rows = stamped(bronze).dropna(subset=entity.keys)
-    # Level by level, each step counts what the one before has made distinct.
-    per_spelling = (
+    # Few keys are padded, so their spellings are listed apart and the plain one is just noted.
+    is_plain = reduce(and_, [F.col(k).cast("string") == identifier(F.col(k)) for k in entity.keys])
+    padded = rows.where(~is_plain).select(*entity.keys).distinct().select(*reported_key(entity))
+    per_stamp = (
         rows.distinct()
-        .groupBy(*entity.keys, STAMP)
-        .count()
-        .groupBy(*entity.keys)
-        .agg(F.max(STAMP).alias(STAMP), F.max_by("count", STAMP).alias("count"))
+        .groupBy(*reported_key(entity), STAMP)
+        .agg(F.count("*").alias("rows"), F.max(is_plain.cast("int")).alias("plain"))
     )
     return (
-        per_spelling.groupBy(*reported_key(entity), STAMP)
-        .agg(F.count("*").alias("spellings"), F.sum("count").alias("count"))
-        .groupBy(*key)
+        per_stamp.unionByName(padded, allowMissingColumns=True)
+        .groupBy(*padded.columns)
         .agg(
-            F.sum("spellings").alias("spellings"),
+            (F.max("plain") + F.count_if(F.isnull(STAMP))).alias("spellings"),
             F.max(STAMP).alias("latest_time"),
-            F.max_by("count", STAMP).alias("tied_rows"),
+            F.max_by("rows", STAMP).alias("tied_rows"),
         )
         .where("spellings > 1 OR tied_rows > 1")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import STAMP, Entity
 from tillhouse.functions.times import epoch_micros, micros_between
 from tillhouse.operators.ordered import sum_before, with_running
+from tillhouse.operators.skew import lookup
 from tillhouse.operators.watermarks import or_default
 from tillhouse.plans.runs.audit import FAILED, STARTED, SUCCESS
 from tillhouse.sources.scratch import materialize
@@ -98,12 +99,12 @@ def backlog_by_job(control: DataFrame, bronze: Mapping[Entity, DataFrame]) -> Da
         .agg(or_default(stored).alias("watermark"), stored.isNull().alias("is_default"))
         .withColumn("is_stale", F.col("watermark") < furthest)
     )
-    stamps = [rows.select(F.lit(e.name).alias("source"), STAMP) for e, rows in bronze.items()]
-    deliveries = reduce(DataFrame.unionByName, stamps).groupBy("source", STAMP).count()
-    waiting = (F.col("source") == F.col("source_name")) & (F.col(STAMP) > F.col("watermark"))
+    stamps = [rows.select(F.lit(e.name).alias("source_name"), STAMP) for e, rows in bronze.items()]
+    deliveries = reduce(DataFrame.unionByName, stamps).groupBy("source_name", STAMP).count()
+    waiting = lookup(deliveries, jobs, "source_name", how="inner").where(f"{STAMP} > watermark")
     has_table = F.col("source_name").isin([entity.name for entity in bronze])
     return (
-        jobs.join(deliveries, waiting, "left")
+        jobs.unionByName(waiting, allowMissingColumns=True)
         .groupBy(*jobs.columns)
         .agg(F.when(has_table, F.coalesce(F.sum("count"), F.lit(0))).alias("pending_rows"))
     )

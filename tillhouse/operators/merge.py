@@ -40,10 +40,9 @@ def last_writes(changes: DataFrame, keys: Sequence[str], sequence: str) -> DataF
 
 
 def newer_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """The source rows whose key is new, or whose ``by`` exceeds that of the target's row."""
-    stored = target.select(*keys, F.col(by).alias("_stored"))
-    compared = source.join(stored, list(keys), "left")
-    return compared.where(F.isnull("_stored") | (F.col(by) > F.col("_stored"))).drop("_stored")
+    """The source rows whose ``by`` exceeds that of every target row with their key."""
+    outdated = _same_key(keys) & (F.col(f"new.`{by}`") <= F.col(f"old.`{by}`"))
+    return source.alias("new").join(target.alias("old"), outdated, "left_anti")
 
 
 def column_changes(
@@ -68,10 +67,9 @@ def column_changes(
         on_insert = F.col(f"new.`{name}`") if name in (*keys, *insert) else F.lit(None)
         return F.when(matched, on_match).otherwise(on_insert).alias(name)
 
-    same_key = F.expr(" AND ".join(f"new.`{key}` = old.`{key}`" for key in keys))
     return (
         source.alias("new")
-        .join(target.withColumn("_matched", F.lit(True)).alias("old"), same_key, "left")
+        .join(target.withColumn("_matched", F.lit(True)).alias("old"), _same_key(keys), "left")
         .where(~(matched & alike([*keys, *update], "new", "old")))
         .select(*[merged(name) for name in target.columns])
     )
@@ -96,5 +94,9 @@ def refusing_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> Iterator[Dat
         raise
 
 
+def _same_key(keys: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"new.`{key}` = old.`{key}`" for key in keys))
+
+
 def _has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, map(F.isnotnull, keys))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse import settings
 from tillhouse.operators.merge import alike
-from tillhouse.sources.frames import estimated_bytes
+from tillhouse.sources.frames import estimated_bytes, local_rows
 
 PIECES = "_pieces"
 
 # A key is hot when it would fill more than this part of an even shuffle partition.
 _PIECES_PER_PARTITION = 4
+# Key sizes are estimated from about this many rows of the smallest key that could be hot.
+_ROWS_COUNTED = 200
 
 
 @dataclass(frozen=True)
@@ -33,24 +35,31 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count rows by key, reading only the key columns.
+    """Estimate the size of each key in one pass over the key columns.
 
-    At most four keys per shuffle partition can be hot, whatever the size of the data. That bound
-    is what makes them safe to fetch and to broadcast.
+    The estimate only decides how work is split; every row is processed either way. At most four
+    keys per shuffle partition can be hot, whatever the size of the data. That bound is what
+    makes them safe to fetch and to broadcast.
     """
     spark = rows.sparkSession
     most = _PIECES_PER_PARTITION * settings.shuffle_partitions(spark)
     least_rows = settings.hot_key_rows(spark)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias(PIECES))
-    largest = counts.where(F.col(PIECES) > least_rows).orderBy(F.desc(PIECES)).take(most)
+    least_count = min(least_rows, _ROWS_COUNTED)
+    counted = rows.select(*keys).sample(least_count / least_rows, seed=0)
+    counts = counted.groupingSets([list(keys), []], *keys).agg(F.count("*").alias(PIECES))
+    total_first = [F.desc(PIECES), F.grouping_id().desc()]
+    largest = counts.where(F.col(PIECES) > least_count).orderBy(*total_first).take(most + 1)
     if not largest:
         return None
-    piece_rows = max(least_rows, rows.count() / most)
-    hot = [(*key, math.ceil(count / piece_rows)) for *key, count in largest if count > piece_rows]
+    piece = max(least_count, largest.pop(0)[PIECES] / most)
+    hot = [(*key, math.ceil(count / piece)) for *key, count in largest if count > piece]
     if not hot:
         return None
-    table = spark.createDataFrame(hot, counts.schema).coalesce(1)
-    return HotKeys(keys, table, sum(pieces for *_, pieces in hot))
+    return HotKeys(keys, local_rows(spark, counts.schema, hot), sum(pieces for *_, pieces in hot))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
 
 
 def lookup(
@@ -66,7 +75,7 @@ def lookup(
     shuffled, with the rows of hot keys salted and their table rows copied to every salt. In a
     chain of lookups, ``keys_from`` names the rows before any join, where keys are cheap to count.
     """
-    if estimated_bytes(table) <= settings.broadcast_bytes(rows.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
     if hot is None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.entities import STAMP
 from tillhouse.functions.times import instant
 
+WATERMARK = "last_watermark_value"
+
 # The watermark of a source that was never loaded.
 DEFAULT_WATERMARK = datetime(1900, 1, 1)
 
@@ -31,4 +33,5 @@ def stored_watermark(control: DataFrame, **names: str) -> datetime:
     """
     for column, name in names.items():
         control = control.where(F.col(column) == name)
-    return control.agg(F.max("last_watermark_value")).first()[0] or DEFAULT_WATERMARK
+    greatest = control.select(WATERMARK).dropna().orderBy(F.desc(WATERMARK)).first()
+    return greatest[WATERMARK] if greatest else DEFAULT_WATERMARK

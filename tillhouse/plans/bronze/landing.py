@@ -11,8 +11,9 @@ from tillhouse.functions import csv_text
 from tillhouse.functions.times import instant
 from tillhouse.lake import Lake
 from tillhouse.operators.merge import without_keys
-from tillhouse.sources.frames import cached, no_rows
+from tillhouse.sources.frames import no_rows
 from tillhouse.sources.inputs import TRACKING_SCHEMA
+from tillhouse.sources.scratch import spooled
 
 LOADED = "Loaded"
 
@@ -62,7 +63,7 @@ class LandingIngest:
     def _load_claimed(self, landing: DataFrame, batch: int) -> None:
         claimed = self._claims.read([batch]).select("file_name", STAMP)
         names = [field.name for field in self._entity.fields]
-        with cached(_lines(landing.join(claimed, "file_name"), len(names))) as lines:
+        with spooled(_lines(landing.join(claimed, "file_name"), len(names))) as lines:
             fields = csv_text.fields_of(F.col("line"), names).alias("fields")
             rows = (
                 lines.where("sound")

@@ -1,11 +1,8 @@
 """The gold jobs run end to end on a data folder, each into a scratch lake of its own."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.datasets import Dataset
 from tillhouse.entities import CUSTOMERS, PRODUCTS, SALES
 from tillhouse.lake import Lake
@@ -19,9 +16,9 @@ from tillhouse.plans.gold.dimensions import (
     DIMENSIONS,
     Dimension,
 )
+from tillhouse.plans.gold.star import load_star_sources
 from tillhouse.plans.gold.summary import ORDERS_VERSION, DailySummary
-from tillhouse.plans.silver.load import SilverLoad
-from tillhouse.plans.silver.queries import Replay
+from tillhouse.plans.silver.replay import Replay
 
 
 def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,9 @@ def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact's snapshot, built from stored silver orders and stored dimensions."""
-    return fact.build_fact(load_star_sources(spark, data_dir))
+    lake = Lake.scratch(spark)
+    load_star_sources(lake, Dataset(spark, data_dir).bronze)
+    return fact.build_fact(lake)
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,22 +97,6 @@ def daily_sales_incremental_refresh(spark: SparkSession, data_dir: str) -> DataF
     return summary.read().withColumn("refreshed", refreshed).drop(ORDERS_VERSION)
 
 
-def load_star_sources(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake with silver orders and the three dimensions, each after a first load."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-
-    def load_dimension(dimension: Dimension) -> None:
-        SilverLoad.into(lake, dimension.entity).run(data.bronze(dimension.entity))
-        dimension.update(lake)
-
-    side_by_side(
-        spark,
-        lambda: SilverLoad.into(lake, SALES).run(data.bronze(SALES)),
-        *[partial(load_dimension, dimension) for dimension in DIMENSIONS],
-    )
-    return lake
-
-
 def _refreshed_twice(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     lake = Lake.scratch(spark)
     replay = Replay(Dataset(spark, data_dir), lake, dimension.entity)

@@ -7,7 +7,7 @@ from tillhouse.functions.numbers import finite_sum, is_finite
 from tillhouse.lake import Lake
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.keyed import KeyedTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import spooled
 
 ORDERS_VERSION = "orders_version"
 
@@ -48,15 +48,15 @@ class DailySummary:
         if self._orders.replaced_since(seen):
             self.table.replace(_totals(orders, version).where("order_count > 0"))
             return
-        touched = materialize(self._cells_touched_since(seen))
-        members = lookup(orders, touched, "cell", how="left_semi")
-        totals = _totals(members.unionByName(touched, allowMissingColumns=True), version)
-        self.table.upsert(totals, delete_where="order_count = 0")
+        with spooled(self._cells_touched_since(seen)) as touched:
+            members = lookup(orders, touched, "cell", how="left_semi")
+            totals = _totals(members.unionByName(touched, allowMissingColumns=True), version)
+            self.table.upsert(totals, delete_where="order_count = 0")
 
     def _version_seen(self) -> int:
         if not self.table.exists():
             return 0
-        return self.table.read().agg(F.max(ORDERS_VERSION)).first()[0] or 0
+        return self.table.writes().agg(F.max(ORDERS_VERSION)).first()[0] or 0
 
     def _cells_touched_since(self, version: int) -> DataFrame:
         keys = self._orders.keys

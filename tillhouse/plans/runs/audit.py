@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import utc_now
 from tillhouse.lake import Lake
-from tillhouse.sources.frames import ddl, no_rows, one_row
+from tillhouse.sources.frames import ddl, from_records, no_rows
 from tillhouse.sources.inputs import AUDIT_SCHEMA
 
 STARTED, SUCCESS, FAILED = "Started", "Success", "Failed"
@@ -56,4 +56,4 @@ class AuditLog:
             "logged_at": now,
         }
         files = self.folder / now.date().isoformat() / uuid.uuid4().hex
-        one_row(self._spark, AUDIT_SCHEMA, event | details).write.parquet(files.path)
+        from_records(self._spark, AUDIT_SCHEMA, event | details).write.parquet(files.path)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ from tillhouse.plans.runs.audit import AuditLog
 from tillhouse.plans.runs.control import ControlTable
 from tillhouse.plans.silver.load import LoadResult, SilverLoad
 from tillhouse.sources import inputs
-from tillhouse.sources.frames import one_row
+from tillhouse.sources.frames import from_records
 from tillhouse.sources.inputs import Location
 
 REPORT_SCHEMA = {
@@ -40,6 +40,7 @@ def run_source(
     entity: Entity,
     bronze: Location,
     lookback: timedelta = timedelta(0),
+    until: datetime | None = None,
     control: ControlTable | None = None,
     run_id: str | None = None,
 ) -> LoadResult:
@@ -53,7 +54,7 @@ def run_source(
     with AuditLog(lake).run(job, entity.name, run_id):
         watermark = control.watermark(entity.name)
         rows = inputs.read_bronze_after(lake.spark, bronze, entity, watermark - lookback)
-        result = SilverLoad.into(lake, entity).run(rows, watermark, lookback=lookback)
+        result = SilverLoad.into(lake, entity).run(rows, watermark, until, lookback)
         control.store(entity.name, job, result.new_watermark)
     return result
 
@@ -90,7 +91,7 @@ def run_all(
     gold_rows = refresh_gold(lake)
     for report in reports:
         report["gold_rows"] = gold_rows.get(report["source_name"])
-    return reduce(DataFrame.union, [one_row(lake.spark, REPORT_SCHEMA, r) for r in reports])
+    return from_records(lake.spark, REPORT_SCHEMA, *reports)
 
 
 def _run_and_count(

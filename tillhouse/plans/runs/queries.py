@@ -11,11 +11,11 @@ from tillhouse.datasets import Dataset
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.times import watermark_text
 from tillhouse.lake import Lake
-from tillhouse.operators.watermarks import stamped
-from tillhouse.plans.runs.control import WATERMARK, ControlTable, newest_stamps
+from tillhouse.operators.watermarks import WATERMARK, stamped
+from tillhouse.plans.runs.control import ControlTable, newest_stamps
 from tillhouse.plans.runs.incremental import run_all
 from tillhouse.plans.runs.warehouse import WAREHOUSE_CUSTOMERS, WAREHOUSE_INVENTORY, WarehouseLoad
-from tillhouse.plans.silver.queries import Replay
+from tillhouse.plans.silver.replay import Replay
 
 
 def run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,18 +68,21 @@ class SilverLoad:
             raise ValueError("stopping before the watermark would bring back older versions")
         start = watermark - lookback
         judged = judge_latest(stamped(bronze, start, until), self.entity)
-        with self.silver.upserting(judged, wanted=F.isnull(REASON)) as (valid, rejects):
+        wanted = F.isnull(REASON) | self.merge_rejected
+        with self.silver.upserting(judged, wanted) as (merged, set_aside):
+            written = self._read(merged, set_aside)
             (total, invalid, newest), earlier = side_by_side(
                 bronze.sparkSession,
-                self._read(valid, rejects).agg(F.count("*"), F.count(REASON), F.max(STAMP)).first,
+                written.agg(F.count("*"), F.count(REASON), F.max(STAMP)).first,
                 lambda: self._quarantined_after(start),
             )
-            if earlier is None:
-                self.quarantine.adopt(rejects)
+            rejects = rejected(written) if self.merge_rejected else self._read(set_aside)
+            if earlier is not None:
+                self.quarantine.append(unseen(rejects, earlier, list(self.entity.schema)))
+            elif self.merge_rejected:
+                self.quarantine.append(rejects)
             else:
-                self.quarantine.append(unseen(self._read(rejects), earlier, list(self.entity.schema)))
-        if self.merge_rejected:
-            self.silver.upsert(rejected(judged))
+                self.quarantine.adopt(set_aside)
         result = LoadResult(
             source_name=self.entity.name,
             old_watermark=watermark,

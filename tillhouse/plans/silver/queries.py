@@ -10,23 +10,8 @@ from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STAMP, STO
 from tillhouse.functions.times import instant
 from tillhouse.lake import Lake
 from tillhouse.plans.silver import backfill, inspection
-from tillhouse.plans.silver.load import LoadResult, SilverLoad
-
-
-class Replay:
-    """A source's history as two runs, split at the watermark in the folder's control table."""
-
-    def __init__(self, data: Dataset, lake: Lake, entity: Entity, merge_rejected: bool = False):
-        self.load = SilverLoad.into(lake, entity, merge_rejected)
-        self.bronze = data.bronze(entity)
-        self.watermark = data.watermark(entity)
-
-    def up_to_watermark(self) -> LoadResult:
-        """Bring the lake to the state that the control table describes."""
-        return self.load.run(self.bronze, datetime.min, until=self.watermark)
-
-    def past_watermark(self) -> LoadResult:
-        return self.load.run(self.bronze, self.watermark)
+from tillhouse.plans.silver.load import SilverLoad
+from tillhouse.plans.silver.replay import Replay
 
 
 def customers_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import Dataset
-from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES
+from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES, Entity
 from tillhouse.lake import Lake
+from tillhouse.operators.skew import fits_broadcast
 from tillhouse.operators.validation import valid_versions
 from tillhouse.reports import customers, estimates, sales, stock
 from tillhouse.reports.measures import Period
+from tillhouse.sources.scratch import materialize
 
 AS_OF = date(2026, 1, 1)
 REPORTING_PERIOD = Period(date(2022, 1, 1), AS_OF)
@@ -60,13 +62,14 @@ def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of year, store province, category and channel."""
     data = Dataset(spark, data_dir)
-    return sales.cube(data.silver(SALES), data.silver(STORES), data.silver(PRODUCTS))
+    orders, products = _with_products(data, SALES)
+    return sales.cube(orders, data.silver(STORES), products)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting snapshot with one wide row per customer."""
     data = Dataset(spark, data_dir)
-    profile = customers.profile(data.silver(CUSTOMERS), data.silver(SALES), data.silver(PRODUCTS))
+    profile = customers.profile(data.silver(CUSTOMERS), *_with_products(data, SALES))
     return Lake.scratch(spark).snapshot("reporting", "customer_profile").overwrite(profile)
 
 
@@ -84,7 +87,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_value_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock at list prices, per store and category."""
     data = Dataset(spark, data_dir)
-    return stock.value_by_store(data.silver(INVENTORY), data.silver(PRODUCTS), data.silver(STORES))
+    return stock.value_by_store(*_with_products(data, INVENTORY), data.silver(STORES))
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +119,9 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper percentiles of order amounts, per year and channel."""
     return estimates.amount_quantiles(Dataset(spark, data_dir).silver(SALES))
+
+
+def _with_products(data: Dataset, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """Silver rows and products. A join that must shuffle reads the rows twice, so it stores them."""
+    rows, products = data.silver(entity), data.silver(PRODUCTS)
+    return rows if fits_broadcast(products) else materialize(rows), products

@@ -11,10 +11,12 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run over all sources compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a task write accepted and rejected rows side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
-def get_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. No job depends on these defaults for its result."""
     config = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()

@@ -32,10 +32,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     usual = {name: spark.conf.get(name) for name in values}
+    differing = [name for name in values if values[name] != usual[name]]
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
+        for name in differing:
+            spark.conf.set(name, values[name])
         yield
     finally:
-        for name, value in usual.items():
-            spark.conf.set(name, value)
+        for name in differing:
+            spark.conf.set(name, usual[name])

@@ -1,15 +1,13 @@
 """Small helpers around schemas and DataFrames."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillhouse import settings
 from tillhouse.entities import Schema
-from tillhouse.functions.times import instant
 
 
 def ddl(schema: Schema) -> str:
@@ -26,14 +24,16 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def one_row(spark: SparkSession, schema: Schema, values: Mapping[str, object]) -> DataFrame:
-    """A row of literals, null where no value is given. It needs no Python worker."""
+def local_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows held in the plan itself. Passed as Arrow, they need no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
-    def literal(value):
-        return instant(value) if isinstance(value, datetime) else F.lit(value)
 
-    columns = [literal(values.get(name)).cast(kind).alias(name) for name, kind in schema.items()]
-    return spark.range(1, numPartitions=1).select(*columns)
+def from_records(spark: SparkSession, schema: Schema, *records: Mapping[str, object]) -> DataFrame:
+    """One row per record, null where no value is given."""
+    rows = [[record.get(name) for name in schema] for record in records]
+    return local_rows(spark, no_rows(spark, schema).schema, rows)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,16 +47,3 @@ def input_bytes(rows: DataFrame) -> int:
     sizes = (int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
     unknown = rows.sparkSession._jconf.defaultSizeInBytes()
     return sum(size for size in sizes if size < unknown)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several actions. Lineage stays, so lost blocks are recomputed."""
-    # Otherwise even a few rows keep all shuffle partitions, and are written as that many files.
-    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with settings.overridden(rows.sparkSession, coalescing):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -102,12 +102,15 @@ def relative_file_path(spark: SparkSession, root: str) -> Column:
 
 
 def read_landing_folder(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per file below a landing folder: its relative name, its arrival and its text."""
-    reader = spark.read.options(**location.options)
-    return reader.text(location.path, wholetext=True, recursiveFileLookup=True).select(
+    """One row per file below a landing folder: its relative name, its arrival and its text.
+
+    A query that needs only the names opens no file.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **location.options)
+    return reader.load(location.path).select(
         relative_file_path(spark, location.path).alias("file_name"),
-        without_zone(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("content"),
+        without_zone(F.col("modificationTime")).alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 

@@ -1,7 +1,7 @@
 """Upserts on Parquet, which Spark's ``MERGE INTO`` does not support."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ DELETED = "is_deleted"
 # Change sets are folded into a new base once they are this many and this large a share of it.
 FOLD_AT_CHANGE_SETS = 8
 FOLD_AT_SHARE = 0.2
+# However small they are, listing more than this many would slow every read.
+MOST_CHANGE_SETS = 1000
 
 
 class KeyedTable:
@@ -28,7 +30,7 @@ class KeyedTable:
     not shuffled for this. A null key matches no other key.
 
     Every write is one numbered version, published in one step. Files never change, so earlier
-    versions stay readable. Of two writes at a time, the slower one raises ``FileExistsError``.
+    versions stay readable. Of two upserts at a time, the slower one raises ``FileExistsError``.
     """
 
     def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str]):
@@ -59,6 +61,11 @@ class KeyedTable:
         written = last.where(f"{DELETED} IS NOT TRUE").drop(DELETED, BATCH)
         return merge.without_keys(rows, changes, self.keys).unionByName(written)
 
+    def writes(self) -> DataFrame:
+        """The current rows, mixed with superseded ones that are still stored: a plain scan."""
+        base, change_sets = self._parts()
+        return self.read(base).unionByName(self._changes.read(change_sets).drop(DELETED, BATCH))
+
     def replaced_since(self, version: int) -> bool:
         """Whether a write after a version set all rows anew, as the very first write does."""
         later = range(version + 1, self.version() + 1)
@@ -75,20 +82,19 @@ class KeyedTable:
         if not self.exists():
             self._bases.append(no_rows(self.folder.spark, self.schema), batch=0)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, after_version: int | None = None) -> None:
+        """Set all rows anew. ``after_version``, if given, must still be the latest version."""
+        version = self.version() if after_version is None else after_version
         with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            self._write(self._bases, unique, self.version() + 1)
+            self._write(self._bases, unique, version + 1)
 
-    def upsert(
-        self, rows: DataFrame, delete_where: str = "false", after_version: int | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Replace whole rows by key and insert the others, creating the table if need be.
 
         Rows that meet the SQL condition ``delete_where`` remove their key instead. A source that
-        repeats a key raises ``DuplicateKeyError`` and changes nothing. ``after_version`` is the
-        version that the rows were derived from, which must still be the latest.
+        repeats a key raises ``DuplicateKeyError`` and changes nothing.
         """
-        version = self.version() if after_version is None else after_version
+        version = self.version()
         with merge.refusing_repeated_keys(rows, self.keys) as unique:
             self._write_changes(unique.withColumn(DELETED, F.expr(delete_where)), version + 1)
 
@@ -105,14 +111,16 @@ class KeyedTable:
 
         Both parts are written in one pass, and their folders are yielded. When the block ends
         without an error, the first becomes the next version, unless it is empty. The rows must
-        have the table's types.
+        have the table's types and hold each key once, which is checked when they meet stored rows.
         """
         version = self.version() + 1
         log = self._bases if version == 1 else self._changes
         layout = self._layout(log, rows)
+        labelled = rows.withColumn("wanted", wanted.eqNullSafe(True))
+        check = merge.refusing_repeated_keys(labelled, self.keys)
         with self.folder.workspace() as files:
-            with merge.refusing_repeated_keys(rows, self.keys) as unique:
-                layout.write(unique.withColumn("wanted", wanted.eqNullSafe(True)), files, ["wanted"])
+            with check if version > 1 else nullcontext(labelled) as unique:
+                layout.write(unique, files, partition_by=["wanted"])
             kept, set_aside = files / "wanted=true", files / "wanted=false"
             has_rows = kept.exists()
             kept.create()
@@ -164,5 +172,6 @@ class KeyedTable:
         base, change_sets = self._parts()
         if len(change_sets) >= FOLD_AT_CHANGE_SETS:
             changed_bytes = sum(self._changes.batch_folder(n).size() for n in change_sets)
-            if changed_bytes >= FOLD_AT_SHARE * self._bases.batch_folder(base).size():
+            are_large = changed_bytes >= FOLD_AT_SHARE * self._bases.batch_folder(base).size()
+            if are_large or len(change_sets) >= MOST_CHANGE_SETS:
                 self.fold()

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives executors, lets later steps read single
     columns, and tells the planner the real size.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -30,6 +30,19 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, so that an endless job leaves nothing behind."""
+    spark = rows.sparkSession
+    with Folder(spark, _shared_root(spark)).workspace() as folder:
+        yield _stored(rows, folder / "rows")
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -41,4 +41,5 @@ def stream_ingestion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that did not end within twelve hours."""
-    return replay(OverdueRuns(Lake.scratch(spark)), Dataset(spark, data_dir).audit_log())
+    events = Dataset(spark, data_dir).audit_log()
+    return replay(OverdueRuns(Lake.scratch(spark)), events, time="logged_at")

@@ -1,39 +1,56 @@
 """Running a streaming job over tables that are at rest."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import settings
 from tillhouse.concurrency import side_by_side
+from tillhouse.entities import STAMP
+from tillhouse.functions.times import epoch_micros
 from tillhouse.sources.inputs import Location
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.job import StreamJob, read_stream
 
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 class Deliveries:
-    """A table's rows, unchanged, dealt out at random into deliveries that arrive one by one."""
+    """A table's rows, unchanged, as deliveries of about equal size that follow each other in time."""
 
-    def __init__(self, rows: DataFrame, count: int):
-        scratch = scratch_folder(rows.sparkSession)
+    def __init__(self, rows: DataFrame, time: str, count: int):
+        spark = rows.sparkSession
+        scratch = scratch_folder(spark)
         self._waiting, self._inbox = scratch / "waiting", scratch / "inbox"
         self._inbox.create()
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * count))
-        dealt.write.partitionBy("delivery").parquet(self._waiting.path)
-        self.stream = read_stream(rows.sparkSession, Location(self._inbox.path), dict(rows.dtypes))
+        self.stream = read_stream(spark, Location(self._inbox.path), dict(rows.dtypes))
+
+        micros = F.coalesce(epoch_micros(F.col(time)), F.lit(0))
+        shares = [number / count for number in range(1, count + 1)]
+        total, ends = rows.agg(F.count("*"), F.percentile_approx(micros, shares, 100)).first()
+        delivery = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        file_rows = math.ceil(total / count / settings.shuffle_partitions(spark))
+
+        def write(number: int) -> None:
+            writer = rows.where(delivery == number).write
+            writer.option("maxRecordsPerFile", max(file_rows, _LEAST_ROWS_PER_FILE))
+            writer.parquet((self._waiting / str(number)).path)
+
+        side_by_side(spark, *[partial(write, number) for number in range(count)])
 
     def deliver(self, number: int) -> None:
-        files = self._waiting / f"delivery={number}"
-        if files.exists():
-            files.rename_to(self._inbox / str(number))
+        (self._waiting / str(number)).rename_to(self._inbox / str(number))
 
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Stream whole tables through a job, out of order, and return its result.
+def replay(job: StreamJob, *tables: DataFrame, time: str = STAMP, deliveries: int = 3) -> DataFrame:
+    """Stream whole tables through a job, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
-    inputs = side_by_side(job.lake.spark, *[partial(Deliveries, t, deliveries) for t in tables])
+    split = [partial(Deliveries, table, time, deliveries) for table in tables]
+    inputs = side_by_side(job.lake.spark, *split)
     for number in range(deliveries):
         for table in inputs:
             table.deliver(number)

@@ -14,11 +14,12 @@ from tillhouse.operators.validation import accepted, judge, rejected
 from tillhouse.operators.versions import raw_version, raw_version_type
 from tillhouse.operators.watermarks import stamped
 from tillhouse.plans.gold.summary import ORDERS_VERSION, DailySummary
-from tillhouse.sources.frames import cached
 from tillhouse.sources.scratch import materialize_all
 from tillhouse.streaming.job import StreamJob
 
 RAW = "raw_version"
+# The stamp as a number, by which Parquet readers can skip whole files and row groups.
+MICROS = "stamp_micros"
 
 
 class _OrderKeeper(StreamJob):
@@ -27,17 +28,24 @@ class _OrderKeeper(StreamJob):
     The table holds the raw row beside the cleaned one, since that decides ties between batches.
     """
 
+    kept_columns = tuple(SALES.schema)
+
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        schema = SALES.schema | {RAW: raw_version_type(SALES)}
+        schema = {name: SALES.schema[name] for name in self.kept_columns}
+        schema |= {RAW: raw_version_type(SALES), MICROS: "bigint"}
         self.orders = lake.keyed("silver", self.name, schema, SALES.keys)
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        return judge(stamped(bronze).withColumn(RAW, raw_version(SALES)), SALES)
+        return _with_micros(bronze)
 
-    def keep_newest(self, judged: DataFrame) -> None:
-        newest = top(accepted(judged), 1, F.desc(RAW), per=SALES.keys).drop(RANK)
-        self.orders.upsert(newer_rows(self.orders.read(), newest, SALES.keys, by=RAW))
+    def keep_newest(self, batch: DataFrame) -> None:
+        valid = accepted(judge(batch.withColumn(RAW, raw_version(SALES)), SALES))
+        newest = top(valid, 1, F.desc(RAW), per=SALES.keys).drop(RANK)
+        if self.orders.exists():
+            rivals = _not_older(self.orders.writes(), batch)
+            newest = newer_rows(rivals, newest, SALES.keys, by=RAW)
+        self.orders.upsert(newest)
 
 
 class LiveSales(_OrderKeeper):
@@ -53,17 +61,18 @@ class LiveSales(_OrderKeeper):
         side_by_side(
             batch.sparkSession,
             lambda: self.keep_newest(batch),
-            lambda: self.quarantine.append(rejected(batch), batch_id),
+            lambda: self.quarantine.append(rejected(judge(batch, SALES)), batch_id),
         )
 
     def read(self) -> DataFrame:
-        return self.orders.read().drop(RAW)
+        return self.orders.read().select(*self.kept_columns)
 
 
 class LiveRevenue(_OrderKeeper):
     """Revenue per day and channel, in which a correction replaces what its order had added."""
 
     name = "live_revenue"
+    kept_columns = ("order_id", "order_amount", "sales_channel", "order_timestamp")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -97,7 +106,7 @@ class EnrichedSalesFeed(StreamJob):
 
     def __init__(self, lake: Lake, customers: DataFrame, products: DataFrame, stores: DataFrame):
         super().__init__(lake)
-        memory = {"fingerprint": "binary", "stamp_micros": "bigint"}
+        memory = {"fingerprint": "binary", MICROS: "bigint"}
         self.feed = lake.log("gold", self.name, self.columns | memory)
         self._dimensions = materialize_all(
             customers.select("customer_id", F.col("province").alias("customer_province")),
@@ -106,23 +115,30 @@ class EnrichedSalesFeed(StreamJob):
         )
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        memory = {"fingerprint": _fingerprint(), "stamp_micros": epoch_micros(F.col(STAMP))}
-        return accepted(judge(stamped(bronze).withColumns(memory), SALES))
+        return _with_micros(bronze)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as orders:
-            # A copy has its original's stamp, so older parts of the feed are skipped unread.
-            oldest = orders.agg(F.min("stamp_micros")).first()[0]
-            published = self.feed.read().where(F.col("stamp_micros") >= oldest)
-            rows = without_keys(orders, published, ["fingerprint"])
-            for dimension in self._dimensions:
-                rows = lookup(rows, dimension, dimension.columns[0], keys_from=orders)
-            self.feed.append(rows, batch_id)
+        valid = accepted(judge(batch.withColumn("fingerprint", _fingerprint()), SALES))
+        rows = without_keys(valid.distinct(), _not_older(self.feed.read(), batch), ["fingerprint"])
+        for dimension in self._dimensions:
+            key = dimension.columns[0]
+            rows = lookup(rows, dimension, key, keys_from=batch.select(SALES.cleaned[key]))
+        self.feed.append(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self.feed.read().select(*self.columns)
 
 
+def _with_micros(bronze: DataFrame) -> DataFrame:
+    return stamped(bronze).withColumn(MICROS, epoch_micros(F.col(STAMP)))
+
+
+def _not_older(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that could repeat or outrank one of the batch. Older files go unread."""
+    oldest = batch.agg(F.min(MICROS)).first()[0]
+    return stored.where(F.col(MICROS) >= oldest)
+
+
 def _fingerprint() -> Column:
     # As text, the stamp keeps the microseconds that JSON would cut off.
     raw = F.struct(*[F.col(name).cast("string").alias(name) for name in SALES.raw_schema])

@@ -7,9 +7,8 @@ from tillhouse.entities import INVENTORY, STAMP
 from tillhouse.lake import Lake
 from tillhouse.operators.ranking import top
 from tillhouse.operators.validation import accepted, judge
-from tillhouse.operators.versions import raw_version, raw_version_type
+from tillhouse.operators.versions import cleaned_key, raw_version, raw_version_type
 from tillhouse.operators.watermarks import stamped
-from tillhouse.sources.frames import cached
 from tillhouse.streaming.job import StreamJob
 
 SHELF = list(INVENTORY.keys)
@@ -37,15 +36,15 @@ class LiveStock(StreamJob):
         self.table = lake.keyed("gold", self.name, self.levels | {"last_counts": counts}, SHELF)
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        valid = accepted(judge(stamped(bronze).withColumn("raw", raw_version(INVENTORY)), INVENTORY))
-        count = F.struct("raw", F.col("available_quantity").alias("quantity"))
-        return valid.select(*SHELF, count.alias("count"))
+        return stamped(bronze)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = self.table.read().join(batch.select(*SHELF).distinct(), SHELF, "left_semi")
-            known = touched.select(*SHELF, F.explode("last_counts").alias("count"))
-            self.table.upsert(_levels(batch.unionByName(known)))
+        valid = accepted(judge(batch.withColumn("raw", raw_version(INVENTORY)), INVENTORY))
+        count = F.struct("raw", F.col("available_quantity").alias("quantity"))
+        shelves = batch.select(*cleaned_key(INVENTORY)).distinct()
+        touched = self.table.read().join(shelves, SHELF, "left_semi")
+        known = touched.select(*SHELF, F.explode("last_counts").alias("count"))
+        self.table.upsert(_levels(valid.select(*SHELF, count.alias("count")).unionByName(known)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.levels)
