@@ -1,9 +1,10 @@
 """Comparing Spark results with DuckDB's: names, types and rows, in any order."""
 
+import io
 import math
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def running(
     request: pytest.FixtureRequest, queries: Mapping[str, Query], spark: SparkSession, folder: str

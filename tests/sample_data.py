@@ -1,5 +1,6 @@
 """Small input tables. All names, addresses and broken values here are made up for the tests."""
 
+import os
 import random
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -58,11 +59,15 @@ def bronze(spark: SparkSession, entity: Entity, *rows: Sequence) -> DataFrame:
     return frame(spark, entity.raw_schema, rows)
 
 
-def write_file(path: Path, schema: Schema, rows: Iterable[Sequence]) -> None:
+def write_file(
+    path: Path, schema: Schema, rows: Iterable[Sequence], written: datetime | None = None
+) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     types = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
     records = [dict(zip(schema, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, types), path)
+    if written:
+        os.utime(path, (written.timestamp(), written.timestamp()))
 
 
 def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -158,7 +163,8 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
             text("Ontario", "??"),
             text("Sam Roy"),
             stamp,
-        ),
+        )
+        + [store("2", stamps[-1] + TICK, name=None), store(None, mark)],
         "control_table": [
             ("sales", "load_sales", mark),
             ("sales", "load_sales", mark),

@@ -1,6 +1,6 @@
 """Dates and times. Every time is UTC held as ``timestamp_ntz``, whatever the session's zone."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,14 +24,19 @@ LAST_MILLISECOND = 253_402_300_799_999
 EPOCH = datetime(1970, 1, 1)
 
 
+def naive_utc(moment: datetime) -> datetime:
+    """The time in UTC without a zone. One that has no zone is taken to be UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return naive_utc(datetime.now(UTC))
 
 
 def instant(moment: date | None) -> Column:
     """A literal UTC time; a bare date means its midnight."""
-    if isinstance(moment, datetime) and moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
+    if isinstance(moment, datetime):
+        moment = naive_utc(moment)
     text = f"'{moment.isoformat()}'" if moment else "NULL"
     return F.expr(f"CAST({text} AS timestamp_ntz)")
 

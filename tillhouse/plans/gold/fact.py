@@ -24,20 +24,20 @@ FACT_COLUMNS = (
     "order_amount",
 )
 # Carried into the fact when the silver table has them.
-OPTIONAL_COLUMNS = ("channel_type",)
+OPTIONAL_COLUMNS = {"channel_type": "string"}
 
 
 def fact_table(lake: Lake) -> Snapshot:
     return lake.snapshot("gold", "fact_sales")
 
 
-def build_fact(lake: Lake, sales: DataFrame | None = None) -> DataFrame:
+def build_fact(lake: Lake) -> DataFrame:
     """Rebuild the gold fact from silver orders, then replace its snapshot and return that.
 
     Every order is kept. The gold table also says in ``has_customer``, ``has_product`` and
     ``has_store`` whether each dimension holds the order's key.
     """
-    orders = lake.silver(SALES).read() if sales is None else sales
+    orders = lake.silver(SALES).with_stored(OPTIONAL_COLUMNS).read()
     columns = [*FACT_COLUMNS, *(name for name in OPTIONAL_COLUMNS if name in orders.columns)]
     fact = orders = orders.select(*columns)
     for dimension in DIMENSIONS:

@@ -82,10 +82,7 @@ def run_all(
     count where they are ahead of the lake's. If a source fails, the others still finish, gold
     is left as it was, and the error is raised.
     """
-    if external_control:
-        ControlTable(lake).advance(
-            inputs.read_table(lake.spark, external_control, inputs.CONTROL_SCHEMA)
-        )
+    ControlTable(lake).take_over(external_control)
     runs = [partial(_run_and_count, lake, *source, lookback) for source in sources.items()]
     reports = side_by_side(lake.spark, *runs)
     gold_rows = refresh_gold(lake)

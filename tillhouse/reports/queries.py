@@ -15,7 +15,7 @@ from tillhouse.sources.scratch import materialize
 
 AS_OF = date(2026, 1, 1)
 REPORTING_PERIOD = Period(date(2022, 1, 1), AS_OF)
-RECENT_PERIOD = Period(AS_OF - timedelta(days=90), AS_OF)
+RECENT_PERIOD = Period(AS_OF - timedelta(days=stock.RECENT_DAYS), AS_OF)
 
 
 def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from tillhouse.sources.scratch import materialize
 SHELF = list(INVENTORY.keys)
 QUANTITY = "available_quantity"
 
+# The days of sales from which a product's pace is usually taken.
+RECENT_DAYS = 90
+
 
 def value_by_store(stock: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Stock at list prices per store and category; units without a price are shown apart."""

@@ -31,12 +31,14 @@ def broadcast_bytes(spark: SparkSession) -> int:
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    usual = {name: spark.conf.get(name) for name in values}
-    differing = [name for name in values if values[name] != usual[name]]
+    usual = {name: spark.conf.get(name, None) for name in values}
     try:
-        for name in differing:
-            spark.conf.set(name, values[name])
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in differing:
-            spark.conf.set(name, usual[name])
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -47,6 +47,16 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._bases.batches())
 
+    def with_stored(self, optional: Schema) -> "KeyedTable":
+        """The same table, with those optional columns that its latest write has."""
+        if not self.exists():
+            return self
+        base, change_sets = self._parts()
+        log, batch = (self._changes, change_sets[-1]) if change_sets else (self._bases, base)
+        stored = self.folder.spark.read.parquet(log.batch_folder(batch).path).columns
+        gained = {name: kind for name, kind in optional.items() if name in stored}
+        return KeyedTable(self.folder, self.schema | gained, self.keys)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or as of a version. A missing table has no rows."""
         base, change_sets = self._parts(version)

@@ -1,13 +1,13 @@
 """What all streaming jobs share: reading a folder as a stream, checkpoints and triggers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import settings
-from tillhouse.entities import Schema
+from tillhouse.entities import Entity, Schema
 from tillhouse.lake import Lake
 from tillhouse.sources.frames import ddl
 from tillhouse.sources.inputs import Location
@@ -25,9 +25,13 @@ def read_stream(spark: SparkSession, location: Location, schema: Schema) -> Data
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps lake tables up to date, with its checkpoint in that lake."""
+    """A streaming query that keeps lake tables up to date, with its checkpoint in that lake.
+
+    ``entities`` are the sources whose bronze streams the job takes, in that order.
+    """
 
     name: str
+    entities: Sequence[Entity] = ()
     output_mode = "append"
     query_settings: Mapping[str, str] = {}
 

@@ -35,8 +35,8 @@ def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingestion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and share of invalid rows in sales and inventory, over a day, every six hours."""
-    data, entities = Dataset(spark, data_dir), (SALES, INVENTORY)
-    return replay(IngestionQuality(Lake.scratch(spark), entities), *map(data.bronze, entities))
+    job = IngestionQuality(Lake.scratch(spark))
+    return replay(job, *map(Dataset(spark, data_dir).bronze, job.entities))
 
 
 def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ class _OrderKeeper(StreamJob):
     The table holds the raw row beside the cleaned one, since that decides ties between batches.
     """
 
+    entities = (SALES,)
     kept_columns = tuple(SALES.schema)
 
     def __init__(self, lake: Lake):
@@ -94,6 +95,7 @@ class EnrichedSalesFeed(StreamJob):
     """
 
     name = "sales_feed"
+    entities = (SALES,)
     columns = {
         "order_id": "string",
         "order_timestamp": "timestamp_ntz",

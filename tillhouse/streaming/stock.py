@@ -21,6 +21,7 @@ class LiveStock(StreamJob):
     """
 
     name = "live_stock"
+    entities = (INVENTORY,)
     levels = {
         "product_id": "string",
         "store_id": "string",

@@ -1,13 +1,12 @@
 """Jobs that watch the lake itself: the quality of what arrives, and runs that do not end."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import STAMP, Entity
+from tillhouse.entities import INVENTORY, SALES, STAMP
 from tillhouse.functions.times import instant
 from tillhouse.lake import Lake
 from tillhouse.monitoring.runs import first_start
@@ -20,21 +19,20 @@ from tillhouse.streaming.job import StreamJob
 
 
 class IngestionQuality(StreamJob):
-    """Rows and invalid rows per source over a sliding window; takes one stream per entity.
+    """Rows and invalid rows per source over a sliding window.
 
     The state is one small row per source and window. It grows with the calendar and not with the
     data, so two state stores hold it on a cluster of any size; rows are counted before the shuffle.
     """
 
     name = "ingestion_quality"
+    entities = (SALES, INVENTORY)
     output_mode = "update"
     query_settings = {"spark.sql.shuffle.partitions": "2"}
 
-    def __init__(
-        self, lake: Lake, entities: Sequence[Entity], length: str = "24 hours", slide: str = "6 hours"
-    ):
+    def __init__(self, lake: Lake, length: str = "24 hours", slide: str = "6 hours"):
         super().__init__(lake)
-        self._entities, self._length, self._slide = entities, length, slide
+        self._length, self._slide = length, slide
         schema = {
             "source_name": "string",
             "window_start": "timestamp_ntz",
@@ -46,8 +44,10 @@ class IngestionQuality(StreamJob):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         verdicts = [
-            judge(stamped(rows), entity).select(F.lit(entity.name).alias("source_name"), STAMP, REASON)
-            for entity, rows in zip(self._entities, streams, strict=True)
+            judge(stamped(rows), entity)
+            .select(STAMP, REASON)
+            .withColumn("source_name", F.lit(entity.name))
+            for entity, rows in zip(self.entities, streams, strict=True)
         ]
         return (
             reduce(DataFrame.unionByName, verdicts)
