@@ -10,16 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import ENTITIES, SALES, Entity, Schema
-from tillhouse.sources import inputs
+from tillhouse.datasets import SCHEMAS
+from tillhouse.entities import SALES, Entity, Schema
 from tillhouse.sources.frames import from_records
 
-SCHEMAS = {f"bronze_{name}": entity.raw_schema for name, entity in ENTITIES.items()} | {
-    "control_table": inputs.CONTROL_SCHEMA,
-    "audit_log": inputs.AUDIT_SCHEMA,
-    "landing_files": inputs.LANDING_SCHEMA,
-    "file_tracking": inputs.TRACKING_SCHEMA,
-}
 SALES_HEADER = ",".join(field.name for field in SALES.fields)
 TICK = timedelta(microseconds=1)
 
@@ -89,7 +83,7 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         return usual, [" 1", "2  ", "02", "3\t", "C4", "", "  ", "99999999999", None]
 
     def text(*usual: str) -> tuple[list, list]:
-        return list(usual), [f" {usual[0]} ", usual[0].upper(), f"{usual[0]} ", "", " ", None]
+        return list(usual), [f" {usual[0]} ", usual[0].upper(), f"{usual[0]}\u00a0", "", " ", None]
 
     def table(size: int, *columns: tuple[list, list]) -> list[tuple]:
         rows = [
@@ -100,8 +94,10 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
 
     times = [str(time - timedelta(hours=30)) for time in stamps[::4]]
     odd_times = ["1714608000000", " 20240105", "-1", "9" * 19, "2024-02-30", "05/01/2024", None]
-    odd_times += ["2025-11-2T1:30", "2025-12-31T23:30:00.5-01:00", "2025-10-03", "2031-01-01T00:00Z"]
-    odd_amounts = ["0", "-3", "$5", "2.5e2", "64,90", "NaN", "Infinity", "-inf", "12d", " 7\t", None]
+    odd_times += ["2025-11-2T1:30", "2025-12-31T23:30:00.5-01:00", "2025-10-03"]
+    odd_times += ["2031-01-01T00:00Z", "2025-06-30T23:59:59.999Z"]
+    odd_amounts = ["0", "-3", "$5", "2.5e2", "64,90", "12d", " 7\t", None]
+    odd_amounts += ["NaN", "Infinity", "-inf"]
     lines = ["1,2,3,4,5.5,store,2025-01-01", '7,,"",4,"1,200.50","say ""hi""", x '] * 3
     lines += ["", " ", "1,2,3", "1,2,3,4,5,6,7,8", '1,2,3,4,5",6,7', '1,2,3,4,"5"x,6,7', ",,,,,,"]
     files = [f"2025/sales {number}.csv" for number in range(30)]
@@ -186,7 +182,7 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
             text("disk full", "two\nlines"),
             (moments, [moments[4] + TICK]),
         ),
-        "landing_files": [("empty.csv", mark, "")] + [(name, mark, content()) for name in files[5:]],
+        "landing_files": [("empty.csv", mark, "")] + [(f, mark, content()) for f in files[5:]],
         "file_tracking": table(
             25, (files, ["gone.csv"]), text("sales"), text("Loaded", "Failed"), (moments, [None])
         ),

@@ -10,7 +10,7 @@ from tests.sample_data import frame
 from tillhouse.functions import csv_text, numbers, text, times
 
 CASES = {
-    text.identifier: {" 7 ": "7", "007": "007", "7\t": "7\t", "7 ": "7 ", "  ": ""},
+    text.identifier: {" 7 ": "7", "007": "007", "7\t": "7\t", "7\u00a0": "7\u00a0", "  ": ""},
     text.lowered: {" Mobile APP ": "mobile app", "ÉTÉ": "été", "\t X": "\t x"},
     text.capitalised: {
         "  o'BRIEN mary-ann  VAN dyke": "O'brien Mary-ann  Van Dyke",
@@ -47,7 +47,7 @@ CASES = {
         "-inf": -math.inf,
         "+Infinity": math.inf,
         "nan": math.nan,
-        **dict.fromkeys(["$5", "", ".", "0x1p3", "1e", "12 ", "-NaN", "twelve"]),
+        **dict.fromkeys(["$5", "", ".", "0x1p3", "1e", "12\u00a0", "-NaN", "twelve"]),
     },
     numbers.price: {
         "CAD 12.50": 12.5,
@@ -133,9 +133,11 @@ def test_watermark_text_keeps_all_six_digits(session):
 
 
 def test_zone_round_trip_survives_a_daylight_saving_gap(session):
+    def there_and_back(time):
+        return times.without_zone(times.with_zone(time))
+
     gap = datetime(2025, 3, 9, 2, 30)
-    back = applied(session, lambda t: times.without_zone(times.with_zone(t)), [gap], "timestamp_ntz")
-    assert back == {gap: gap}
+    assert applied(session, there_and_back, [gap], "timestamp_ntz") == {gap: gap}
 
 
 def test_csv_lines_are_read_strictly(spark):
@@ -145,7 +147,7 @@ def test_csv_lines_are_read_strictly(spark):
         ',""': (None, None),
         '"""",\\': ('"', "\\"),
         '"a\\",#b': ("a\\", "#b"),
-        "﻿a,b\rc": ("﻿a", "b\rc"),
+        "\ufeffa,b\rc": ("\ufeffa", "b\rc"),
         f'"{"x" * 100_000}",b': ("x" * 100_000, "b"),
         **dict.fromkeys(["a", "a,b,c", 'a",b', '"a"x,b', '"a,b', ' "a",b']),
     }

@@ -53,9 +53,10 @@ def test_no_task_gets_the_whole_of_a_hot_key(strained):
 def test_running_values_cross_slices(any_session):
     draw = random.Random(3)
     # Half of the rows share one position, so slices must also be cut within a position.
+    positions = [draw.choice([50, draw.randrange(100)]) for _ in range(400)]
     rows = [
-        (draw.choice(KEYS), draw.choice([50, draw.randrange(100)]), n, draw.choice([n, *[None] * 6]))
-        for n in range(400)
+        (draw.choice(KEYS), position, n, n if draw.random() < 0.15 else None)
+        for n, position in enumerate(positions)
     ]
     expected = {}
     for _, group in groupby(sorted(rows, key=lambda r: (str(r[0]), r[1:3])), key=lambda r: r[0]):
@@ -103,7 +104,8 @@ def test_order_statistics_are_exact(any_session):
     draw = random.Random(5)
     groups = {"large": [draw.randrange(90) / 2 for _ in range(301)], None: [7.0]}
     rows = [(group, value) for group, numbers in groups.items() for value in numbers]
-    counted = histogram(frame(any_session, {"group": "string", "x": "double"}, rows), ["group"], "x")
+    schema = {"group": "string", "x": "double"}
+    counted = histogram(frame(any_session, schema, rows), ["group"], "x")
     found = values_at_ranks(counted, ["group"], "x", mid=lambda n: F.ceil(n / 2), last=lambda n: n)
     large = sorted(groups["large"])
     assert values(found) == [("large", large[150], large[-1]), (None, 7.0, 7.0)]

@@ -11,8 +11,8 @@ import pytest
 from tests.comparing import plan_of, values
 from tests.sample_data import day, order, product, stock_count, write_file
 from tillhouse.entities import INVENTORY, PRODUCTS, SALES
-from tillhouse.monitoring.profiling import rows_by_folder
 from tillhouse.operators.validation import curate
+from tillhouse.plans.bronze.tree import rows_by_folder
 from tillhouse.sources import inputs, scratch
 from tillhouse.sources.inputs import Location
 
@@ -87,7 +87,7 @@ def test_a_landing_folder_gives_one_row_per_file(spark, tmp_path):
     (tmp_path / "latin.csv").write_bytes(b"caf\xe9")
     files = inputs.read_landing_folder(spark, Location(str(tmp_path)))
     assert values(files, "file_name", "content") == [
-        ("latin.csv", "caf�"),
+        ("latin.csv", "caf\ufffd"),
         ("north/día 1.csv", "a,b\r\né,2"),
     ]
     assert "content" not in plan_of(files.select("file_name"))

@@ -33,8 +33,10 @@ def test_the_forecast_is_the_least_squares_fit(spark):
     rows = [sale(n - 45, amount=amount) for n, amount in enumerate(revenue) if amount]
     rows += [sale(-3, amount=float("nan")), sale(0), sale(-46), sale(-3, store="unknown")]
     stores = frame(spark, {"store_id": "string"}, [("1",), ("idle",)])
-    fitted = fit_stores(frame(spark, SALES.schema, rows), stores, Period(CUTOFF - timedelta(45), CUTOFF))
-    predicted = [row[-1] for row in values(forecast(fitted, Period(CUTOFF, CUTOFF + timedelta(28))))]
+    training = Period(CUTOFF - timedelta(days=45), CUTOFF)
+    fitted = fit_stores(frame(spark, SALES.schema, rows), stores, training)
+    ahead = Period(CUTOFF, CUTOFF + timedelta(days=28))
+    predicted = [row[-1] for row in values(forecast(fitted, ahead))]
 
     design = np.column_stack([np.eye(7)[np.arange(73) % 7], np.arange(73)])
     expected = design[45:] @ np.linalg.lstsq(design[:45], revenue)[0]
@@ -44,7 +46,8 @@ def test_the_forecast_is_the_least_squares_fit(spark):
 
 def test_stored_segments_assign_the_same_and_ignore_a_constant_measure(spark, lake):
     schema = {"recency_days": "int", "order_count": "bigint", "revenue": "double"}
-    buyers = frame(spark, schema, [(7, 1, 100.0**size + n) for size in range(1, 6) for n in range(9)])
+    rows = [(7, 1, 100.0**size + n) for size in range(1, 6) for n in range(9)]
+    buyers = frame(spark, schema, rows)
     Segmentation.fit(buyers).save(lake)
     stored = Segmentation.load(lake)
     assert stored.scales[:2] == [0, 0]

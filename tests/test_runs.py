@@ -69,9 +69,9 @@ def test_a_failed_run_is_logged_and_a_restart_loses_and_doubles_nothing(lake, de
 
 
 def test_a_broken_source_holds_back_gold_but_not_the_other_sources(lake, deliver, tmp_path):
-    sources = {SALES: Location(str(tmp_path / "nowhere")), STORES: deliver(STORES, store("1", day(1)))}
+    missing = Location(str(tmp_path / "nowhere"))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        run_all(lake, sources)
+        run_all(lake, {SALES: missing, STORES: deliver(STORES, store("1", day(1)))})
     assert statuses(lake, "source_name", "status") == [("sales", "Failed"), ("stores", "Success")]
     assert values(ControlTable(lake).read(), "source_name") == ["stores"]
     assert not fact_table(lake).folder.exists()

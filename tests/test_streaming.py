@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from tests import sample_data
 from tests.comparing import assert_matches_sql, run_sql, values
 from tests.faults import Outage
-from tests.sample_data import SCHEMAS, TICK, day, order, write_file
-from tillhouse.datasets import Dataset
+from tests.sample_data import TICK, day, order, write_file
+from tillhouse.datasets import SCHEMAS, Dataset
 from tillhouse.entities import CUSTOMERS, PRODUCTS, STORES
 from tillhouse.plans.silver.sql import with_sources
 from tillhouse.sources.inputs import Location
 from tillhouse.streaming import sql
 from tillhouse.streaming.job import read_stream
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sales import EnrichedSalesFeed, LiveRevenue, LiveSales
 from tillhouse.streaming.stock import LiveStock
 from tillhouse.streaming.watch import IngestionQuality, OverdueRuns
@@ -78,6 +79,17 @@ def test_disorder_and_a_crash_change_nothing(spark, lake, tmp_path, awkward_data
         assert job.quarantine.read().count() == run_sql(invalid, awkward_data).num_rows
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_at_rest_is_replayed_in_several_batches(spark, lake, tmp_path, files):
+    rows = [order(str(number), day(number), amount="0") for number in range(6)]
+    for number in range(files):
+        path = tmp_path / "bronze_sales.parquet" / f"{number}.parquet"
+        write_file(path, SCHEMAS["bronze_sales"], rows[number::files])
+    job = LiveSales(lake)
+    assert replay(job, Dataset(spark, str(tmp_path)), "bronze_sales").isEmpty()
+    assert values(job.quarantine.read(), "batch") == [0, 0, 1, 1, 2, 2]
+
+
 def test_a_tie_between_batches_goes_to_the_greater_raw_row(spark, lake, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "bronze_sales"), LiveSales(lake)
     inbox.deliver(order("a", day(2), "9"), order("b", day(2), "10"), order("c", day(2), "1"))

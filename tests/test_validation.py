@@ -50,11 +50,13 @@ def test_the_reason_is_the_first_failing_column(spark):
 @pytest.mark.parametrize("entity", ENTITIES.values(), ids=ENTITIES)
 def test_every_key_is_either_accepted_or_rejected(spark, entity):
     rows = sample_data.awkward()[f"bronze_{entity.name}"]
-    places = [list(entity.raw_schema).index(key) for key in entity.keys]
-    keys = {tuple(None if row[p] is None else str(row[p]).strip(" ") for p in places) for row in rows}
+    records = [dict(zip(entity.raw_schema, row)) for row in rows]
+    keys = {
+        tuple(None if record[key] is None else str(record[key]).strip(" ") for key in entity.keys)
+        for record in records
+    }
     judged = judge_latest(bronze(spark, entity, *rows), entity)
-    good, bad = ([tuple(row) for row in part(judged).select(*entity.keys).collect()]
-                 for part in (accepted, rejected))
+    good, bad = (values(part(judged).select(*entity.keys)) for part in (accepted, rejected))
     assert good and bad
     assert len(good) + len(bad) == len(keys)
     assert {*good, *bad} == keys

@@ -8,13 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, Entity, Schema
+from tillhouse.entities import ENTITIES, Entity
 from tillhouse.operators.validation import curate
 from tillhouse.operators.watermarks import stored_watermark
 from tillhouse.sources import inputs
-from tillhouse.sources.frames import ddl
 from tillhouse.sources.inputs import Location
 
+SCHEMAS = {f"bronze_{name}": entity.raw_schema for name, entity in ENTITIES.items()} | {
+    "control_table": inputs.CONTROL_SCHEMA,
+    "audit_log": inputs.AUDIT_SCHEMA,
+    "landing_files": inputs.LANDING_SCHEMA,
+    "file_tracking": inputs.TRACKING_SCHEMA,
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -24,6 +30,9 @@ class Dataset:
     def location(self, table: str) -> Location:
         return Location(f"{self.folder}/{table}.parquet")
 
+    def table(self, name: str) -> DataFrame:
+        return inputs.read_files(self.spark, self.location(name), SCHEMAS[name])
+
     def bronze_location(self, entity: Entity) -> Location:
         return self.location(f"bronze_{entity.name}")
 
@@ -46,19 +55,4 @@ class Dataset:
         return curate(self.bronze(entity), entity)
 
     def watermark(self, entity: Entity) -> datetime:
-        return stored_watermark(self.control_table(), source_name=entity.name)
-
-    def control_table(self) -> DataFrame:
-        return self._table("control_table", inputs.CONTROL_SCHEMA)
-
-    def audit_log(self) -> DataFrame:
-        return self._table("audit_log", inputs.AUDIT_SCHEMA)
-
-    def landing_files(self) -> DataFrame:
-        return self._table("landing_files", inputs.LANDING_SCHEMA)
-
-    def file_tracking(self) -> DataFrame:
-        return self._table("file_tracking", inputs.TRACKING_SCHEMA)
-
-    def _table(self, table: str, schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(self.location(table).path)
+        return stored_watermark(self.table("control_table"), source_name=entity.name)

@@ -5,7 +5,7 @@ Every job is driven by these declarations, so a new source is one more ``Entity`
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,12 +58,11 @@ class Entity:
     @cached_property
     def first_failure(self) -> Column:
         """The first cleaned column to fail its check, or null. A check that gives null fails."""
-        checked = [field for field in self.fields if field.check]
-        return reduce(
-            lambda later, field: F.when(field.check(F.col(field.name)), later).otherwise(field.name),
-            reversed(checked),
-            F.lit(None).cast("string"),
-        )
+        failure = F.lit(None).cast("string")
+        for field in reversed(self.fields):
+            if field.check:
+                failure = F.when(field.check(F.col(field.name)), failure).otherwise(field.name)
+        return failure
 
     def with_check(self, name: str, check: Rule | None) -> "Entity":
         """The same source with another check on one column, or with none."""

@@ -14,7 +14,8 @@ SLASHED_DATE = r"(?!0000)\d{4}/\d\d/\d\d"
 
 # The parts of ISO text, in which leading zeros, seconds and their fraction are optional.
 ISO_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
-ISO_TIME = r"[T ]\d\d?:\d\d?(?::\d\d?(?:\.\d++)?)?"
+ISO_MINUTES = r"[T ]\d\d?:\d\d?"
+ISO_SECONDS = r":\d\d?(?:\.\d++)?"
 ISO_OFFSET = r"(?:Z|[+-](?:\d{4}|\d\d?(?::\d\d?)?))"
 
 # Epoch milliseconds of the first and the last instant of the years 1 to 9999.
@@ -100,10 +101,12 @@ def millis_or_date(text: Column) -> Column:
 
 def millis_or_iso(text: Column) -> Column:
     """Epoch milliseconds if the text is an integer (even ``20230917``), else ISO text."""
+    in_utc = rf"\s*+{ISO_DATE}(?:{ISO_MINUTES}(?:{ISO_SECONDS}Z?)?)?\s*+"
+    with_offset = rf"\s*+{ISO_DATE}{ISO_MINUTES}(?:{ISO_SECONDS})?{ISO_OFFSET}\s*+"
     return (
-        F.when(matches(text, INTEGER_PATTERN), _from_millis(text))
-        .when(matches(text, rf"\s*+{ISO_DATE}(?:{ISO_TIME})?\s*+"), text.try_cast("timestamp_ntz"))
-        .when(matches(text, rf"\s*+{ISO_DATE}{ISO_TIME}{ISO_OFFSET}\s*+"), _from_offset_text(text))
+        F.when(matches(text, in_utc), text.try_cast("timestamp_ntz"))
+        .when(matches(text, INTEGER_PATTERN), _from_millis(text))
+        .when(matches(text, with_offset), _from_offset_text(text))
     )
 
 

@@ -9,7 +9,7 @@ from tillhouse.entities import CUSTOMERS, SALES, STORES
 from tillhouse.lake import Lake
 from tillhouse.models.baskets import product_sets
 from tillhouse.models.forecast import fit_stores, forecast
-from tillhouse.models.identity import identity_clusters
+from tillhouse.models.identity import golden_records, identity_clusters
 from tillhouse.models.matching import probable_duplicates
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.repeat_purchase import predict_repeat_purchases
@@ -29,6 +29,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(Dataset(spark, data_dir).bronze(CUSTOMERS))
 
 
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, with their newest details and the orders of all their ids."""
+    data = Dataset(spark, data_dir)
+    clusters = identity_clusters(data.bronze(CUSTOMERS))
+    return golden_records(clusters, data.silver(CUSTOMERS), data.silver(SALES))
+
+
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that no address links but whose names, places and buying habits suggest one person."""
     data = Dataset(spark, data_dir)

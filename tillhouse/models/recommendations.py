@@ -52,7 +52,9 @@ def recommend(lake: Lake, sales: DataFrame, cutoff: date, n: int = 5, passes: in
     """
     early = F.col("order_timestamp") < instant(cutoff)
     purchases = materialize(
-        sales.groupBy(*PURCHASE).agg(F.count_if(early).alias("orders"), F.bool_or(~early).alias("later"))
+        sales.groupBy(*PURCHASE).agg(
+            F.count_if(early).alias("orders"), F.bool_or(~early).alias("later")
+        )
     )
     history = purchases.where("orders > 0").drop("later")
     candidates = materialize(_candidates(history, n, passes))
@@ -75,20 +77,24 @@ def _candidates(history: DataFrame, n: int, passes: int) -> DataFrame:
     Whoever has bought ``k`` products finds ``n`` others in the first ``k + n`` places of a list.
     """
     products = materialize(
-        history.groupBy("product_id").agg(F.count("*").alias("buyers"), F.sum("orders").alias("sold"))
+        history.groupBy("product_id").agg(
+            F.count("*").alias("buyers"), F.sum("orders").alias("sold")
+        )
     )
     members = _tastes(history, products, passes)
     lists, sizes = materialize_all(
         _ranked_lists(history, products, members), members.groupBy("taste").count()
     )
-    depth, first = F.col("bought") + n, F.col("first_place")
     # A catch-all account needs very many places, so they are dealt out in blocks.
+    depth, first = F.col("bought") + n, F.col("first_place")
+    block_starts = F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_ROW))
+    block = F.sequence(first, F.least(first + _PLACES_PER_ROW, depth) - 1)
     places = (
         lookup(members, sizes, "taste")
         .withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
-        .withColumn("first_place", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_ROW))))
+        .withColumn("first_place", F.explode(block_starts))
         .repartition(settings.shuffle_partitions(history.sparkSession), "customer_id", first)
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW, depth) - 1)))
+        .withColumn("place", F.explode(block))
     )
     listed = lookup(places, lists, "taste", "place", how="inner")
     return (
@@ -108,18 +114,18 @@ def _tastes(history: DataFrame, products: DataFrame, passes: int) -> DataFrame:
     label that buys it most beyond chance, and a customer the one that their products back most.
     """
     favourite = F.max(F.struct("orders", "buyers", "product_id"))["product_id"]
+    sizes = [F.count("*").alias("bought"), F.sum("orders").alias("orders")]
     members = materialize(
         lookup(history, products, "product_id")
         .groupBy("customer_id")
-        .agg(favourite.alias("taste"), F.count("*").alias("bought"), F.sum("orders").alias("orders"))
+        .agg(favourite.alias("taste"), *sizes)
     )
     all_orders = products.agg(F.sum("sold")).scalar()
     excess = F.col("orders") / F.col("sold") - F.col("taste_orders") / all_orders
     for _ in range(passes):
         volumes = members.groupBy("taste").agg(F.sum("orders").alias("taste_orders"))
-        sold_to = _by_taste(history, members, products)
         leanings = (
-            sold_to.join(volumes, "taste")
+            lookup(_by_taste(history, members, products), materialize(volumes), "taste")
             .select("product_id", F.struct(excess.alias("weight"), "taste").alias("leaning"))
             .groupBy("product_id")
             .agg(F.max("leaning").alias("leaning"))
@@ -127,11 +133,7 @@ def _tastes(history: DataFrame, products: DataFrame, passes: int) -> DataFrame:
         members = materialize(
             lookup(history, materialize(leanings), "product_id")
             .groupBy("customer_id", "leaning.taste")
-            .agg(
-                F.sum(F.col("orders") * F.col("leaning.weight")).alias("backing"),
-                F.count("*").alias("bought"),
-                F.sum("orders").alias("orders"),
-            )
+            .agg(F.sum(F.col("orders") * F.col("leaning.weight")).alias("backing"), *sizes)
             .groupBy("customer_id")
             .agg(
                 F.max(F.struct(F.round("backing", 9), "taste"))["taste"].alias("taste"),

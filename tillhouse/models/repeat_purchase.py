@@ -77,7 +77,7 @@ class RepeatQuality(Stored):
         customers, error, variance = scored.agg(F.count("*"), error, F.var_pop(label)).first()
 
         def area_under_roc(score: Column) -> float | None:
-            ranked = scored.select(score.cast("double").alias("rawPrediction"), label.alias("label"))
+            ranked = scored.select(score.cast("double"), label).toDF("rawPrediction", "label")
             return BinaryClassificationEvaluator().evaluate(ranked) if variance else None
 
         scores = (F.col("probability"), -F.col("idle_days"))
@@ -118,7 +118,8 @@ def predict_repeat_purchases(
     training_cutoff = cutoff - timedelta(days=horizon_days)
     histories = materialize(customer_histories(sales, [training_cutoff, cutoff], horizon_days))
     model = RepeatModel.fit(histories.where(F.col("cutoff") == training_cutoff))
-    scored = histories.where(F.col("cutoff") == cutoff).withColumn("probability", model.probability())
+    held_out = histories.where(F.col("cutoff") == cutoff)
+    scored = held_out.withColumn("probability", model.probability())
     side_by_side(lake.spark, lambda: model.save(lake), lambda: RepeatQuality.of(scored).save(lake))
     return scored.select("customer_id", "earlier_orders", "bought_again", "probability")
 

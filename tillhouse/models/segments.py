@@ -22,7 +22,11 @@ class Segmentation(Stored):
     centres: list[list[float]]
 
     table = "customer_segments"
-    schema = {"means": "array<double>", "scales": "array<double>", "centres": "array<array<double>>"}
+    schema = {
+        "means": "array<double>",
+        "scales": "array<double>",
+        "centres": "array<array<double>>",
+    }
 
     @classmethod
     def fit(cls, buyers: DataFrame, segments: int = 5, seed: int = 0) -> "Segmentation":
@@ -36,8 +40,8 @@ class Segmentation(Stored):
             return scaling
         points = buyers.select(array_to_vector(F.array(*scaling.features())).alias("features"))
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
-        return replace(scaling, centres=centres)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        return replace(scaling, centres=sorted(centres, key=lambda centre: centre[::-1]))
 
     def features(self) -> list[Column]:
         scaled = zip(_logarithms(), self.means, self.scales, strict=True)

@@ -1,6 +1,6 @@
 """The models with an exact result restated in DuckDB SQL, which the tests compare them with."""
 
-from tillhouse.plans.silver.sql import EMAIL, with_sources
+from tillhouse.plans.silver.sql import EMAIL, silver_columns, with_sources
 from tillhouse.reports.sql import with_orders
 
 CUSTOMER_IDENTITY_CLUSTERS = f"""
@@ -19,6 +19,26 @@ SELECT customer_id, min(origin) AS person_id, count(*) OVER (PARTITION BY person
 FROM reached GROUP BY customer_id
 """
 
+_NEWEST_DETAILS = ", ".join(
+    f"""first({name} ORDER BY ingestion_time DESC, people.customer_id DESC)
+        FILTER ({name}::VARCHAR <> '') AS {name}"""
+    for name in silver_columns("customers").split(", ")[1:-1]
+)
+
+CUSTOMER_GOLDEN_RECORDS = f"""{with_orders("customers")},
+people AS ({CUSTOMER_IDENTITY_CLUSTERS}),
+details AS (
+    SELECT person_id, cluster_size AS customer_ids, {_NEWEST_DETAILS},
+           max(ingestion_time) AS updated_at
+    FROM people JOIN customers_silver c ON c.customer_id = people.customer_id::VARCHAR
+    GROUP BY person_id, cluster_size),
+spending AS (
+    SELECT person_id, count(order_id) AS order_count, coalesce(sum(order_amount), 0) AS revenue
+    FROM people LEFT JOIN priced o ON o.customer_id = people.customer_id::VARCHAR
+    GROUP BY person_id)
+SELECT * FROM details JOIN spending USING (person_id)
+"""
+
 FREQUENT_PRODUCT_SETS = f"""{with_sources("sales")},
 contents AS (
     SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, store_id, order_timestamp) AS checkout,
@@ -41,7 +61,8 @@ FROM subsets WHERE len(members) > 1 GROUP BY members HAVING count(*) >= 5
 
 STORE_SALES_FORECAST = f"""{with_orders("stores")},
 calendar AS (
-    SELECT store_id, unnest(range(DATE '2022-01-01', DATE '2026-01-29', INTERVAL 1 DAY))::DATE AS day
+    SELECT store_id,
+           unnest(range(DATE '2022-01-01', DATE '2026-01-29', INTERVAL 1 DAY))::DATE AS day
     FROM stores_silver),
 daily AS (
     SELECT c.store_id, dayofweek(day) AS weekday, day - DATE '2022-01-01' AS x,

@@ -3,11 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import STAMP, Entity
-from tillhouse.sources.inputs import Location, read_bronze, relative_file_path
+from tillhouse.entities import Entity
 
 # A frequent-items sketch with m counters miscounts by at most this many rows in m.
 _SKETCH_ERROR = 3.5
@@ -15,25 +14,14 @@ _SKETCH_ERROR = 3.5
 _MERGE_GROUPS = 512
 
 
-def rows_by_folder(spark: SparkSession, bronze: Location, entity: Entity) -> DataFrame:
-    """What each folder of a bronze tree contributes, however deep it lies."""
-    rows = read_bronze(spark, bronze, entity)
-    folder = F.regexp_extract(relative_file_path(spark, bronze.path), "(.*)/", 1)
-    return rows.groupBy(folder.alias("folder")).agg(
-        F.count("*").alias("row_count"),
-        F.min(STAMP).alias("first_ingestion"),
-        F.max(STAMP).alias("last_ingestion"),
-        F.lit(len(rows.columns)).alias("column_count"),
-    )
-
-
 def column_profile(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Nulls, blanks, padding, distinct values and the longest value of each raw text column.
 
     All columns share one scan, and each distinct value is examined once.
     """
     names = [name for name, kind in entity.raw_schema.items() if kind == "string"]
-    counts = bronze.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+    cells = bronze.unpivot([], names, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     # These rows weigh nothing; they keep a column in the result when the table is empty.
     columns = bronze.sparkSession.tvf.explode(F.lit(names)).toDF("column_name")
     value = F.col("value")

@@ -4,23 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import Dataset
 from tillhouse.entities import SALES
-from tillhouse.monitoring import profiling, quality, runs
+from tillhouse.monitoring import deliveries, profiling, quality, runs
 
 
 def audit_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest status and the duration of every run in the audit log."""
-    return runs.run_status(Dataset(spark, data_dir).audit_log())
+    return runs.run_status(Dataset(spark, data_dir).table("audit_log"))
 
 
 def audit_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's successes, failures and longest outage."""
-    return runs.source_health(Dataset(spark, data_dir).audit_log())
+    return runs.source_health(Dataset(spark, data_dir).table("audit_log"))
 
 
 def control_backlog_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's watermark, whether it is stale, and the bronze rows waiting behind it."""
     data = Dataset(spark, data_dir)
-    return runs.backlog_by_job(data.control_table(), data.all_bronze())
+    return runs.backlog_by_job(data.table("control_table"), data.all_bronze())
+
+
+def delivery_volume_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's rows per day, flagging days that were missed or far from the usual volume."""
+    return Dataset(spark, data_dir).per_source(lambda rows, _: deliveries.daily_volumes(rows))
 
 
 def reject_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,9 @@ def source_health(events: DataFrame) -> DataFrame:
     runs = materialize(run_status(events).where(F.isnotnull("started_at")).drop("failures"))
     succeeded, failed = F.col("status") == SUCCESS, F.col("status") == FAILED
     # Failures in a row have the same number of other runs before them.
+    others_before = sum_before((~failed).cast("int"))
     streaks = (
-        with_running(
-            runs, ["source_name"], ["started_at", "run_id"], streak=sum_before((~failed).cast("int"))
-        )
+        with_running(runs, ["source_name"], ["started_at", "run_id"], streak=others_before)
         .groupBy("source_name", "streak")
         .agg(
             F.count("*").alias("runs"),

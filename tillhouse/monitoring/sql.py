@@ -28,7 +28,8 @@ WITH runs AS (
 islands AS (
     SELECT *, place - row_number() OVER (PARTITION BY source_name, status ORDER BY place) AS island
     FROM runs),
-streaks AS (SELECT *, count(*) OVER (PARTITION BY source_name, status, island) AS streak FROM islands)
+streaks AS (
+    SELECT *, count(*) OVER (PARTITION BY source_name, status, island) AS streak FROM islands)
 SELECT source_name, count(*) AS runs, count(*) FILTER (status = 'Success') AS succeeded,
        count(*) FILTER (status = 'Failed') AS failed,
        count(*) FILTER (status NOT IN ('Success', 'Failed')) AS unfinished,
@@ -93,7 +94,8 @@ followed AS (
            count(*) OVER (PARTITION BY order_id) AS versions
     FROM sales_versions WHERE order_id IS NOT NULL)
 SELECT order_id, versions, count(*) AS invalid_versions, min(ingestion_time) AS first_rejected_at,
-       max(ingestion_time) AS last_rejected_at, last(next_at ORDER BY ingestion_time) AS repaired_at,
+       max(ingestion_time) AS last_rejected_at,
+       last(next_at ORDER BY ingestion_time) AS repaired_at,
        arg_max(reject_reason, ingestion_time) AS last_reason
 FROM followed WHERE reject_reason IS NOT NULL GROUP BY order_id, versions
 """
@@ -122,3 +124,25 @@ GROUP BY column_name
 """
 
 BRONZE_COLUMN_PROFILE = for_each_source(_COLUMN_PROFILES)
+
+_DAILY_VOLUMES = """
+WITH counted AS (
+    SELECT ingestion_time::DATE AS delivery_date, count(*) AS n FROM bronze_{name}
+    WHERE ingestion_time > TIMESTAMP '1900-01-01' GROUP BY 1),
+calendar AS (
+    SELECT unnest(generate_series(min(delivery_date) - 56, max(delivery_date), INTERVAL 1 DAY))
+               ::DATE AS delivery_date
+    FROM counted)
+SELECT '{name}' AS source_name, delivery_date, coalesce(n, 0) AS row_count,
+       median(row_count) OVER (
+           PARTITION BY dayofweek(delivery_date) ORDER BY delivery_date
+           ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS usual_rows
+FROM calendar LEFT JOIN counted USING (delivery_date)
+"""
+
+DELIVERY_VOLUME_WATCH = f"""
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN usual_rows = 0 THEN 'usual'
+               WHEN 3 * row_count < usual_rows THEN 'low'
+               WHEN row_count > 3 * usual_rows THEN 'high' ELSE 'usual' END AS verdict
+FROM ({for_each_source(_DAILY_VOLUMES)}) WHERE row_count > 0 OR usual_rows > 0
+"""

@@ -46,5 +46,5 @@ def unstamped_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, stamp: datetime) -> tuple[LandingIngest, DataFrame]:
     data = Dataset(spark, data_dir)
-    ingest = LandingIngest(Lake.scratch(spark), SALES, data.file_tracking())
-    return ingest, ingest.run(data.landing_files(), stamp)
+    ingest = LandingIngest(Lake.scratch(spark), SALES, data.table("file_tracking"))
+    return ingest, ingest.run(data.table("landing_files"), stamp)

@@ -27,7 +27,8 @@ new_lines AS (
 """
 
 _UNQUOTED = ", ".join(
-    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '')
+        AS {name}"""
     for name in _FIELDS
 )
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, PRODUCTS, STAMP, Entity
 from tillhouse.lake import Lake
-from tillhouse.operators.ordered import as_of_join, last_before, next_after, sum_before, with_running
+from tillhouse.operators.ordered import (
+    as_of_join,
+    last_before,
+    next_after,
+    sum_before,
+    with_running,
+)
 from tillhouse.operators.validation import valid_versions
 from tillhouse.plans.gold.dimensions import Dimension
 from tillhouse.sources.scratch import materialize, materialize_all

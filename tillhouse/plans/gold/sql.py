@@ -52,8 +52,8 @@ SELECT order_id, customer_id, product_id, store_id, order_timestamp, order_amoun
 def _orphans(dimension: str) -> str:
     return f"""
     SELECT '{dimension}' AS dimension, {dimension}_id AS missing_id,
-           if({dimension}_id IN (SELECT {dimension}_id FROM {dimension}s_read), 'rejected', 'unknown')
-               AS cause,
+           if({dimension}_id IN (SELECT {dimension}_id FROM {dimension}s_read),
+              'rejected', 'unknown') AS cause,
            count(*) AS order_count,
            coalesce(sum(order_amount) FILTER (isfinite(order_amount)), 0) AS revenue,
            min(order_timestamp) AS first_order_at

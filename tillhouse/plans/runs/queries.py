@@ -48,7 +48,7 @@ def warehouse_inventory_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control table before and after the five sources move up to their newest stamp."""
     data, control = Dataset(spark, data_dir), ControlTable(Lake.scratch(spark))
-    control.advance(data.control_table())
+    control.advance(data.table("control_table"))
     before = control.read().select("source_name", F.col(WATERMARK).alias("old_watermark"))
     control.advance(newest_stamps(data.all_bronze(), "advance_watermarks"))
     return (
@@ -67,7 +67,7 @@ def _warehouse_run(spark: SparkSession, data_dir: str, job: WarehouseLoad) -> La
         spark,
         replay.up_to_watermark,
         lambda: job.staging(lake).overwrite(stamped(replay.bronze, datetime.min, replay.watermark)),
-        lambda: ControlTable(lake).advance(data.control_table()),
+        lambda: ControlTable(lake).advance(data.table("control_table")),
     )
     job.run(lake, data.bronze_location(job.entity))
     return lake

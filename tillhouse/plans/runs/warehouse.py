@@ -34,7 +34,11 @@ class WarehouseLoad:
         return lake.snapshot("staging", self.staging_table)
 
     def run(
-        self, lake: Lake, bronze: Location, control: ControlTable | None = None, by_clock: bool = True
+        self,
+        lake: Lake,
+        bronze: Location,
+        control: ControlTable | None = None,
+        by_clock: bool = True,
     ) -> LoadResult:
         """Reload staging, merge past the watermark, write both exports, then store the watermark.
 
@@ -71,7 +75,7 @@ class WarehouseLoad:
         return lake.snapshot("exports", self.error_export).read()
 
     def _export_typed(self, lake: Lake, silver: DataFrame) -> None:
-        typed = [_as_type(F.col(name), kind).alias(name) for name, kind in self.export_types.items()]
+        typed = [_as_type(name, kind).alias(name) for name, kind in self.export_types.items()]
         # Warehouse loaders expect INT96 timestamps, which Spark offers as a session setting only.
         with settings.overridden(lake.spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
             lake.snapshot("exports", self.silver_export).overwrite(silver.select(*typed))
@@ -115,8 +119,9 @@ WAREHOUSE_INVENTORY = WarehouseLoad(
 WAREHOUSE_LOADS = {load.entity.name: load for load in (WAREHOUSE_CUSTOMERS, WAREHOUSE_INVENTORY)}
 
 
-def _as_type(value: Column, kind: str) -> Column:
+def _as_type(name: str, kind: str) -> Column:
     """Convert for export. A value that does not fit becomes null, and its row stays."""
+    value = F.col(name)
     if kind == "int":
         return integer(value.cast("string"))
     if kind == "timestamp":

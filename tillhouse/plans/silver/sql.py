@@ -53,7 +53,8 @@ def _iso_time(column: str) -> str:
     parts = f"regexp_extract(trim({column}, {_WHITE_SPACE}), '{pattern}', {names})"
     time = """try_cast(p.day AS DATE) + to_hours(('0' || p.h)::INT) + to_minutes(('0' || p.m)::INT)
         + to_seconds(('0' || p.s)::INT) + to_microseconds(rpad(p.fraction, 6, '0')::INT)
-        - to_minutes((p.sign || '1')::INT * (('0' || p.zone_h)::INT * 60 + ('0' || p.zone_m)::INT))"""
+        - to_minutes((p.sign || '1')::INT
+                     * (('0' || p.zone_h)::INT * 60 + ('0' || p.zone_m)::INT))"""
     return f"[t FOR t IN [{time} FOR p IN [{parts}]] IF year(t) BETWEEN 1 AND 9999][1]"
 
 
@@ -299,7 +300,8 @@ QUALIFY ingestion_time = max(ingestion_time) OVER same_order
 
 INVENTORY_BATCH_PREVIEW = f"""{with_sources("inventory")}
 SELECT row_number() OVER (
-           ORDER BY ingestion_time DESC, product_id NULLS LAST, store_id NULLS LAST)::INT AS rank_no,
+           ORDER BY ingestion_time DESC, product_id NULLS LAST, store_id NULLS LAST
+       )::INT AS rank_no,
        {silver_columns("inventory")}, reject_reason IS NULL AS accepted
 FROM inventory_runs WHERE run_no = 2
 QUALIFY rank_no <= 100

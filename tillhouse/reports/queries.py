@@ -122,6 +122,6 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _with_products(data: Dataset, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    """Silver rows and products. A join that must shuffle reads the rows twice, so it stores them."""
+    """Silver rows and products. The rows are stored if joining the two will read them twice."""
     rows, products = data.silver(entity), data.silver(PRODUCTS)
     return rows if fits_broadcast(products) else materialize(rows), products

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_of
 from tillhouse.operators.merge import alike
 from tillhouse.operators.ranking import RANK, top
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fits_broadcast, lookup
 from tillhouse.reports.measures import (
     Period,
     best_first,
@@ -103,9 +103,7 @@ def store_monthly_trend(sales: DataFrame, stores: DataFrame, period: Period) ->
         .fillna({"order_count": 0, "revenue": 0.0})
         .withColumn("prior_year_revenue", F.lag("revenue", 12).over(in_store))
         .withColumn("year_to_date", F.sum("revenue").over(in_year))
-        .select(
-            "store_id", "month_start", "order_count", "revenue", "year_to_date", "prior_year_revenue"
-        )
+        .select(*monthly.columns, "year_to_date", "prior_year_revenue")
     )
 
 
@@ -143,4 +141,9 @@ def cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
 
 def _leaders(sales: DataFrame, details: DataFrame, key: str, n: int) -> DataFrame:
     ranked = top(totals_by(sales, key), n, *best_first(key))
-    return ranked.join(details, key, "left").select(RANK, *details.columns, "order_count", "revenue")
+    if not fits_broadcast(details):
+        # Picking out the leaders first spares the whole dimension a shuffle.
+        ranked = materialize(ranked)
+        details = lookup(details, ranked, key, how="left_semi")
+    described = ranked.join(details, key, "left")
+    return described.select(RANK, *details.columns, "order_count", "revenue")

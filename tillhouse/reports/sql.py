@@ -162,7 +162,8 @@ zeros AS (
                PARTITION BY product_id, store_id ORDER BY ingestion_time DESC) AS ended_at
     FROM inventory_history QUALIFY available_quantity = 0),
 periods AS (
-    SELECT product_id, store_id, min(ingestion_time) AS started_at, ended_at, count(*) AS zero_counts
+    SELECT product_id, store_id, min(ingestion_time) AS started_at, ended_at,
+           count(*) AS zero_counts
     FROM zeros GROUP BY ALL),
 during AS (
     SELECT p.product_id, p.store_id, p.started_at, count(*) AS placed
@@ -175,7 +176,8 @@ FROM periods LEFT JOIN during USING (product_id, store_id, started_at)
 
 STOCK_MONTH_END_LEVELS = f"""{with_sources("inventory")}, {_MONTHS},
 shelves AS (
-    SELECT product_id, store_id, month_start, arg_max(available_quantity, ingestion_time) AS quantity
+    SELECT product_id, store_id, month_start,
+           arg_max(available_quantity, ingestion_time) AS quantity
     FROM inventory_history JOIN months ON ingestion_time < month_start + INTERVAL 1 MONTH
     GROUP BY ALL)
 SELECT store_id, month_start, count(*) AS products, count(*) FILTER (quantity = 0) AS out_of_stock,

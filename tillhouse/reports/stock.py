@@ -66,12 +66,17 @@ def stockout_periods(counts: DataFrame, sales: DataFrame) -> DataFrame:
     Counts and orders share one timeline per shelf, which the positive counts cut into spans. A
     span holds one period at most, so no order is ever compared with several periods.
     """
-    counted = counts.select(*SHELF, F.col(STAMP).alias("at"), QUANTITY, F.lit(0).alias("orders"))
-    ordered = sales.groupBy(*SHELF, F.col("order_timestamp").alias("at")).agg(
-        F.count("*").alias("orders")
-    )
-    timeline = materialize(counted.unionByName(ordered, allowMissingColumns=True))
     quantity, at = F.col(QUANTITY), F.col("at")
+    counted = materialize(counts.select(*SHELF, F.col(STAMP).alias("at"), quantity))
+    ever_empty = counted.where(quantity == 0).select(*SHELF).distinct()
+    ordered = (
+        lookup(sales.select(*SHELF, "order_timestamp"), ever_empty, *SHELF, how="left_semi")
+        .groupBy(*SHELF, F.col("order_timestamp").alias("at"))
+        .agg(F.count("*").alias("orders"))
+    )
+    timeline = counted.withColumn("orders", F.lit(0)).unionByName(
+        materialize(ordered), allowMissingColumns=True
+    )
     # Having no orders, a count sorts before the orders of its own instant.
     spans = with_running(
         timeline,

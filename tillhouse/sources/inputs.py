@@ -61,23 +61,29 @@ def read_table(spark: SparkSession, location: Location, schema: Schema) -> DataF
     )
 
 
-def read_deliveries(spark: SparkSession, locations: Iterable[Location], entity: Entity) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, locations: Iterable[Location], entity: Entity
+) -> DataFrame:
     """Read bronze deliveries whose column types differ, such as flags sent as numbers."""
     deliveries = [read_table(spark, location, entity.raw_schema) for location in locations]
     return reduce(DataFrame.unionByName, deliveries)
 
 
-def read_bronze(spark: SparkSession, location: Location, entity: Entity) -> DataFrame:
-    """Read a bronze folder and all its subfolders. Folder names do not become columns."""
+def read_files(spark: SparkSession, location: Location, schema: Schema) -> DataFrame:
+    """Read a folder and all its subfolders with a declared schema. Folder names add no columns."""
     return (
         spark.read.format(location.format)
-        .schema(ddl(entity.raw_schema))
+        .schema(ddl(schema))
         .option("recursiveFileLookup", True)
         .options(**location.options)
         .load(location.path)
     )
 
 
+def read_bronze(spark: SparkSession, location: Location, entity: Entity) -> DataFrame:
+    return read_files(spark, location, entity.raw_schema)
+
+
 def read_bronze_after(
     spark: SparkSession, location: Location, entity: Entity, watermark: datetime
 ) -> DataFrame:
@@ -94,9 +100,9 @@ def read_bronze_after(
     return rows.where(written >= F.timestamp_micros(F.lit(oldest)))
 
 
-def relative_file_path(spark: SparkSession, root: str) -> Column:
+def relative_file_path(spark: SparkSession, root: str, file: str = "_metadata.file_path") -> Column:
     """The path below ``root`` of the file that a row was read from."""
-    encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(Folder(spark, root).uri()) + 2))
+    encoded = F.substr(F.col(file), F.lit(len(Folder(spark, root).uri()) + 2))
     # In a path, a plus sign stands for itself and not for a space.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 

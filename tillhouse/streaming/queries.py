@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import Dataset
-from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES
+from tillhouse.entities import CUSTOMERS, PRODUCTS, STORES
 from tillhouse.lake import Lake
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sales import EnrichedSalesFeed, LiveRevenue, LiveSales
@@ -13,33 +13,33 @@ from tillhouse.streaming.watch import IngestionQuality, OverdueRuns
 
 def stream_sales_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest valid version, however late older ones arrive."""
-    return replay(LiveSales(Lake.scratch(spark)), Dataset(spark, data_dir).bronze(SALES))
+    return replay(LiveSales(Lake.scratch(spark)), Dataset(spark, data_dir), "bronze_sales")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and channel, with every order counted once, in its corrected form."""
-    return replay(LiveRevenue(Lake.scratch(spark)), Dataset(spark, data_dir).bronze(SALES))
+    return replay(LiveRevenue(Lake.scratch(spark)), Dataset(spark, data_dir), "bronze_sales")
 
 
 def stream_sales_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of valid order versions with their attributes, without redelivered copies."""
     data = Dataset(spark, data_dir)
     dimensions = [data.silver(entity) for entity in (CUSTOMERS, PRODUCTS, STORES)]
-    return replay(EnrichedSalesFeed(Lake.scratch(spark), *dimensions), data.bronze(SALES))
+    return replay(EnrichedSalesFeed(Lake.scratch(spark), *dimensions), data, "bronze_sales")
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock of each product in each store, and whether it has just run out."""
-    return replay(LiveStock(Lake.scratch(spark)), Dataset(spark, data_dir).bronze(INVENTORY))
+    return replay(LiveStock(Lake.scratch(spark)), Dataset(spark, data_dir), "bronze_inventory")
 
 
 def stream_ingestion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and share of invalid rows in sales and inventory, over a day, every six hours."""
     job = IngestionQuality(Lake.scratch(spark))
-    return replay(job, *map(Dataset(spark, data_dir).bronze, job.entities))
+    return replay(job, Dataset(spark, data_dir), "bronze_sales", "bronze_inventory")
 
 
 def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that did not end within twelve hours."""
-    events = Dataset(spark, data_dir).audit_log()
-    return replay(OverdueRuns(Lake.scratch(spark)), events, time="logged_at")
+    job = OverdueRuns(Lake.scratch(spark))
+    return replay(job, Dataset(spark, data_dir), "audit_log", time="logged_at")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse import settings
 from tillhouse.concurrency import side_by_side
+from tillhouse.datasets import SCHEMAS, Dataset
 from tillhouse.entities import STAMP
 from tillhouse.functions.times import epoch_micros
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import Location
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.job import StreamJob, read_stream
@@ -18,41 +20,52 @@ _LEAST_ROWS_PER_FILE = 20_000
 
 
 class Deliveries:
-    """A table's rows, unchanged, as deliveries of about equal size that follow each other in time."""
+    """A table as a stream of several batches.
 
-    def __init__(self, rows: DataFrame, time: str, count: int):
-        spark = rows.sparkSession
-        scratch = scratch_folder(spark)
-        self._waiting, self._inbox = scratch / "waiting", scratch / "inbox"
-        self._inbox.create()
-        self.stream = read_stream(spark, Location(self._inbox.path), dict(rows.dtypes))
-
-        micros = F.coalesce(epoch_micros(F.col(time)), F.lit(0))
-        shares = [number / count for number in range(1, count + 1)]
-        total, ends = rows.agg(F.count("*"), F.percentile_approx(micros, shares, 100)).first()
-        delivery = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-        file_rows = math.ceil(total / count / settings.shuffle_partitions(spark))
-
-        def write(number: int) -> None:
-            writer = rows.where(delivery == number).write
-            writer.option("maxRecordsPerFile", max(file_rows, _LEAST_ROWS_PER_FILE))
-            writer.parquet((self._waiting / str(number)).path)
+    A table of many files is streamed where it lies. A stream cannot divide a file, so a smaller
+    one is first copied into parts that follow each other in time, and these arrive one by one.
+    """
 
-        side_by_side(spark, *[partial(write, number) for number in range(count)])
+    def __init__(self, data: Dataset, table: str, time: str, count: int):
+        rows, scratch = data.table(table), scratch_folder(data.spark)
+        self._waiting, self._inbox = scratch / "waiting", scratch / "inbox"
+        if files_per_batch := len(rows.inputFiles()) // count:
+            pace = {"maxFilesPerTrigger": str(files_per_batch)}
+            location = Location(data.location(table).path, options=pace)
+        else:
+            _write_parts(rows, time, count, self._waiting)
+            self._inbox.create()
+            location = Location(self._inbox.path)
+        self.stream = read_stream(data.spark, location, SCHEMAS[table])
 
     def deliver(self, number: int) -> None:
-        (self._waiting / str(number)).rename_to(self._inbox / str(number))
+        files = self._waiting / f"part={number}"
+        if files.exists():
+            files.rename_to(self._inbox / str(number))
 
 
-def replay(job: StreamJob, *tables: DataFrame, time: str = STAMP, deliveries: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, data: Dataset, *tables: str, time: str = STAMP, deliveries: int = 3
+) -> DataFrame:
     """Stream whole tables through a job, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
-    split = [partial(Deliveries, table, time, deliveries) for table in tables]
-    inputs = side_by_side(job.lake.spark, *split)
+    openers = [partial(Deliveries, data, table, time, deliveries) for table in tables]
+    inputs = side_by_side(data.spark, *openers)
     for number in range(deliveries):
         for table in inputs:
             table.deliver(number)
         job.catch_up(*[table.stream for table in inputs])
     return job.read()
+
+
+def _write_parts(rows: DataFrame, time: str, count: int, folder: Folder) -> None:
+    """Write parts of about equal size, each in enough files to be read in parallel."""
+    micros = F.coalesce(epoch_micros(F.col(time)), F.lit(0))
+    shares = [number / count for number in range(1, count + 1)]
+    total, ends = rows.agg(F.count("*"), F.percentile_approx(micros, shares, 100)).first()
+    part = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    file_rows = math.ceil(total / count / settings.shuffle_partitions(rows.sparkSession))
+    writer = rows.withColumn("part", part).write.partitionBy("part")
+    writer.option("maxRecordsPerFile", max(file_rows, _LEAST_ROWS_PER_FILE)).parquet(folder.path)

@@ -76,7 +76,8 @@ class OverdueRuns(StreamJob):
 
     def __init__(self, lake: Lake, timeout: timedelta = timedelta(hours=12)):
         super().__init__(lake)
-        self._deadline = F.col("started_at") + F.make_dt_interval(secs=F.lit(timeout.total_seconds()))
+        allowed = F.make_dt_interval(secs=F.lit(timeout.total_seconds()))
+        self._deadline = F.col("started_at") + allowed
         self._events = lake.log("monitoring", "run_events", AUDIT_SCHEMA)
         schema = {
             "run_id": "string",
