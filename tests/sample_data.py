@@ -95,9 +95,9 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
     times = [str(time - timedelta(hours=30)) for time in stamps[::4]]
     odd_times = ["1714608000000", " 20240105", "-1", "9" * 19, "2024-02-30", "05/01/2024", None]
     odd_times += ["2025-11-2T1:30", "2025-12-31T23:30:00.5-01:00", "2025-10-03"]
-    odd_times += ["2031-01-01T00:00Z", "2025-06-30T23:59:59.999Z"]
+    odd_times += ["2031-01-01T00:00Z", "2025-06-30T23:59:59.999Z", "0001-01-01", "9999-12-31"]
     odd_amounts = ["0", "-3", "$5", "2.5e2", "64,90", "12d", " 7\t", None]
-    odd_amounts += ["NaN", "Infinity", "-inf"]
+    odd_amounts += ["NaN", "Infinity", "-inf", "1e-300", "1e15"]
     lines = ["1,2,3,4,5.5,store,2025-01-01", '7,,"",4,"1,200.50","say ""hi""", x '] * 3
     lines += ["", " ", "1,2,3", "1,2,3,4,5,6,7,8", '1,2,3,4,5",6,7', '1,2,3,4,"5"x,6,7', ",,,,,,"]
     files = [f"2025/sales {number}.csv" for number in range(30)]
@@ -126,7 +126,7 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
             ids(3),
             (["0", "0", "4", "17", "2147483647"], ["-1", "+5", " 8 ", "8.5", "2147483648", None]),
             text("in_stock", "low_stock"),
-            (["2024-03-09", "1714608000000"], [" 2024-03-09 ", "2024-3-9", "9" * 15, "soon", None]),
+            (["2024-03-09", "1714608000000"], [" 1500-03-09 ", "2024-3-9", "9" * 15, "soon", None]),
             stamp,
         ),
         "bronze_customers": table(
@@ -136,7 +136,7 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
             ([f"user{n}@example.com" for n in range(200)], [" USER1@Example.com", "a b@c", None]),
             text("toronto 12", "qu3ébec"),
             (["ON", "qc", " ontario "], ["??", "", "Québec", None]),
-            (["2021-11-30", " 2023/06/01 "], ["2024-1-5", "2024-02-30", "2024-01/05", None]),
+            (["2021-11-30", " 2023/06/01 "], ["2024-02-30", "0001-01-01", "9999/12/31", None]),
             (["1", "true", "y", "0", "N"], ["TRUE", "1.0", " Y", None]),
             stamp,
         ),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import plan_of, values
 from tests.sample_data import day, frame
 from tillhouse import settings
-from tillhouse.operators import ordered
+from tillhouse.operators import as_of, ordered
 from tillhouse.operators.ranking import histogram, top, values_at_ranks
 from tillhouse.operators.skew import find_hot_keys, lookup
 
@@ -80,7 +80,9 @@ def test_running_values_cross_slices(any_session):
     assert actual == [(number, *expected[number]) for number in range(400)]
 
 
-def test_an_as_of_join_takes_the_latest_version_not_after_the_row(any_session):
+@pytest.mark.parametrize("short_history", [2, 64], ids=["timeline", "lookup"])
+def test_an_as_of_join_takes_the_version_in_force(any_session, monkeypatch, short_history):
+    monkeypatch.setattr(as_of, "SHORT_HISTORY", short_history)
     draw = random.Random(4)
     rows = [(n, draw.choice(KEYS), day(draw.choice([10, draw.randrange(30)]))) for n in range(300)]
     moments = dict.fromkeys([("hot", 10), *((draw.choice(KEYS), n // 2 + 3) for n in range(50))])
@@ -90,7 +92,7 @@ def test_an_as_of_join_takes_the_latest_version_not_after_the_row(any_session):
         earlier = [v[1:] for v in versions if key is not None and v[0] == key and v[1] <= time]
         return max(earlier, default=(None, None))
 
-    joined = ordered.as_of_join(
+    joined = as_of.as_of_join(
         frame(any_session, {"n": "int", "key": "string", "at": "timestamp_ntz"}, rows),
         frame(any_session, {"key": "string", "since": "timestamp_ntz", "price": "int"}, versions),
         ["key"],

@@ -101,6 +101,16 @@ def test_change_sets_are_folded_once_there_are_enough(table, rows, monkeypatch):
     assert not any(f"{old}/" in file for old in obsolete for file in table.read().inputFiles())
 
 
+def test_folding_keeps_the_columns_that_another_job_has_added(lake, table, rows):
+    wider = lake.keyed("silver", "things", SCHEMA | {"colour": "string"}, ["id"])
+    table.upsert(rows(("a", "x", 1)))
+    wider.upsert(rows(("b", "x", 2)).withColumn("colour", F.lit("red")))
+    table.upsert(rows(("c", "x", 3)))
+    table.fold()
+    assert table.as_stored().schema == wider.schema
+    assert values(wider.read(), "id", "colour") == [("a", None), ("b", "red"), ("c", None)]
+
+
 def test_a_large_base_is_bucketed_and_not_shuffled_on_reading(strained, tmp_path):
     source = str(tmp_path / "source")
     strained.range(200).selectExpr("string(id) id", "'old' name", "1 size").write.parquet(source)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import RANK, top
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, stored_for_lookups
 from tillhouse.sources.scratch import materialize
 
 ORDINARY_BASKET = 16
@@ -30,38 +30,35 @@ def frequent_sets(
 
     The empty set is among them, and so tells the number of all baskets. No column may be null.
     """
-    contents = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
+    contents = materialize(rows.select(*basket, F.col(item).alias("item")))
     sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > ordinary_basket))
-    is_frequent = F.col("baskets") >= min_baskets
     if large.isEmpty():
-        return _subset_counts(contents, basket, max_size).where(is_frequent)
+        return _subset_counts(contents, basket, max_size).where(F.col("baskets") >= min_baskets)
 
     ordinary = lookup(contents, large, *basket, how="left_anti")
     counted = materialize(_subset_counts(ordinary, basket, max_size))
-    basket_by_size = F.struct("size", *basket).alias("basket")
-    found = []
-    for size in range(max_size + 1):
-        known = counted.where(F.size("items") == size)
-        if size == 0:
-            held = large.select(basket_by_size, F.array().cast("array<string>").alias("items"))
-        elif size == 1:
-            in_large = lookup(contents, large, *basket, how="inner")
-            held = materialize(in_large.select(basket_by_size, F.array("item").alias("items")))
-        else:
-            parents = materialize(lookup(held, found[-1], "items", how="left_semi"))
-            held = materialize(_extended(parents, known.select("items"), size, min_baskets))
-        ones = held.select("items", F.lit(1).alias("baskets"))
-        totals = known.unionByName(ones).groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        found.append(materialize(totals.where(is_frequent)))
+    size = F.size("items")
+
+    # ``held`` has a row for each large basket and each set of the current size that it contains.
+    by_size = F.struct("size", *basket).alias("basket")
+    in_large = lookup(contents, large, *basket, how="inner")
+    held = materialize(in_large.select(by_size, F.array("item").alias("items")).distinct())
+    empty = large.select(by_size, F.array().alias("items"))
+    found = [_frequent(counted.where(size <= 1), held.unionByName(empty), min_baskets)]
+    for next_size in range(2, max_size + 1):
+        known = counted.where(size == next_size)
+        parents = materialize(lookup(held, found[-1], "items", how="left_semi"))
+        held = _extended(parents, known.select("items"), next_size, min_baskets)
+        found.append(_frequent(known, held, min_baskets))
     return reduce(DataFrame.unionByName, found)
 
 
 def _subset_counts(contents: DataFrame, basket: Sequence[str], max_size: int) -> DataFrame:
     """Count the subsets of baskets that are known to be small."""
     # Each step picks one of the items after the last pick, or the closing null to stop.
-    closed = F.array_append(F.sort_array(F.collect_list("item")), F.lit(None))
-    rows = contents.groupBy(*basket).agg(closed.alias("rest")).select("rest")
+    closed = F.array_append(F.sort_array(F.collect_set("item")), F.lit(None))
+    rows = contents.repartition(*basket).groupBy(*basket).agg(closed.alias("rest")).select("rest")
     picks = [f"item_{number}" for number in range(max_size)]
     rest = F.slice("rest", F.least(F.col("position") + 2, F.size("rest")), F.size("rest"))
     for pick in picks:
@@ -74,6 +71,13 @@ def _subset_counts(contents: DataFrame, basket: Sequence[str], max_size: int) ->
     )
 
 
+def _frequent(counted: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
+    """Add the large baskets to the counts of the ordinary ones, and keep the frequent sets."""
+    ones = held.select("items", F.lit(1).alias("baskets"))
+    totals = counted.unionByName(ones).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    return materialize(totals.where(F.col("baskets") >= min_baskets))
+
+
 def _extended(parents: DataFrame, known: DataFrame, size: int, min_baskets: int) -> DataFrame:
     """The large baskets holding each set that may be frequent, from those of sets one smaller.
 
@@ -82,21 +86,35 @@ def _extended(parents: DataFrame, known: DataFrame, size: int, min_baskets: int)
     pairing. The spared baskets, a catch-all account's among them, are only probed for those sets.
     """
     spared = materialize(top(parents, min_baskets - 1, F.desc("basket"), per=["items"]).drop(RANK))
-    stem = F.slice("items", 1, size - 2)
-    paired = parents.join(spared, ["basket", "items"], "left_anti").select(
-        "basket", stem.alias("stem"), F.element_at("items", -1).alias("last")
+    grown = materialize(_paired(parents.join(spared, ["basket", "items"], "left_anti"), size))
+    candidates = known.unionByName(grown.select("items").distinct())
+    return grown.unionByName(materialize(_probed(candidates, spared, parents, size)))
+
+
+def _paired(parents: DataFrame, size: int) -> DataFrame:
+    """Within each basket, the unions of two frequent sets that differ in their last item only."""
+    split = parents.select(
+        "basket",
+        F.slice("items", 1, size - 2).alias("stem"),
+        F.element_at("items", -1).alias("last"),
     )
-    grown = (
-        paired.join(paired.withColumnRenamed("last", "added"), ["basket", "stem"])
+    return (
+        split.join(split.withColumnRenamed("last", "added"), ["basket", "stem"])
         .where("last < added")
         .select("basket", F.concat("stem", F.array("last", "added")).alias("items"))
     )
 
-    both = [F.slice("items", 1, size - 1), F.concat(stem, F.slice("items", size, 1))]
-    either_way = [F.struct(a.alias("one"), b.alias("other")) for a, b in (both, both[::-1])]
-    candidates = known.unionByName(grown.select("items")).distinct()
-    probes = materialize(candidates.select("items", F.inline(F.array(*either_way))))
-    in_spared = lookup(probes, spared.withColumnRenamed("items", "one"), "one", how="inner")
+
+def _probed(candidates: DataFrame, spared: DataFrame, parents: DataFrame, size: int) -> DataFrame:
+    """The baskets that hold both parents of a candidate, and were spared for at least one."""
+    without_last = F.slice("items", 1, size - 1)
+    without_next_to_last = F.concat(F.slice("items", 1, size - 2), F.slice("items", size, 1))
+    either_way = F.array(
+        F.struct(without_last.alias("one"), without_next_to_last.alias("other")),
+        F.struct(without_next_to_last.alias("one"), without_last.alias("other")),
+    )
+    probes = stored_for_lookups(candidates.select("items", F.inline(either_way)), spared)
+    with_one = lookup(probes, spared.withColumnRenamed("items", "one"), "one", how="inner")
     others = parents.withColumnRenamed("items", "other")
-    confirmed = lookup(in_spared, others, "basket", "other", how="left_semi")
-    return grown.unionByName(confirmed.select("basket", "items").distinct())
+    with_both = lookup(with_one, others, "basket", "other", how="left_semi")
+    return with_both.select("basket", "items").distinct()

@@ -14,7 +14,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse import settings
 from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.merge import alike
 from tillhouse.operators.skew import PIECES, HotKeys, find_hot_keys
@@ -114,31 +113,6 @@ def with_running(
     )
 
 
-def as_of_join(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, valid_from: str
-) -> DataFrame:
-    """Give each row the columns of its key's latest version at or before its time, or nulls.
-
-    Rows and versions are merged into one timeline, so the work is linear in both: no row is
-    compared with every version. ``at`` is never null; a version's key and time are unique.
-    """
-    attributes = [name for name in versions.columns if name not in keys]
-    # Rows follow the version of their instant, in turns along which a busy instant can be cut.
-    turns = settings.shuffle_partitions(rows.sparkSession)
-    turn = 1 + F.pmod(F.xxhash64(*rows.columns), F.lit(turns))
-    timeline = rows.withColumn("_turn", turn).unionByName(
-        versions.dropna(subset=[*keys, valid_from]).select(
-            *keys,
-            F.col(valid_from).alias(at),
-            F.lit(0).alias("_turn"),
-            F.struct(*attributes).alias("_version"),
-        ),
-        allowMissingColumns=True,
-    )
-    known = with_running(timeline, keys, [at, "_turn"], _known=last_before(F.col("_version")))
-    return known.where("_turn > 0").select(*rows.columns, "_known.*")
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import settings
 from tillhouse.operators.merge import alike
 from tillhouse.sources.frames import estimated_bytes, local_rows
+from tillhouse.sources.scratch import materialize
 
 PIECES = "_pieces"
 
@@ -62,6 +63,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
 
 
+def stored_for_lookups(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Rows that are costly to compute, materialized if a lookup would have to count their keys."""
+    return rows if all(map(fits_broadcast, tables)) else materialize(rows)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

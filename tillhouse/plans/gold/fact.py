@@ -24,7 +24,7 @@ FACT_COLUMNS = (
     "order_amount",
 )
 # Carried into the fact when the silver table has them.
-OPTIONAL_COLUMNS = {"channel_type": "string"}
+OPTIONAL_COLUMNS = ("channel_type",)
 
 
 def fact_table(lake: Lake) -> Snapshot:
@@ -37,7 +37,7 @@ def build_fact(lake: Lake) -> DataFrame:
     Every order is kept. The gold table also says in ``has_customer``, ``has_product`` and
     ``has_store`` whether each dimension holds the order's key.
     """
-    orders = lake.silver(SALES).with_stored(OPTIONAL_COLUMNS).read()
+    orders = lake.silver(SALES).as_stored().read()
     columns = [*FACT_COLUMNS, *(name for name in OPTIONAL_COLUMNS if name in orders.columns)]
     fact = orders = orders.select(*columns)
     for dimension in DIMENSIONS:

@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, PRODUCTS, STAMP, Entity
 from tillhouse.lake import Lake
-from tillhouse.operators.ordered import (
-    as_of_join,
-    last_before,
-    next_after,
-    sum_before,
-    with_running,
-)
+from tillhouse.operators.as_of import as_of_join
+from tillhouse.operators.ordered import last_before, next_after, sum_before, with_running
+from tillhouse.operators.skew import stored_for_lookups
 from tillhouse.operators.validation import valid_versions
 from tillhouse.plans.gold.dimensions import Dimension
 from tillhouse.sources.scratch import materialize, materialize_all
@@ -53,8 +49,7 @@ def point_in_time_sales(
     sales: DataFrame, bronze_customers: DataFrame, bronze_products: DataFrame
 ) -> DataFrame:
     """Each order with the province and the list price that were known when it was placed."""
-    orders, provinces, prices = materialize_all(
-        sales.select("order_id", "customer_id", "product_id", "order_timestamp", "order_amount"),
+    provinces, prices = materialize_all(
         valid_versions(bronze_customers, CUSTOMERS).select(
             "customer_id", "province", F.col(STAMP).alias("customer_version_at")
         ),
@@ -63,5 +58,7 @@ def point_in_time_sales(
         ),
     )
     placed = "order_timestamp"
-    with_province = as_of_join(orders, provinces, ["customer_id"], placed, "customer_version_at")
-    return as_of_join(with_province, prices, ["product_id"], placed, "product_version_at")
+    orders = sales.select("order_id", "customer_id", "product_id", placed, "order_amount")
+    orders = stored_for_lookups(orders, provinces, prices)
+    located = as_of_join(orders, provinces, ["customer_id"], placed, "customer_version_at")
+    return as_of_join(located, prices, ["product_id"], placed, "product_version_at", orders)

@@ -5,13 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import Dataset
-from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES, Entity
+from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES
 from tillhouse.lake import Lake
-from tillhouse.operators.skew import fits_broadcast
+from tillhouse.operators.skew import stored_for_lookups
 from tillhouse.operators.validation import valid_versions
 from tillhouse.reports import customers, estimates, sales, stock
 from tillhouse.reports.measures import Period
-from tillhouse.sources.scratch import materialize
 
 AS_OF = date(2026, 1, 1)
 REPORTING_PERIOD = Period(date(2022, 1, 1), AS_OF)
@@ -62,14 +61,16 @@ def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of year, store province, category and channel."""
     data = Dataset(spark, data_dir)
-    orders, products = _with_products(data, SALES)
-    return sales.cube(orders, data.silver(STORES), products)
+    stores, products = data.silver(STORES), data.silver(PRODUCTS)
+    return sales.cube(stored_for_lookups(data.silver(SALES), stores, products), stores, products)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting snapshot with one wide row per customer."""
     data = Dataset(spark, data_dir)
-    profile = customers.profile(data.silver(CUSTOMERS), *_with_products(data, SALES))
+    products = data.silver(PRODUCTS)
+    orders = stored_for_lookups(data.silver(SALES), products)
+    profile = customers.profile(data.silver(CUSTOMERS), orders, products)
     return Lake.scratch(spark).snapshot("reporting", "customer_profile").overwrite(profile)
 
 
@@ -87,7 +88,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_value_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock at list prices, per store and category."""
     data = Dataset(spark, data_dir)
-    return stock.value_by_store(*_with_products(data, INVENTORY), data.silver(STORES))
+    products = data.silver(PRODUCTS)
+    on_hand = stored_for_lookups(data.silver(INVENTORY), products)
+    return stock.value_by_store(on_hand, products, data.silver(STORES))
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each store was out of a product, and how many orders came in meanwhile."""
     data = Dataset(spark, data_dir)
     counts = valid_versions(data.bronze(INVENTORY), INVENTORY)
-    return stock.stockout_periods(counts, data.silver(SALES))
+    return stock.stockout_periods(counts, stored_for_lookups(data.silver(SALES), counts))
 
 
 def stock_month_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +122,3 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper percentiles of order amounts, per year and channel."""
     return estimates.amount_quantiles(Dataset(spark, data_dir).silver(SALES))
-
-
-def _with_products(data: Dataset, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    """Silver rows and products. The rows are stored if joining the two will read them twice."""
-    rows, products = data.silver(entity), data.silver(PRODUCTS)
-    return rows if fits_broadcast(products) else materialize(rows), products

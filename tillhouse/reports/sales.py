@@ -27,10 +27,13 @@ def by_province(sales: DataFrame, places: DataFrame, key: str = "customer_id") -
     Orders that have no province form a group of their own, so the shares add up to one.
     """
     per_buyer = totals_by(sales, *dict.fromkeys(["customer_id", key]))
+    places = places.select(key, "province")
+    # A customer is one row by now, but a store still has a row for each of its buyers.
+    by_customer = key == "customer_id"
+    placed = per_buyer.join(places, key, "left") if by_customer else lookup(per_buyer, places, key)
+    buyers = F.count("*") if by_customer else F.count_distinct("customer_id")
     provinces = materialize(
-        per_buyer.join(places.select(key, "province"), key, "left")
-        .groupBy("province")
-        .agg(*summed_totals(), F.count_distinct("customer_id").alias("buyers"))
+        placed.groupBy("province").agg(*summed_totals(), buyers.alias("buyers"))
     )
     share = F.col("revenue") / provinces.agg(F.sum("revenue")).scalar()
     return provinces.select(

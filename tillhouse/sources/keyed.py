@@ -47,15 +47,17 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._bases.batches())
 
-    def with_stored(self, optional: Schema) -> "KeyedTable":
-        """The same table, with those optional columns that its latest write has."""
-        if not self.exists():
-            return self
+    def as_stored(self) -> "KeyedTable":
+        """The same table, with any further columns that other jobs have written to it."""
         base, change_sets = self._parts()
-        log, batch = (self._changes, change_sets[-1]) if change_sets else (self._bases, base)
-        stored = self.folder.spark.read.parquet(log.batch_folder(batch).path).columns
-        gained = {name: kind for name, kind in optional.items() if name in stored}
-        return KeyedTable(self.folder, self.schema | gained, self.keys)
+        spark, found = self.folder.spark, {}
+        if base:
+            found |= spark.read.parquet(self._bases.batch_folder(base).path).dtypes
+        if change_sets:
+            paths = [self._changes.batch_folder(number).path for number in change_sets]
+            found |= spark.read.parquet(*paths, mergeSchema=True).drop(DELETED).dtypes
+        further = {name: kind for name, kind in found.items() if name not in self.schema}
+        return KeyedTable(self.folder, self.schema | further, self.keys)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or as of a version. A missing table has no rows."""
@@ -146,7 +148,8 @@ class KeyedTable:
         """Write the current rows as a new base, so that reading is a plain scan again."""
         _, change_sets = self._parts()
         if change_sets:
-            self._write(self._bases, self.read(change_sets[-1]), change_sets[-1])
+            whole = self.as_stored()
+            self._write(whole._bases, whole.read(change_sets[-1]), change_sets[-1])
 
     def obsolete_folders(self, keep_from: int | None = None) -> list[str]:
         """Folders that no version from ``keep_from`` on needs, for a retention policy to act on."""
