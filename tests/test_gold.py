@@ -1,11 +1,15 @@
 """Dimensions, the fact and the daily summary."""
 
+import math
+import random
+from collections import defaultdict
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import values
-from tests.sample_data import bronze, customer, day, order, store
+from tests.sample_data import bronze, customer, day, frame, order, store
 from tillhouse.entities import CUSTOMERS, SALES, STORES
 from tillhouse.operators.validation import curate
 from tillhouse.plans.gold.dimensions import DIM_CUSTOMER, DIM_STORE, DIMENSIONS
@@ -83,3 +87,30 @@ def test_the_summary_follows_corrections_exactly(lake):
         (date(2025, 1, 1), "store", 1, 0.1, 3),
         (date(2025, 1, 3), None, 1, 10.0, 3),
     ]
+
+
+def test_the_summary_equals_a_rebuild_through_deletes_skipped_refreshes_and_folds(lake):
+    draw, orders, current = random.Random(12), lake.silver(SALES), {}
+    summary = DailySummary(lake, "daily", orders, by="store_id")
+    for step in range(5):
+        written = {
+            str(number): (str(draw.randrange(9)), draw.choice([0.0, 0.07, 19.99, 1e18, math.nan]))
+            for number in draw.sample(range(25), 12)
+        }
+        rows = [(key, "1", "1", *sale, None, day(1), day(1)) for key, sale in written.items()]
+        orders.upsert(frame(lake.spark, SALES.schema, rows), delete_where="order_amount = 0")
+        current |= written
+        if step % 2 == 0:
+            summary.refresh()
+            summary.table.fold()
+        else:
+            orders.fold()
+
+    cells = defaultdict(list)
+    for store_id, amount in current.values():
+        if amount > 0:
+            cells[store_id].append(amount)
+    assert values(summary.read(), "store_id", "order_count", "revenue") == [
+        (store_id, len(amounts), pytest.approx(sum(amounts), rel=1e-11))
+        for store_id, amounts in sorted(cells.items())
+    ]

@@ -16,6 +16,11 @@ from tillhouse.operators.skew import find_hot_keys, lookup
 KEYS = ["hot"] * 8 + [None] * 5 + list("abcdefghijk")
 
 
+def most_rows_in_a_task(rows) -> int:
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows"))
+    return max(values(per_task, "rows"))
+
+
 def test_only_keys_too_large_for_a_task_are_hot(spark):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, NULL, if(id % 3 = 1, -1, id)) AS key")
     assert values(find_hot_keys(rows, ["key"]).table, "key") == [-1, None]
@@ -40,14 +45,29 @@ def test_a_lookup_broadcasts_only_within_the_limit(spark):
 
 
 def test_no_task_gets_the_whole_of_a_hot_key(strained):
-    rows = strained.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    rows = strained.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     options = {settings.HOT_KEY_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
     with settings.overridden(strained, options):
         joined = lookup(rows, strained.range(60_000).selectExpr("id AS key", "id AS n"), "key")
         running = ordered.with_running(rows, ["key"], ["id"], n=ordered.sum_before(F.lit(1)))
-        for result in (joined, running):
-            per_task = result.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows"))
-            assert max(values(per_task, "rows")) < 60_000 / 4
+        assert most_rows_in_a_task(joined) < 60_000 / 4
+        assert most_rows_in_a_task(running) < 60_000 / 4
+
+
+def test_exact_copies_of_a_row_are_spread_over_tasks_too(strained):
+    rows = strained.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    options = {settings.HOT_KEY_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
+    with settings.overridden(strained, options):
+        joined = lookup(rows, strained.range(60_000).selectExpr("id AS key", "id AS n"), "key")
+        assert most_rows_in_a_task(joined) < 60_000 / 4
+
+
+def test_salting_reads_no_further_columns(strained, tmp_path):
+    wide = strained.range(100).selectExpr("0 AS key", "id AS wanted", "id AS unwanted")
+    wide.write.parquet(str(tmp_path / "rows"))
+    rows, table = strained.read.parquet(str(tmp_path / "rows")), strained.range(5).toDF("key")
+    plan = plan_of(lookup(rows, table, "key").select("wanted"))
+    assert "_salt" in plan and "unwanted" not in plan
 
 
 def test_running_values_cross_slices(any_session):

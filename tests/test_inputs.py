@@ -33,7 +33,8 @@ def test_a_tree_of_uneven_depth_is_read_in_full(spark, tmp_path):
     ]
 
 
-def test_files_from_before_the_watermark_are_pruned(spark, tmp_path):
+def test_files_from_before_the_watermark_are_pruned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "WORTH_PRUNING_BYTES", 0)
     stamps = [[day(1)], [day(2), day(4)], [day(1)], [day(5), None]]
     for age, held in enumerate(stamps):
         rows = [order(str(age), stamp) for stamp in held]

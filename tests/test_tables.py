@@ -31,6 +31,8 @@ def test_a_missing_table_reads_as_empty_and_can_be_created_so(table):
     table.create_if_missing()
     assert table.exists() and table.version() == 0
     assert table.read().dtypes == list(SCHEMA.items())
+    with pytest.raises(LookupError, match="version 3"):
+        table.read(3)
 
 
 def test_upsert_replaces_whole_rows_and_deletes_nothing(table, rows):

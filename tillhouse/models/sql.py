@@ -71,7 +71,7 @@ daily AS (
     WHERE day < DATE '2026-01-01' GROUP BY ALL),
 means AS (SELECT store_id, weekday, avg(x) AS mean_x, avg(y) AS mean_y FROM daily GROUP BY ALL),
 slopes AS (
-    SELECT store_id, regr_slope(y - mean_y, x - mean_x) AS slope
+    SELECT store_id, sum((x - mean_x) * y) / sum((x - mean_x) ^ 2) AS slope
     FROM daily JOIN means USING (store_id, weekday) GROUP BY store_id)
 SELECT store_id, day AS forecast_date,
        greatest(mean_y + slope * (day - DATE '2022-01-01' - mean_x), 0) AS forecast_revenue

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import settings
 from tillhouse.operators.ordered import last_before, with_running
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, salt
 from tillhouse.sources.scratch import materialize
 
 # A history of up to this many versions is small enough to hand to each of its key's rows.
@@ -52,8 +52,7 @@ def _by_lookup(
 def _by_timeline(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     # Rows follow the version of their instant, in turns along which a busy instant can be cut.
     turns = settings.shuffle_partitions(rows.sparkSession)
-    turn = 1 + F.pmod(F.xxhash64(*rows.columns), F.lit(turns))
-    timeline = rows.withColumn("_turn", turn).unionByName(
+    timeline = rows.withColumn("_turn", 1 + salt(F.lit(turns))).unionByName(
         versions.withColumn("_turn", F.lit(0)), allowMissingColumns=True
     )
     in_force = last_before(F.col("_version"))

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import settings
@@ -59,6 +59,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(keys, local_rows(spark, counts.schema, hot), sum(pieces for *_, pieces in hot))
 
 
+def salt(pieces: Column) -> Column:
+    """The piece that a row goes to, by the partition that it comes from.
+
+    Unlike a hash of the row, this parts exact copies. Unlike a random number, it is the same when
+    a lost task is run again, whatever order the rows then come in.
+    """
+    return F.pmod(F.spark_partition_id(), pieces)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
 
@@ -87,7 +96,6 @@ def lookup(
     if hot is None:
         return rows.join(table, list(keys), how)
     pieces = F.coalesce(PIECES, F.lit(1))
-    # A salt taken from the row's content is the same when a lost task is run again.
-    salted = hot.mark(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces))
+    salted = hot.mark(rows).withColumn("_salt", salt(pieces))
     copied = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.drop(PIECES).join(copied.drop(PIECES), [*keys, "_salt"], how).drop("_salt")

@@ -7,7 +7,6 @@ from tillhouse.datasets import Dataset
 from tillhouse.entities import CUSTOMERS, PRODUCTS, SALES
 from tillhouse.lake import Lake
 from tillhouse.operators.validation import curate
-from tillhouse.operators.watermarks import stamped
 from tillhouse.plans.gold import fact, history
 from tillhouse.plans.gold.dimensions import (
     DIM_CUSTOMER,
@@ -43,7 +42,7 @@ def dim_customer_column_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(Dataset(spark, data_dir), Lake.scratch(spark), CUSTOMERS)
     replay.up_to_watermark()
-    news = curate(stamped(replay.bronze, replay.watermark), CUSTOMERS)
+    news = curate(replay.waiting(), CUSTOMERS)
     table = replay.load.silver
     table.upsert_columns(news, update=DIM_CUSTOMER.columns, insert=DIM_CUSTOMER.columns)
     return table.read()

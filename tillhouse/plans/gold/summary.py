@@ -3,76 +3,86 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import finite_sum, is_finite
+from tillhouse.functions.numbers import is_finite
 from tillhouse.lake import Lake
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.keyed import KeyedTable, undeleted
 from tillhouse.sources.scratch import spooled
 
 ORDERS_VERSION = "orders_version"
 
+# A sum has lost four digits once the amounts added and withdrawn are this many times its size.
+_MOST_TURNOVER = 10_000
+
+_SUMS = {"order_count": "bigint", "revenue": "double", "turnover": "double"}
+
 
 class DailySummary:
     """Order counts and revenue per day and one more column, kept right as orders are corrected.
 
-    Each row notes the version of the orders table that last touched it. That tells a refresh
-    which upserts it has yet to see, so refreshes may be repeated, skipped or restarted.
+    The summary's version is that of the orders it reflects, so refreshes may be repeated, skipped
+    or restarted. Each row notes the version that last touched it.
     """
 
     def __init__(self, lake: Lake, name: str, orders: KeyedTable, by: str):
         self._orders = orders
         self._by = by
         # As a struct, the key is never null, even where the grouping column is.
-        schema = {
-            "cell": f"struct<order_date: date, {by}: {orders.schema[by]}>",
-            "order_count": "bigint",
-            "revenue": "double",
-            ORDERS_VERSION: "int",
-        }
-        self.table = lake.keyed("gold", name, schema, ["cell"])
+        cell = {"cell": f"struct<order_date: date, {by}: {orders.schema[by]}>"}
+        self.table = lake.keyed("gold", name, cell | _SUMS | {ORDERS_VERSION: "int"}, ["cell"])
 
     def read(self) -> DataFrame:
         return self.table.read().select("cell.*", "order_count", "revenue", ORDERS_VERSION)
 
     def refresh(self) -> None:
-        """Add up again the cells that orders have entered or left, and drop the emptied ones.
-
-        Subtracting old amounts would be cheaper, but one absurd amount, once corrected, would
-        leave its rounding error in the cell for good.
-        """
-        version = self._orders.version()
-        seen = self._version_seen()
+        """Add the orders written since, withdraw those they replaced, and drop emptied cells."""
+        seen, version = self.table.version(), self._orders.version()
         if seen == version:
             return
-        orders = self._in_cells(self._orders.read(version))
         if self._orders.replaced_since(seen):
-            self.table.replace(_totals(orders, version).where("order_count > 0"))
-            return
-        with spooled(self._cells_touched_since(seen)) as touched:
-            members = lookup(orders, touched, "cell", how="left_semi")
-            totals = _totals(members.unionByName(touched, allowMissingColumns=True), version)
-            self.table.upsert(totals, delete_where="order_count = 0")
-
-    def _version_seen(self) -> int:
-        if not self.table.exists():
-            return 0
-        return self.table.writes().agg(F.max(ORDERS_VERSION)).first()[0] or 0
+            totals = _totals(self._entries(self._orders.read(version), version))
+            self.table.replace(totals.where("order_count > 0"), version)
+        else:
+            with spooled(self._adjusted(seen, version)) as totals:
+                self.table.upsert(self._exact(totals, version), "order_count = 0", version)
 
-    def _cells_touched_since(self, version: int) -> DataFrame:
+    def _adjusted(self, seen: int, version: int) -> DataFrame:
+        """The new totals of the cells that orders have entered or left."""
         keys = self._orders.keys
-        written = self._orders.written_since(version)
-        replaced = self._orders.read(version).join(written.select(*keys), keys, "left_semi")
-        return self._in_cells(written.unionByName(replaced)).select("cell").distinct()
-
-    def _in_cells(self, orders: DataFrame) -> DataFrame:
-        cell = F.struct(F.to_date("order_timestamp").alias("order_date"), self._by)
-        return orders.select(cell.alias("cell"), "order_amount")
-
-
-def _totals(orders: DataFrame, version: int) -> DataFrame:
-    amount = F.col("order_amount")
-    return orders.groupBy("cell").agg(
-        F.count_if(is_finite(amount)).alias("order_count"),
-        finite_sum(amount).alias("revenue"),
-        F.lit(version).alias(ORDERS_VERSION),
-    )
+        written = self._orders.written_since(seen, version)
+        replaced = self._orders.read(seen).join(written.select(*keys), keys, "left_semi")
+        entries = (
+            self.table.read()
+            .unionByName(self._entries(undeleted(written), version))
+            .unionByName(self._entries(replaced, version, sign=-1))
+        )
+        return _totals(entries).where(F.col(ORDERS_VERSION) == version)
+
+    def _exact(self, totals: DataFrame, version: int) -> DataFrame:
+        """Add up afresh the rare cells in which a withdrawn amount has left its rounding error."""
+        turnover = F.col("turnover")
+        precise = is_finite(turnover) & (turnover <= _MOST_TURNOVER * F.col("revenue"))
+        sound = precise | (F.col("order_count") == 0)
+        doubtful = totals.where(~sound).select("cell")
+        if doubtful.isEmpty():
+            return totals
+        entries = self._entries(self._orders.read(version), version)
+        members = lookup(entries, doubtful, "cell", how="left_semi")
+        return totals.where(sound).unionByName(_totals(members))
+
+    def _entries(self, orders: DataFrame, version: int, sign: int = 1) -> DataFrame:
+        """What each order adds to its cell. One without a finite amount only touches it."""
+        counts = is_finite(F.col("order_amount"))
+        amount = F.when(counts, F.col("order_amount")).otherwise(0.0)
+        return orders.select(
+            F.struct(F.to_date("order_timestamp").alias("order_date"), self._by).alias("cell"),
+            F.when(counts, sign).otherwise(0).alias("order_count"),
+            (sign * amount).alias("revenue"),
+            F.abs(amount).alias("turnover"),
+            F.lit(version).alias(ORDERS_VERSION),
+        )
+
+
+def _totals(entries: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    return entries.groupBy("cell").agg(*sums, F.max(ORDERS_VERSION).alias(ORDERS_VERSION))

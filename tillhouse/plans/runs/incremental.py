@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.entities import SALES, Entity
@@ -94,18 +95,21 @@ def run_all(
 def _run_and_count(
     lake: Lake, entity: Entity, bronze: Location, lookback: timedelta
 ) -> dict[str, int | str | datetime | None]:
-    silver = lake.silver(entity)
-    before = silver.read()
+    silver, keys = lake.silver(entity), list(entity.keys)
+    before = silver.version()
     result = run_source(lake, entity, bronze, lookback)
     raw = inputs.read_bronze(lake.spark, bronze, entity)
-    read = stamped(raw, result.old_watermark - lookback, result.new_watermark)
-    read_rows, rows_before, silver_rows = side_by_side(
-        lake.spark, read.count, before.count, silver.read().count
+    written = silver.written_since(before).select(*keys, F.lit(True).alias("updated"))
+    earlier = silver.read(before).join(written, keys, "left")
+    read_rows, (rows_before, updated_rows) = side_by_side(
+        lake.spark,
+        stamped(raw, result.old_watermark - lookback, result.new_watermark).count,
+        earlier.agg(F.count("*"), F.count("updated")).first,
     )
-    inserted_rows = silver_rows - rows_before
+    inserted_rows = result.accepted_rows - updated_rows
     return asdict(result) | {
         "read_rows": read_rows,
         "inserted_rows": inserted_rows,
-        "updated_rows": result.accepted_rows - inserted_rows,
-        "silver_rows": silver_rows,
+        "updated_rows": updated_rows,
+        "silver_rows": rows_before + inserted_rows,
     }

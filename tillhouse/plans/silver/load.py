@@ -32,6 +32,12 @@ class LoadResult:
     rejected_rows: int
     new_watermark: datetime
 
+    def __str__(self) -> str:
+        return (
+            f"{self.source_name}: {self.total_rows} rows, {self.accepted_rows} accepted, "
+            f"{self.rejected_rows} rejected; watermark {self.old_watermark} to {self.new_watermark}"
+        )
+
 
 @dataclass(frozen=True)
 class SilverLoad:

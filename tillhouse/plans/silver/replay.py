@@ -2,10 +2,13 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from tillhouse.datasets import Dataset
 from tillhouse.entities import Entity
 from tillhouse.lake import Lake
 from tillhouse.plans.silver.load import LoadResult, SilverLoad
+from tillhouse.sources.inputs import read_bronze_after
 
 
 class Replay:
@@ -15,10 +18,16 @@ class Replay:
         self.load = SilverLoad.into(lake, entity, merge_rejected)
         self.bronze = data.bronze(entity)
         self.watermark = data.watermark(entity)
+        self._location = data.bronze_location(entity)
 
     def up_to_watermark(self) -> LoadResult:
         """Bring the lake to the state that the control table describes."""
         return self.load.run(self.bronze, datetime.min, until=self.watermark)
 
+    def waiting(self) -> DataFrame:
+        """The raw rows past the watermark."""
+        spark, entity = self.bronze.sparkSession, self.load.entity
+        return read_bronze_after(spark, self._location, entity, self.watermark)
+
     def past_watermark(self) -> LoadResult:
-        return self.load.run(self.bronze, self.watermark)
+        return self.load.run(self.waiting(), self.watermark)

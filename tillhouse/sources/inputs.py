@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.entities import STAMP, Entity, Schema
 from tillhouse.functions.times import instant, with_zone, without_zone
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.frames import ddl
+from tillhouse.sources.frames import ddl, input_bytes
+
+# A smaller table is read sooner than its old files are found.
+WORTH_PRUNING_BYTES = 128 << 20
 
 CONTROL_SCHEMA = {
     "source_name": "string",
@@ -93,6 +96,8 @@ def read_bronze_after(
     column alone finds the oldest file with a new row, and files older than that are pruned.
     """
     rows = read_bronze(spark, location, entity).where(F.col(STAMP) > instant(watermark))
+    if input_bytes(rows) < WORTH_PRUNING_BYTES:
+        return rows
     written = F.col("_metadata.file_modification_time")
     oldest = rows.select(F.unix_micros(written).alias("written")).agg(F.min("written")).first()[0]
     if oldest is None:

@@ -41,7 +41,7 @@ class KeyedTable:
         self._changes = BatchLog(folder / "changes", schema | {DELETED: "boolean"})
 
     def version(self) -> int:
-        """The number of writes so far."""
+        """The number of the latest write."""
         return max(self._bases.last_batch(), self._changes.last_batch())
 
     def exists(self) -> bool:
@@ -62,16 +62,16 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or as of a version. A missing table has no rows."""
         base, change_sets = self._parts(version)
+        if version and not base:
+            raise LookupError(f"{self.folder.path} does not hold version {version}")
         if not base:
             return no_rows(self.folder.spark, self.schema)
         files = self._bases.batch_folder(base)
         rows = Layout.of(files, self.keys).read(files, self.schema)
         if not change_sets:
             return rows
-        changes = self._changes.read(change_sets)
-        last = merge.last_writes(changes, self.keys, BATCH) if len(change_sets) > 1 else changes
-        written = last.where(f"{DELETED} IS NOT TRUE").drop(DELETED, BATCH)
-        return merge.without_keys(rows, changes, self.keys).unionByName(written)
+        untouched = merge.without_keys(rows, self._changes.read(change_sets), self.keys)
+        return untouched.unionByName(undeleted(self._last_writes(change_sets)))
 
     def writes(self) -> DataFrame:
         """The current rows, mixed with superseded ones that are still stored: a plain scan."""
@@ -80,35 +80,36 @@ class KeyedTable:
 
     def replaced_since(self, version: int) -> bool:
         """Whether a write after a version set all rows anew, as the very first write does."""
-        later = range(version + 1, self.version() + 1)
-        return not set(later) <= set(self._changes.batches())
+        unfolded = set(self._bases.batches()) - set(self._changes.batches())
+        return any(number > version for number in unfolded)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows that later writes inserted, rewrote or deleted; all rows after a replace."""
+    def written_since(self, version: int, until: int | None = None) -> DataFrame:
+        """The last write of each key after a version, with ``is_deleted``; all rows if replaced."""
         if self.replaced_since(version):
-            return self.read()
-        return self._changes.read(range(version + 1, self.version() + 1)).drop(DELETED, BATCH)
+            return self.read(until).withColumn(DELETED, F.lit(False))
+        return self._last_writes([n for n in _up_to(self._changes, until) if n > version])
 
     def create_if_missing(self) -> None:
         """Store version 0: the table's columns without rows."""
         if not self.exists():
             self._bases.append(no_rows(self.folder.spark, self.schema), batch=0)
 
-    def replace(self, rows: DataFrame, after_version: int | None = None) -> None:
-        """Set all rows anew. ``after_version``, if given, must still be the latest version."""
-        version = self.version() if after_version is None else after_version
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Set all rows anew, as the next version or as a given later one."""
         with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            self._write(self._bases, unique, version + 1)
+            self._write(self._bases, unique, self._next(version))
 
-    def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
+    def upsert(
+        self, rows: DataFrame, delete_where: str = "false", version: int | None = None
+    ) -> None:
         """Replace whole rows by key and insert the others, creating the table if need be.
 
         Rows that meet the SQL condition ``delete_where`` remove their key instead. A source that
         repeats a key raises ``DuplicateKeyError`` and changes nothing.
         """
-        version = self.version()
         with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            self._write_changes(unique.withColumn(DELETED, F.expr(delete_where)), version + 1)
+            changes = unique.withColumn(DELETED, F.expr(delete_where))
+            self._write_changes(changes, self._next(version))
 
     def upsert_columns(self, rows: DataFrame, update: Sequence[str], insert: Sequence[str]) -> None:
         """Upsert the listed columns only. Others keep their value, and are null in new rows."""
@@ -160,9 +161,20 @@ class KeyedTable:
 
     def _parts(self, version: int | None = None) -> tuple[int, list[int]]:
         """The base and the change sets that make up a version."""
-        limit = float("inf") if version is None else version
-        base = max((n for n in self._bases.batches() if n <= limit), default=0)
-        return base, [n for n in self._changes.batches() if base < n <= limit]
+        base = max(_up_to(self._bases, version), default=0)
+        return base, [number for number in _up_to(self._changes, version) if number > base]
+
+    def _next(self, wanted: int | None) -> int:
+        latest = self.version()
+        if wanted is not None and wanted <= latest:
+            raise FileExistsError(f"{self.folder.path} is at version {latest} already")
+        return wanted or latest + 1
+
+    def _last_writes(self, change_sets: Sequence[int]) -> DataFrame:
+        changes = self._changes.read(change_sets)
+        if len(change_sets) > 1:
+            changes = merge.last_writes(changes, self.keys, BATCH)
+        return changes.drop(BATCH)
 
     def _layout(self, log: BatchLog, rows: DataFrame) -> Layout:
         return Layout.suited_to(rows, self.keys) if log is self._bases else Layout(self.keys)
@@ -175,11 +187,11 @@ class KeyedTable:
             log.adopt(files, version)
 
     def _write_changes(self, changes: DataFrame, version: int) -> None:
-        if version == 1:
-            self._write(self._bases, changes.where(f"{DELETED} IS NOT TRUE"), version)
-        else:
+        if any(_up_to(self._bases, version - 1)):
             self._write(self._changes, changes, version)
             self._fold_if_worthwhile()
+        else:
+            self._write(self._bases, undeleted(changes), version)
 
     def _fold_if_worthwhile(self) -> None:
         base, change_sets = self._parts()
@@ -188,3 +200,11 @@ class KeyedTable:
             are_large = changed_bytes >= FOLD_AT_SHARE * self._bases.batch_folder(base).size()
             if are_large or len(change_sets) >= MOST_CHANGE_SETS:
                 self.fold()
+
+
+def undeleted(writes: DataFrame) -> DataFrame:
+    return writes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+
+def _up_to(log: BatchLog, version: int | None) -> list[int]:
+    return [number for number in log.batches() if version is None or number <= version]
