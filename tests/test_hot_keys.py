@@ -54,6 +54,16 @@ def test_no_task_gets_the_whole_of_a_hot_key(strained):
         assert most_rows_in_a_task(running) < 60_000 / 4
 
 
+def test_ties_in_the_leading_order_column_do_not_stop_the_split(strained):
+    rows = strained.range(60_000).selectExpr("0 AS key", "1.5 AS position", "string(id) AS name")
+    options = {settings.HOT_KEY_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
+    with settings.overridden(strained, options):
+        place = ordered.sum_before(F.lit(1))
+        running = ordered.with_running(rows, ["key"], ["position", "name"], n=place)
+        assert most_rows_in_a_task(running) < 60_000 / 3
+        assert values(running.agg(F.count_distinct("n"), F.max("n"))) == [(60_000, 59_999)]
+
+
 def test_exact_copies_of_a_row_are_spread_over_tasks_too(strained):
     rows = strained.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key")
     options = {settings.HOT_KEY_ROWS: "500", "spark.sql.adaptive.enabled": "false"}

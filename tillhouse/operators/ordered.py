@@ -5,20 +5,19 @@ is a window partition of its own, and a small window over one summary row per sl
 running values from slice to slice.
 """
 
-import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.merge import alike
-from tillhouse.operators.skew import PIECES, HotKeys, find_hot_keys
+from tillhouse.operators.skew import PIECES, find_hot_keys
 from tillhouse.sources.scratch import materialize
 
+_SLICE = "_slice"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -67,7 +66,7 @@ def sum_overall(value: Column) -> Running:
         value,
         over=lambda value, window: F.sum(value).over(window.rowsBetween(*everything)),
         summarise=lambda value, order: F.sum(value),
-        combine=lambda own_slice, all_slices: F.coalesce(all_slices, own_slice),
+        combine=lambda own_slice, all_slices: all_slices,
     )
 
 
@@ -78,59 +77,51 @@ def with_running(
     keys_from: DataFrame | None = None,
     **running: Running,
 ) -> DataFrame:
-    """Add running values per key. The first order column is a number or a time, never null.
+    """Add running values per key, along the ``order`` columns.
 
     The rows are read more than once, so materialize them first if they are costly to compute.
     ``keys_from`` names a stored superset of them, in which hot keys are cheaper to find.
     """
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    plainly = {name: r.over(r.value, whole) for name, r in running.items()}
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
     if hot is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: r.over(r.value, window) for name, r in running.items()})
-
-    sliced = _with_slices(rows, hot, order)
-    is_sliced = F.isnotnull("_slice")
-    summaries = (
-        sliced.where(is_sliced)
-        .groupBy(*keys, "_slice")
-        .agg(*[r.summarise(r.value, F.struct(*order)).alias(name) for name, r in running.items()])
+        return rows.withColumns(plainly)
+
+    marked = hot.mark(rows)
+    ordinary = marked.where(F.isnull(PIECES)).drop(PIECES)
+    # Spark draws the ranges anew each time, so the slices are stored for both of their uses.
+    sliced = materialize(
+        marked.where(F.isnotnull(PIECES))
+        .drop(PIECES)
+        .repartitionByRange(hot.total_pieces, *keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    carried = F.struct(*[r.over(F.col(name), across).alias(name) for name, r in running.items()])
-    carries = materialize(summaries.select(*keys, "_slice", carried.alias("_carried")))
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    return ordinary.withColumns(plainly).unionByName(_across_slices(sliced, keys, order, running))
 
-    def result(name: str, r: Running) -> Column:
-        own = r.over(r.value, within)
-        return F.when(is_sliced, r.combine(own, F.col("_carried")[name])).otherwise(own)
 
+def _across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    summaries = sliced.groupBy(*keys, _SLICE).agg(
+        *[r.summarise(r.value, F.struct(*order)).alias(name) for name, r in running.items()]
+    )
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    carried = F.struct(*[r.over(F.col(name), across).alias(name) for name, r in running.items()])
+    carries = materialize(summaries.select(*keys, _SLICE, carried.alias("_carried")))
+    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    combined = {
+        name: r.combine(r.over(r.value, within), F.col("_carried")[name])
+        for name, r in running.items()
+    }
     return (
         sliced.alias("row")
-        .join(carries.alias("carry"), alike([*keys, "_slice"], "row", "carry"), "left")
+        .join(carries.alias("carry"), alike([*keys, _SLICE], "row", "carry"), "left")
         .select("row.*", "_carried")
-        .withColumns({name: result(name, r) for name, r in running.items()})
-        .drop("_slice", "_carried")
+        .withColumns(combined)
+        .drop(_SLICE, "_carried")
     )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises with the order for hot keys and is null for others."""
-    leading = F.col(order[0])
-    if dict(rows.dtypes)[order[0]] == "timestamp_ntz":
-        leading = epoch_micros(leading)
-    marked = hot.mark(rows).withColumn("_position", leading.cast("double"))
-    is_hot = F.isnotnull(PIECES)
-    shares = [piece / hot.total_pieces for piece in range(1, hot.total_pieces)]
-    cuts = marked.where(is_hot).approxQuantile("_position", shares, 0.25 / hot.total_pieces)
-
-    # Each cut value gets a range to itself. A position shared by very many rows is bound to be
-    # a cut value, and its rows are sliced further by the rest of the order.
-    splits = sorted({-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    ranged = Bucketizer(splits=splits, inputCol="_position", outputCol="_range").transform(marked)
-    tie = F.when(F.col("_position").isin(cuts), F.struct(*order))
-    piece = F.when(is_hot, F.struct(F.col("_range").cast("int").alias("range"), tie.alias("tie")))
-    return ranged.select(*rows.columns, piece.alias("_slice"))

@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key, such as the walk-in account, holds most of the rows."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,17 +45,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     most = _PIECES_PER_PARTITION * settings.shuffle_partitions(spark)
     least_rows = settings.hot_key_rows(spark)
     least_count = min(least_rows, _ROWS_COUNTED)
-    counted = rows.select(*keys).sample(least_count / least_rows, seed=0)
-    counts = counted.groupingSets([list(keys), []], *keys).agg(F.count("*").alias(PIECES))
-    total_first = [F.desc(PIECES), F.grouping_id().desc()]
-    largest = counts.where(F.col(PIECES) > least_count).orderBy(*total_first).take(most + 1)
-    if not largest:
-        return None
-    piece = max(least_count, largest.pop(0)[PIECES] / most)
-    hot = [(*key, math.ceil(count / piece)) for *key, count in largest if count > piece]
+    counts = rows.select(*keys).sample(least_count / least_rows, seed=0).groupBy(*keys).count()
+    piece = F.greatest(counts.agg(F.sum("count")).scalar() / most, F.lit(least_count))
+    sized = counts.select(*keys, F.ceil(F.col("count") / piece).alias(PIECES))
+    hot = sized.where(F.col(PIECES) > 1).collect()
     if not hot:
         return None
-    return HotKeys(keys, local_rows(spark, counts.schema, hot), sum(pieces for *_, pieces in hot))
+    return HotKeys(keys, local_rows(spark, sized.schema, hot), sum(key[PIECES] for key in hot))
 
 
 def salt(pieces: Column) -> Column:
