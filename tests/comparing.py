@@ -50,7 +50,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with each ``NAME.parquet`` of a folder as a view."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+            files = path / "**/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

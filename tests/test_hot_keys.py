@@ -38,6 +38,11 @@ def test_a_salted_lookup_equals_a_plain_join(strained, how):
     assert values(joined) == values(rows.join(table, "key", how))
 
 
+def test_a_lookup_refuses_joins_that_keep_unmatched_table_rows(spark):
+    with pytest.raises(ValueError, match="full join"):
+        lookup(spark.range(1), spark.range(1), "id", how="full")
+
+
 def test_a_lookup_broadcasts_only_within_the_limit(spark):
     rows = spark.range(10)
     assert "BroadcastHashJoin" in plan_of(lookup(rows, spark.range(1000), "id"))

@@ -13,7 +13,7 @@ from tillhouse.sources.scratch import materialize
 
 PIECES = "_pieces"
 
-# A key is hot when it would fill more than this part of an even shuffle partition.
+# An even shuffle partition holds this many pieces. A key larger than one piece is hot.
 _PIECES_PER_PARTITION = 4
 # Key sizes are estimated from about this many rows of the smallest key that could be hot.
 _ROWS_COUNTED = 200
@@ -85,6 +85,8 @@ def lookup(
     shuffled, with the rows of hot keys salted and their table rows copied to every salt. In a
     chain of lookups, ``keys_from`` names the rows before any join, where keys are cheap to count.
     """
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return unmatched copies of the table's rows")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys)

@@ -43,7 +43,8 @@ class LoadResult:
 class SilverLoad:
     """Loads one source into a silver table and a quarantine table.
 
-    With ``merge_rejected``, invalid rows go to silver as well as to quarantine.
+    With ``merge_rejected``, invalid rows go to silver as well as to quarantine. A row without a
+    key then matches none, so even a repeated run adds it again.
     """
 
     entity: Entity
