@@ -3,10 +3,13 @@
 In each pass, every task joins up the edges that it happens to hold, and every node takes the
 first label, in a random order, that any task gave it. Nodes with one label merge, and edges
 inside them vanish. Each pass removes a constant share of the nodes at the least, even from one
-long chain, and no node's edges ever have to meet in one task. The method follows Bögeholz, Brand
-and Todor, "In-database connected component analysis" (2020).
+long chain, and no node's edges ever have to meet in one task. Tasks get fewer as the edges do, and
+the pass whose edges fit one task is the last. The method follows Bögeholz, Brand and Todor,
+"In-database connected component analysis" (2020).
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,12 +28,12 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     """
     edges = materialize(edges.where("a != b").select("a", "b").distinct())
     passes = []
-    while not passes or not edges.isEmpty():
-        labels = materialize(_contract(edges, len(passes), edges_in_memory))
+    while (tasks := math.ceil(edges.count() / edges_in_memory)) > 1:
+        labels = materialize(_contract(edges.coalesce(tasks), len(passes), edges_in_memory))
         passes.append(labels)
         edges = materialize(_relabel(edges, labels))
 
-    components = passes.pop()
+    components = materialize(_contract(edges.coalesce(1), len(passes), edges_in_memory))
     while passes:
         later = components.toDF("component", "merged_into")
         components = materialize(
