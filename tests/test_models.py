@@ -90,32 +90,45 @@ def test_customers_are_offered_what_people_like_them_buy(spark, lake):
     assert SuggestionHits.load(lake) == SuggestionHits(model_hits=64, baseline_hits=40)
 
 
-def test_people_who_registered_twice_are_found_among_namesakes(spark):
+def person(number, name, city, email=None) -> tuple:
+    return customer(number, day(1), name, email or f"{number}@example.com", city)
+
+
+def test_neither_namesakes_nor_look_alikes_hide_a_pair(spark):
+    rows = [person(n, "Sam Smith", "Ottawa") for n in range(1000, 2000)]
+    rows += [person(n, "Anna Martin", city) for n, city in enumerate(["Ottawa", "Hope", "Banff", "Ajax"])]
+    rows += [person(10, "Anna Martyn", "Ottawa"), person(11, "Anna Marten", "Ottawa")]
+    rows += [person(20, "Jo Wu", "Hope"), person(21, "Jo Xu", "Hope")]
+    rows += [person(22, "Al Yi", "Hope"), person(23, "Al Li", "Hope")]
+    rows += [person(30, "Only Province", "Hope"), person(31, "Only Province", "Banff")]
+    rows += [person(40, "Known Link", "Hope"), person(41, "Known Link", "Hope", "40@example.com")]
+    rows += [person(50, None, None), person(None, "Anna Martyn", "Ottawa")]
+    sales = [sale(-1, buyer) for buyer in (20, 21, 1500, 1900)]
+    sales += [sale(-1, buyer, product=buyer) for buyer in range(1000, 1400)]
+    found = probable_duplicates(bronze(spark, CUSTOMERS, *rows), frame(spark, SALES.schema, sales))
+    assert values(found, "customer_id", "matched_id", "evidence") == [
+        (10, 0, "similar_name,city,province"),
+        (11, 0, "similar_name,city,province"),
+        (11, 10, "similar_name,city,province"),
+        (21, 20, "similar_name,city,province,usual_store,favourite_product"),
+        (1900, 1500, "name,city,province,usual_store,favourite_product"),
+    ]
+
+
+@pytest.mark.parametrize("size", [500, 10_000])
+def test_planted_duplicates_are_found_at_any_size(spark, size):
     draw = random.Random(11)
-    names = ["".join(draw.sample(ascii_lowercase, 11)) for _ in range(200)]
+    words = ["".join(draw.sample(ascii_lowercase, 6)) for _ in range(200)]
+    people = [(" ".join(draw.choices(words, k=2)), draw.choice(words)) for _ in range(size)]
     slips = [
         lambda name: f" {name[:5].upper()}-{name[5:]} ",
         lambda name: name[:4] + name[5:],
         lambda name: name[:4] + "ß" + name[5:],
         lambda name: name[:4] + name[5] + name[4] + name[6:],
     ]
-
-    def person(number, name, city, email=None):
-        return customer(number, day(1), name, email or f"{number}@example.com", city)
-
-    rows = [person(n, name, "Ottawa") for n, name in enumerate(names)]
-    rows += [person(1000 + n, slips[n % 4](names[n]), "Ottawa") for n in range(40)]
-    rows += [person(2000 + n, "Sam Smith", "Ottawa") for n in range(150)]
-    rows += [
-        person(3000, names[50], "Ottawa", email="50@example.com"),
-        person(3001, slips[1](names[51]), "Halifax"),
-        person(3002, slips[1](names[52]), "Halifax"),
-        person(3003, None, None),
-        person(None, names[53], "Ottawa"),
-    ]
-    sales = frame(spark, SALES.schema, [sale(-1, buyer=52), sale(-1, buyer=3002)])
-    found = probable_duplicates(bronze(spark, CUSTOMERS, *rows), sales)
-    assert values(found, "customer_id", "matched_id", "evidence") == [
-        *[(1000 + n, n, f"{'similar_' * (n % 4 > 0)}name,city,province") for n in range(40)],
-        (3002, 52, "similar_name,province,usual_store,favourite_product"),
-    ]
+    planted = {(size + n, n) for n in range(size // 10)}
+    people += [(slips[n % 4](name), city) for n, (name, city) in enumerate(people[: size // 10])]
+    rows = bronze(spark, CUSTOMERS, *[person(n, *details) for n, details in enumerate(people)])
+    pairs = probable_duplicates(rows, frame(spark, SALES.schema, []))
+    found = set(values(pairs, "customer_id", "matched_id"))
+    assert len(found & planted) >= 0.98 * max(len(found), len(planted))
