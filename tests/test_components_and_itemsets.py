@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import values
 from tests.sample_data import frame
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.itemsets import frequent_sets
+from tillhouse.operators.itemsets import extended, frequent_sets
 
 CONTENTS = {"basket": "int", "product": "string"}
 
@@ -49,3 +50,18 @@ def test_a_catch_all_basket_is_counted_without_listing_its_subsets(spark):
     found = frequent_sets(everything.union(others), ["basket"], "product", 3, 3)
     subsets = [list(subset) for size in range(4) for subset in combinations("123", size)]
     assert values(found) == [(subset, 3) for subset in sorted(subsets)]
+
+
+def test_many_large_baskets_are_counted_exactly(spark):
+    draw = random.Random(13)
+    baskets = [sorted(map(str, draw.sample(range(1500), 400))) for _ in range(100)]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    rows = frame(spark, CONTENTS, [(n, item) for n, held in enumerate(baskets) for item in held])
+    found = frequent_sets(rows, ["basket"], "product", 16, 2).where("size(items) = 2")
+    assert values(found) == sorted((list(s), count) for s, count in counts.items() if count >= 16)
+
+
+def test_the_pairs_of_one_basket_are_spread_over_tasks(spark):
+    pairs = extended(spark.range(1000).selectExpr("0 AS basket", "array(id) AS items"), 2)
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1000 * 999 // 2 > 3 * max(per_task)

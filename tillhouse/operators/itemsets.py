@@ -2,7 +2,12 @@
 
 An ordinary basket lists its subsets, of which there is a bounded number, and one aggregation
 counts them. A large basket is never gathered into one row. It is worked on by joins, size by
-size, extending only sets that are frequent.
+size, extending only sets that are frequent, in tiles that spread over the cluster. Its extended
+sets are counted as they are made, and only those found frequent are stored.
+
+A set needs ``min_baskets`` baskets, so it shows up even if one fewer than that are spared from
+listing any. The largest, such as a catch-all account's, are: each item just carries a bit for each
+of them that holds it, and a set lies in those whose bits all its items have.
 """
 
 from collections.abc import Sequence
@@ -11,11 +16,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import settings
 from tillhouse.operators.ranking import RANK, top
-from tillhouse.operators.skew import lookup, stored_for_lookups
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
 ORDINARY_BASKET = 16
+# A tile pairs about this many sets of a basket with as many others.
+TILE_SIDE = 128
+
+_MOST_SPARED = 63
 
 
 def frequent_sets(
@@ -38,22 +48,50 @@ def frequent_sets(
 
     ordinary = lookup(contents, large, *basket, how="left_anti")
     counted = materialize(_subset_counts(ordinary, basket, max_size))
-    size = F.size("items")
-
-    # ``held`` has a row for each large basket and each set of the current size that it contains.
-    by_size = F.struct("size", *basket).alias("basket")
     in_large = lookup(contents, large, *basket, how="inner")
-    held = materialize(in_large.select(by_size, F.array("item").alias("items")).distinct())
-    empty = large.select(by_size, F.array().alias("items"))
-    found = [_frequent(counted.where(size <= 1), held.unionByName(empty), min_baskets)]
-    for next_size in range(2, max_size + 1):
-        known = counted.where(size == next_size)
-        parents = materialize(lookup(held, found[-1], "items", how="left_semi"))
-        held = _extended(parents, known.select("items"), next_size, min_baskets)
-        found.append(_frequent(known, held, min_baskets))
+    largest = top(large, min(min_baskets - 1, _MOST_SPARED), F.desc("size"), *basket)
+    ranked = in_large.join(F.broadcast(largest.select(*basket, RANK)), list(basket), "left")
+    ranked = materialize(ranked.select(F.struct(*basket).alias("basket"), "item", RANK).distinct())
+    bit = F.expr(f"shiftleft(1L, {RANK} - 1)")
+    spared = materialize(ranked.dropna().groupBy("item").agg(F.bit_or(bit).alias("bits")))
+
+    # ``held`` has a row for each listing basket and each set of the current size that it contains.
+    held = ranked.where(F.isnull(RANK)).select("basket", F.array("item").alias("items"))
+    everything = sizes.agg(F.array().alias("items"), F.count("*").alias("baskets"))
+    found = [everything.where(F.col("baskets") >= min_baskets)]
+    for size in range(1, max_size + 1):
+        if size > 1:
+            held = extended(materialize(lookup(held, found[-1], "items", how="left_semi")), size)
+        counts = _total_counts(counted.where(F.size("items") == size), held, spared, size)
+        found.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
     return reduce(DataFrame.unionByName, found)
 
 
+def extended(parents: DataFrame, size: int) -> DataFrame:
+    """Within each basket, the unions of two frequent sets that differ in their last item only."""
+    split = parents.select(
+        "basket",
+        F.slice("items", 1, size - 2).alias("stem"),
+        F.element_at("items", -1).alias("last"),
+    )
+    blocks = split.groupBy("basket", "stem").agg(F.ceil(F.count("*") / TILE_SIDE).alias("blocks"))
+    tiled = lookup(split, blocks, "basket", "stem").select(
+        *split.columns,
+        F.pmod(F.xxhash64("last"), "blocks").alias("row"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("column"),
+    )
+    mirrored = tiled.toDF("basket", "stem", "added", "column", "row")
+    # A fixed number of partitions keeps Spark from merging them for their small input.
+    tasks = settings.shuffle_partitions(parents.sparkSession)
+    tile = ["basket", "stem", "row", "column"]
+    return (
+        tiled.repartition(tasks, *tile)
+        .join(mirrored, tile)
+        .where("last < added")
+        .select("basket", F.concat("stem", F.array("last", "added")).alias("items"))
+    )
+
+
 def _subset_counts(contents: DataFrame, basket: Sequence[str], max_size: int) -> DataFrame:
     """Count the subsets of baskets that are known to be small."""
     # Each step picks one of the items after the last pick, or the closing null to stop.
@@ -71,50 +109,14 @@ def _subset_counts(contents: DataFrame, basket: Sequence[str], max_size: int) ->
     )
 
 
-def _frequent(counted: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
-    """Add the large baskets to the counts of the ordinary ones, and keep the frequent sets."""
-    ones = held.select("items", F.lit(1).alias("baskets"))
-    totals = counted.unionByName(ones).groupBy("items").agg(F.sum("baskets").alias("baskets"))
-    return materialize(totals.where(F.col("baskets") >= min_baskets))
-
-
-def _extended(parents: DataFrame, known: DataFrame, size: int, min_baskets: int) -> DataFrame:
-    """The large baskets holding each set that may be frequent, from those of sets one smaller.
-
-    A frequent set lies in an ordinary basket, so it is ``known``, or in ``min_baskets`` large
-    ones, so it shows up even when each parent's ``min_baskets - 1`` largest are spared from
-    pairing. The spared baskets, a catch-all account's among them, are only probed for those sets.
-    """
-    spared = materialize(top(parents, min_baskets - 1, F.desc("basket"), per=["items"]).drop(RANK))
-    grown = materialize(_paired(parents.join(spared, ["basket", "items"], "left_anti"), size))
-    candidates = known.unionByName(grown.select("items").distinct())
-    return grown.unionByName(materialize(_probed(candidates, spared, parents, size)))
-
-
-def _paired(parents: DataFrame, size: int) -> DataFrame:
-    """Within each basket, the unions of two frequent sets that differ in their last item only."""
-    split = parents.select(
-        "basket",
-        F.slice("items", 1, size - 2).alias("stem"),
-        F.element_at("items", -1).alias("last"),
-    )
-    return (
-        split.join(split.withColumnRenamed("last", "added"), ["basket", "stem"])
-        .where("last < added")
-        .select("basket", F.concat("stem", F.array("last", "added")).alias("items"))
-    )
-
-
-def _probed(candidates: DataFrame, spared: DataFrame, parents: DataFrame, size: int) -> DataFrame:
-    """The baskets that hold both parents of a candidate, and were spared for at least one."""
-    without_last = F.slice("items", 1, size - 1)
-    without_next_to_last = F.concat(F.slice("items", 1, size - 2), F.slice("items", size, 1))
-    either_way = F.array(
-        F.struct(without_last.alias("one"), without_next_to_last.alias("other")),
-        F.struct(without_next_to_last.alias("one"), without_last.alias("other")),
-    )
-    probes = stored_for_lookups(candidates.select("items", F.inline(either_way)), spared)
-    with_one = lookup(probes, spared.withColumnRenamed("items", "one"), "one", how="inner")
-    others = parents.withColumnRenamed("items", "other")
-    with_both = lookup(with_one, others, "basket", "other", how="left_semi")
-    return with_both.select("basket", "items").distinct()
+def _total_counts(counted: DataFrame, held: DataFrame, spared: DataFrame, size: int) -> DataFrame:
+    """Add up each set's ordinary baskets, its large ones that list their sets, and its spared."""
+    members = [f"item_{place}" for place in range(size)]
+    listed = counted.unionByName(held.select("items", F.lit(1).alias("baskets")))
+    flat = listed.select(*[F.col("items")[n].alias(name) for n, name in enumerate(members)], "baskets")
+    sets = totals = flat.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
+    for member in members:
+        sets = lookup(sets, spared.toDF(member, f"{member}_bits"), member, keys_from=totals)
+    in_common = F.expr(" & ".join(f"{member}_bits" for member in members))
+    baskets = F.col("baskets") + F.coalesce(F.bit_count(in_common), F.lit(0))
+    return sets.select(F.array(*members).alias("items"), baskets.alias("baskets"))
