@@ -137,6 +137,20 @@ def test_an_as_of_join_takes_the_version_in_force(any_session, monkeypatch, shor
     assert values(joined) == [(n, key, time, *known(key, time)) for n, key, time in rows]
 
 
+def test_only_long_histories_go_through_the_timeline(spark, monkeypatch):
+    by_timeline, keys = as_of._by_timeline, []
+
+    def watched(rows, *rest):
+        keys.extend(values(rows, "key"))
+        return by_timeline(rows, *rest)
+
+    monkeypatch.setattr(as_of, "_by_timeline", watched)
+    versions = spark.range(200).selectExpr("if(id < 100, 0, id % 4 + 1) AS key", "id AS since")
+    rows = spark.range(5).selectExpr("id AS key", "101L AS at")
+    joined = as_of.as_of_join(rows, versions, ["key"], "at", "since")
+    assert keys == [0] and values(joined, "since") == [99, 100, 101, None, None]
+
+
 def test_order_statistics_are_exact(any_session):
     draw = random.Random(5)
     groups = {"large": [draw.randrange(90) / 2 for _ in range(301)], None: [7.0]}

@@ -24,19 +24,27 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the columns of its key's latest version at or before its time, or nulls.
 
-    If all histories are short, this is one ``lookup``, which ``keys_from`` is passed on to.
-    Otherwise rows and versions are merged into one timeline, so that the work is linear in both.
+    For a key with a short history this is a ``lookup``, which ``keys_from`` is passed on to. Only
+    the rows and versions of the other keys are merged into a timeline, where work is linear in both.
     ``at`` is never null; a version's key and time are unique.
     """
     attributes = [name for name in versions.columns if name not in keys]
     versions = versions.dropna(subset=[*keys, valid_from]).select(
         *keys, F.col(valid_from).alias(at), F.struct(*attributes).alias("_version")
     )
-    if versions.groupBy(*keys).count().where(F.col("count") > SHORT_HISTORY).isEmpty():
-        joined = _by_lookup(rows, versions, keys, at, keys_from)
-    else:
-        joined = _by_timeline(rows, versions, keys, at)
-    return joined.select(*rows.columns, "_known.*")
+    lengths = versions.groupBy(*keys).count()
+    long_lived = materialize(lengths.where(F.col("count") > SHORT_HISTORY).drop("count"))
+    if long_lived.isEmpty():
+        return _by_lookup(rows, versions, keys, at, keys_from).select(*rows.columns, "_known.*")
+
+    def part(how: str) -> tuple[DataFrame, DataFrame]:
+        return (
+            lookup(rows, long_lived, *keys, how=how, keys_from=keys_from),
+            lookup(versions, long_lived, *keys, how=how),
+        )
+
+    short = _by_lookup(*part("left_anti"), keys, at, keys_from).select(*rows.columns, "_known.*")
+    return short.union(_by_timeline(*part("left_semi"), keys, at).select(*rows.columns, "_known.*"))
 
 
 def _by_lookup(
