@@ -80,14 +80,20 @@ def test_disorder_and_a_crash_change_nothing(spark, lake, tmp_path, awkward_data
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_table_at_rest_is_replayed_in_several_batches(spark, lake, tmp_path, files):
+def test_every_restart_of_a_replay_reads_new_rows(spark, lake, tmp_path, files):
     rows = [order(str(number), day(number), amount="0") for number in range(6)]
     for number in range(files):
         path = tmp_path / "bronze_sales.parquet" / f"{number}.parquet"
         write_file(path, SCHEMAS["bronze_sales"], rows[number::files])
-    job = LiveSales(lake)
+    job, rows_after_stop = LiveSales(lake), []
+
+    def catch_up_and_count(stream):
+        LiveSales.catch_up(job, stream)
+        rows_after_stop.append(job.quarantine.read().count())
+
+    job.catch_up = catch_up_and_count
     assert replay(job, Dataset(spark, str(tmp_path)), "bronze_sales").isEmpty()
-    assert values(job.quarantine.read(), "batch") == [0, 0, 1, 1, 2, 2]
+    assert rows_after_stop == [2, 4, 6]
 
 
 def test_a_tie_between_batches_goes_to_the_greater_raw_row(spark, lake, tmp_path):

@@ -20,23 +20,14 @@ _LEAST_ROWS_PER_FILE = 20_000
 
 
 class Deliveries:
-    """A table as a stream of several batches.
-
-    A table of many files is streamed where it lies. A stream cannot divide a file, so a smaller
-    one is first copied into parts that follow each other in time, and these arrive one by one.
-    """
+    """A table copied into parts that follow each other in time, and that arrive one by one."""
 
     def __init__(self, data: Dataset, table: str, time: str, count: int):
-        rows, scratch = data.table(table), scratch_folder(data.spark)
+        scratch = scratch_folder(data.spark)
         self._waiting, self._inbox = scratch / "waiting", scratch / "inbox"
-        if files_per_batch := len(rows.inputFiles()) // count:
-            pace = {"maxFilesPerTrigger": str(files_per_batch)}
-            location = Location(data.location(table).path, options=pace)
-        else:
-            _write_parts(rows, time, count, self._waiting)
-            self._inbox.create()
-            location = Location(self._inbox.path)
-        self.stream = read_stream(data.spark, location, SCHEMAS[table])
+        _write_parts(data.table(table), time, count, self._waiting)
+        self._inbox.create()
+        self.stream = read_stream(data.spark, Location(self._inbox.path), SCHEMAS[table])
 
     def deliver(self, number: int) -> None:
         files = self._waiting / f"part={number}"
