@@ -4,8 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import DataFrameWriter
+
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Snapshot
 
 
 class Outage(OSError):
@@ -15,22 +16,23 @@ class Outage(OSError):
 @contextmanager
 def failing(table: str) -> Iterator[None]:
     """Let every write fail whose path contains ``table``, just before it would take effect."""
-    rename_to, overwrite = Folder.rename_to, Snapshot.overwrite
+    rename_to, write = Folder.rename_to, DataFrameWriter.parquet
 
-    def check(folder: Folder) -> None:
-        if table in folder.path:
+    def check(path: str) -> None:
+        if table in f"{path}/":
             raise Outage(f"cannot write {table}")
 
     def checked_rename(folder: Folder, target: Folder) -> None:
-        check(target)
+        check(target.path)
         rename_to(folder, target)
 
-    def checked_overwrite(snapshot: Snapshot, rows):
-        check(snapshot.folder)
-        return overwrite(snapshot, rows)
+    def checked_write(writer: DataFrameWriter, path: str, mode: str | None = None, **options):
+        if mode == "overwrite":
+            check(path)
+        write(writer, path, mode, **options)
 
     with (
         mock.patch.object(Folder, "rename_to", checked_rename),
-        mock.patch.object(Snapshot, "overwrite", checked_overwrite),
+        mock.patch.object(DataFrameWriter, "parquet", checked_write),
     ):
         yield

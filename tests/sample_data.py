@@ -17,7 +17,22 @@ from tillhouse.sources.frames import from_records
 SALES_HEADER = ",".join(field.name for field in SALES.fields)
 TICK = timedelta(microseconds=1)
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+# Tables that only the example settings describe.
+_DECLARED = {
+    "lineitem": dict.fromkeys(["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"], "bigint")
+    | dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount", "l_tax"], "double")
+    | {"l_returnflag": "string", "l_linestatus": "string", "l_shipdate": "timestamp_ntz"},
+    "events": {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint"}
+    | {"event_type": "string", "value": "double", "props": "string"},
+}
 
 
 def day(number: float) -> datetime:
@@ -66,7 +81,7 @@ def write_file(
 
 def write_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A data folder with the given rows; the other tables are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in (SCHEMAS | _DECLARED).items():
         write_file(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)
 
@@ -103,6 +118,9 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
     files = [f"2025/sales {number}.csv" for number in range(30)]
     moments = [mark + timedelta(hours=3 * number) for number in range(12)]
 
+    whole, share = ([1, 2, 3], [None]), ([0.02, 0.08, 0.09], [float("nan"), None])
+    marks = [datetime(2000, 1, 1), datetime(2024, 1, 21), mark], [datetime(1900, 1, 1), None]
+
     def content() -> str:
         chosen = [SALES_HEADER, *draw.choices(lines, k=draw.randrange(8))]
         return draw.choice(["\n", "\r\n"]).join(chosen) + draw.choice(["", "\n"])
@@ -186,4 +204,6 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
         "file_tracking": table(
             25, (files, ["gone.csv"]), text("sales"), text("Loaded", "Failed"), (moments, [None])
         ),
+        "lineitem": table(90, *[whole] * 4, *[share] * 4, text("R", "N"), text("F"), marks),
+        "events": table(40, whole, marks, whole, text("error", "view"), share, text("{}")),
     }

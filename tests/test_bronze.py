@@ -9,11 +9,12 @@ from tillhouse.entities import SALES
 from tillhouse.plans.bronze.landing import LandingIngest
 from tillhouse.plans.bronze.unstamped import quarantine_unstamped, unstamped_table
 from tillhouse.sources.inputs import LANDING_SCHEMA, TRACKING_SCHEMA
+from tillhouse.sources.landing import LandingTable
 
 
 def landing(spark, **files: list[str]):
     texts = [(name, day(1), "\r\n".join([SALES_HEADER, *lines])) for name, lines in files.items()]
-    return frame(spark, LANDING_SCHEMA, texts)
+    return LandingTable(frame(spark, LANDING_SCHEMA, texts))
 
 
 def line(order_id: str) -> str:
@@ -38,7 +39,7 @@ def test_each_file_is_loaded_once(spark, lake):
     ]
     assert values(ingest.run(files, day(3)), "outcome") == ["already_loaded"] * 3 + ["lost"]
     row = ("2", "1", "1", "1", "1,200.50", None, "2025-01-01", day(2), "again", 1)
-    assert values(ingest.bronze.read()) == [row, row]
+    assert values(ingest.bronze.read().drop("ingestion_date")) == [row, row]
     assert values(ingest.malformed.read()) == [("again", 5, "TOTAL,2", 1)]
     assert values(ingest.tracking.read(), "file_name") == ["again", "bare"]
 

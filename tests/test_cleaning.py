@@ -16,6 +16,7 @@ CASES = {
         "  o'BRIEN mary-ann  VAN dyke": "O'brien Mary-ann  Van Dyke",
         "élise ИВАНОВА": "Élise Иванова",
         "ann\tlee": "Ann\tlee",
+        "ǆa ﬁn": "Ǆa FIn",
         "": "",
     },
     text.place_name: {"toronto 12": "Toronto", "1st  j0ohn": "St  John", "42": "", "a٣": "A٣"},
@@ -148,12 +149,13 @@ def test_csv_lines_are_read_strictly(spark):
         '"""",\\': ('"', "\\"),
         '"a\\",#b': ("a\\", "#b"),
         "\ufeffa,b\rc": ("\ufeffa", "b\rc"),
+        "é\0é,\0\0": ("é\0é", "\0\0"),
         f'"{"x" * 100_000}",b': ("x" * 100_000, "b"),
         **dict.fromkeys(["a", "a,b,c", 'a",b', '"a"x,b', '"a,b', ' "a",b']),
     }
 
     def read(line):
-        fields = csv_text.fields_of(line, ["one", "two"])
-        return F.when(csv_text.has_fields(line, 2), F.struct(fields["one"], fields["two"]))
+        fields = csv_text.fields_of(line)
+        return F.when(csv_text.has_fields(line, 2), F.struct(fields[0], fields[1]))
 
     assert applied(spark, read, expected) == expected

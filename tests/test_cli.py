@@ -3,11 +3,12 @@
 import pytest
 
 from tests.comparing import values
-from tests.sample_data import SALES_HEADER, customer, day, write_file
+from tests.sample_data import SALES_HEADER, customer, day, order, product, write_file
 from tillhouse import catalog
 from tillhouse.cli import main
-from tillhouse.config import ConfigError, Deployment
-from tillhouse.entities import CUSTOMERS
+from tillhouse.config import Deployment
+from tillhouse.declarations import ConfigError
+from tillhouse.entities import CUSTOMERS, PRODUCTS, SALES
 from tillhouse.plans.bronze.unstamped import unstamped_table
 from tillhouse.reports.publishing import REPORTS
 from tillhouse.sources.inputs import CONTROL_SCHEMA
@@ -15,7 +16,7 @@ from tillhouse.streaming.sales import EnrichedSalesFeed
 
 
 @pytest.fixture
-def config(lake, tmp_path) -> str:
+def config(lake, tmp_path, empty_data) -> str:
     rows = [customer(1, day(1)), customer(2, day(2)), customer(3, day(3)), customer(4, None)]
     write_file(tmp_path / "customers" / "rows.parquet", CUSTOMERS.raw_schema, rows)
     write_file(tmp_path / "control.parquet", CONTROL_SCHEMA, [("customers", "earlier", day(1))])
@@ -25,6 +26,9 @@ def config(lake, tmp_path) -> str:
     (tmp_path / "site.toml").write_text(f"""
         lake.root = "{lake.root}"
         sources.customers.path = "{tmp_path}/customers"
+        sources.products.path = "{empty_data}/bronze_products.parquet"
+        sources.stores.path = "{empty_data}/bronze_stores.parquet"
+        sources.inventory.path = "{empty_data}/bronze_inventory.parquet"
         landing.sales.path = "{tmp_path}/landing"
         control.path = "{tmp_path}/control.parquet"
     """)
@@ -43,10 +47,14 @@ def test_from_landed_files_to_dashboards(lake, config, capsys):
     assert values(feed, "order_id", "customer_province") == [("1", "ON"), ("2", None)]
     capsys.readouterr()
     main(["health", config])
-    assert capsys.readouterr().out.count("Success") == 4
+    assert capsys.readouterr().out.count("Success") == 7
 
 
 def test_one_source_step_by_step(lake, config, capsys):
+    main(["preview", config, "customers"])
+    assert capsys.readouterr().out.count("Ann Lee") == 2
+    main(["backlog", config])
+    assert "earlier" in capsys.readouterr().out and not lake.folder("control", "watermarks").exists()
     main(["load", config, "customers", "--until", "2025-01-01T19:00-05:00"])
     assert values(lake.silver(CUSTOMERS).read(), "customer_id") == ["2"]
     main(["preview", config, "customers"])
@@ -57,6 +65,28 @@ def test_one_source_step_by_step(lake, config, capsys):
     assert values(unstamped_table(lake, CUSTOMERS).read(), "customer_id") == [4]
 
 
+def test_typed_flags_load_and_a_declared_column_reaches_the_fact(lake, tmp_path):
+    for number, (kind, flag) in enumerate([("bigint", 1), ("double", 0.0), ("boolean", True)]):
+        schema, row = PRODUCTS.raw_schema | {"is_active_flag": kind}, product(str(number), day(1), flag=flag)
+        write_file(tmp_path / "products" / f"{kind}.parquet", schema, [row])
+    write_file(tmp_path / "sales" / "old.parquet", SALES.raw_schema, [order("a", day(1))])
+    rows = [(*order("b", day(2)), " Retail"), (*order("c", day(2), "0"), "web")]
+    write_file(tmp_path / "sales" / "new.parquet", SALES.raw_schema | {"channel_type": "string"}, rows)
+    (tmp_path / "site.toml").write_text(f"""
+        lake.root = "{lake.root}"
+        sources.products.path = "{tmp_path}/products"
+        sources.sales.path = "{tmp_path}/sales"
+        sources.sales.columns.channel_type = "string"
+    """)
+    main(["run", str(tmp_path / "site.toml")])
+    flags = values(lake.silver(PRODUCTS).read(), "product_id", "is_active_flag")
+    assert flags == [("0", True), ("1", False), ("2", True)]
+    fact = lake.snapshot("reporting", "fact_sales").read()
+    assert values(fact, "order_id", "channel_type") == [("a", None), ("b", " Retail")]
+    rejects = lake.spark.read.parquet(lake.quarantine(SALES).folder.path)
+    assert values(rejects, "channel_type") == ["web"]
+
+
 def test_queries_are_listed_and_can_be_written_out(spark, awkward_data, tmp_path, capsys):
     main(["queries"])
     assert set(catalog.all_queries()) <= set(capsys.readouterr().out.split())
@@ -83,7 +113,7 @@ def test_secrets_come_from_the_environment(spark, tmp_path, monkeypatch):
     ("text", "complaint"),
     [
         ("", "needs a root"),
-        ("lake.root = '/lake'\nsources.Sales.path = '/raw'", "unknown entry 'Sales'"),
+        ("lake.root = '/lake'\nsources.Sales.path = '/raw'", "'Sales' is not built in"),
         ("lake.root = '/lake'", "no [sources.sales]"),
     ],
 )

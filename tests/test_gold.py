@@ -3,19 +3,21 @@
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import values
+from tests.comparing import plan_of, values
 from tests.sample_data import bronze, customer, day, frame, order, store
 from tillhouse.entities import CUSTOMERS, SALES, STORES
 from tillhouse.operators.validation import curate
 from tillhouse.plans.gold.dimensions import DIM_CUSTOMER, DIM_STORE, DIMENSIONS
-from tillhouse.plans.gold.fact import FACT_COLUMNS, build_fact, fact_table
+from tillhouse.plans.gold.fact import FACT_COLUMNS, build_fact, fact_table, unknown_ids, with_flags
 from tillhouse.plans.gold.history import build_history
 from tillhouse.plans.gold.summary import DailySummary
+from tillhouse.sources.scratch import materialize
 
 
 def merge(lake, entity, *rows):
@@ -31,7 +33,6 @@ def test_a_dimension_follows_silver_and_never_loses_a_member(spark, lake):
     assert tuple(snapshot.columns) == DIM_STORE.columns
     names = values(snapshot, "store_id", "store_name")
     assert names == [("1", "High Street"), ("2", "Harbour"), ("3", "High Street")]
-    assert values(DIM_STORE.table(lake).written_since(1), "store_id") == ["2"]
 
 
 def test_the_fact_keeps_orders_that_no_dimension_knows(lake):
@@ -44,11 +45,16 @@ def test_the_fact_keeps_orders_that_no_dimension_knows(lake):
     flags = values(fact_table(lake).read(), "order_id", "has_store", "has_customer")
     assert flags == [("a", True, False), ("b", False, False)]
 
+    orders = lake.silver(SALES).read()
+    unknown = unknown_ids(lake, orders)
+    assert "order_id" not in plan_of(unknown) and "store_name" not in plan_of(unknown)
+    assert "hashpartitioning" not in plan_of(with_flags(orders, materialize(unknown)))
+
 
 def test_the_fact_carries_the_channel_type_once_stored_silver_has_it(lake):
     merge(lake, SALES, order("a", day(1)), order("b", day(1)))
     assert "channel_type" not in build_fact(lake).columns
-    wider = lake.keyed("silver", "sales", SALES.schema | {"channel_type": "string"}, SALES.keys)
+    wider = replace(lake.silver(SALES), schema=SALES.schema | {"channel_type": "string"})
     wider.upsert(wider.read().where("order_id = 'b'").withColumn("channel_type", F.lit("retail")))
     assert values(build_fact(lake), "order_id", "channel_type") == [("a", None), ("b", "retail")]
 
@@ -67,29 +73,34 @@ def test_history_opens_a_period_for_every_change_and_only_then(spark, lake):
 
 def test_the_summary_follows_corrections_exactly(lake):
     summary = DailySummary(lake, "daily", lake.silver(SALES), by="sales_channel")
-    merge(
-        lake,
-        SALES,
+
+    def follow(*rows):
+        batch = materialize(curate(bronze(lake.spark, SALES, *rows), SALES))
+        summary.note(batch)
+        lake.silver(SALES).upsert_stored(batch)
+        summary.refresh()
+
+    follow(
         order("absurd", day(1), "1e300"),
         order("small", day(1), "0.1"),
         order("moved", day(1), channel=None),
         order("untouched", day(1), placed="2024-06-01"),
     )
+    follow(
+        order("absurd", day(2), "Infinity"),
+        order("moved", day(300), placed="2025-01-03", channel=None),
+    )
+    files = summary.read().inputFiles()
     summary.refresh()
-    merge(lake, SALES, order("absurd", day(2), "Infinity"))
-    merge(lake, SALES, order("moved", day(3), placed="2025-01-03", channel=None))
-    summary.refresh()
-    version = summary.table.version()
-    summary.refresh()
-    assert summary.table.version() == version
+    assert summary.read().inputFiles() == files
     assert values(summary.read()) == [
         (date(2024, 6, 1), "store", 1, 10.0, 1),
-        (date(2025, 1, 1), "store", 1, 0.1, 3),
-        (date(2025, 1, 3), None, 1, 10.0, 3),
+        (date(2025, 1, 1), "store", 1, 0.1, 2),
+        (date(2025, 1, 3), None, 1, 10.0, 2),
     ]
 
 
-def test_the_summary_equals_a_rebuild_through_deletes_skipped_refreshes_and_folds(lake):
+def test_the_summary_equals_a_rebuild_through_deletes_and_skipped_refreshes(lake):
     draw, orders, current = random.Random(12), lake.silver(SALES), {}
     summary = DailySummary(lake, "daily", orders, by="store_id")
     for step in range(5):
@@ -97,14 +108,13 @@ def test_the_summary_equals_a_rebuild_through_deletes_skipped_refreshes_and_fold
             str(number): (str(draw.randrange(9)), draw.choice([0.0, 0.07, 19.99, 1e18, math.nan]))
             for number in draw.sample(range(25), 12)
         }
-        rows = [(key, "1", "1", *sale, None, day(1), day(1)) for key, sale in written.items()]
-        orders.upsert(frame(lake.spark, SALES.schema, rows), delete_where="order_amount = 0")
+        rows = [(key, "1", "1", *sale, None, day(1), day(60 * step)) for key, sale in written.items()]
+        batch = frame(lake.spark, SALES.schema, rows)
+        summary.note(batch)
+        orders.upsert_stored(batch, delete_where="order_amount = 0")
         current |= written
         if step % 2 == 0:
             summary.refresh()
-            summary.table.fold()
-        else:
-            orders.fold()
 
     cells = defaultdict(list)
     for store_id, amount in current.values():

@@ -8,18 +8,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import plan_of, values
+from tests.comparing import values
 from tests.sample_data import day, order, product, stock_count, write_file
+from tillhouse import settings
 from tillhouse.entities import INVENTORY, PRODUCTS, SALES
 from tillhouse.operators.validation import curate
 from tillhouse.plans.bronze.tree import rows_by_folder
 from tillhouse.sources import inputs, scratch
+from tillhouse.sources.bronze import read_bronze
 from tillhouse.sources.inputs import Location
+from tillhouse.sources.landing import LandingFolder
 
 
-def delivered(path: Path, entity, row: tuple, **typed) -> Location:
+def delivered(path: Path, entity, row: tuple, **typed) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(entity.raw_schema, row)) | typed]), path)
-    return Location(str(path))
 
 
 def test_a_tree_of_uneven_depth_is_read_in_full(spark, tmp_path):
@@ -33,43 +35,38 @@ def test_a_tree_of_uneven_depth_is_read_in_full(spark, tmp_path):
     ]
 
 
-def test_files_from_before_the_watermark_are_pruned(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inputs, "WORTH_PRUNING_BYTES", 0)
-    stamps = [[day(1)], [day(2), day(4)], [day(1)], [day(5), None]]
-    for age, held in enumerate(stamps):
-        rows = [order(str(age), stamp) for stamp in held]
-        write_file(tmp_path / f"{age}.parquet", SALES.raw_schema, rows, written=day(age))
-    new_rows = inputs.read_bronze_after(spark, Location(str(tmp_path)), SALES, day(3))
-    assert inputs.read_bronze_after(spark, Location(str(tmp_path)), SALES, day(5)).isEmpty()
+def test_folders_dated_before_the_watermark_are_never_opened(spark, tmp_path):
+    folders = ["ingestion_date=2025-01-02", "ingestion_date=2025-01-03/[a] 100%", "undated"]
+    for number, folder in enumerate(folders):
+        write_file(tmp_path / folder / "rows.parquet", SALES.raw_schema, [order(str(number), None)])
     # Deliberately corrupted for the test: the read fails if it opens the oldest file.
-    (tmp_path / "0.parquet").write_text("not Parquet")
-    assert values(new_rows, "order_id") == ["1", "3"]
+    (tmp_path / folders[0] / "rows.parquet").write_text("not Parquet")
+    recent = read_bronze(spark, Location(str(tmp_path)), SALES, since=day(3.5))
+    assert values(recent, "order_id") == ["1", "2"]
 
 
 def test_flags_of_any_type_load_together(spark, tmp_path):
-    flags = ["1.0", 0, 1.0, False, True, "true", 2.5]
-    locations = [
+    for n, flag in enumerate(["1.0", 0, 1.0, False, True, "true", 2.5]):
         delivered(tmp_path / f"{n}.parquet", PRODUCTS, product(n, day(1), flag=flag))
-        for n, flag in enumerate(flags)
-    ]
-    silver = curate(inputs.read_deliveries(spark, locations, PRODUCTS), PRODUCTS)
+    silver = curate(read_bronze(spark, Location(str(tmp_path)), PRODUCTS), PRODUCTS)
     expected = [("0", True), ("1", False), ("2", True), ("3", False), ("4", True)]
     assert values(silver, "product_id", "is_active_flag") == expected
 
 
+def test_typed_numbers_keep_their_value_and_break_ties_by_it(spark, tmp_path):
+    for n, price in enumerate([9.0, 1e7, None]):
+        delivered(tmp_path / f"{n}.parquet", PRODUCTS, product("1", day(1), price=price))
+    silver = curate(read_bronze(spark, Location(str(tmp_path)), PRODUCTS), PRODUCTS)
+    assert values(silver, "unit_price") == [1e7]
+
+
 def test_times_that_arrive_typed_keep_their_value(strained, tmp_path):
     midnight = datetime(2024, 5, 2)
     forms = [date(2024, 5, 2), midnight, midnight.replace(tzinfo=UTC), 1714608000000]
-    locations = [
-        delivered(
-            tmp_path / f"{n}.parquet",
-            INVENTORY,
-            stock_count(n, day(1).replace(tzinfo=UTC), quantity=5),
-            last_restock_date=form,
-        )
-        for n, form in enumerate(forms)
-    ]
-    silver = curate(inputs.read_deliveries(strained, locations, INVENTORY), INVENTORY)
+    for n, form in enumerate(forms):
+        row = stock_count(n, day(1).replace(tzinfo=UTC), quantity=5)
+        delivered(tmp_path / f"{n}.parquet", INVENTORY, row, last_restock_date=form)
+    silver = curate(read_bronze(strained, Location(str(tmp_path)), INVENTORY), INVENTORY)
     assert values(silver, "last_restock_date", "ingestion_time") == [(midnight, day(1))] * 4
 
 
@@ -82,16 +79,22 @@ def test_a_missing_column_is_named_and_credentials_are_not(spark, tmp_path):
     assert "made-up" not in str(raised.value)
 
 
-def test_a_landing_folder_gives_one_row_per_file(spark, tmp_path):
+def test_only_chosen_landing_files_are_opened_and_large_ones_in_splits(strained, tmp_path):
     (tmp_path / "north").mkdir()
-    (tmp_path / "north" / "día 1.csv").write_bytes("a,b\r\né,2".encode())
-    (tmp_path / "latin.csv").write_bytes(b"caf\xe9")
-    files = inputs.read_landing_folder(spark, Location(str(tmp_path)))
-    assert values(files, "file_name", "content") == [
-        ("latin.csv", "caf\ufffd"),
-        ("north/día 1.csv", "a,b\r\né,2"),
-    ]
-    assert "content" not in plan_of(files.select("file_name"))
+    (tmp_path / "north" / "día 1.csv").write_bytes(b"\r\n".join(b"%d" % n for n in range(1, 900)))
+    (tmp_path / "latin.csv").write_bytes(b"caf\xe9\rau lait\n")
+    # Deliberately corrupted for the test: opening this file fails.
+    (tmp_path / "loaded.csv.gz").write_text("not compressed")
+    folder = LandingFolder(strained, Location(str(tmp_path)))
+    chosen = folder.names().where("file_name != 'loaded.csv.gz'")
+    small_splits = settings.overridden(strained, {"spark.sql.files.maxPartitionBytes": "1000"})
+    with small_splits, folder.lines(chosen) as lines:
+        assert values(lines) == [
+            ("latin.csv", 1, "caf\ufffd\rau lait"),
+            *[("north/día 1.csv", n, str(n)) for n in range(1, 900)],
+        ]
+    with folder.lines(chosen.limit(0)) as lines:
+        assert lines.isEmpty()
 
 
 def test_working_files_lie_in_the_shared_checkpoint_folder(spark):

@@ -10,6 +10,7 @@ from tillhouse.entities import SALES
 from tillhouse.functions.numbers import NUMBER_PATTERN
 from tillhouse.monitoring import queries as monitoring
 from tillhouse.operators.merge import refusing_repeated_keys
+from tillhouse.operators.versions import counted_latest_versions
 from tillhouse.reports import queries as reports
 
 
@@ -24,6 +25,25 @@ def test_a_load_shuffles_once_and_thins_out_versions_before(silver_sales):
     assert re.search(r"WindowGroupLimit.*Partial", before_shuffle)
 
 
+def test_counting_versions_takes_no_further_shuffle(spark, awkward_data):
+    latest = counted_latest_versions(Dataset(spark, awkward_data).bronze(SALES), SALES)
+    _, before_shuffle = plan_of(latest).split("Exchange")
+    assert "partial_max" in before_shuffle
+
+
+@pytest.mark.parametrize(
+    "query", [reports.sales_cube, reports.customer_profile, reports.stockout_periods]
+)
+def test_reports_store_only_the_columns_that_they_use(spark, empty_data, monkeypatch, query):
+    def refuse(rows, *_):
+        raise LookupError(rows.columns)
+
+    monkeypatch.setattr(reports, "stored_for_lookups", refuse)
+    with pytest.raises(LookupError, match="store_id") as stored:
+        query(spark, empty_data)
+    assert not re.search("order_id|ingestion_time", str(stored.value))
+
+
 def test_an_amount_is_parsed_once(silver_sales):
     assert plan_of(silver_sales.where("order_amount > 5")).count(NUMBER_PATTERN) == 1
 

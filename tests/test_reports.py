@@ -2,12 +2,17 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from tests.comparing import values
-from tests.sample_data import TICK, bronze, customer, day, frame, order, stock_count
-from tillhouse.entities import CUSTOMERS, INVENTORY, SALES
+from tests.sample_data import TICK, bronze, customer, day, frame, order, product, stock_count, store
+from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES
 from tillhouse.models.identity import golden_records, identity_clusters
 from tillhouse.monitoring import deliveries, quality, runs
 from tillhouse.operators.validation import curate, valid_versions
+from tillhouse.plans.gold.dimensions import DIM_STORE
+from tillhouse.plans.gold.fact import orphan_keys
+from tillhouse.plans.silver import inspection
 from tillhouse.reports import customers, sales, stock
 from tillhouse.reports.measures import Period
 from tillhouse.sources.inputs import AUDIT_SCHEMA
@@ -93,3 +98,126 @@ def test_a_person_keeps_their_newest_details_and_all_their_orders(spark):
     people = golden_records(identity_clusters(rows), curate(rows, CUSTOMERS), orders)
     columns = ("person_id", "customer_ids", "full_name", "city", "revenue")
     assert values(people, *columns) == [(9, 3, "Ann Roy", "Ottawa", 3)]
+
+
+@pytest.fixture
+def orders(spark):
+    """Two buyers, a known and an unknown product, two stores and two months."""
+    rows = [
+        ("a", "1", "1", "1", 10.0, "store", day(1), day(1)),
+        ("b", "1", "2", "2", 30.0, "online", day(40), day(40)),
+        ("c", "1", "9", "1", 5.0, "online", day(41), day(41)),
+        ("d", "2", "1", "3", 10.0, "store", day(2), day(2)),
+    ]
+    return frame(spark, SALES.schema, rows)
+
+
+@pytest.fixture
+def products(spark):
+    return curate(bronze(spark, PRODUCTS, product("1", day(1)), product("2", day(1))), PRODUCTS)
+
+
+@pytest.fixture
+def stores(spark):
+    return curate(bronze(spark, STORES, store("1", day(1))), STORES)
+
+
+@pytest.fixture
+def people(spark):
+    return curate(bronze(spark, CUSTOMERS, customer(1, day(1)), customer(3, day(1))), CUSTOMERS)
+
+
+def test_the_cube_counts_a_buyer_once_in_every_cell(orders, stores, products):
+    cube = sales.cube(orders, stores, products).where("rolled_up IN (11, 14, 15)")
+    assert values(cube.drop("order_year", "product_category")) == [
+        (11, "ON", None, 2, 1, 15),
+        (11, None, None, 2, 2, 40),
+        (14, None, "online", 2, 1, 35),
+        (14, None, "store", 2, 2, 20),
+        (15, None, None, 4, 2, 55),
+    ]
+
+
+def test_a_profile_is_kept_for_customers_without_orders_too(people, orders, products):
+    profiles = values(customers.profile(people, orders, products))
+    assert [row[4:] for row in profiles] == [
+        (3, 45, 2, day(1), day(41), "online", "Kitchen"),
+        (0, 0, 0, None, None, None, None),
+    ]
+
+
+def test_retention_is_a_share_of_the_whole_cohort(people, orders):
+    assert values(customers.cohort_retention(people, orders)) == [
+        (date(2024, 3, 1), 10, 2, 1, 0.5, 10),
+        (date(2024, 3, 1), 11, 2, 1, 0.5, 35),
+    ]
+
+
+def test_a_best_sellers_share_is_of_its_whole_category(orders, products):
+    assert values(sales.top_products_by_category(orders, products, n=1)) == [
+        (2025, "Kitchen", 1, "2", "Kettle", 1, 30, 0.6),
+        (2025, None, 1, "9", None, 1, 5, 1),
+    ]
+
+
+def test_stock_is_valued_and_set_against_recent_orders(spark, orders, products, stores):
+    counts = [stock_count(item, day(1), units) for item, units in [("1", "6"), ("2", "0"), ("8", "4")]]
+    on_hand = curate(bronze(spark, INVENTORY, *counts), INVENTORY)
+    assert values(stock.value_by_store(on_hand, products, stores)) == [
+        ("1", "High Street", "Kitchen", 2, 1, 6, 0, 120),
+        ("1", "High Street", None, 1, 0, 4, 4, 0),
+    ]
+    january = Period(date(2025, 1, 1), date(2025, 1, 31))
+    assert values(stock.days_of_cover(on_hand, orders, january)) == [
+        ("1", 6, 2, 90, 1),
+        ("2", 0, 0, None, 0),
+        ("8", 4, 0, None, 0),
+    ]
+
+
+def test_an_orphan_key_was_either_rejected_or_never_delivered(spark, orders):
+    delivered = bronze(spark, STORES, store("1", day(1)), store("2", day(1), name=None))
+    assert values(orphan_keys(orders, {DIM_STORE: delivered})) == [
+        ("store", "2", "rejected", 1, 30, day(40)),
+        ("store", "3", "unknown", 1, 10, day(2)),
+    ]
+
+
+def test_rejects_are_traced_by_order_and_by_month(spark):
+    rows = [order("a", day(1), "0"), order("a", day(2)), order("a", day(3), placed="?")]
+    raw = bronze(spark, SALES, *rows, order("a", day(40)), order("b", day(4), "junk"))
+    assert values(quality.quarantine_recovery(raw, SALES)) == [
+        ("a", 4, 2, day(1), day(3), day(40), "order_timestamp"),
+        ("b", 1, 1, day(4), day(4), None, "order_amount"),
+    ]
+    assert values(quality.reject_reason_trend(raw, SALES)) == [
+        (date(2025, 1, 1), "accepted", 1, 0.25),
+        (date(2025, 1, 1), "order_amount", 2, 0.5),
+        (date(2025, 1, 1), "order_timestamp", 1, 0.25),
+        (date(2025, 2, 1), "accepted", 1, 1),
+    ]
+
+
+def test_lag_runs_from_an_orders_time_to_its_first_arrival(spark):
+    arrivals = [("a", 0.5), ("b", 1.5), ("b", 50), ("c", 2), ("d", 4)]
+    raw = bronze(spark, SALES, *[order(key, day(number)) for key, number in arrivals])
+    assert values(quality.arrival_lag(raw)) == [
+        (date(2024, 12, 1), 1, 0, 1, -12, -12),
+        (date(2025, 1, 1), 3, 1, 0, 24, 72),
+    ]
+
+
+def test_a_change_feed_names_the_columns_that_differ(spark, orders):
+    rows = [order("a", day(9), "10.0"), order("d", day(9), "10", store="3"), order("e", day(9))]
+    changes = inspection.classify_changes(orders, curate(bronze(spark, SALES, *rows), SALES), SALES)
+    assert values(changes, "order_id", "change_type", "changed_columns") == [
+        ("a", "unchanged", None),
+        ("d", "update", "customer_id,order_timestamp"),
+        ("e", "insert", None),
+    ]
+
+
+def test_reachable_customers_without_a_name_or_an_id_are_the_difference(spark):
+    rows = [customer(1, day(1)), customer(2, day(1), name=None), customer(None, day(1))]
+    raw = bronze(spark, CUSTOMERS, *rows, customer(3, day(1), name=None, email="invalid"))
+    assert values(inspection.reachable_but_rejected(raw), "customer_id") == ["2", None]

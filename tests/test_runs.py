@@ -1,7 +1,7 @@
 """Whole runs: watermarks, audit events, restarts and warehouse exports."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -11,20 +11,26 @@ from pyspark.errors import AnalysisException
 
 from tests.comparing import values
 from tests.faults import Outage, failing
-from tests.sample_data import customer, day, order, store, write_file
+from tests.sample_data import bronze, customer, day, order, store, write_file
 from tillhouse import settings
 from tillhouse.concurrency import side_by_side
 from tillhouse.entities import CUSTOMERS, SALES, STORES
 from tillhouse.functions.times import utc_now
-from tillhouse.lake import Lake
+from tillhouse.lake import ControlStore, Lake
 from tillhouse.monitoring.runs import run_status
+from tillhouse.operators.validation import curate
 from tillhouse.operators.watermarks import DEFAULT_WATERMARK
+from tillhouse.plans.bronze.landing import import_bronze
+from tillhouse.plans.bronze.unstamped import unstamped_table
 from tillhouse.plans.gold.fact import fact_table
 from tillhouse.plans.runs.audit import AuditLog
 from tillhouse.plans.runs.control import ControlTable
-from tillhouse.plans.runs.incremental import run_all, run_source
+from tillhouse.plans.runs.erasure import erase_lapsed_customers
+from tillhouse.plans.runs.incremental import refresh_gold, run_all, run_source
 from tillhouse.plans.runs.warehouse import WAREHOUSE_CUSTOMERS
-from tillhouse.sources.inputs import Location
+from tillhouse.plans.silver.load import SilverLoad
+from tillhouse.sources.inputs import CONTROL_SCHEMA, Location
+from tillhouse.sources.keyed import MissingTableError
 
 
 @pytest.fixture
@@ -77,6 +83,56 @@ def test_a_broken_source_holds_back_gold_but_not_the_other_sources(lake, deliver
     assert not fact_table(lake).folder.exists()
 
 
+def test_a_run_reads_bronze_once_and_keeps_its_unstamped_rows(lake, deliver, monkeypatch):
+    raw = deliver(STORES, store("1", day(1)), store("1", day(2)), *[store(" 2", None)] * 2)
+    set_aside = SilverLoad.set_aside
+
+    def spoil_bronze_first(*arguments):
+        # Deliberately corrupted for the test, right after the load's own pass.
+        next(Path(raw.path).glob("*/*.parquet")).write_text("not Parquet")
+        set_aside(*arguments)
+
+    monkeypatch.setattr(SilverLoad, "set_aside", spoil_bronze_first)
+    counts = ("read_rows", "total_rows", "inserted_rows", "silver_rows", "gold_rows")
+    assert values(run_all(lake, {STORES: raw}), *counts) == [(2, 1, 1, 1, 1)]
+    assert values(unstamped_table(lake, STORES).read(), "store_id", "copies") == [(" 2", 2)]
+    assert not any(path.is_dir() for path in Path(AuditLog(lake).folder.path).iterdir())
+
+
+def test_missing_silver_fails_the_run_and_spares_what_is_published(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "mistyped"), layers={"reporting": str(tmp_path / "shared")})
+    published = lake.snapshot("reporting", "fact_sales")
+    published.overwrite(spark.range(3))
+    with pytest.raises(MissingTableError, match="silver/sales"):
+        refresh_gold(lake)
+    assert published.read().count() == 3 and statuses(lake, "status") == ["Failed"]
+
+
+def test_a_control_store_is_read_and_written_back_to(spark, deliver, tmp_path):
+    earlier = [("stores", "legacy", day(1)), ("returns", "legacy", day(9))]
+    write_file(tmp_path / "marks" / "rows.parquet", CONTROL_SCHEMA, earlier)
+    marks, events = Location(str(tmp_path / "marks")), Location(str(tmp_path / "events"))
+    lake = Lake(spark, str(tmp_path / "lake"), control_store=ControlStore(marks, True, events))
+    run_source(lake, STORES, deliver(STORES, store("1", day(1)), store("2", day(2))))
+    assert values(lake.silver(STORES).read(), "store_id") == ["2"]
+    stored = values(spark.read.parquet(marks.path))
+    assert stored == sorted([*earlier, ("stores", "load_stores", day(2))])
+    assert values(spark.read.parquet(events.path), "status") == ["Started", "Success"]
+
+
+def test_no_file_holds_an_erased_person(spark, lake):
+    rows = [customer(1, day(-900), "Gone"), customer(1, None, "Gone"), customer(2, day(-800), None)]
+    rows += [customer(3, day(-900), email="b@example.com"), customer(4, day(1), email="b@example.com")]
+    rows += [customer(5, day(-900), email="c@example.com"), customer(None, day(-900), email=None)]
+    held = import_bronze(lake, CUSTOMERS, bronze(spark, CUSTOMERS, *rows))
+    run_all(lake, {CUSTOMERS: Location(held.folder.path)})
+    sales = curate(bronze(spark, SALES, ("a", "5", *order("a", day(1))[2:])), SALES)
+    assert values(erase_lapsed_customers(lake, sales, date(2024, 1, 1))) == [("1",), ("2",)]
+    assert values(held.read(), "customer_id") == [3, 4, 5, None]
+    stored = [pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")]
+    assert "b@example.com" in str(stored) and "ann@example.com" not in str(stored)
+
+
 def test_a_warehouse_run_exports_typed_rows_and_rejects(strained, deliver, tmp_path):
     lake = Lake(strained, str(tmp_path / "lake"), layers={"exports": str(tmp_path / "outbox")})
     job = replace(WAREHOUSE_CUSTOMERS, silver_export="people")

@@ -6,10 +6,11 @@ import pytest
 
 from tests.comparing import values
 from tests.sample_data import bronze, day, order, product
-from tillhouse.entities import PRODUCTS, SALES
+from tillhouse.entities import PRODUCTS, SALES, lenient_sales
 from tillhouse.operators.watermarks import DEFAULT_WATERMARK
 from tillhouse.plans.silver import backfill
 from tillhouse.plans.silver.load import LoadResult, SilverLoad
+from tillhouse.plans.silver.release import release_quarantined
 
 HISTORY = [
     order("kept", day(1), "1"),
@@ -42,10 +43,10 @@ def amounts(load):
 
 def test_two_runs_and_a_repeat(load, history):
     first = load.run(history, until=day(1.9))
-    assert first == LoadResult("sales", DEFAULT_WATERMARK, 4, 3, 1, day(1.5))
+    assert first == LoadResult("sales", DEFAULT_WATERMARK, 5, 4, 3, 1, day(1.5))
     for _ in range(2):
         second = load.run(history, first.new_watermark)
-        assert second == LoadResult("sales", day(1.5), 3, 2, 1, day(2.5))
+        assert second == LoadResult("sales", day(1.5), 4, 3, 2, 1, day(2.5))
         assert amounts(load) == FINAL_AMOUNTS
         assert values(load.rejects(), "run_no", "order_id", "reject_reason") == [
             (1, "repaired", "order_amount"),
@@ -54,7 +55,7 @@ def test_two_runs_and_a_repeat(load, history):
 
 
 def test_an_empty_batch_keeps_the_watermark_and_still_creates_the_table(load, history):
-    assert load.run(history, day(9)) == LoadResult("sales", day(9), 0, 0, 0, day(9))
+    assert load.run(history, day(9)) == LoadResult("sales", day(9), 0, 0, 0, 0, day(9))
     assert load.silver.exists() and amounts(load) == []
 
 
@@ -93,3 +94,26 @@ def test_a_backfill_equals_daily_runs_and_replaces_the_table(spark, lake, load,
     assert amounts(load) == FINAL_AMOUNTS
     days = values(backfill.backfilled_table(lake, SALES).read(), "order_id", "load_days")
     assert dict(days) == {"cancelled": 1, "corrected": 2, "kept": 1, "repaired": 1}
+    assert values(load.rejects(), "order_id") == ["cancelled", "repaired"]
+
+
+def test_mended_rules_release_orders_without_overwriting_newer_ones(spark, lake, load):
+    rows = [order("new", day(1), " $1,200"), order("old", day(1), "CAD 5"), order("old", day(2), "6")]
+    rows += [order("held", day(1)), order("held", day(2), "7", placed="31/01/2025 23:59")]
+    rows += [order("twice", day(1), "$1"), order("twice", day(2), "$2")]
+    rows += [order("bad", day(1), "$$1"), order("bad", day(2), "$1", placed="31/02/2025 10:00")]
+    load.run(bronze(spark, SALES, *rows), until=day(1))
+    load.run(bronze(spark, SALES, *rows), day(1))
+    mended = lenient_sales(["$", "CAD "], ["dd/MM/yyyy HH:mm"])
+    assert values(release_quarantined(lake, mended), "order_id", "outcome", "reject_reason") == [
+        ("bad", "rejected", "order_amount"),
+        ("bad", "rejected", "order_timestamp"),
+        ("held", "updated", None),
+        ("new", "inserted", None),
+        ("old", "superseded", None),
+        ("twice", "inserted", None),
+        ("twice", "superseded", None),
+    ]
+    release_quarantined(lake, mended)
+    assert amounts(load) == [("held", 7), ("new", 1200), ("old", 6), ("twice", 2)]
+    assert load.rejects().count() == 7

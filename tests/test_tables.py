@@ -6,19 +6,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import plan_of, values
+from tests.comparing import values
+from tests.faults import Outage, failing
 from tests.sample_data import frame
 from tillhouse import settings
 from tillhouse.lake import Lake
 from tillhouse.operators.merge import DuplicateKeyError
-from tillhouse.sources import keyed
+from tillhouse.sources.keyed import MissingTableError
+from tillhouse.sources.partitions import Partitioning
 
+BY_SIZE = Partitioning("tens", "int(coalesce(size div 10, 0))", ["size"])
 SCHEMA = {"id": "string", "name": "string", "size": "int"}
 
 
 @pytest.fixture
 def table(lake):
-    return lake.keyed("silver", "things", SCHEMA, ["id"])
+    return lake.keyed("silver", "things", SCHEMA, ["id"], BY_SIZE)
 
 
 @pytest.fixture
@@ -26,13 +29,11 @@ def rows(spark):
     return lambda *given: frame(spark, SCHEMA, given)
 
 
-def test_a_missing_table_reads_as_empty_and_can_be_created_so(table):
-    assert not table.exists() and table.read().isEmpty()
+def test_a_missing_table_cannot_be_read_until_it_is_created(table):
+    with pytest.raises(MissingTableError, match="silver/things"):
+        table.read()
     table.create_if_missing()
-    assert table.exists() and table.version() == 0
-    assert table.read().dtypes == list(SCHEMA.items())
-    with pytest.raises(LookupError, match="version 3"):
-        table.read(3)
+    assert table.read().dtypes == list(SCHEMA.items()) and table.read().isEmpty()
 
 
 def test_upsert_replaces_whole_rows_and_deletes_nothing(table, rows):
@@ -40,8 +41,15 @@ def test_upsert_replaces_whole_rows_and_deletes_nothing(table, rows):
     for _ in range(2):
         table.upsert(rows(("b", None, 3), ("c", "new", 4)))
         assert values(table.read()) == [("a", "old", 1), ("b", None, 3), ("c", "new", 4)]
-    assert values(table.read(1)) == [("a", "old", 1), ("b", "old", 2)]
-    assert values(table.written_since(2), "id") == ["b", "c"]
+
+
+def test_any_reader_sees_the_current_rows_and_untouched_partitions_keep_their_files(table, rows):
+    table.upsert(rows(("moves", "x", 11), ("stays", "x", 21), ("changes", "x", 31), ("b", "x", 32)))
+    untouched = sorted(Path(table.folder.path, "tens=2").iterdir())
+    table.upsert(rows(("moves", "y", 41), ("changes", "y", 33)))
+    plain = table.folder.spark.read.parquet(table.folder.path)
+    assert values(plain, "id", "size") == [("b", 32), ("changes", 33), ("moves", 41), ("stays", 21)]
+    assert sorted(Path(table.folder.path, "tens=2").iterdir()) == untouched
 
 
 def test_a_composite_key_matches_only_when_whole_and_not_null(lake, rows):
@@ -66,7 +74,6 @@ def test_column_upsert_leaves_other_columns_alone(table, rows):
     source = rows(("a", None, 7), ("b", "same", 8), ("c", "new", 9))
     table.upsert_columns(source, update=["name"], insert=["size"])
     assert values(table.read()) == [("a", None, 1), ("b", "same", 2), ("c", None, 9)]
-    assert values(table.written_since(1), "id") == ["a", "c"]
     with pytest.raises(ValueError, match="no column colour"):
         table.upsert_columns(source, update=["colour"], insert=[])
 
@@ -78,54 +85,40 @@ def test_a_source_that_repeats_a_key_is_refused(table, rows):
         table.upsert(source)
     with pytest.raises(DuplicateKeyError):
         table.upsert_columns(source, update=["name"], insert=["name"])
-    with pytest.raises(DuplicateKeyError), table.upserting(source, F.lit(True)):
-        pass
-    assert table.version() == 1 and values(table.read()) == [("a", "old", 1)]
-    assert table.folder.names() == ["base"]
+    assert values(table.read()) == [("a", "old", 1)]
 
 
-def test_the_slower_of_two_writers_loses(table, rows):
+def test_a_write_that_fails_changes_nothing(spark, table, rows):
     table.upsert(rows(("a", "old", 1)))
-    with pytest.raises(FileExistsError), table.upserting(rows(("a", "slow", 2)), F.lit(True)):
-        table.upsert(rows(("a", "fast", 3)))
-    assert values(table.read(), "name") == ["fast"]
-
-
-def test_change_sets_are_folded_once_there_are_enough(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed, "FOLD_AT_CHANGE_SETS", 2)
-    for size, key in enumerate("aba"):
-        table.upsert(rows((key, "x", size)))
-    assert "Join" not in plan_of(table.read())
-    assert values(table.read(), "id", "size") == [("a", 2), ("b", 1)]
-    assert table.version() == 3 and not table.replaced_since(1)
-    obsolete = table.obsolete_folders()
-    assert len(obsolete) == 3 and all(Path(folder).exists() for folder in obsolete)
-    assert not any(f"{old}/" in file for old in obsolete for file in table.read().inputFiles())
+    broken = spark.range(30).selectExpr("string(id) id", "assert_true(id < 29) name", "id size")
+    with pytest.raises(PySparkException):
+        table.replace(broken)
+    assert values(table.read()) == [("a", "old", 1)]
 
 
-def test_folding_keeps_the_columns_that_another_job_has_added(lake, table, rows):
-    wider = lake.keyed("silver", "things", SCHEMA | {"colour": "string"}, ["id"])
+def test_a_new_column_reaches_every_file_and_outlives_narrower_upserts(lake, table, rows):
+    wider = lake.keyed("silver", "things", SCHEMA | {"colour": "string"}, ["id"], BY_SIZE)
     table.upsert(rows(("a", "x", 1)))
-    wider.upsert(rows(("b", "x", 2)).withColumn("colour", F.lit("red")))
-    table.upsert(rows(("c", "x", 3)))
-    table.fold()
-    assert table.as_stored().schema == wider.schema
-    assert values(wider.read(), "id", "colour") == [("a", None), ("b", "red"), ("c", None)]
-
-
-def test_a_large_base_is_bucketed_and_not_shuffled_on_reading(strained, tmp_path):
-    source = str(tmp_path / "source")
-    strained.range(200).selectExpr("string(id) id", "'old' name", "1 size").write.parquet(source)
-    table = Lake(strained, str(tmp_path / "a lake")).keyed("silver", "things", SCHEMA, ["id"])
-    size = sum(file.stat().st_size for file in Path(source).glob("*.parquet"))
-    with settings.overridden(strained, {settings.BUCKET_BYTES: str(size // 40)}):
-        with table.upserting(strained.read.parquet(source), F.col("id") != "0"):
-            pass
-    table.upsert(frame(strained, SCHEMA, [("7", "new", 2), ("x", "new", 3)]))
-    assert "Bucketed: true" in plan_of(table.read(), "formatted")
-    assert plan_of(table.read()).count("Exchange") == 1
-    assert values(table.read().groupBy("name").count()) == [("new", 2), ("old", 198)]
-    assert strained.catalog.listTables() == []
+    wider.upsert(rows(("b", "x", 22)).withColumn("colour", F.lit("red")))
+    table.upsert(rows(("c", "x", 23)))
+    plain = lake.spark.read.parquet(table.folder.path)
+    assert values(plain, "id", "colour") == [("a", None), ("b", "red"), ("c", None)]
+
+
+def test_a_batch_opens_only_the_buckets_of_its_own_keys(lake, rows):
+    table = lake.keyed("gold", "things", SCHEMA, ["id"])
+    table.upsert(rows(*[(str(number), "old", 1) for number in range(40)]))
+    batch = rows(("7", "new", 2))
+    (home,) = table.partitions_of(table.placed(batch))
+    # Deliberately corrupted for the test: the upsert fails if it opens another bucket's rows.
+    for file in Path(table.folder.path).glob(f"*=[!0{home}]/*.parquet"):
+        file.write_text("not Parquet")
+    assert values(table.replaced_by(batch), "name") == ["old"]
+    table.upsert(batch)
+    assert values(table.replaced_by(batch), "name") == ["new"]
+    with settings.overridden(lake.spark, {settings.KEY_BUCKETS: "5"}):
+        with pytest.raises(ValueError, match="not folders bucket_of_5=N"):
+            lake.keyed("gold", "things", SCHEMA, ["id"]).upsert(batch)
 
 
 def test_a_named_batch_is_appended_once(lake, rows):
@@ -150,6 +143,16 @@ def test_a_snapshot_is_replaced_together_with_its_schema(lake, rows):
     assert values(snapshot.read()) == [("b", 2)]
 
 
+def test_a_failed_rebuild_leaves_the_last_good_snapshot(lake, spark):
+    snapshot = lake.snapshot("reporting", "things")
+    snapshot.overwrite(spark.range(2))
+    with pytest.raises(PySparkException):
+        snapshot.overwrite(spark.range(100).where("assert_true(id < 99) IS NULL"))
+    with pytest.raises(Outage), failing("_swapping-things"):
+        snapshot.overwrite(spark.range(3))
+    assert values(snapshot.read(), "id") == [0, 1]
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b", "*"])
 def test_a_table_name_cannot_lead_out_of_its_folder(lake, name):
     with pytest.raises(ValueError, match="not a table name"):

@@ -3,14 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from tillhouse import catalog, commands
-from tillhouse.config import ConfigError, Deployment
-from tillhouse.entities import ENTITIES
+from tillhouse.config import Deployment
+from tillhouse.declarations import ConfigError
 from tillhouse.functions.times import naive_utc
 from tillhouse.plans.runs.warehouse import WAREHOUSE_LOADS
 from tillhouse.reports.publishing import REPORTS
@@ -58,15 +58,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    def add_job(command: Callable, sources: Iterable[str] = ()) -> argparse.ArgumentParser:
+    def add_job(command: Callable, **source: object) -> argparse.ArgumentParser:
         subparser = add(command)
         subparser.add_argument("config", help="the deployment's TOML file")
-        if sources:
-            subparser.add_argument("source", choices=sources)
+        if "source" in inspect.signature(command).parameters:
+            subparser.add_argument("source", help="a source that the file names", **source)
         return subparser
 
-    add_job(commands.ingest, ENTITIES)
-    run, load = add_job(commands.run), add_job(commands.load, ENTITIES)
+    add_job(commands.nightly)
+    add_job(commands.ingest)
+    run, load = add_job(commands.run), add_job(commands.load)
     for job in (run, load):
         job.add_argument(
             "--lookback",
@@ -76,9 +77,11 @@ def _parser() -> argparse.ArgumentParser:
             help="also read this far before the watermark, for rows that landed late",
         )
     load.add_argument("--until", type=_time, metavar="TIME", help="stop at this stamp (ISO, UTC)")
-    for command in (commands.preview, commands.backfill, commands.unstamped):
-        add_job(command, ENTITIES)
-    add_job(commands.warehouse, WAREHOUSE_LOADS)
+    for command in (commands.preview, commands.backfill, commands.unstamped, commands.release):
+        add_job(command)
+    add_job(commands.warehouse, choices=WAREHOUSE_LOADS)
+    erase = add_job(commands.erase)
+    erase.add_argument("cutoff", type=date.fromisoformat, help="activity from this day on counts")
     for command in (commands.gold, commands.health, commands.backlog):
         add_job(command)
 

@@ -1,24 +1,30 @@
 """What each command of the command line does to a deployment. A returned DataFrame is shown."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillhouse.config import ConfigError, Deployment
-from tillhouse.entities import CUSTOMERS, ENTITIES, PRODUCTS, STORES, Entity
+from tillhouse.config import Deployment
+from tillhouse.declarations import ConfigError
+from tillhouse.entities import CUSTOMERS, ENTITIES, PRODUCTS, SALES, STORES, Entity
 from tillhouse.functions.times import utc_now
 from tillhouse.monitoring import runs
-from tillhouse.plans.bronze.landing import LandingIngest
 from tillhouse.plans.bronze.unstamped import quarantine_unstamped
 from tillhouse.plans.runs import incremental
 from tillhouse.plans.runs.audit import AuditLog
 from tillhouse.plans.runs.control import ControlTable
+from tillhouse.plans.runs.erasure import erase_lapsed_customers
+from tillhouse.plans.runs.nightly import run_ingest, run_nightly
 from tillhouse.plans.runs.warehouse import WAREHOUSE_LOADS
 from tillhouse.plans.silver import inspection
 from tillhouse.plans.silver.backfill import backfill_by_day
+from tillhouse.plans.silver.release import release_quarantined
 from tillhouse.reports import publishing
 from tillhouse.reports.measures import Period
 from tillhouse.sources import inputs
+from tillhouse.sources.bronze import read_bronze
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.streaming.job import read_stream
 from tillhouse.streaming.sales import EnrichedSalesFeed, LiveRevenue, LiveSales
 from tillhouse.streaming.stock import LiveStock
@@ -30,55 +36,74 @@ STREAM_JOBS = {
 }
 
 
+def nightly(site: Deployment) -> DataFrame:
+    """Ingest all new extracts, load every source, refresh gold and publish the dashboards."""
+    spark = site.lake.spark
+    landing = {entity: LandingFolder(spark, folder) for entity, folder in site.landing.items()}
+    return run_nightly(site.lake, landing, site.sources, utc_now())
+
+
 def ingest(site: Deployment, source: str) -> DataFrame:
     """Take a source's new CSV extracts from its landing folder into bronze."""
-    entity = ENTITIES[source]
+    entity, _ = site.source(source)
     if entity not in site.landing:
         raise ConfigError(f"there is no [landing.{source}]")
-    with AuditLog(site.lake).run(f"ingest_{source}", source):
-        files = inputs.read_landing_folder(site.lake.spark, site.landing[entity])
-        outcomes = LandingIngest(site.lake, entity).run(files, utc_now())
-    return outcomes.groupBy("outcome").count()
+    files = LandingFolder(site.lake.spark, site.landing[entity])
+    return run_ingest(site.lake, entity, files, utc_now()).groupBy("outcome").count()
 
 
 def run(site: Deployment, lookback: timedelta) -> DataFrame:
     """Load every source past its watermark into silver, then refresh gold."""
-    return incremental.run_all(site.lake, site.all_bronze(), site.control, lookback)
+    return incremental.run_all(site.lake, site.sources, lookback)
 
 
 def load(site: Deployment, source: str, lookback: timedelta, until: datetime | None) -> None:
     """Load one source past its watermark into silver."""
-    entity = ENTITIES[source]
-    incremental.run_source(site.lake, entity, site.bronze(entity), lookback, until, _control(site))
+    incremental.run_source(site.lake, *site.source(source), lookback, until)
 
 
 def preview(site: Deployment, source: str) -> DataFrame:
     """Show the newest rows that the next load would see, with their verdicts."""
-    entity, watermark = ENTITIES[source], ControlTable(site.lake).watermark(source)
-    return inspection.preview(_bronze(site, entity), entity, watermark)
+    watermark = ControlTable(site.lake).watermark(source)
+    entity, rows = _bronze(site, source, since=watermark)
+    return inspection.preview(rows, entity, watermark)
 
 
 def backfill(site: Deployment, source: str) -> None:
     """Rebuild a silver table from all history, as daily loads would have left it."""
-    entity, job = ENTITIES[source], f"backfill_{source}"
+    job = f"backfill_{source}"
     with AuditLog(site.lake).run(job, source):
-        watermark = backfill_by_day(site.lake, entity, _bronze(site, entity))
+        watermark = backfill_by_day(site.lake, *_bronze(site, source))
         ControlTable(site.lake).store(source, job, watermark)
 
 
 def unstamped(site: Deployment, source: str) -> None:
-    """Quarantine the bronze rows without a stamp, which no load ever selects."""
-    quarantine_unstamped(site.lake, ENTITIES[source], _bronze(site, ENTITIES[source]))
+    """Search all of a source's bronze for rows without a stamp, and quarantine them."""
+    quarantine_unstamped(site.lake, *_bronze(site, source))
+
+
+def release(site: Deployment, source: str) -> DataFrame:
+    """Judge a source's quarantined rows by its present rules, and upsert those that now pass."""
+    entity, _ = site.source(source)
+    with AuditLog(site.lake).run(f"release_{source}", source):
+        return release_quarantined(site.lake, entity).groupBy("outcome").count()
+
+
+def erase(site: Deployment, cutoff: date) -> DataFrame:
+    """Erase the personal records of people who have not been active since a day."""
+    erased = erase_lapsed_customers(site.lake, site.lake.silver(SALES).read(), cutoff)
+    return erased.selectExpr("count(*) AS erased_ids")
 
 
 def gold(site: Deployment) -> None:
     """Refresh the dimensions and the sales fact, with their reporting snapshots."""
-    incremental.refresh_gold(site.lake)
+    incremental.refresh_gold(site.lake, [entity.name for entity in site.sources] or ENTITIES)
 
 
 def warehouse(site: Deployment, source: str) -> None:
     """Stage a source, merge it into silver, and export typed files for a warehouse."""
-    WAREHOUSE_LOADS[source].run(site.lake, site.bronze(ENTITIES[source]), _control(site))
+    entity, bronze = site.source(source)
+    replace(WAREHOUSE_LOADS[source], entity=entity).run(site.lake, bronze)
 
 
 def publish(site: Deployment, start: date, end: date, only: list[str] | None) -> None:
@@ -94,7 +119,7 @@ def health(site: Deployment) -> DataFrame:
 
 def backlog(site: Deployment) -> DataFrame:
     """Show each stored watermark and the bronze rows waiting behind it."""
-    bronze = {entity: _bronze(site, entity) for entity in site.all_bronze()}
+    bronze = dict(_bronze(site, entity.name) for entity in site.sources)
     return runs.backlog_by_job(ControlTable(site.lake).read(), bronze)
 
 
@@ -102,23 +127,21 @@ def stream(site: Deployment, job: str, every: str | None) -> None:
     """Run a streaming job from its checkpoint: until it has caught up, or at an interval."""
     lake, kind = site.lake, STREAM_JOBS[job]
     if kind is EnrichedSalesFeed:
-        worker = kind(lake, *[lake.silver(e).read() for e in (CUSTOMERS, PRODUCTS, STORES)])
+        described = [lake.silver(entity).read_or_empty() for entity in (CUSTOMERS, PRODUCTS, STORES)]
+        worker = kind(lake, *described)
     else:
         worker = kind(lake)
     if kind is OverdueRuns:
         sources = [(inputs.Location(AuditLog(lake).folder.path), inputs.AUDIT_SCHEMA)]
     else:
-        sources = [(site.bronze(entity), entity.raw_schema) for entity in worker.entities]
+        sources = [(site.source(entity.name)[1], entity.raw_schema) for entity in worker.entities]
     trigger = {"processingTime": every} if every else {"availableNow": True}
     streams = [read_stream(lake.spark, *source) for source in sources]
     worker.start(*streams, **trigger).awaitTermination()
 
 
-def _bronze(site: Deployment, entity: Entity) -> DataFrame:
-    return inputs.read_bronze(site.lake.spark, site.bronze(entity), entity)
-
-
-def _control(site: Deployment) -> ControlTable:
-    control = ControlTable(site.lake)
-    control.take_over(site.control)
-    return control
+def _bronze(
+    site: Deployment, source: str, since: datetime = datetime.min
+) -> tuple[Entity, DataFrame]:
+    entity, location = site.source(source)
+    return entity, read_bronze(site.lake.spark, location, entity, since)

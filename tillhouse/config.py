@@ -10,58 +10,67 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from tillhouse.entities import ENTITIES, Entity
-from tillhouse.lake import Lake
+from tillhouse.declarations import SOURCE_SETTINGS, ConfigError, declared_entity, expect_only
+from tillhouse.entities import Entity
+from tillhouse.lake import ControlStore, Lake
 from tillhouse.sources.inputs import Location
 
-
-class ConfigError(ValueError):
-    """The file does not describe a usable deployment."""
+_LOCATION_SETTINGS = {"path", "format", "options"}
 
 
 @dataclass(frozen=True)
 class Deployment:
+    """``sources`` says where each source's raw rows lie, those from ``landing`` extracts too."""
+
     lake: Lake
     sources: Mapping[Entity, Location]
     landing: Mapping[Entity, Location]
-    control: Location | None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str | Path) -> Self:
-        """Read the file. ``${NAME}`` in an option stands for that environment variable."""
-        tables = tomllib.loads(Path(path).read_text())
-        _expect_only(tables, {"lake", "sources", "landing", "control"})
+        return cls.from_settings(spark, tomllib.loads(Path(path).read_text()))
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession, tables: Mapping[str, Mapping]) -> Self:
+        """``${NAME}`` in an option stands for that environment variable."""
+        expect_only(tables, {"lake", "sources", "landing", "control", "audit"})
         if "root" not in tables.get("lake", {}):
             raise ConfigError("[lake] needs a root")
-        _expect_only(tables["lake"], {"root", "layers"})
-        return cls(
-            lake=Lake(spark, **tables["lake"]),
-            sources=_by_entity(tables.get("sources", {})),
-            landing=_by_entity(tables.get("landing", {})),
-            control=_location(tables["control"]) if "control" in tables else None,
-        )
-
-    def bronze(self, entity: Entity) -> Location:
-        """A source's raw rows: where the file says, or where ingesting its extracts puts them."""
-        if entity in self.sources:
-            return self.sources[entity]
-        if entity in self.landing:
-            return Location(self.lake.folder("bronze", entity.name).path)
-        raise ConfigError(f"there is no [sources.{entity.name}]")
-
-    def all_bronze(self) -> dict[Entity, Location]:
-        return {entity: self.bronze(entity) for entity in (*self.sources, *self.landing)}
+        expect_only(tables["lake"], {"root", "layers"})
+        if both := tables.get("sources", {}).keys() & tables.get("landing", {}).keys():
+            raise ConfigError(f"{both.pop()} is under both [sources] and [landing]")
+        lake = Lake(spark, **tables["lake"], control_store=_control_store(tables))
+        landing = _by_entity(tables.get("landing", {}))
+        ingested = {entity: Location(lake.folder("bronze", entity.name).path) for entity in landing}
+        return cls(lake, _by_entity(tables.get("sources", {})) | ingested, landing)
+
+    def source(self, name: str) -> tuple[Entity, Location]:
+        for entity, bronze in self.sources.items():
+            if entity.name == name:
+                return entity, bronze
+        raise ConfigError(f"there is no [sources.{name}]")
 
 
 def _by_entity(tables: Mapping[str, Mapping]) -> dict[Entity, Location]:
-    _expect_only(tables, set(ENTITIES))
-    return {ENTITIES[name]: _location(table) for name, table in tables.items()}
+    return {
+        declared_entity(name, table): _location(table, SOURCE_SETTINGS)
+        for name, table in tables.items()
+    }
 
 
-def _location(table: Mapping) -> Location:
-    _expect_only(table, {"path", "format", "options"})
+def _control_store(tables: Mapping[str, Mapping]) -> ControlStore:
+    control, audit = tables.get("control", {}), tables.get("audit")
+    return ControlStore(
+        watermarks=_location(control, {"write_back"}) if control else None,
+        write_back=control.get("write_back", False),
+        audit_log=_location(audit, set()) if audit else None,
+    )
+
+
+def _location(table: Mapping, other_settings: set[str]) -> Location:
+    expect_only(table, _LOCATION_SETTINGS | other_settings)
     options = {name: _expanded(str(value)) for name, value in table.get("options", {}).items()}
-    return Location(**{**table, "options": options})
+    return Location(table.get("path"), table.get("format", Location.format), options)
 
 
 def _expanded(text: str) -> str:
@@ -69,9 +78,3 @@ def _expanded(text: str) -> str:
         return re.sub(r"\$\{(\w+)\}", lambda found: os.environ[found[1]], text)
     except KeyError as missing:
         raise ConfigError(f"the environment variable {missing} is not set") from None
-
-
-def _expect_only(table: Mapping, known: set[str]) -> None:
-    unknown = sorted(set(table) - known)
-    if unknown:
-        raise ConfigError(f"unknown entry {unknown[0]!r}; expected one of {sorted(known)}")

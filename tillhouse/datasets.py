@@ -37,7 +37,7 @@ class Dataset:
         return self.location(f"bronze_{entity.name}")
 
     def bronze(self, entity: Entity) -> DataFrame:
-        return inputs.read_bronze(self.spark, self.bronze_location(entity), entity)
+        return inputs.read_files(self.spark, self.bronze_location(entity), entity.raw_schema)
 
     def all_bronze(self) -> dict[Entity, DataFrame]:
         return {entity: self.bronze(entity) for entity in ENTITIES.values()}

@@ -3,9 +3,9 @@
 Every job is driven by these declarations, so a new source is one more ``Entity``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,22 +20,37 @@ Schema = dict[str, str]
 
 @dataclass(frozen=True)
 class Field:
-    """A column: how its raw value is cleaned, and the check that the cleaned value must pass."""
+    """A column: how its raw value is cleaned, and the check that the cleaned value must pass.
+
+    An ``optional`` one is null in deliveries that lack it.
+    """
 
     name: str
     clean: Rule = F.trim
     type: str = "string"
     check: Rule | None = None
     raw_type: str = "string"
+    optional: bool = False
+
+    @property
+    def typed_column(self) -> str:
+        """Where raw rows keep the value if it was delivered as something better than text."""
+        return f"_typed_{self.name}"
 
 
 @dataclass(frozen=True)
 class Entity:
-    """A source whose deliveries hold stamped versions of rows with a business key."""
+    """A source whose deliveries hold stamped versions of rows with a business key.
+
+    ``stamp`` is what the deliveries call their stamp. Silver is parted by it, into periods of
+    ``partition_months``.
+    """
 
     name: str
     keys: tuple[str, ...]
     fields: tuple[Field, ...]
+    stamp: str = STAMP
+    partition_months: int = 12
 
     @property
     def raw_schema(self) -> Schema:
@@ -66,15 +81,22 @@ class Entity:
 
     def with_check(self, name: str, check: Rule | None) -> "Entity":
         """The same source with another check on one column, or with none."""
-        if name not in self.schema:
-            raise ValueError(f"{self.name} has no column {name}")
-        fields = (replace(f, check=check) if f.name == name else f for f in self.fields)
-        return replace(self, fields=tuple(fields))
+        return self._changing(name, check=check)
+
+    def with_cleaning(self, name: str, clean: Rule) -> "Entity":
+        """The same source with another way to read one column."""
+        return self._changing(name, clean=clean)
 
     def with_field(self, field: Field) -> "Entity":
         """The same source with one more column."""
         return replace(self, fields=(*self.fields, field))
 
+    def _changing(self, name: str, **rules: Rule | None) -> "Entity":
+        if name not in self.schema:
+            raise ValueError(f"{self.name} has no column {name}")
+        fields = (replace(f, **rules) if f.name == name else f for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 def _required_id(name: str, raw_type: str = "string") -> Field:
     return Field(name, text.identifier, check=F.isnotnull, raw_type=raw_type)
@@ -146,6 +168,7 @@ SALES = Entity(
         Field("sales_channel", text.lowered),
         Field("order_timestamp", times.millis_or_iso, "timestamp_ntz", check=F.isnotnull),
     ),
+    partition_months=3,
 )
 
 # For teams that would rather find such amounts in quarantine.
@@ -154,3 +177,10 @@ FINITE_SALES = SALES.with_check(
 )
 
 ENTITIES = {entity.name: entity for entity in (CUSTOMERS, PRODUCTS, STORES, INVENTORY, SALES)}
+
+
+def lenient_sales(amount_prefixes: Sequence[str], time_layouts: Sequence[str]) -> Entity:
+    """Sales whose amounts may have one of the prefixes, and whose times one of the layouts."""
+    amount = partial(numbers.prefixed_amount, prefixes=amount_prefixes)
+    time = partial(times.in_layouts_or_usual, layouts=time_layouts)
+    return SALES.with_cleaning("order_amount", amount).with_cleaning("order_timestamp", time)

@@ -1,7 +1,5 @@
 """Strict reading of CSV text in which no field spans lines."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +18,16 @@ def has_fields(line: Column, count: int) -> Column:
     return matches(line, ",".join([FIELD_PATTERN] * count))
 
 
-def fields_of(line: Column, names: Sequence[str]) -> Column:
-    """A sound line as a struct with the named text fields, unquoted; empty ones are null."""
-    # The parser drops a byte order mark at the very start, so a spare field goes in front.
-    schema = ", ".join(f"`{name}` string" for name in ("_spare", *names))
-    return F.from_csv(F.concat(F.lit(","), line), schema, {"escape": '"', "lineSep": "\n"})
+def fields_of(line: Column) -> Column:
+    """The fields of a sound line as an array, unquoted; empty ones are null.
+
+    Spark's parser would also drop NUL characters and byte order marks, which are data here.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(~field.isin("", '""'), text)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD_PATTERN})"))
+    return F.transform(fields, unquoted)

@@ -4,6 +4,9 @@ Every cast stands behind a pattern. The pattern pins down what is accepted, and
 away from ``try_cast``, which pays for a JVM exception on each value that it cannot read.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +41,11 @@ def amount(text: Column) -> Column:
     return number(F.replace(text, F.lit(",")))
 
 
+def prefixed_amount(text: Column, prefixes: Sequence[str]) -> Column:
+    """An amount that may begin with one of the prefixes, such as a currency sign."""
+    return amount(F.regexp_replace(text, rf"\A\s*+(?:{'|'.join(map(re.escape, prefixes))})", ""))
+
+
 def price(text: Column) -> Column:
     """An unsigned plain number, with or without the currency mark."""
     digits = F.replace(text, F.lit(CURRENCY_MARK))

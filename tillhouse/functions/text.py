@@ -27,7 +27,12 @@ def lowered(text: Column) -> Column:
 
 
 def capitalised(text: Column) -> Column:
-    return F.initcap(F.trim(text))
+    """Each word with an upper-case first letter. ``initcap`` would give its title case instead."""
+
+    def word(letters: Column) -> Column:
+        return F.concat(F.upper(F.left(letters, F.lit(1))), F.substr(letters, F.lit(2)))
+
+    return F.array_join(F.transform(F.split(lowered(text), " "), word), " ")
 
 
 def place_name(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Dates and times. Every time is UTC held as ``timestamp_ntz``, whatever the session's zone."""
 
+import re
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -110,6 +112,19 @@ def millis_or_iso(text: Column) -> Column:
     )
 
 
+def in_layouts_or_usual(text: Column, layouts: Sequence[str]) -> Column:
+    """A real UTC time in exactly one of the layouts, or what ``millis_or_iso`` reads.
+
+    A layout is made of ``yyyy``, ``MM`` and ``dd``, and any of ``HH``, ``mm`` and ``ss``.
+    """
+    units = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+    for layout in layouts:
+        pattern = re.sub("|".join(units), lambda u: rf"(?<{u[0]}>\d{{{len(u[0])}}})", re.escape(layout))
+        parts = [f"${{{unit}}}" if unit in layout else "00" for unit in units]
+        text = F.regexp_replace(text, rf"\A\s*+{pattern}\s*+\z", "{}-{}-{} {}:{}:{}".format(*parts))
+    return millis_or_iso(text)
+
+
 def _from_millis(text: Column) -> Column:
     millis = text.try_cast("bigint")
     return F.when(

@@ -5,14 +5,30 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from tillhouse.entities import Entity, Schema
+from tillhouse.entities import STAMP, Entity, Schema
 from tillhouse.operators.validation import REASON
+from tillhouse.operators.versions import RAW, raw_version_type
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.inputs import Location
 from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.partitions import Partitioning
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import BatchLog, Snapshot
 
 
+@dataclass(frozen=True)
+class ControlStore:
+    """Bookkeeping outside the lake, in folders or in a database that several systems share.
+
+    Every load reads the ``watermarks``, and with ``write_back`` appends its new one there. Every
+    run appends its events to the ``audit_log``. No row in either is ever changed.
+    """
+
+    watermarks: Location | None = None
+    write_back: bool = False
+    audit_log: Location | None = None
+
+
 @dataclass(frozen=True)
 class Lake:
     """Tables at ``root/layer/name``. ``layers`` moves single layers, say to other containers."""
@@ -20,11 +36,12 @@ class Lake:
     spark: SparkSession
     root: str
     layers: Mapping[str, str] = field(default_factory=dict)
+    control_store: ControlStore = ControlStore()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, control_store: ControlStore = ControlStore()) -> "Lake":
         """An empty lake in the shared checkpoint folder, gone when the application ends."""
-        return cls(spark, scratch_folder(spark).path)
+        return cls(spark, scratch_folder(spark).path, control_store=control_store)
 
     def folder(self, layer: str, name: str) -> Folder:
         # A plain name keeps every write, and so every overwrite, inside a folder of its own.
@@ -34,18 +51,29 @@ class Lake:
             return Folder(self.spark, self.layers[layer]) / name
         return Folder(self.spark, self.root) / layer / name
 
-    def keyed(self, layer: str, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.folder(layer, name), schema, keys)
+    def keyed(
+        self,
+        layer: str,
+        name: str,
+        schema: Schema,
+        keys: Sequence[str],
+        partitioning: Partitioning | None = None,
+    ) -> KeyedTable:
+        """A table for upserts, parted by a hash of its key unless told otherwise."""
+        partitioning = partitioning or Partitioning.by_hash(self.spark, *keys)
+        return KeyedTable(self.folder(layer, name), schema, keys, partitioning)
 
-    def log(self, layer: str, name: str, schema: Schema) -> BatchLog:
-        return BatchLog(self.folder(layer, name), schema)
+    def log(self, layer: str, name: str, schema: Schema, *partition_by: str) -> BatchLog:
+        return BatchLog(self.folder(layer, name), schema, partition_by)
 
     def snapshot(self, layer: str, name: str) -> Snapshot:
         return Snapshot(self.folder(layer, name))
 
     def silver(self, entity: Entity, name: str | None = None) -> KeyedTable:
-        return self.keyed("silver", name or entity.name, entity.schema, entity.keys)
+        by_stamp = Partitioning.by_period(STAMP, entity.partition_months)
+        return self.keyed("silver", name or entity.name, entity.schema, entity.keys, by_stamp)
 
     def quarantine(self, entity: Entity, name: str | None = None) -> BatchLog:
-        schema = entity.schema | {REASON: "string"}
+        """Rejected rows as cleaned, with the reason and with their raw form."""
+        schema = entity.schema | {REASON: "string", RAW: raw_version_type(entity)}
         return self.log("silver", name or f"{entity.name}_quarantine", schema)

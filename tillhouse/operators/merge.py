@@ -32,13 +32,6 @@ def unseen(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFr
     return rows.alias("new").join(stored.alias("old"), alike(columns, "new", "old"), "left_anti")
 
 
-def last_writes(changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
-    """Each key's row with the greatest sequence number, and all rows with a null key."""
-    own_group = F.when(~_has_key(keys), F.col(sequence))
-    newest_first = Window.partitionBy(*keys, own_group).orderBy(F.desc(sequence))
-    return changes.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
-
-
 def newer_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """The source rows whose ``by`` exceeds that of every target row with their key."""
     outdated = _same_key(keys) & (F.col(f"new.`{by}`") <= F.col(f"old.`{by}`"))

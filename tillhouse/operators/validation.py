@@ -42,9 +42,17 @@ def valid_versions(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _judged(rows: DataFrame, entity: Entity, raw_columns: Sequence[str]) -> DataFrame:
+    typed = {f.name: f.typed_column for f in entity.fields if f.typed_column in rows.columns}
+
+    def clean(name: str) -> Column:
+        if name not in typed:
+            return entity.cleaned[name]
+        delivered = F.when(F.isnotnull(typed[name]), F.col(typed[name])["value"])
+        return delivered.otherwise(entity.cleaned[name]).alias(name)
+
     # Spark copies a projected expression into every filter that uses it, which would parse each
     # amount and time several times. Filters do not move past a generator, so it is parsed once.
-    values = F.struct(*[entity.cleaned[name] for name in raw_columns])
+    values = F.struct(*map(clean, raw_columns))
     columns = [f"_clean.`{name}`" if name in raw_columns else f"`{name}`" for name in rows.columns]
     cleaned = rows.withColumn("_clean", F.explode(F.array(values))).selectExpr(*columns)
-    return cleaned.withColumn(REASON, entity.first_failure)
+    return cleaned.drop(*typed.values()).withColumn(REASON, entity.first_failure)

@@ -4,15 +4,26 @@ The greatest stamp wins. Ties go to the greatest raw row, column by column with
 the choice never depends on row order, partitioning or retries.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import STAMP, Entity
 
+RAW = "raw_version"
+COPIES = "copies"
+
 
-def precedence(entity: Entity) -> list[str]:
-    """The raw columns that order versions, most significant first."""
-    return [STAMP, *(field.name for field in entity.fields)]
+def precedence(entity: Entity, columns: Collection[str] = ()) -> list[str]:
+    """The raw columns that order versions, most significant first.
+
+    Typed values among ``columns`` come before their spelling, so that 10 ranks above 9.
+    """
+    names = [STAMP]
+    for field in entity.fields:
+        names += [field.typed_column, field.name] if field.typed_column in columns else [field.name]
+    return names
 
 
 def raw_version(entity: Entity) -> Column:
@@ -21,7 +32,7 @@ def raw_version(entity: Entity) -> Column:
 
 
 def raw_version_type(entity: Entity) -> str:
-    fields = ", ".join(f"{name}: {entity.raw_schema[name]}" for name in precedence(entity))
+    fields = ", ".join(f"`{name}`: {entity.raw_schema[name]}" for name in precedence(entity))
     return f"struct<{fields}>"
 
 
@@ -45,7 +56,7 @@ def latest_versions(rows: DataFrame, entity: Entity, *per: Column | str) -> Data
     """
     keys = {key: f"_clean_{key}" for key in entity.keys}
     newest_first = Window.partitionBy(*keys.values(), *per).orderBy(
-        *[F.desc_nulls_last(name) for name in precedence(entity)]
+        *[F.desc_nulls_last(name) for name in precedence(entity, rows.columns)]
     )
     return (
         rows.withColumns({alias: entity.cleaned[key] for key, alias in keys.items()})
@@ -53,3 +64,17 @@ def latest_versions(rows: DataFrame, entity: Entity, *per: Column | str) -> Data
         .where("_rank = 1")
         .selectExpr(*[f"`{keys.get(name, name)}` AS `{name}`" for name in rows.columns])
     )
+
+
+def counted_latest_versions(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The winning raw row of each key, with the number of rows that it stands for as ``copies``.
+
+    A row without a stamp competes with none but its exact copies. Like the rank filter, the
+    aggregate is taken before the shuffle too.
+    """
+    version = F.struct(*precedence(entity, rows.columns))
+    return (
+        rows.groupBy(*cleaned_key(entity), F.when(F.isnull(STAMP), version).alias("_unstamped"))
+        .agg(F.max(version).alias("_latest"), F.count("*").alias(COPIES))
+        .select("_latest.*", COPIES)
+    )

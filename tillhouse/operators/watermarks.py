@@ -14,12 +14,16 @@ WATERMARK = "last_watermark_value"
 DEFAULT_WATERMARK = datetime(1900, 1, 1)
 
 
+def is_stamped(after: datetime = DEFAULT_WATERMARK, until: datetime | None = None) -> Column:
+    """Whether a row is stamped strictly after one time and up to another; null without a stamp."""
+    is_new = F.col(STAMP) > instant(after)
+    return is_new & (F.col(STAMP) <= instant(until)) if until else is_new
+
+
 def stamped(
     rows: DataFrame, after: datetime = DEFAULT_WATERMARK, until: datetime | None = None
 ) -> DataFrame:
-    """Rows stamped strictly after one time and up to another. Null stamps never qualify."""
-    rows = rows.where(F.col(STAMP) > instant(after))
-    return rows.where(F.col(STAMP) <= instant(until)) if until else rows
+    return rows.where(is_stamped(after, until))
 
 
 def or_default(watermark: Column) -> Column:

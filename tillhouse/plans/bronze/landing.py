@@ -11,9 +11,12 @@ from tillhouse.functions import csv_text
 from tillhouse.functions.times import instant
 from tillhouse.lake import Lake
 from tillhouse.operators.merge import without_keys
+from tillhouse.sources.bronze import INGESTION_DATE
 from tillhouse.sources.frames import no_rows
 from tillhouse.sources.inputs import TRACKING_SCHEMA
+from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import spooled
+from tillhouse.sources.tables import BatchLog
 
 LOADED = "Loaded"
 
@@ -21,6 +24,20 @@ _FILE = {"file_name": "string"}
 _LINE_COUNTS = {"good_lines": "bigint", "malformed_lines": "bigint"}
 
 
+def bronze_table(lake: Lake, entity: Entity) -> BatchLog:
+    """The raw rows that the lake holds itself, in dated folders that later loads can skip."""
+    schema = entity.raw_schema | _FILE | {INGESTION_DATE: "date"}
+    return lake.log("bronze", entity.name, schema, INGESTION_DATE)
+
+
+def import_bronze(lake: Lake, entity: Entity, history: DataFrame) -> BatchLog:
+    """Copy raw rows that were delivered elsewhere into the lake, once, ahead of all extracts."""
+    table = bronze_table(lake, entity)
+    last_day = history.agg(F.to_date(F.max(STAMP))).scalar()
+    table.append(history.withColumns({"file_name": F.lit(None), INGESTION_DATE: last_day}), batch=0)
+    return table
+
+
 class LandingIngest:
     """Loads a source's new files into bronze, sets malformed lines aside and tracks the files.
 
@@ -37,7 +54,7 @@ class LandingIngest:
         self._earlier = earlier_tracking or no_rows(lake.spark, TRACKING_SCHEMA)
         self._claims = lake.log("control", f"{name}_file_claims", _FILE | {STAMP: "timestamp_ntz"})
         self.tracking = lake.log("control", f"{name}_file_tracking", TRACKING_SCHEMA | _LINE_COUNTS)
-        self.bronze = lake.log("bronze", name, entity.raw_schema | _FILE)
+        self.bronze = bronze_table(lake, entity)
         self.malformed = lake.log(
             "bronze", f"{name}_line_quarantine", _FILE | {"line_no": "int", "line": "string"}
         )
@@ -46,7 +63,7 @@ class LandingIngest:
         """Every tracked attempt to load a file."""
         return self._earlier.unionByName(self.tracking.read().select(*TRACKING_SCHEMA))
 
-    def run(self, landing: DataFrame, stamp: datetime) -> DataFrame:
+    def run(self, landing: Landing, stamp: datetime) -> DataFrame:
         """Load the files not tracked as loaded, and return what became of every known file."""
         attempts_before = self.attempts()
         first_batch = batch = self.tracking.last_batch() + 1
@@ -54,25 +71,24 @@ class LandingIngest:
             self._load_claimed(landing, batch)
             batch += 1
         loaded = self.attempts().where(F.col("status") == LOADED).select("file_name").distinct()
-        new_files = without_keys(landing.select("file_name"), loaded, ["file_name"])
+        new_files = without_keys(landing.names(), loaded, ["file_name"])
         self._claims.append(new_files.withColumn(STAMP, instant(stamp)), batch)
         self._load_claimed(landing, batch)
         loaded_now = self.tracking.read(range(first_batch, batch + 1))
         return _outcomes(attempts_before, loaded_now)
 
-    def _load_claimed(self, landing: DataFrame, batch: int) -> None:
+    def _load_claimed(self, landing: Landing, batch: int) -> None:
         claimed = self._claims.read([batch]).select("file_name", STAMP)
-        names = [field.name for field in self._entity.fields]
-        with spooled(_lines(landing.join(claimed, "file_name"), len(names))) as lines:
-            fields = csv_text.fields_of(F.col("line"), names).alias("fields")
+        fields = self._entity.fields
+        with landing.lines(claimed) as read, spooled(_checked(read, len(fields))) as lines:
+            values = {f.name: F.col("values")[n].try_cast(f.raw_type) for n, f in enumerate(fields)}
             rows = (
                 lines.where("sound")
-                .select(fields, STAMP, "file_name")
-                .select("fields.*", STAMP, "file_name")
-                .withColumns({n: F.col(n).try_cast(self._entity.raw_schema[n]) for n in names})
+                .select(csv_text.fields_of(F.col("line")).alias("values"), STAMP, "file_name")
+                .withColumns(values | {INGESTION_DATE: F.to_date(STAMP)})
             )
             side_by_side(
-                landing.sparkSession,
+                lines.sparkSession,
                 lambda: self.bronze.append(rows, batch),
                 lambda: self.malformed.append(lines.where("NOT sound"), batch),
             )
@@ -89,24 +105,11 @@ class LandingIngest:
         )
 
 
-def _lines(files: DataFrame, field_count: int) -> DataFrame:
-    """Every line of every file. ``sound`` is null for headers and empty lines.
-
-    Lines are dealt out anew before they are parsed, so one huge file does not hold up the rest.
-    """
-    lines = files.select(
-        "file_name",
-        STAMP,
-        F.posexplode(csv_text.lines_of(F.col("content"))).alias("position", "line"),
-    ).hint("rebalance")
-    holds_data = (F.col("position") > 0) & (F.col("line") != "")
-    return lines.select(
-        "file_name",
-        STAMP,
-        (F.col("position") + 1).alias("line_no"),
-        "line",
-        F.when(holds_data, csv_text.has_fields(F.col("line"), field_count)).alias("sound"),
-    )
+def _checked(lines: DataFrame, field_count: int) -> DataFrame:
+    """Add whether each line is ``sound``; null for headers and empty lines."""
+    holds_data = (F.col("line_no") > 1) & (F.col("line") != "")
+    is_sound = csv_text.has_fields(F.col("line"), field_count)
+    return lines.withColumn("sound", F.when(holds_data, is_sound))
 
 
 def _outcomes(attempts_before: DataFrame, loaded_now: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.entities import SALES
 from tillhouse.lake import Lake
 from tillhouse.plans.bronze.landing import LandingIngest
 from tillhouse.plans.bronze.unstamped import quarantine_unstamped, unstamped_keys
+from tillhouse.sources.landing import LandingTable
 from tillhouse.sources.tables import BATCH
 
 RUN_STAMP = datetime(2026, 1, 2)
@@ -21,7 +22,7 @@ def sales_landing_to_bronze(
 ) -> DataFrame:
     """The bronze rows that the sales extracts not yet loaded give."""
     ingest, _ = _ingest(spark, data_dir, stamp)
-    return ingest.bronze.read().drop(BATCH)
+    return ingest.bronze.read().select(*SALES.raw_schema, "file_name")
 
 
 def landing_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +48,4 @@ def unstamped_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, stamp: datetime) -> tuple[LandingIngest, DataFrame]:
     data = Dataset(spark, data_dir)
     ingest = LandingIngest(Lake.scratch(spark), SALES, data.table("file_tracking"))
-    return ingest, ingest.run(data.table("landing_files"), stamp)
+    return ingest, ingest.run(LandingTable(data.table("landing_files")), stamp)

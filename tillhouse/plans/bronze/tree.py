@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import STAMP, Entity
-from tillhouse.sources.inputs import Location, read_bronze, relative_file_path
+from tillhouse.sources.inputs import Location, read_files, relative_file_path
 
 
 def rows_by_folder(spark: SparkSession, bronze: Location, entity: Entity) -> DataFrame:
     """What each folder of a bronze tree contributes, however deep it lies."""
-    rows = read_bronze(spark, bronze, entity)
+    rows = read_files(spark, bronze, entity.raw_schema)
     # Files are summed up first, so that a path is decoded once and not for each of its rows.
     files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
         F.count("*").alias("rows"), F.min(STAMP).alias("first"), F.max(STAMP).alias("last")

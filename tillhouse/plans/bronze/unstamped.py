@@ -5,38 +5,48 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import STAMP, Entity
 from tillhouse.lake import Lake
+from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import REASON
-from tillhouse.operators.versions import reported_key
+from tillhouse.operators.versions import COPIES, reported_key
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import BatchLog
 
 
 def unstamped_table(lake: Lake, entity: Entity) -> BatchLog:
     """The raw unstamped rows of a source, equal ones stored together with their ``copies``."""
-    schema = entity.raw_schema | {"copies": "bigint", REASON: "string"}
+    schema = entity.raw_schema | {COPIES: "bigint", REASON: "string"}
     return lake.log("silver", f"{entity.name}_unstamped_quarantine", schema)
 
 
 def quarantine_unstamped(lake: Lake, entity: Entity, bronze: DataFrame) -> None:
-    """Store the unstamped rows, or further copies of them, that quarantine does not hold yet."""
-    table = unstamped_table(lake, entity)
-    found = bronze.where(F.isnull(STAMP)).select(*entity.raw_schema, F.lit(1).alias("copies"))
-    stored = table.read().select(*entity.raw_schema, (-F.col("copies")).alias("copies"))
+    """Search all of bronze for unstamped rows. Scheduled runs do so in the files that they read."""
+    found = bronze.where(F.isnull(STAMP)).select(*entity.raw_schema, F.lit(1).alias(COPIES))
+    store_unstamped(unstamped_table(lake, entity), found)
+
+
+def store_unstamped(table: BatchLog, found: DataFrame) -> None:
+    """Store the counted raw rows, or further copies of them, that the table does not hold yet."""
+    raw = found.drop(COPIES).columns
+    stored = table.read().select(*raw, (-F.col(COPIES)).alias(COPIES))
     missing = (
         found.unionByName(stored)
-        .groupBy(*entity.raw_schema)
-        .agg(F.sum("copies").alias("copies"), F.lit(STAMP).alias(REASON))
-        .where("copies > 0")
+        .groupBy(*raw)
+        .agg(F.sum(COPIES).alias(COPIES), F.lit(STAMP).alias(REASON))
+        .where(F.col(COPIES) > 0)
     )
     table.append(missing)
 
 
 def unstamped_keys(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The keys with unstamped rows. Without ``has_stamped_row``, silver never hears of the key."""
+    # As a struct, a key matches even where its parts are null.
+    keyed = bronze.select(F.struct(*reported_key(entity)).alias("key"), STAMP)
+    affected = materialize(keyed.where(F.isnull(STAMP)).select("key").distinct())
     return (
-        bronze.groupBy(*reported_key(entity))
+        lookup(keyed, affected, "key", how="left_semi")
+        .groupBy("key.record_key", "key.store_key")
         .agg(
             F.count_if(F.isnull(STAMP)).alias("unstamped_rows"),
             F.bool_or(F.isnotnull(STAMP)).alias("has_stamped_row"),
         )
-        .where("unstamped_rows > 0")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.entities import CUSTOMERS, PRODUCTS, STORES, Entity
 from tillhouse.lake import Lake
 from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import Snapshot
 
 
 @dataclass(frozen=True)
@@ -25,17 +26,20 @@ class Dimension:
         schema = {name: self.entity.schema[name] for name in self.columns}
         return lake.keyed("gold", f"dim_{self.name}", schema, [self.key])
 
+    def snapshot(self, lake: Lake) -> Snapshot:
+        return lake.snapshot("reporting", f"dim_{self.name}")
+
     def update(self, lake: Lake) -> None:
-        """Upsert the silver table into the gold one. Only rows that differ are written."""
+        """Upsert the silver table, which must exist. Only partitions that differ are written."""
+        silver = lake.silver(self.entity).read().select(*self.columns)
         gold = self.table(lake)
         gold.create_if_missing()
-        silver = lake.silver(self.entity).read().select(*self.columns)
         gold.upsert_columns(silver, update=self.columns, insert=self.columns)
 
     def refresh(self, lake: Lake) -> DataFrame:
         """Update the gold table, then replace its reporting snapshot and return that."""
         self.update(lake)
-        return lake.snapshot("reporting", f"dim_{self.name}").overwrite(self.table(lake).read())
+        return self.snapshot(lake).overwrite(self.table(lake).read())
 
 
 DIM_CUSTOMER = Dimension(

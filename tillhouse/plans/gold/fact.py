@@ -13,6 +13,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import REASON, judge_latest
 from tillhouse.operators.watermarks import stamped
 from tillhouse.plans.gold.dimensions import DIMENSIONS, Dimension
+from tillhouse.sources.scratch import spooled
 from tillhouse.sources.tables import Snapshot
 
 FACT_COLUMNS = (
@@ -35,19 +36,36 @@ def build_fact(lake: Lake) -> DataFrame:
     """Rebuild the gold fact from silver orders, then replace its snapshot and return that.
 
     Every order is kept. The gold table also says in ``has_customer``, ``has_product`` and
-    ``has_store`` whether each dimension holds the order's key.
+    ``has_store`` whether each dimension holds the order's key. Missing silver orders are an error.
     """
     orders = lake.silver(SALES).as_stored().read()
     columns = [*FACT_COLUMNS, *(name for name in OPTIONAL_COLUMNS if name in orders.columns)]
-    fact = orders = orders.select(*columns)
+    orders = orders.select(*columns)
+    with spooled(unknown_ids(lake, orders)) as unknown:
+        stored = fact_table(lake).overwrite(with_flags(orders, unknown))
+    return lake.snapshot("reporting", "fact_sales").overwrite(stored.select(*columns))
+
+
+def unknown_ids(lake: Lake, orders: DataFrame) -> DataFrame:
+    """Each ``id`` that orders use and its ``dimension`` lacks. Only distinct ids are shuffled."""
+    known = []
     for dimension in DIMENSIONS:
-        table, flag = dimension.table(lake), f"has_{dimension.name}"
+        table = dimension.table(lake)
         table.create_if_missing()
-        members = table.read().select(dimension.key, F.lit(True).alias(flag))
-        matched = lookup(fact, members, dimension.key, keys_from=orders)
-        fact = matched.select(*fact.columns, F.isnotnull(flag).alias(flag))
-    stored = fact_table(lake).overwrite(fact)
-    return lake.snapshot("reporting", "fact_sales").overwrite(stored.select(*columns))
+        known.append(table.read().select(F.lit(dimension.name), dimension.key))
+    keys = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
+    used = orders.unpivot([], keys, "dimension", "id").distinct()
+    return used.join(reduce(DataFrame.union, known).toDF(*used.columns), used.columns, "left_anti")
+
+
+def with_flags(orders: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Flag orders by the unknown ids, which unlike the dimensions mostly fit a broadcast."""
+    fact = orders
+    for dimension in DIMENSIONS:
+        own = unknown.where(F.col("dimension") == dimension.name).toDF("missed", dimension.key)
+        matched = lookup(fact, own, dimension.key, keys_from=orders)
+        fact = matched.select(*fact.columns, F.isnull("missed").alias(f"has_{dimension.name}"))
+    return fact
 
 
 def orphan_keys(sales: DataFrame, bronze: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.plans.gold.dimensions import (
     Dimension,
 )
 from tillhouse.plans.gold.star import load_star_sources
-from tillhouse.plans.gold.summary import ORDERS_VERSION, DailySummary
+from tillhouse.plans.gold.summary import CHANGE_NO, DailySummary
 from tillhouse.plans.silver.replay import Replay
 
 
@@ -85,15 +85,12 @@ def fact_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day and store after a merge, flagging the cells that the merge touched."""
     lake = Lake.scratch(spark)
-    replay = Replay(Dataset(spark, data_dir), lake, SALES)
-    summary = DailySummary(lake, "daily_store_sales", replay.load.silver, by="store_id")
-    replay.up_to_watermark()
-    summary.refresh()
-    before = replay.load.silver.version()
-    replay.past_watermark()
-    summary.refresh()
-    refreshed = F.col(ORDERS_VERSION) > before
-    return summary.read().withColumn("refreshed", refreshed).drop(ORDERS_VERSION)
+    summary = DailySummary(lake, "daily_store_sales", lake.silver(SALES), by="store_id")
+    replay = Replay(Dataset(spark, data_dir), lake, SALES, before_merge=summary.note)
+    for run in (replay.up_to_watermark, replay.past_watermark):
+        run()
+        summary.refresh()
+    return summary.read().withColumn("refreshed", F.col(CHANGE_NO) > 1).drop(CHANGE_NO)
 
 
 def _refreshed_twice(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:

@@ -1,27 +1,30 @@
 """Daily revenue tables that follow an orders table through its upserts."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite
 from tillhouse.lake import Lake
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.keyed import KeyedTable, undeleted
-from tillhouse.sources.scratch import spooled
-
-ORDERS_VERSION = "orders_version"
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.partitions import Partitioning
 
-# A sum has lost four digits once the amounts added and withdrawn are this many times its size.
-_MOST_TURNOVER = 10_000
+CHANGE_NO = "change_no"
 
-_SUMS = {"order_count": "bigint", "revenue": "double", "turnover": "double"}
+_TOTALS = {"order_count": "bigint", "revenue": "double"}
+_SHARES = {"shares": "array<struct<part: int, order_count: bigint, revenue: double>>"}
 
 
 class DailySummary:
     """Order counts and revenue per day and one more column, kept right as orders are corrected.
 
-    The summary's version is that of the orders it reflects, so refreshes may be repeated, skipped
-    or restarted. Each row notes the version that last touched it.
+    A cell remembers its share from each partition of the orders. Before a batch is merged, the
+    shares that it will change are noted; afterwards they are added up afresh, from the partitions
+    that the merge rewrote anyway. Nothing is ever subtracted, so no rounding error builds up, and
+    a refresh may be repeated, put off or restarted.
     """
 
     def __init__(self, lake: Lake, name: str, orders: KeyedTable, by: str):
@@ -29,60 +32,57 @@ class DailySummary:
         self._by = by
         # As a struct, the key is never null, even where the grouping column is.
         cell = {"cell": f"struct<order_date: date, {by}: {orders.schema[by]}>"}
-        self.table = lake.keyed("gold", name, cell | _SUMS | {ORDERS_VERSION: "int"}, ["cell"])
+        by_year = Partitioning("year", "coalesce(year(cell.order_date), 0)", ["cell"])
+        schema = cell | _TOTALS | _SHARES | {CHANGE_NO: "int"}
+        self.table = lake.keyed("gold", name, schema, ["cell"], by_year)
+        self._changes = lake.log("control", f"{name}_changes", cell | {"part": "int"})
 
     def read(self) -> DataFrame:
-        return self.table.read().select("cell.*", "order_count", "revenue", ORDERS_VERSION)
+        """The cells, each with the number of the last batch before its latest refresh."""
+        return self.table.read_or_empty().select("cell.*", *_TOTALS, CHANGE_NO)
 
-    def refresh(self) -> None:
-        """Add the orders written since, withdraw those they replaced, and drop emptied cells."""
-        seen, version = self.table.version(), self._orders.version()
-        if seen == version:
-            return
-        if self._orders.replaced_since(seen):
-            totals = _totals(self._entries(self._orders.read(version), version))
-            self.table.replace(totals.where("order_count > 0"), version)
-        else:
-            with spooled(self._adjusted(seen, version)) as totals:
-                self.table.upsert(self._exact(totals, version), "order_count = 0", version)
+    def note(self, batch: DataFrame) -> None:
+        """Record the shares that stored rows, about to be merged, will enter or leave."""
+        entering, leaving = self._orders.placed(batch), self._orders.replaced_by(batch)
+        touched = self._entries(entering).unionByName(self._entries(leaving))
+        self._changes.append(touched.select("cell", "part").distinct())
 
-    def _adjusted(self, seen: int, version: int) -> DataFrame:
-        """The new totals of the cells that orders have entered or left."""
-        keys = self._orders.keys
-        written = self._orders.written_since(seen, version)
-        replaced = self._orders.read(seen).join(written.select(*keys), keys, "left_semi")
-        entries = (
-            self.table.read()
-            .unionByName(self._entries(undeleted(written), version))
-            .unionByName(self._entries(replaced, version, sign=-1))
+    def refresh(self) -> None:
+        """Update, add and remove the cells noted since the last refresh."""
+        newest_first = reversed(self._changes.batches())
+        pending = list(takewhile(lambda batch: not self._done(batch).exists(), newest_first))
+        if pending:
+            cells = self._recomputed(self._changes.read(pending).select("cell", "part"))
+            self.table.upsert(cells.withColumn(CHANGE_NO, F.lit(pending[0])), "order_count = 0")
+            self._done(pending[0]).create()
+
+    def _recomputed(self, noted: DataFrame) -> DataFrame:
+        places = self.table.placed(noted).agg(F.collect_set("part"), F.collect_set("year"))
+        parts, years = places.first()
+        orders = self._entries(self._orders.read_partitions(parts)).where(is_finite(F.col("amount")))
+        fresh = (
+            lookup(orders, noted, "cell", "part", how="left_semi")
+            .unionByName(noted, allowMissingColumns=True)
+            .groupBy("cell", "part")
+            .agg(F.count("amount").alias("order_count"), F.sum("amount").alias("revenue"))
         )
-        return _totals(entries).where(F.col(ORDERS_VERSION) == version)
-
-    def _exact(self, totals: DataFrame, version: int) -> DataFrame:
-        """Add up afresh the rare cells in which a withdrawn amount has left its rounding error."""
-        turnover = F.col("turnover")
-        precise = is_finite(turnover) & (turnover <= _MOST_TURNOVER * F.col("revenue"))
-        sound = precise | (F.col("order_count") == 0)
-        doubtful = totals.where(~sound).select("cell")
-        if doubtful.isEmpty():
-            return totals
-        entries = self._entries(self._orders.read(version), version)
-        members = lookup(entries, doubtful, "cell", how="left_semi")
-        return totals.where(sound).unionByName(_totals(members))
+        unchanged = (
+            self.table.read_partitions(years)
+            .join(noted, "cell", "left_semi")
+            .select("cell", F.inline("shares"))
+            .join(noted, ["cell", "part"], "left_anti")
+        )
+        share = F.when(F.col("order_count") > 0, F.struct("part", *_TOTALS))
+        totals = [F.sum(name).alias(name) for name in _TOTALS]
+        shares = fresh.unionByName(unchanged)
+        return shares.groupBy("cell").agg(*totals, F.collect_list(share).alias("shares"))
 
-    def _entries(self, orders: DataFrame, version: int, sign: int = 1) -> DataFrame:
-        """What each order adds to its cell. One without a finite amount only touches it."""
-        counts = is_finite(F.col("order_amount"))
-        amount = F.when(counts, F.col("order_amount")).otherwise(0.0)
+    def _entries(self, orders: DataFrame) -> DataFrame:
         return orders.select(
             F.struct(F.to_date("order_timestamp").alias("order_date"), self._by).alias("cell"),
-            F.when(counts, sign).otherwise(0).alias("order_count"),
-            (sign * amount).alias("revenue"),
-            F.abs(amount).alias("turnover"),
-            F.lit(version).alias(ORDERS_VERSION),
+            F.col(self._orders.partitioning.column).alias("part"),
+            F.col("order_amount").alias("amount"),
         )
 
-
-def _totals(entries: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _SUMS]
-    return entries.groupBy("cell").agg(*sums, F.max(ORDERS_VERSION).alias(ORDERS_VERSION))
+    def _done(self, batch: int) -> Folder:
+        return self._changes.batch_folder(batch) / "_refreshed"

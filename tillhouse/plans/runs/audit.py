@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.times import utc_now
 from tillhouse.lake import Lake
 from tillhouse.sources.frames import ddl, from_records, no_rows
-from tillhouse.sources.inputs import AUDIT_SCHEMA
+from tillhouse.sources.inputs import AUDIT_SCHEMA, Location, append_rows
 
 STARTED, SUCCESS, FAILED = "Started", "Success", "Failed"
 
@@ -20,17 +20,20 @@ log = logging.getLogger(__name__)
 
 
 class AuditLog:
-    """Each event has a folder of its own, so any number of runs can log at the same time."""
+    """A flat Parquet folder, to which any number of runs can log at the same time.
+
+    Events also go to the audit log of the lake's control store, if it has one.
+    """
 
     def __init__(self, lake: Lake):
         self._spark = lake.spark
         self.folder = lake.folder("control", "audit_log")
+        self._targets = [Location(self.folder.path), lake.control_store.audit_log]
 
     def read(self) -> DataFrame:
         if not self.folder.exists():
             return no_rows(self._spark, AUDIT_SCHEMA)
-        reader = self._spark.read.schema(ddl(AUDIT_SCHEMA))
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        return self._spark.read.schema(ddl(AUDIT_SCHEMA)).parquet(self.folder.path)
 
     @contextmanager
     def run(self, pipeline_name: str, source_name: str, run_id: str | None = None) -> Iterator[str]:
@@ -48,12 +51,12 @@ class AuditLog:
         self._record(run_id, SUCCESS)
 
     def _record(self, run_id: str, status: str, **details: str) -> None:
-        now = utc_now()
         event = {
             "run_id": run_id,
             "activity_name": _ACTIVITIES[status],
             "status": status,
-            "logged_at": now,
+            "logged_at": utc_now(),
         }
-        files = self.folder / now.date().isoformat() / uuid.uuid4().hex
-        from_records(self._spark, AUDIT_SCHEMA, event | details).write.parquet(files.path)
+        row = from_records(self._spark, AUDIT_SCHEMA, event | details)
+        for target in filter(None, self._targets):
+            append_rows(row, target)

@@ -1,23 +1,22 @@
 """Scheduled runs: one source from bronze to silver, or all of them and then gold."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.entities import SALES, Entity
+from tillhouse.entities import ENTITIES, SALES, Entity
 from tillhouse.lake import Lake
-from tillhouse.operators.watermarks import stamped
+from tillhouse.plans.bronze.unstamped import unstamped_table
 from tillhouse.plans.gold.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.gold.fact import build_fact
 from tillhouse.plans.runs.audit import AuditLog
 from tillhouse.plans.runs.control import ControlTable
 from tillhouse.plans.silver.load import LoadResult, SilverLoad
-from tillhouse.sources import inputs
+from tillhouse.sources.bronze import read_bronze
 from tillhouse.sources.frames import from_records
 from tillhouse.sources.inputs import Location
 
@@ -54,62 +53,62 @@ def run_source(
     job = f"load_{entity.name}"
     with AuditLog(lake).run(job, entity.name, run_id):
         watermark = control.watermark(entity.name)
-        rows = inputs.read_bronze_after(lake.spark, bronze, entity, watermark - lookback)
-        result = SilverLoad.into(lake, entity).run(rows, watermark, until, lookback)
+        rows = read_bronze(lake.spark, bronze, entity, since=watermark - lookback)
+        load = SilverLoad.into(lake, entity, unstamped=unstamped_table(lake, entity))
+        result = load.run(rows, watermark, until, lookback)
         control.store(entity.name, job, result.new_watermark)
     return result
 
 
-def refresh_gold(lake: Lake) -> dict[str, int]:
-    """Refresh the dimensions and then the fact, with their snapshots; count rows by source."""
+def refresh_gold(lake: Lake, sources: Collection[str] = tuple(ENTITIES)) -> dict[str, int]:
+    """Refresh the sources' dimensions and then the fact, with their snapshots; count their rows.
+
+    If a source has no silver table, the run fails before it has touched any snapshot.
+    """
+    dimensions = [dimension for dimension in DIMENSIONS if dimension.entity.name in sources]
 
     def refresh(dimension: Dimension) -> tuple[str, int]:
         return dimension.entity.name, dimension.refresh(lake).count()
 
     with AuditLog(lake).run("refresh_gold", "gold"):
-        counts = dict(side_by_side(lake.spark, *[partial(refresh, d) for d in DIMENSIONS]))
-        return counts | {SALES.name: build_fact(lake).count()}
+        for entity in [SALES] * (SALES.name in sources) + [d.entity for d in dimensions]:
+            lake.silver(entity).require()
+        counts = dict(side_by_side(lake.spark, *[partial(refresh, d) for d in dimensions]))
+        if SALES.name in sources:
+            counts[SALES.name] = build_fact(lake).count()
+    return counts
+
+
+def load_all(
+    lake: Lake, sources: Mapping[Entity, Location], lookback: timedelta = timedelta(0)
+) -> list[LoadResult]:
+    """Run the sources side by side. If one fails, the others finish before its error is raised."""
+    runs = [partial(run_source, lake, *source, lookback) for source in sources.items()]
+    return side_by_side(lake.spark, *runs)
 
 
 def run_all(
-    lake: Lake,
-    sources: Mapping[Entity, Location],
-    external_control: Location | None = None,
-    lookback: timedelta = timedelta(0),
+    lake: Lake, sources: Mapping[Entity, Location], lookback: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Run the sources side by side, refresh gold, and report one row per source.
+    """Load the sources, refresh gold unless one of them failed, and report a row per source."""
 
-    ``external_control`` is a control table kept elsewhere, such as in a database; its watermarks
-    count where they are ahead of the lake's. If a source fails, the others still finish, gold
-    is left as it was, and the error is raised.
-    """
-    ControlTable(lake).take_over(external_control)
-    runs = [partial(_run_and_count, lake, *source, lookback) for source in sources.items()]
-    reports = side_by_side(lake.spark, *runs)
-    gold_rows = refresh_gold(lake)
-    for report in reports:
-        report["gold_rows"] = gold_rows.get(report["source_name"])
-    return from_records(lake.spark, REPORT_SCHEMA, *reports)
+    def silver_rows() -> list[int]:
+        # Counting reads no column. Nothing is ever deleted, so the growth is what was inserted.
+        return side_by_side(lake.spark, *[lake.silver(e).read_or_empty().count for e in sources])
 
-
-def _run_and_count(
-    lake: Lake, entity: Entity, bronze: Location, lookback: timedelta
-) -> dict[str, int | str | datetime | None]:
-    silver, keys = lake.silver(entity), list(entity.keys)
-    before = silver.version()
-    result = run_source(lake, entity, bronze, lookback)
-    raw = inputs.read_bronze(lake.spark, bronze, entity)
-    written = silver.written_since(before).select(*keys, F.lit(True).alias("updated"))
-    earlier = silver.read(before).join(written, keys, "left")
-    read_rows, (rows_before, updated_rows) = side_by_side(
-        lake.spark,
-        stamped(raw, result.old_watermark - lookback, result.new_watermark).count,
-        earlier.agg(F.count("*"), F.count("updated")).first,
+    before = silver_rows()
+    results = load_all(lake, sources, lookback)
+    after, gold_rows = side_by_side(
+        lake.spark, silver_rows, lambda: refresh_gold(lake, [entity.name for entity in sources])
     )
-    inserted_rows = result.accepted_rows - updated_rows
-    return asdict(result) | {
-        "read_rows": read_rows,
-        "inserted_rows": inserted_rows,
-        "updated_rows": updated_rows,
-        "silver_rows": rows_before + inserted_rows,
-    }
+    reports = [
+        asdict(result)
+        | {
+            "inserted_rows": now - then,
+            "updated_rows": result.accepted_rows - (now - then),
+            "silver_rows": now,
+            "gold_rows": gold_rows.get(result.source_name),
+        }
+        for result, then, now in zip(results, before, after)
+    ]
+    return from_records(lake.spark, REPORT_SCHEMA, *reports)

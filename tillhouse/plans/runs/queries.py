@@ -1,33 +1,129 @@
 """Whole runs on a data folder, each into a scratch lake of its own."""
 
-from datetime import datetime
-from functools import partial
+import tomllib
+from collections.abc import Iterable
+from datetime import date, datetime
+from functools import partial, reduce
+from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
+from tillhouse.config import Deployment
 from tillhouse.datasets import Dataset
-from tillhouse.entities import ENTITIES, Entity
-from tillhouse.functions.times import watermark_text
-from tillhouse.lake import Lake
+from tillhouse.entities import CUSTOMERS, ENTITIES, PRODUCTS, SALES, STAMP, STORES, Entity
+from tillhouse.functions.times import instant, watermark_text
+from tillhouse.lake import ControlStore, Lake
+from tillhouse.operators.validation import REASON
 from tillhouse.operators.watermarks import WATERMARK, stamped
+from tillhouse.plans.bronze.landing import import_bronze
+from tillhouse.plans.bronze.queries import RUN_STAMP
+from tillhouse.plans.gold.dimensions import DIM_CUSTOMER
 from tillhouse.plans.runs.control import ControlTable, newest_stamps
-from tillhouse.plans.runs.incremental import run_all
+from tillhouse.plans.runs.erasure import erase_lapsed_customers
+from tillhouse.plans.runs.incremental import load_all, run_all, run_source
+from tillhouse.plans.runs.nightly import run_nightly
 from tillhouse.plans.runs.warehouse import WAREHOUSE_CUSTOMERS, WAREHOUSE_INVENTORY, WarehouseLoad
-from tillhouse.plans.silver.replay import Replay
+from tillhouse.plans.silver.load import SilverLoad
+from tillhouse.plans.silver.replay import Replay, catch_up
+from tillhouse.sources.inputs import Location
+from tillhouse.sources.landing import LandingTable
+from tillhouse.sources.scratch import materialize, scratch_folder
+
+# Where the first run over each of the example sources stops, and the columns to show of it.
+_EXAMPLE_WATERMARKS = {"order_lines": datetime(2000, 1, 1), "web_events": datetime(2024, 1, 21)}
+_EXAMPLE_COLUMNS = {
+    "order_lines": ("l_orderkey", "l_linenumber", STAMP, "l_extendedprice", "l_returnflag"),
+    "web_events": ("event_id", "CAST(NULL AS int)", STAMP, "value", "event_type"),
+}
+
+# The key, the rank and the label of each dashboard's rows.
+_DASHBOARD_COLUMNS = {
+    "sales_by_province": ("province", "NULL", "NULL"),
+    "top_customers": ("customer_id", "rank_no", "full_name"),
+    "top_stores": ("store_id", "rank_no", "store_name"),
+    "yearly_sales": ("string(order_year)", "NULL", "NULL"),
+}
 
 
 def run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and watermarks of one scheduled run over all five sources and gold."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    return run_all(*_caught_up(Dataset(spark, data_dir), ENTITIES.values()))
+
+
+def landing_to_dashboards_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four dashboards after the nightly flow has taken new extracts through every layer."""
+    data = Dataset(spark, data_dir)
+    lake, sources = _caught_up(data, (CUSTOMERS, PRODUCTS, STORES, SALES))
+    sources[SALES] = Location(import_bronze(lake, SALES, data.bronze(SALES)).folder.path)
+    landing = {SALES: LandingTable(data.table("landing_files"))}
+    run_nightly(lake, landing, sources, RUN_STAMP, data.table("file_tracking"))
+    totals = ("order_count", "revenue")
+    dashboards = [
+        lake.snapshot("reporting", name).read().selectExpr(f"'{name}'", *columns, *totals)
+        for name, columns in _DASHBOARD_COLUMNS.items()
+    ]
+    stacked = reduce(DataFrame.union, dashboards)
+    return stacked.toDF("report", "group_key", "rank_no", "label", *totals)
+
+
+def declared_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and quarantine of two sources that only a settings file describes, after two runs."""
+    declared = tomllib.loads((resources.files(__package__) / "example_sources.toml").read_text())
+    for source in declared["sources"].values():
+        source["path"] = f"{data_dir}/{source['path']}"
+    site = Deployment.from_settings(spark, {"lake": {"root": scratch_folder(spark).path}} | declared)
+
+    def first_run(entity: Entity, bronze: Location) -> None:
+        run_source(site.lake, entity, bronze, until=_EXAMPLE_WATERMARKS[entity.name])
+
+    def stored_rows(entity: Entity) -> DataFrame:
+        load = SilverLoad.into(site.lake, entity)
+        run_no = F.when(F.col(STAMP) > instant(_EXAMPLE_WATERMARKS[entity.name]), 2).otherwise(1)
+        silver = load.silver.read().withColumn("run_no", run_no)
+        return silver.unionByName(load.rejects(), allowMissingColumns=True).selectExpr(
+            f"'{entity.name}'", "run_no", *_EXAMPLE_COLUMNS[entity.name], f"{REASON} IS NULL"
+        )
+
+    side_by_side(spark, *[partial(first_run, *source) for source in site.sources.items()])
+    load_all(site.lake, site.sources)
+    return reduce(DataFrame.union, map(stored_rows, site.sources)).toDF(
+        "source_name", "run_no", "key_1", "key_2", "stamp", "amount", "label", "accepted"
+    )
 
-    def catch_up(entity: Entity) -> None:
-        Replay(data, lake, entity).up_to_watermark()
 
-    side_by_side(spark, *[partial(catch_up, entity) for entity in ENTITIES.values()])
-    sources = {entity: data.bronze_location(entity) for entity in ENTITIES.values()}
-    return run_all(lake, sources, external_control=data.location("control_table"))
+def customer_data_erasure(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Each customer id's rows in five stored tables, after long-inactive people were erased."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    replay = Replay(data, lake, CUSTOMERS)
+
+    def build() -> None:
+        for run in (replay.up_to_watermark, replay.past_watermark):
+            run()
+            DIM_CUSTOMER.refresh(lake)
+
+    bronze, _ = side_by_side(spark, lambda: import_bronze(lake, CUSTOMERS, replay.bronze), build)
+    erased = erase_lapsed_customers(lake, data.silver(SALES), cutoff)
+    remaining = {
+        "bronze_rows": bronze.read(),
+        "silver_rows": replay.load.silver.read(),
+        "quarantine_rows": replay.load.rejects(),
+        "dimension_rows": DIM_CUSTOMER.table(lake).read(),
+        "snapshot_rows": DIM_CUSTOMER.snapshot(lake).read(),
+    }
+    ids = [
+        rows.select(F.col("customer_id").cast("bigint"), F.lit(name).alias("found_in"))
+        for name, rows in ({"given": replay.bronze, "erased": erased} | remaining).items()
+    ]
+
+    def rows_in(name: str) -> Column:
+        return F.count_if(F.col("found_in") == name).alias(name)
+
+    counted = reduce(DataFrame.union, ids).groupBy("customer_id")
+    return counted.agg((rows_in("erased") > 0).alias("erased"), *map(rows_in, remaining))
 
 
 def warehouse_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +145,7 @@ def control_watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control table before and after the five sources move up to their newest stamp."""
     data, control = Dataset(spark, data_dir), ControlTable(Lake.scratch(spark))
     control.advance(data.table("control_table"))
-    before = control.read().select("source_name", F.col(WATERMARK).alias("old_watermark"))
+    before = materialize(control.read().selectExpr("source_name", f"{WATERMARK} AS old_watermark"))
     control.advance(newest_stamps(data.all_bronze(), "advance_watermarks"))
     return (
         control.read()
@@ -59,6 +155,12 @@ def control_watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _caught_up(data: Dataset, entities: Iterable[Entity]) -> tuple[Lake, dict[Entity, Location]]:
+    """A scratch lake in the state that the folder's control table describes, and its sources."""
+    lake = Lake.scratch(data.spark, ControlStore(data.location("control_table")))
+    return lake, catch_up(data, lake, entities)
+
+
 def _warehouse_run(spark: SparkSession, data_dir: str, job: WarehouseLoad) -> Lake:
     """Set a scratch lake to the state that the control table describes, then run the job."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)

@@ -14,7 +14,8 @@ from tillhouse.lake import Lake
 from tillhouse.plans.runs.audit import AuditLog
 from tillhouse.plans.runs.control import ControlTable
 from tillhouse.plans.silver.load import LoadResult, SilverLoad
-from tillhouse.sources.inputs import Location, read_bronze
+from tillhouse.sources.bronze import read_bronze
+from tillhouse.sources.inputs import Location
 from tillhouse.sources.tables import Snapshot
 
 
@@ -33,19 +34,13 @@ class WarehouseLoad:
     def staging(self, lake: Lake) -> Snapshot:
         return lake.snapshot("staging", self.staging_table)
 
-    def run(
-        self,
-        lake: Lake,
-        bronze: Location,
-        control: ControlTable | None = None,
-        by_clock: bool = True,
-    ) -> LoadResult:
+    def run(self, lake: Lake, bronze: Location, by_clock: bool = True) -> LoadResult:
         """Reload staging, merge past the watermark, write both exports, then store the watermark.
 
         The watermark becomes the run's start time, which suits sources that stamp rows as they
         land. Without ``by_clock`` it becomes the newest stamp read, which is safe for all.
         """
-        control = control or ControlTable(lake)
+        control = ControlTable(lake)
         source, job = self.entity.name, f"warehouse_{self.entity.name}"
         load = SilverLoad(
             self.entity,

@@ -1,5 +1,6 @@
 """Rebuilding a silver table from all history in one job."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,23 +8,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import STAMP, Entity
 from tillhouse.lake import Lake
-from tillhouse.operators.validation import accepted, judge_latest
+from tillhouse.operators.validation import REASON, accepted, judge, rejected
+from tillhouse.operators.versions import RAW, latest_versions, raw_version
 from tillhouse.operators.watermarks import DEFAULT_WATERMARK, stamped
+from tillhouse.plans.silver.load import SilverLoad
 from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.scratch import spooled
 
 LOAD_HISTORY = {"first_loaded_on": "date", "load_days": "bigint"}
 
 
-def after_daily_runs(bronze: DataFrame, entity: Entity) -> DataFrame:
+def after_daily_runs(daily: DataFrame, entity: Entity) -> DataFrame:
     """The rows that one run per day would have left, with when and how often each was loaded.
 
     A day's run sees only that day's latest version of a key, and the last day to accept one
     wins. So two shuffles replace years of runs.
     """
-    daily = accepted(judge_latest(stamped(bronze), entity, F.to_date(STAMP)))
     last = F.max_by(F.struct(*entity.attributes, STAMP), STAMP)
     return (
-        daily.groupBy(*entity.keys)
+        accepted(daily)
+        .groupBy(*entity.keys)
         .agg(
             last.alias("last"),
             F.to_date(F.min(STAMP)).alias("first_loaded_on"),
@@ -36,10 +40,14 @@ def after_daily_runs(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 def backfilled_table(lake: Lake, entity: Entity) -> KeyedTable:
     """The silver table with its load history, which is null in rows that later runs wrote."""
-    return lake.keyed("silver", entity.name, entity.schema | LOAD_HISTORY, entity.keys)
+    return replace(lake.silver(entity), schema=entity.schema | LOAD_HISTORY)
 
 
 def backfill_by_day(lake: Lake, entity: Entity, bronze: DataFrame) -> datetime:
-    """Replace the silver table, and return the watermark that incremental runs go on from."""
-    backfilled_table(lake, entity).replace(after_daily_runs(bronze, entity))
-    return stamped(bronze).agg(F.max(STAMP)).first()[0] or DEFAULT_WATERMARK
+    """Replace the silver table, quarantine each day's rejects, and return the next watermark."""
+    versions = latest_versions(stamped(bronze), entity, F.to_date(STAMP))
+    judged = judge(versions.withColumn(RAW, raw_version(entity)), entity)
+    with spooled(judged.withColumn(RAW, F.when(F.isnotnull(REASON), F.col(RAW)))) as daily:
+        SilverLoad.into(lake, entity).set_aside(rejected(daily), DEFAULT_WATERMARK)
+        backfilled_table(lake, entity).replace(after_daily_runs(daily, entity))
+        return daily.agg(F.max(STAMP)).first()[0] or DEFAULT_WATERMARK

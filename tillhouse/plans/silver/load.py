@@ -1,21 +1,24 @@
 """The incremental load that every source goes through."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.entities import STAMP, Entity
+from tillhouse.functions.times import EPOCH, epoch_micros
 from tillhouse.lake import Lake
 from tillhouse.operators.merge import unseen
-from tillhouse.operators.validation import REASON, judge_latest, rejected
-from tillhouse.operators.watermarks import DEFAULT_WATERMARK, stamped
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.frames import ddl
+from tillhouse.operators.validation import REASON, accepted, judge, rejected
+from tillhouse.operators.versions import COPIES, RAW, counted_latest_versions, raw_version
+from tillhouse.operators.watermarks import DEFAULT_WATERMARK, is_stamped, stamped
+from tillhouse.plans.bronze.unstamped import store_unstamped
 from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.scratch import spooled
 from tillhouse.sources.tables import BATCH, BatchLog
 
 log = logging.getLogger(__name__)
@@ -23,10 +26,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a run did. The counts are of latest versions, not of raw rows."""
+    """What a run did. ``read_rows`` are raw rows; the other counts are of latest versions."""
 
     source_name: str
     old_watermark: datetime
+    read_rows: int
     total_rows: int
     accepted_rows: int
     rejected_rows: int
@@ -41,20 +45,24 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """Loads one source into a silver table and a quarantine table.
+    """Loads one source into a silver table and a quarantine table, reading bronze just once.
 
     With ``merge_rejected``, invalid rows go to silver as well as to quarantine. A row without a
-    key then matches none, so even a repeated run adds it again.
+    key then matches none, so even a repeated run adds it again. Rows without a stamp go to the
+    ``unstamped`` table, if there is one. ``before_merge`` is shown the rows that are about to enter
+    silver, which still holds those that they replace: the two halves of a change feed.
     """
 
     entity: Entity
     silver: KeyedTable
     quarantine: BatchLog
     merge_rejected: bool = False
+    unstamped: BatchLog | None = None
+    before_merge: Callable[[DataFrame], object] | None = None
 
     @classmethod
-    def into(cls, lake: Lake, entity: Entity, merge_rejected: bool = False) -> "SilverLoad":
-        return cls(entity, lake.silver(entity), lake.quarantine(entity), merge_rejected)
+    def into(cls, lake: Lake, entity: Entity, **options) -> "SilverLoad":
+        return cls(entity, lake.silver(entity), lake.quarantine(entity), **options)
 
     def run(
         self,
@@ -67,51 +75,72 @@ class SilverLoad:
 
         ``until`` stops at a stamp, to work off a backlog in steps. ``lookback`` starts that much
         before the watermark, to pick up rows that landed late. Reading a row again changes
-        neither table, so a run may be repeated or restarted at any point.
+        no table, so a run may be repeated or restarted at any point.
         """
         if lookback < timedelta(0):
             raise ValueError("a negative lookback would skip rows")
         if until and until < watermark:
             raise ValueError("stopping before the watermark would bring back older versions")
-        start = watermark - lookback
-        judged = judge_latest(stamped(bronze, start, until), self.entity)
-        wanted = F.isnull(REASON) | self.merge_rejected
-        with self.silver.upserting(judged, wanted) as (merged, set_aside):
-            written = self._read(merged, set_aside)
-            (total, invalid, newest), earlier = side_by_side(
+        start, tally = watermark - lookback, Observation()
+        due = is_stamped(start, until)
+        judged = self._judged(bronze.where(due | F.isnull(STAMP) if self.unstamped else due))
+        with spooled(judged.observe(tally, *_tallies())) as written:
+            batch, counts = written.where(F.isnotnull(STAMP)), tally.get
+            side_by_side(
                 bronze.sparkSession,
-                written.agg(F.count("*"), F.count(REASON), F.max(STAMP)).first,
-                lambda: self._quarantined_after(start),
+                lambda: self._merge(batch if self.merge_rejected else accepted(batch)),
+                lambda: self.set_aside(rejected(batch), start),
             )
-            rejects = rejected(written) if self.merge_rejected else self._read(set_aside)
-            if earlier is not None:
-                self.quarantine.append(unseen(rejects, earlier, list(self.entity.schema)))
-            elif self.merge_rejected:
-                self.quarantine.append(rejects)
-            else:
-                self.quarantine.adopt(set_aside)
+            if counts["unstamped"]:
+                raw = written.where(F.isnull(STAMP)).select(f"{RAW}.*", COPIES)
+                store_unstamped(self.unstamped, raw)
+        newest = counts["total"] and EPOCH + timedelta(microseconds=counts["newest"])
         result = LoadResult(
             source_name=self.entity.name,
             old_watermark=watermark,
-            total_rows=total,
-            accepted_rows=total - invalid,
-            rejected_rows=invalid,
+            read_rows=counts["read"] or 0,
+            total_rows=counts["total"],
+            accepted_rows=counts["total"] - counts["rejected"],
+            rejected_rows=counts["rejected"],
             new_watermark=max(watermark, newest or watermark),
         )
         log.info("%s", result)
         return result
 
+    def set_aside(self, rejects: DataFrame, stamped_after: datetime) -> None:
+        """Quarantine rejects, but none again that a restarted or overlapping run has stored."""
+        if self.quarantine.batches():
+            earlier = stamped(self.quarantine.read(), stamped_after)
+            required = [field.name for field in self.entity.fields if not field.optional]
+            rejects = unseen(rejects, earlier, [*required, STAMP])
+        self.quarantine.append(rejects)
+
     def rejects(self) -> DataFrame:
-        """The quarantine table, with the number of the run that added each row."""
-        return self.quarantine.read().select(F.col(BATCH).alias("run_no"), *self.quarantine.schema)
-
-    def _quarantined_after(self, start: datetime) -> DataFrame | None:
-        """Rejects that this run may meet again. There are some after a restart or a lookback."""
-        if not self.quarantine.batches():
-            return None
-        earlier = stamped(self.quarantine.read(), start)
-        return None if earlier.isEmpty() else earlier
-
-    def _read(self, *folders: Folder) -> DataFrame:
-        reader = folders[0].spark.read.schema(ddl(self.quarantine.schema))
-        return reader.parquet(*[folder.path for folder in folders])
+        """The cleaned rows in quarantine, with the number of the run that added each."""
+        run_no = F.col(BATCH).alias("run_no")
+        return self.quarantine.read().select(run_no, *self.entity.schema, REASON)
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        """The cleaned latest versions. Those that will be set aside keep their raw form too."""
+        latest = counted_latest_versions(rows, self.entity)
+        judged = judge(latest.withColumn(RAW, raw_version(self.entity)), self.entity)
+        return judged.withColumn(RAW, F.when(F.isnotnull(REASON) | F.isnull(STAMP), F.col(RAW)))
+
+    def _merge(self, rows: DataFrame) -> None:
+        if self.before_merge:
+            self.before_merge(rows.select(*self.entity.schema))
+        if self.silver.exists():
+            self.silver.upsert_stored(rows)
+        else:
+            self.silver.replace(rows)
+
+
+def _tallies() -> list[Column]:
+    has_stamp = F.isnotnull(STAMP)
+    return [
+        F.sum(F.when(has_stamp, F.col(COPIES))).alias("read"),
+        F.count(STAMP).alias("total"),
+        F.count(F.when(has_stamp, F.col(REASON))).alias("rejected"),
+        F.count(F.when(~has_stamp, 1)).alias("unstamped"),
+        F.max(epoch_micros(F.col(STAMP))).alias("newest"),
+    ]

@@ -1,17 +1,30 @@
 """The silver jobs run end to end on a data folder, each into a scratch lake of its own."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STAMP, STORES, Entity
+from tillhouse.entities import (
+    CUSTOMERS,
+    INVENTORY,
+    PRODUCTS,
+    SALES,
+    STAMP,
+    STORES,
+    Entity,
+    lenient_sales,
+)
 from tillhouse.functions.times import instant
 from tillhouse.lake import Lake
 from tillhouse.plans.silver import backfill, inspection
 from tillhouse.plans.silver.load import SilverLoad
+from tillhouse.plans.silver.release import release_quarantined
 from tillhouse.plans.silver.replay import Replay
+from tillhouse.sources.scratch import materialize
 
 
 def customers_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +102,22 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_runs(spark, data_dir, SALES).rejects()
 
 
+def sales_quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    amount_prefixes: Sequence[str] = ("$", "CAD "),
+    time_layouts: Sequence[str] = ("dd/MM/yyyy HH:mm",),
+) -> DataFrame:
+    """What becomes of each quarantined order once more amounts and times can be read."""
+    lake = Lake.scratch(spark)
+    replay = Replay(Dataset(spark, data_dir), lake, SALES)
+    replay.up_to_watermark()
+    replay.past_watermark()
+    return release_quarantined(lake, lenient_sales(amount_prefixes, time_layouts)).select(
+        "run_no", "order_id", "order_amount", "order_timestamp", STAMP, "outcome", "reject_reason"
+    )
+
+
 def products_merge_all_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lenient catalogue that lists every product, valid or not; a missing flag is no fault."""
     lenient = PRODUCTS.with_check("is_active_flag", None)
@@ -98,12 +127,15 @@ def products_merge_all_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of the run past the watermark: inserted, updated and rewritten orders."""
     replay = Replay(Dataset(spark, data_dir), Lake.scratch(spark), SALES)
-    silver = replay.load.silver
     replay.up_to_watermark()
-    before = silver.version()
-    replay.past_watermark()
-    changes = inspection.classify_changes(silver.read(before), silver.written_since(before), SALES)
-    return changes.select(
+    feed = []
+
+    def compare(batch: DataFrame) -> None:
+        before = replay.load.silver.replaced_by(batch)
+        feed.append(materialize(inspection.classify_changes(before, batch, SALES)))
+
+    replace(replay.load, before_merge=compare).run(replay.waiting(), replay.watermark)
+    return feed[0].select(
         "order_id",
         "change_type",
         "changed_columns",
@@ -156,10 +188,8 @@ def _first_load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
     return load.silver.read()
 
 
-def _both_runs(
-    spark: SparkSession, data_dir: str, entity: Entity, merge_rejected: bool = False
-) -> SilverLoad:
-    replay = Replay(Dataset(spark, data_dir), Lake.scratch(spark), entity, merge_rejected)
+def _both_runs(spark: SparkSession, data_dir: str, entity: Entity, **options) -> SilverLoad:
+    replay = Replay(Dataset(spark, data_dir), Lake.scratch(spark), entity, **options)
     replay.up_to_watermark()
     replay.past_watermark()
     return replay.load

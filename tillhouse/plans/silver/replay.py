@@ -1,21 +1,29 @@
 """Loading a data folder's history in the two steps that its control table marks out."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.datasets import Dataset
 from tillhouse.entities import Entity
 from tillhouse.lake import Lake
+from tillhouse.operators.watermarks import stamped
 from tillhouse.plans.silver.load import LoadResult, SilverLoad
-from tillhouse.sources.inputs import read_bronze_after
+from tillhouse.sources.bronze import read_bronze
+from tillhouse.sources.inputs import Location
 
 
 class Replay:
-    """A source's history as two runs, split at the watermark in the folder's control table."""
+    """A source's history as two runs, split at the watermark in the folder's control table.
 
-    def __init__(self, data: Dataset, lake: Lake, entity: Entity, merge_rejected: bool = False):
-        self.load = SilverLoad.into(lake, entity, merge_rejected)
+    ``options`` are those of ``SilverLoad``.
+    """
+
+    def __init__(self, data: Dataset, lake: Lake, entity: Entity, **options):
+        self.load = SilverLoad.into(lake, entity, **options)
         self.bronze = data.bronze(entity)
         self.watermark = data.watermark(entity)
         self._location = data.bronze_location(entity)
@@ -27,7 +35,18 @@ class Replay:
     def waiting(self) -> DataFrame:
         """The raw rows past the watermark."""
         spark, entity = self.bronze.sparkSession, self.load.entity
-        return read_bronze_after(spark, self._location, entity, self.watermark)
+        return stamped(read_bronze(spark, self._location, entity, self.watermark), self.watermark)
 
     def past_watermark(self) -> LoadResult:
         return self.load.run(self.waiting(), self.watermark)
+
+
+def catch_up(data: Dataset, lake: Lake, entities: Iterable[Entity]) -> dict[Entity, Location]:
+    """Load sources up to their watermarks side by side, and return where each one's bronze lies."""
+
+    def first_run(entity: Entity) -> None:
+        Replay(data, lake, entity).up_to_watermark()
+
+    sources = {entity: data.bronze_location(entity) for entity in entities}
+    side_by_side(data.spark, *[partial(first_run, entity) for entity in sources])
+    return sources

@@ -312,3 +312,31 @@ SELECT {silver_columns("customers")} FROM customers_latest
 WHERE {EMAIL.format("email_address")} AND registration_date IS NOT NULL
   AND (customer_id IS NULL OR full_name IS NULL)
 """
+
+_BARE_AMOUNT = rf"regexp_replace(trim(raw_order_amount, {_WHITE_SPACE}), '^(\$|CAD )', '')"
+_DAY_FIRST_TIME = rf"""regexp_replace(trim(raw_order_timestamp, {_WHITE_SPACE}),
+    '^(\d\d)/(\d\d)/(\d{{4}}) (\d\d:\d\d)$', '\3-\2-\1 \4')"""
+
+SALES_QUARANTINE_REPLAY = f"""{with_sources("sales")},
+quarantined AS (
+    SELECT *, if(ingestion_time > (FROM sales_mark), 2, 1) AS run_no FROM sales_rows
+    WHERE ingestion_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ingestion_time > (FROM sales_mark), order_id
+                               ORDER BY {newest_first("sales")}) = 1 AND reject_reason IS NOT NULL),
+reread AS (
+    SELECT run_no, order_id, ingestion_time,
+           {_number(f"replace({_BARE_AMOUNT}, ',', '')")} AS amount,
+           coalesce(order_timestamp, {_iso_time(_DAY_FIRST_TIME)}) AS placed,
+           CASE WHEN reject_reason LIKE '%id' THEN reject_reason
+                WHEN (amount > 0) IS NOT TRUE THEN 'order_amount'
+                WHEN placed IS NULL THEN 'order_timestamp' END AS reason
+    FROM quarantined)
+SELECT run_no, order_id, amount AS order_amount, placed AS order_timestamp, r.ingestion_time,
+       CASE WHEN reason IS NOT NULL THEN 'rejected'
+            WHEN s.ingestion_time > r.ingestion_time
+              OR run_no < max(run_no) FILTER (reason IS NULL) OVER (PARTITION BY order_id)
+                THEN 'superseded'
+            WHEN s.ingestion_time IS NULL THEN 'inserted' ELSE 'updated' END AS outcome,
+       reason AS reject_reason
+FROM reread r LEFT JOIN sales_merged s USING (order_id)
+"""

@@ -1,52 +1,89 @@
 """Publishing reports from a lake's stored tables, as snapshots for a dashboard tool to read."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES
+from tillhouse.entities import INVENTORY, SALES
 from tillhouse.lake import Lake
+from tillhouse.plans.gold.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE
+from tillhouse.plans.gold.fact import fact_table
 from tillhouse.reports import customers, sales, stock
 from tillhouse.reports.measures import Period
 
 
+@dataclass(frozen=True)
 class ReportInputs:
-    """The silver tables as they stand now, so that all reports of one run agree."""
-
-    def __init__(self, lake: Lake, period: Period):
-        self.sales = lake.silver(SALES).read()
-        self.stock = lake.silver(INVENTORY).read()
-        self.customers = lake.silver(CUSTOMERS).read()
-        self.products = lake.silver(PRODUCTS).read()
-        self.stores = lake.silver(STORES).read()
-        self.period = period
-        self.recent = Period(period.end - timedelta(days=stock.RECENT_DAYS), period.end)
-
-
-REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
-    "sales_by_province": lambda on: sales.by_province(on.sales, on.customers),
-    "top_customers": lambda on: sales.top_customers(on.sales, on.customers),
-    "top_stores": lambda on: sales.top_stores(on.sales, on.stores),
-    "yearly_sales": lambda on: sales.by_year(on.sales),
-    "top_products_by_category": lambda on: sales.top_products_by_category(on.sales, on.products),
-    "store_monthly_trend": lambda on: sales.store_monthly_trend(on.sales, on.stores, on.period),
+    """The stored tables, each opened when a report asks for it. A missing one is an error."""
+
+    lake: Lake
+    period: Period | None = None
+
+    @property
+    def fact(self) -> DataFrame:
+        return fact_table(self.lake).read()
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.lake.silver(SALES).read()
+
+    @property
+    def stock(self) -> DataFrame:
+        return self.lake.silver(INVENTORY).read()
+
+    @property
+    def customers(self) -> DataFrame:
+        return DIM_CUSTOMER.table(self.lake).read()
+
+    @property
+    def products(self) -> DataFrame:
+        return DIM_PRODUCT.table(self.lake).read()
+
+    @property
+    def stores(self) -> DataFrame:
+        return DIM_STORE.table(self.lake).read()
+
+    @property
+    def recent(self) -> Period:
+        return Period(self.period.end - timedelta(days=stock.RECENT_DAYS), self.period.end)
+
+
+Report = Callable[[ReportInputs], DataFrame]
+
+DASHBOARDS: dict[str, Report] = {
+    "sales_by_province": lambda on: sales.by_province(on.fact, on.customers),
+    "top_customers": lambda on: sales.top_customers(on.fact, on.customers),
+    "top_stores": lambda on: sales.top_stores(on.fact, on.stores),
+    "yearly_sales": lambda on: sales.by_year(on.fact),
+}
+REPORTS: dict[str, Report] = DASHBOARDS | {
+    "top_products_by_category": lambda on: sales.top_products_by_category(on.fact, on.products),
+    "store_monthly_trend": lambda on: sales.store_monthly_trend(on.fact, on.stores, on.period),
     "sales_cube": lambda on: sales.cube(on.sales, on.stores, on.products),
     "customer_profile": lambda on: customers.profile(on.customers, on.sales, on.products),
-    "customer_rfm_scores": lambda on: customers.rfm_scores(on.sales, on.period.end),
-    "cohort_retention": lambda on: customers.cohort_retention(on.customers, on.sales),
+    "customer_rfm_scores": lambda on: customers.rfm_scores(on.fact, on.period.end),
+    "cohort_retention": lambda on: customers.cohort_retention(on.customers, on.fact),
     "stock_value_by_store": lambda on: stock.value_by_store(on.stock, on.products, on.stores),
-    "stock_days_of_cover": lambda on: stock.days_of_cover(on.stock, on.sales, on.recent),
+    "stock_days_of_cover": lambda on: stock.days_of_cover(on.stock, on.fact, on.recent),
 }
 
 
 def publish(lake: Lake, period: Period, names: Iterable[str] = tuple(REPORTS)) -> None:
     """Replace the named reports' snapshots in the lake's ``reporting`` layer."""
-    inputs = ReportInputs(lake, period)
+    _publish(ReportInputs(lake, period), names)
+
+
+def publish_dashboards(lake: Lake) -> None:
+    """Replace the snapshots of the dashboards, which come from gold and cover all time."""
+    _publish(ReportInputs(lake), DASHBOARDS)
+
 
+def _publish(inputs: ReportInputs, names: Iterable[str]) -> None:
     def write(name: str) -> None:
-        lake.snapshot("reporting", name).overwrite(REPORTS[name](inputs))
+        inputs.lake.snapshot("reporting", name).overwrite(REPORTS[name](inputs))
 
-    side_by_side(lake.spark, *[partial(write, name) for name in dict.fromkeys(names)])
+    side_by_side(inputs.lake.spark, *[partial(write, name) for name in dict.fromkeys(names)])

@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import Dataset
-from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES
+from tillhouse.entities import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STAMP, STORES
 from tillhouse.lake import Lake
 from tillhouse.operators.skew import stored_for_lookups
 from tillhouse.operators.validation import valid_versions
 from tillhouse.reports import customers, estimates, sales, stock
-from tillhouse.reports.measures import Period
+from tillhouse.reports.measures import Period, priced
 
 AS_OF = date(2026, 1, 1)
 REPORTING_PERIOD = Period(date(2022, 1, 1), AS_OF)
@@ -62,14 +62,15 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of year, store province, category and channel."""
     data = Dataset(spark, data_dir)
     stores, products = data.silver(STORES), data.silver(PRODUCTS)
-    return sales.cube(stored_for_lookups(data.silver(SALES), stores, products), stores, products)
+    orders = priced(data.silver(SALES)).drop("order_id", STAMP)
+    return sales.cube(stored_for_lookups(orders, stores, products), stores, products)
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting snapshot with one wide row per customer."""
     data = Dataset(spark, data_dir)
     products = data.silver(PRODUCTS)
-    orders = stored_for_lookups(data.silver(SALES), products)
+    orders = stored_for_lookups(priced(data.silver(SALES)).drop("order_id", STAMP), products)
     profile = customers.profile(data.silver(CUSTOMERS), orders, products)
     return Lake.scratch(spark).snapshot("reporting", "customer_profile").overwrite(profile)
 
@@ -89,7 +90,8 @@ def stock_value_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock at list prices, per store and category."""
     data = Dataset(spark, data_dir)
     products = data.silver(PRODUCTS)
-    on_hand = stored_for_lookups(data.silver(INVENTORY), products)
+    shelves = data.silver(INVENTORY).select(*stock.SHELF, stock.QUANTITY)
+    on_hand = stored_for_lookups(shelves, products)
     return stock.value_by_store(on_hand, products, data.silver(STORES))
 
 
@@ -103,7 +105,8 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each store was out of a product, and how many orders came in meanwhile."""
     data = Dataset(spark, data_dir)
     counts = valid_versions(data.bronze(INVENTORY), INVENTORY)
-    return stock.stockout_periods(counts, stored_for_lookups(data.silver(SALES), counts))
+    orders = data.silver(SALES).select(*stock.SHELF, "order_timestamp")
+    return stock.stockout_periods(counts, stored_for_lookups(orders, counts))
 
 
 def stock_month_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run over all sources compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets a task write accepted and rejected rows side by side instead of sorting them apart.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
-BUCKET_BYTES = "spark.tillhouse.bucketBytes"
+KEY_BUCKETS = "spark.tillhouse.keyBuckets"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -14,9 +14,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
-def bucket_bytes(spark: SparkSession) -> int:
-    """The size that one bucket of a large keyed table should have."""
-    return int(spark.conf.get(BUCKET_BYTES, str(256 << 20)))
+def key_buckets(spark: SparkSession) -> int:
+    """The partitions of a table that is parted by hash. It is fixed once the table exists."""
+    return int(spark.conf.get(KEY_BUCKETS, "8"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

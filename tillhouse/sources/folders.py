@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", parent=self)
 
+    def sibling(self, prefix: str) -> "Folder":
+        """The folder beside this one, whose name has a prefix more."""
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return Folder(self.spark, f"{parent}/{prefix}{name}", parent=self)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -28,11 +33,10 @@ class Folder:
             return []
         wanted = self._java("org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
         children = self._file_system.listStatus(self._hadoop_path, wanted)
-        return [child.getPath().getName() for child in children]
-
-    def size(self) -> int:
-        """The bytes stored below the folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+        # One string crosses from the JVM, where asking each child would take a call apiece.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def uri(self) -> str:
         """The full, percent-encoded address, as Spark's ``_metadata.file_path`` spells it."""

@@ -39,11 +39,3 @@ def from_records(spark: SparkSession, schema: Schema, *records: Mapping[str, obj
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes, taken from the files read; it runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind the rows. Unlike an estimate, joins do not inflate it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
-    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
-    return sum(size for size in sizes if size < unknown)

@@ -1,20 +1,17 @@
-"""Readers for the data that other systems deliver: bronze folders and bookkeeping tables."""
+"""Reaching the data that other systems keep: folders of files, and bookkeeping tables."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
-from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import STAMP, Entity, Schema
-from tillhouse.functions.times import instant, with_zone, without_zone
+from tillhouse.entities import Schema
+from tillhouse.functions.times import with_zone, without_zone
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.frames import ddl, input_bytes
-
-# A smaller table is read sooner than its old files are found.
-WORTH_PRUNING_BYTES = 128 << 20
+from tillhouse.sources.frames import ddl
 
 CONTROL_SCHEMA = {
     "source_name": "string",
@@ -51,58 +48,57 @@ class Location:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def reader_options(self) -> dict[str, str]:
+        # By default, JDBC would read a time without a zone as one in the JVM's own.
+        defaults = {"preferTimestampNTZ": "true"} if self.format == "jdbc" else {}
+        return {**defaults, **self.options}
+
 
 def read_table(spark: SparkSession, location: Location, schema: Schema) -> DataFrame:
     """Read a table by its own column types and convert them to the declared ones."""
-    rows = spark.read.format(location.format).options(**location.options).load(location.path)
-    found = dict(rows.dtypes)
-    missing = [name for name in schema if name not in found]
-    if missing:
-        raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
-    return rows.select(
-        *[_converted(F.col(name), found[name], kind).alias(name) for name, kind in schema.items()]
-    )
+    rows = spark.read.load(location.path, location.format, **location.reader_options())
+    require_columns(rows, schema, location)
+    return rows.select(*[converted(rows, name, kind) for name, kind in schema.items()])
 
 
-def read_deliveries(
-    spark: SparkSession, locations: Iterable[Location], entity: Entity
-) -> DataFrame:
-    """Read bronze deliveries whose column types differ, such as flags sent as numbers."""
-    deliveries = [read_table(spark, location, entity.raw_schema) for location in locations]
-    return reduce(DataFrame.unionByName, deliveries)
+def append_rows(rows: DataFrame, location: Location) -> None:
+    """Add a few rows to a table that other runs may be adding to at the same time.
+
+    Spark's appends to one folder would share a temporary subfolder. So the file is written apart,
+    and moved in under its unique name.
+    """
+    writer = rows.coalesce(1).write.format(location.format).options(**location.options)
+    if location.path is None:
+        writer.save(mode="append")
+        return
+    table = Folder(rows.sparkSession, location.path)
+    with table.workspace() as files:
+        writer.save(files.path)
+        for name in files.names("part-"):
+            (files / name).rename_to(table / name)
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], location: Location) -> None:
+    if missing := [name for name in names if name not in rows.columns]:
+        raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
 
 
-def read_files(spark: SparkSession, location: Location, schema: Schema) -> DataFrame:
-    """Read a folder and all its subfolders with a declared schema. Folder names add no columns."""
+def read_files(
+    spark: SparkSession, location: Location, schema: Schema, only: list[str] | None = None
+) -> DataFrame:
+    """Read a folder tree, or some of its files, by a declared schema. Folders add no columns."""
     return (
         spark.read.format(location.format)
         .schema(ddl(schema))
         .option("recursiveFileLookup", True)
         .options(**location.options)
-        .load(location.path)
+        .load(only or location.path)
     )
 
 
-def read_bronze(spark: SparkSession, location: Location, entity: Entity) -> DataFrame:
-    return read_files(spark, location, entity.raw_schema)
-
-
-def read_bronze_after(
-    spark: SparkSession, location: Location, entity: Entity, watermark: datetime
-) -> DataFrame:
-    """The bronze rows stamped after the watermark, without reading the old files in full.
-
-    Spark does not skip Parquet row groups on ``timestamp_ntz`` columns. So a pass over the stamp
-    column alone finds the oldest file with a new row, and files older than that are pruned.
-    """
-    rows = read_bronze(spark, location, entity).where(F.col(STAMP) > instant(watermark))
-    if input_bytes(rows) < WORTH_PRUNING_BYTES:
-        return rows
-    written = F.col("_metadata.file_modification_time")
-    oldest = rows.select(F.unix_micros(written).alias("written")).agg(F.min("written")).first()[0]
-    if oldest is None:
-        return rows.limit(0)
-    return rows.where(written >= F.timestamp_micros(F.lit(oldest)))
+def exact_path(uri: str) -> str:
+    """A file's address as Spark lists it, in the form that Spark reads as no wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def relative_file_path(spark: SparkSession, root: str, file: str = "_metadata.file_path") -> Column:
@@ -112,29 +108,16 @@ def relative_file_path(spark: SparkSession, root: str, file: str = "_metadata.fi
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def read_landing_folder(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per file below a landing folder: its relative name, its arrival and its text.
-
-    A query that needs only the names opens no file.
-    """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **location.options)
-    return reader.load(location.path).select(
-        relative_file_path(spark, location.path).alias("file_name"),
-        without_zone(F.col("modificationTime")).alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
-def _converted(value: Column, found: str, wanted: str) -> Column:
-    """Convert a type. Raw text is spelled so that the cleaning rules read the same value back."""
-    if found == wanted:
-        return value
+def converted(rows: DataFrame, name: str, wanted: str) -> Column:
+    """A column in another type, or null if it is missing. Text is spelled as cleaning reads it."""
+    found = dict(rows.dtypes).get(name)
+    value = F.col(name) if found else F.lit(None)
     if (found, wanted) == ("timestamp", "timestamp_ntz"):
-        return without_zone(value)
-    if (found, wanted) == ("boolean", "string"):
+        value = without_zone(value)
+    elif (found, wanted) == ("boolean", "string"):
         value = value.cast("int")
     elif (found, wanted) == ("timestamp", "string"):
         value = F.unix_millis(value)
     elif (found, wanted) == ("timestamp_ntz", "string"):
         value = F.unix_millis(with_zone(value))
-    return value.try_cast(wanted)
+    return value.try_cast(wanted).alias(name)

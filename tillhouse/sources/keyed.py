@@ -1,210 +1,149 @@
-"""Upserts on Parquet, which Spark's ``MERGE INTO`` does not support."""
+"""Upserts on plain, partitioned Parquet, which Spark's ``MERGE INTO`` does not support."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.entities import Schema
 from tillhouse.operators import merge
-from tillhouse.sources.bucketing import Layout
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.frames import conformed, no_rows
-from tillhouse.sources.tables import BATCH, BatchLog
+from tillhouse.sources.frames import conformed, ddl, no_rows
+from tillhouse.sources.partitions import Partitioning, overwrite_partitions
+from tillhouse.sources.scratch import spooled
 
-DELETED = "is_deleted"
 
-# Change sets are folded into a new base once they are this many and this large a share of it.
-FOLD_AT_CHANGE_SETS = 8
-FOLD_AT_SHARE = 0.2
-# However small they are, listing more than this many would slow every read.
-MOST_CHANGE_SETS = 1000
+class MissingTableError(FileNotFoundError):
+    """A table that a job reads was never written, so going on would publish empty results."""
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key: a base, and the change sets written since.
+    """A table with one row per key. Any Parquet reader finds exactly its current rows.
 
-    An upsert writes only its own rows, so it costs what the batch costs, however large the
-    table is. Reading is an anti join and a union; a large base is bucketed by key, so that it is
-    not shuffled for this. A null key matches no other key.
-
-    Every write is one numbered version, published in one step. Files never change, so earlier
-    versions stay readable. Of two upserts at a time, the slower one raises ``FileExistsError``.
+    An upsert is an anti join and a union, over just the partitions that rows enter or leave. A
+    null key matches no other key. A table takes one writer at a time, and a write replaces files,
+    so read a DataFrame of the table before the next write, or store it.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str]):
-        self.folder = folder
-        self.schema = schema
-        self.keys = list(keys)
-        self._bases = BatchLog(folder / "base", schema)
-        self._changes = BatchLog(folder / "changes", schema | {DELETED: "boolean"})
+    folder: Folder
+    schema: Schema
+    keys: Sequence[str]
+    partitioning: Partitioning
 
-    def version(self) -> int:
-        """The number of the latest write."""
-        return max(self._bases.last_batch(), self._changes.last_batch())
+    def partitions(self) -> list[int]:
+        prefix = f"{self.partitioning.column}="
+        names = [name for name in self.folder.names() if name[0] not in "._"]
+        if strangers := [name for name in names if not name.startswith(prefix)]:
+            raise ValueError(f"{self.folder.path} holds {strangers[0]}, not folders {prefix}N")
+        return sorted(int(name.removeprefix(prefix)) for name in names)
 
     def exists(self) -> bool:
-        return bool(self._bases.batches())
+        return bool(self.partitions())
 
     def as_stored(self) -> "KeyedTable":
         """The same table, with any further columns that other jobs have written to it."""
-        base, change_sets = self._parts()
-        spark, found = self.folder.spark, {}
-        if base:
-            found |= spark.read.parquet(self._bases.batch_folder(base).path).dtypes
-        if change_sets:
-            paths = [self._changes.batch_folder(number).path for number in change_sets]
-            found |= spark.read.parquet(*paths, mergeSchema=True).drop(DELETED).dtypes
-        further = {name: kind for name, kind in found.items() if name not in self.schema}
-        return KeyedTable(self.folder, self.schema | further, self.keys)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows now, or as of a version. A missing table has no rows."""
-        base, change_sets = self._parts(version)
-        if version and not base:
-            raise LookupError(f"{self.folder.path} does not hold version {version}")
-        if not base:
-            return no_rows(self.folder.spark, self.schema)
-        files = self._bases.batch_folder(base)
-        rows = Layout.of(files, self.keys).read(files, self.schema)
-        if not change_sets:
-            return rows
-        untouched = merge.without_keys(rows, self._changes.read(change_sets), self.keys)
-        return untouched.unionByName(undeleted(self._last_writes(change_sets)))
-
-    def writes(self) -> DataFrame:
-        """The current rows, mixed with superseded ones that are still stored: a plain scan."""
-        base, change_sets = self._parts()
-        return self.read(base).unionByName(self._changes.read(change_sets).drop(DELETED, BATCH))
-
-    def replaced_since(self, version: int) -> bool:
-        """Whether a write after a version set all rows anew, as the very first write does."""
-        unfolded = set(self._bases.batches()) - set(self._changes.batches())
-        return any(number > version for number in unfolded)
-
-    def written_since(self, version: int, until: int | None = None) -> DataFrame:
-        """The last write of each key after a version, with ``is_deleted``; all rows if replaced."""
-        if self.replaced_since(version):
-            return self.read(until).withColumn(DELETED, F.lit(False))
-        return self._last_writes([n for n in _up_to(self._changes, until) if n > version])
+        return self._widened(self._stored_schema())
+
+    def require(self) -> None:
+        if not self.exists():
+            raise MissingTableError(f"there is no table at {self.folder.path}")
+
+    def read(self) -> DataFrame:
+        self.require()
+        return self.read_or_empty()
+
+    def read_or_empty(self) -> DataFrame:
+        return self.read_partitions().drop(self.partitioning.column)
+
+    def read_partitions(self, wanted: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all, with the partition column."""
+        spark, column = self.folder.spark, self.partitioning.column
+        if not self.folder.exists():
+            return no_rows(spark, self.schema | {column: "int"})
+        rows = spark.read.schema(ddl(self.schema | {column: "int"})).parquet(self.folder.path)
+        return rows if wanted is None else rows.where(F.col(column).isin(*wanted))
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the partition that each belongs in."""
+        return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
+
+    def partitions_of(self, placed: DataFrame) -> list[int]:
+        return [row[0] for row in placed.select(self.partitioning.column).distinct().collect()]
+
+    def replaced_by(self, batch: DataFrame) -> DataFrame:
+        """The stored rows, with their partitions, that an upsert of the batch would replace."""
+        homes = self.partitions_of(self.placed(batch)) if self._keys_tell_partition() else None
+        return self.read_partitions(homes).join(batch.select(*self.keys), [*self.keys], "left_semi")
 
     def create_if_missing(self) -> None:
-        """Store version 0: the table's columns without rows."""
+        """Store the table's columns without rows."""
         if not self.exists():
-            self._bases.append(no_rows(self.folder.spark, self.schema), batch=0)
+            no_rows(self.folder.spark, self.schema).write.parquet(self._partition(0).path)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Set all rows anew, as the next version or as a given later one."""
-        with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            self._write(self._bases, unique, self._next(version))
+    def replace(self, rows: DataFrame) -> None:
+        """Set all rows anew. They are taken to hold each key once."""
+        self._overwrite(self.placed(conformed(rows, self.schema)), self.partitions())
 
-    def upsert(
-        self, rows: DataFrame, delete_where: str = "false", version: int | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Replace whole rows by key and insert the others, creating the table if need be.
 
         Rows that meet the SQL condition ``delete_where`` remove their key instead. A source that
         repeats a key raises ``DuplicateKeyError`` and changes nothing.
         """
-        with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            changes = unique.withColumn(DELETED, F.expr(delete_where))
-            self._write_changes(changes, self._next(version))
+        with spooled(rows) as batch:
+            self.upsert_stored(batch, delete_where)
+
+    def upsert_stored(self, batch: DataFrame, delete_where: str = "false") -> None:
+        """``upsert`` for rows that are stored already, and so cheap to read several times."""
+        spark = self.folder.spark
+        stored, touched = side_by_side(spark, self._stored_schema, lambda: self._touched(batch))
+        # A new column goes into every file, since readers take the schema from just one.
+        if not self.schema.keys() <= stored.keys():
+            touched = self.partitions()
+        rows = self._widened(stored).read_partitions(touched)
+        staying = merge.without_keys(rows, batch, self.keys)
+        entering = self.placed(conformed(batch.where(f"({delete_where}) IS NOT TRUE"), self.schema))
+        self._overwrite(staying.unionByName(entering, allowMissingColumns=True), touched)
 
     def upsert_columns(self, rows: DataFrame, update: Sequence[str], insert: Sequence[str]) -> None:
         """Upsert the listed columns only. Others keep their value, and are null in new rows."""
-        version = self.version()
+        table = self.as_stored()
         with merge.refusing_repeated_keys(rows, self.keys) as unique:
-            changes = merge.column_changes(self.read(version), unique, self.keys, update, insert)
-            self._write_changes(changes.withColumn(DELETED, F.lit(False)), version + 1)
-
-    @contextmanager
-    def upserting(self, rows: DataFrame, wanted: Column) -> Iterator[tuple[Folder, Folder]]:
-        """Upsert the wanted rows and set the others aside, computing all of them just once.
-
-        Both parts are written in one pass, and their folders are yielded. When the block ends
-        without an error, the first becomes the next version, unless it is empty. The rows must
-        have the table's types and hold each key once, which is checked when they meet stored rows.
-        """
-        version = self.version() + 1
-        log = self._bases if version == 1 else self._changes
-        layout = self._layout(log, rows)
-        labelled = rows.withColumn("wanted", wanted.eqNullSafe(True))
-        check = merge.refusing_repeated_keys(labelled, self.keys)
-        with self.folder.workspace() as files:
-            with check if version > 1 else nullcontext(labelled) as unique:
-                layout.write(unique, files, partition_by=["wanted"])
-            kept, set_aside = files / "wanted=true", files / "wanted=false"
-            has_rows = kept.exists()
-            kept.create()
-            set_aside.create()
-            yield kept, set_aside
-            if has_rows:
-                layout.mark(kept)
-                log.adopt(kept, version)
+            stored = table.read_or_empty()
+            table.upsert(merge.column_changes(stored, unique, self.keys, update, insert))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with the given, stored keys, leaving no file that holds one of them."""
+        if touched := self.partitions_of(self.replaced_by(keys)):
+            rows = self.as_stored().read_partitions(touched)
+            self._overwrite(merge.without_keys(rows, keys, self.keys), touched)
+
+    def _touched(self, batch: DataFrame) -> list[int]:
+        column = self.partitioning.column
+        with merge.refusing_repeated_keys(self.placed(batch), self.keys) as entering:
+            rows = entering.select(column)
+            if not self._keys_tell_partition():
+                rows = rows.union(self.replaced_by(batch).select(column))
+            return self.partitions_of(rows)
+
+    def _keys_tell_partition(self) -> bool:
+        return set(self.partitioning.inputs) <= set(self.keys)
+
+    def _stored_schema(self) -> Schema:
+        first = [self._partition(number).path for number in self.partitions()[:1]]
+        return dict(self.folder.spark.read.parquet(*first).dtypes) if first else {}
+
+    def _widened(self, stored: Schema) -> "KeyedTable":
+        further = {name: kind for name, kind in stored.items() if name not in self.schema}
+        return replace(self, schema=self.schema | further)
+
+    def _partition(self, number: int) -> Folder:
+        return self.folder / f"{self.partitioning.column}={number:d}"
+
+    def _overwrite(self, placed: DataFrame, replaced: Iterable[int]) -> None:
+        folders = map(self._partition, replaced)
+        overwrite_partitions(self.folder, placed, [self.partitioning.column], folders)
         self.create_if_missing()
-        self._fold_if_worthwhile()
-
-    def fold(self) -> None:
-        """Write the current rows as a new base, so that reading is a plain scan again."""
-        _, change_sets = self._parts()
-        if change_sets:
-            whole = self.as_stored()
-            self._write(whole._bases, whole.read(change_sets[-1]), change_sets[-1])
-
-    def obsolete_folders(self, keep_from: int | None = None) -> list[str]:
-        """Folders that no version from ``keep_from`` on needs, for a retention policy to act on."""
-        base, _ = self._parts(keep_from)
-        folders = [self._bases.batch_folder(n) for n in self._bases.batches() if n < base]
-        folders += [self._changes.batch_folder(n) for n in self._changes.batches() if n <= base]
-        return [folder.path for folder in folders]
-
-    def _parts(self, version: int | None = None) -> tuple[int, list[int]]:
-        """The base and the change sets that make up a version."""
-        base = max(_up_to(self._bases, version), default=0)
-        return base, [number for number in _up_to(self._changes, version) if number > base]
-
-    def _next(self, wanted: int | None) -> int:
-        latest = self.version()
-        if wanted is not None and wanted <= latest:
-            raise FileExistsError(f"{self.folder.path} is at version {latest} already")
-        return wanted or latest + 1
-
-    def _last_writes(self, change_sets: Sequence[int]) -> DataFrame:
-        changes = self._changes.read(change_sets)
-        if len(change_sets) > 1:
-            changes = merge.last_writes(changes, self.keys, BATCH)
-        return changes.drop(BATCH)
-
-    def _layout(self, log: BatchLog, rows: DataFrame) -> Layout:
-        return Layout.suited_to(rows, self.keys) if log is self._bases else Layout(self.keys)
-
-    def _write(self, log: BatchLog, rows: DataFrame, version: int) -> None:
-        layout = self._layout(log, rows)
-        with self.folder.workspace() as files:
-            layout.write(conformed(rows, log.schema), files)
-            layout.mark(files)
-            log.adopt(files, version)
-
-    def _write_changes(self, changes: DataFrame, version: int) -> None:
-        if any(_up_to(self._bases, version - 1)):
-            self._write(self._changes, changes, version)
-            self._fold_if_worthwhile()
-        else:
-            self._write(self._bases, undeleted(changes), version)
-
-    def _fold_if_worthwhile(self) -> None:
-        base, change_sets = self._parts()
-        if len(change_sets) >= FOLD_AT_CHANGE_SETS:
-            changed_bytes = sum(self._changes.batch_folder(n).size() for n in change_sets)
-            are_large = changed_bytes >= FOLD_AT_SHARE * self._bases.batch_folder(base).size()
-            if are_large or len(change_sets) >= MOST_CHANGE_SETS:
-                self.fold()
-
-
-def undeleted(writes: DataFrame) -> DataFrame:
-    return writes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-
-
-def _up_to(log: BatchLog, version: int | None) -> list[int]:
-    return [number for number in log.batches() if version is None or number <= version]

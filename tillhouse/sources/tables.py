@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tillhouse.entities import Schema
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.frames import conformed, ddl, no_rows
+from tillhouse.sources.partitions import overwrite_partitions
 
 BATCH = "batch"
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with one ``batch=N`` folder per write.
+    """An append-only table with one ``batch=N`` folder per write, parted further if wished.
 
     A batch is written under a hidden name and then renamed, so readers see all of it or none,
     and a job that fails midway leaves the table as it was.
@@ -22,6 +25,7 @@ class BatchLog:
 
     folder: Folder
     schema: Schema
+    partition_by: Sequence[str] = ()
 
     def batches(self) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self.folder.names(f"{BATCH}="))
@@ -35,44 +39,76 @@ class BatchLog:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number in a ``batch`` column."""
         schema = self.schema | {BATCH: "int"}
-        chosen = self.batches() if batches is None else batches
-        if not chosen:
+        if not (self.folder.exists() if batches is None else batches):
             return no_rows(self.folder.spark, schema)
+        folders = [self.folder] if batches is None else map(self.batch_folder, batches)
         reader = self.folder.spark.read.schema(ddl(schema)).option("basePath", self.folder.path)
-        return reader.parquet(*[self.batch_folder(batch).path for batch in chosen])
+        return reader.parquet(*[folder.path for folder in folders])
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Store rows as the next batch, or as a given one unless that is stored already.
 
         Naming the batch makes a replay, such as that of a streaming micro-batch, harmless.
         """
-        if batch is None or not self.batch_folder(batch).exists():
+        batch = self.last_batch() + 1 if batch is None else batch
+        if not self.batch_folder(batch).exists():
+            rows = conformed(rows, self.schema)
+            if self.partition_by:
+                rows = rows.hint("rebalance", *self.partition_by)
             with self.folder.workspace() as files:
-                conformed(rows, self.schema).write.parquet(files.path)
-                self.adopt(files, batch)
-
-    def adopt(self, files: Folder, batch: int | None = None) -> None:
-        """Make freshly written files the next free batch, or a given one that must be free."""
-        while True:
-            number = self.last_batch() + 1 if batch is None else batch
-            try:
-                files.rename_to(self.batch_folder(number))
-                return
-            except FileExistsError:
-                if batch is not None:
-                    raise
+                rows.write.parquet(files.path, partitionBy=list(self.partition_by))
+                files.rename_to(self.batch_folder(batch))
+        return batch
+
+    def delete(self, keys: DataFrame) -> None:
+        """Rewrite the batches that hold any of the stored keys without them, as the law may ask."""
+        columns = [BATCH, *self.partition_by]
+        doomed = lookup(self.read(), keys, *keys.columns, how="left_semi")
+        if touched := doomed.select(*columns).distinct().collect():
+            reader = self.folder.spark.read.options(basePath=self.folder.path, mergeSchema=True)
+            folders = [
+                reduce(lambda folder, name: folder / f"{name}={row[name]}", columns, self.folder)
+                for row in touched
+            ]
+            rows = reader.parquet(*[folder.path for folder in folders])
+            staying = lookup(rows, keys, *keys.columns, how="left_anti").select(*rows.columns)
+            overwrite_partitions(self.folder, staying, columns, folders)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A flat Parquet folder that any tool can read, rebuilt together with its schema."""
+    """A flat Parquet folder that any tool can read, rebuilt together with its schema.
+
+    A rebuild is written to a standby folder, which then changes places with the published one. So
+    a failed rebuild leaves the last good snapshot, and a bad one can be rolled back.
+    """
 
     folder: Folder
 
+    @property
+    def standby(self) -> Folder:
+        return self.folder.sibling("_standby-")
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the snapshot, and return its rows as stored."""
-        rows.write.mode("overwrite").parquet(self.folder.path)
+        self._end_swap()
+        rows.write.parquet(self.standby.path, mode="overwrite")
+        try:
+            if self.folder.exists():
+                self.folder.rename_to(self._swapping)
+            self.standby.rename_to(self.folder)
+        finally:
+            self._end_swap()
         return self.folder.spark.read.schema(rows.schema).parquet(self.folder.path)
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.parquet(self.folder.path)
+
+    @property
+    def _swapping(self) -> Folder:
+        return self.folder.sibling("_swapping-")
+
+    def _end_swap(self) -> None:
+        """The former snapshot becomes the standby, or comes back if no new one took its place."""
+        if self._swapping.exists():
+            self._swapping.rename_to(self.standby if self.folder.exists() else self.folder)

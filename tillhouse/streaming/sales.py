@@ -11,13 +11,13 @@ from tillhouse.operators.merge import newer_rows, without_keys
 from tillhouse.operators.ranking import RANK, top
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, judge, rejected
-from tillhouse.operators.versions import raw_version, raw_version_type
+from tillhouse.operators.versions import RAW, cleaned_key, raw_version, raw_version_type
 from tillhouse.operators.watermarks import stamped
-from tillhouse.plans.gold.summary import ORDERS_VERSION, DailySummary
-from tillhouse.sources.scratch import materialize_all
+from tillhouse.plans.gold.summary import CHANGE_NO, DailySummary
+from tillhouse.sources.partitions import Partitioning
+from tillhouse.sources.scratch import materialize_all, spooled
 from tillhouse.streaming.job import StreamJob
 
-RAW = "raw_version"
 # The stamp as a number, by which Parquet readers can skip whole files and row groups.
 MICROS = "stamp_micros"
 
@@ -31,22 +31,19 @@ class _OrderKeeper(StreamJob):
     entities = (SALES,)
     kept_columns = tuple(SALES.schema)
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, partitioning: Partitioning):
         super().__init__(lake)
         schema = {name: SALES.schema[name] for name in self.kept_columns}
         schema |= {RAW: raw_version_type(SALES), MICROS: "bigint"}
-        self.orders = lake.keyed("silver", self.name, schema, SALES.keys)
+        self.orders = lake.keyed("silver", self.name, schema, SALES.keys, partitioning)
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         return _with_micros(bronze)
 
-    def keep_newest(self, batch: DataFrame) -> None:
-        valid = accepted(judge(batch.withColumn(RAW, raw_version(SALES)), SALES))
-        newest = top(valid, 1, F.desc(RAW), per=SALES.keys).drop(RANK)
-        if self.orders.exists():
-            rivals = _not_older(self.orders.writes(), batch)
-            newest = newer_rows(rivals, newest, SALES.keys, by=RAW)
-        self.orders.upsert(newest)
+    def news(self, batch: DataFrame, rivals: DataFrame) -> DataFrame:
+        """Each order's greatest valid version in the batch, unless a stored one is as great."""
+        newest = top(accepted(_judged(batch)), 1, F.desc(RAW), per=SALES.keys).drop(RANK)
+        return newer_rows(rivals, newest, SALES.keys, by=RAW).select(*self.orders.schema)
 
 
 class LiveSales(_OrderKeeper):
@@ -55,36 +52,43 @@ class LiveSales(_OrderKeeper):
     name = "live_sales"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake)
+        super().__init__(lake, Partitioning.by_period(STAMP, SALES.partition_months))
         self.quarantine = lake.quarantine(SALES, f"{self.name}_quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rivals = _not_older(self.orders.read_or_empty(), batch)
         side_by_side(
             batch.sparkSession,
-            lambda: self.keep_newest(batch),
-            lambda: self.quarantine.append(rejected(judge(batch, SALES)), batch_id),
+            lambda: self.orders.upsert(self.news(batch, rivals)),
+            lambda: self.quarantine.append(rejected(_judged(batch)), batch_id),
         )
 
     def read(self) -> DataFrame:
-        return self.orders.read().select(*self.kept_columns)
+        return self.orders.read_or_empty().select(*self.kept_columns)
 
 
 class LiveRevenue(_OrderKeeper):
-    """Revenue per day and channel, in which a correction replaces what its order had added."""
+    """Revenue per day and channel, in which a correction replaces what its order had added.
+
+    Orders are kept in buckets of their key, and a batch reads only the buckets of its own orders.
+    """
 
     name = "live_revenue"
     kept_columns = ("order_id", "order_amount", "sales_channel", "order_timestamp")
 
     def __init__(self, lake: Lake):
-        super().__init__(lake)
+        super().__init__(lake, Partitioning.by_hash(lake.spark, *SALES.keys))
         self._summary = DailySummary(lake, self.name, self.orders, by="sales_channel")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.keep_newest(batch)
+        rivals = self.orders.replaced_by(batch.select(*cleaned_key(SALES)).distinct())
+        with spooled(self.news(batch, rivals)) as news:
+            self._summary.note(news)
+            self.orders.upsert_stored(news)
         self._summary.refresh()
 
     def read(self) -> DataFrame:
-        return self._summary.read().drop(ORDERS_VERSION)
+        return self._summary.read().drop(CHANGE_NO)
 
 
 class EnrichedSalesFeed(StreamJob):
@@ -131,6 +135,10 @@ class EnrichedSalesFeed(StreamJob):
         return self.feed.read().select(*self.columns)
 
 
+def _judged(batch: DataFrame) -> DataFrame:
+    return judge(batch.withColumn(RAW, raw_version(SALES)), SALES)
+
+
 def _with_micros(bronze: DataFrame) -> DataFrame:
     return stamped(bronze).withColumn(MICROS, epoch_micros(F.col(STAMP)))
 

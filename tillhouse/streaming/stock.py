@@ -9,6 +9,7 @@ from tillhouse.operators.ranking import top
 from tillhouse.operators.validation import accepted, judge
 from tillhouse.operators.versions import cleaned_key, raw_version, raw_version_type
 from tillhouse.operators.watermarks import stamped
+from tillhouse.sources.partitions import Partitioning
 from tillhouse.streaming.job import StreamJob
 
 SHELF = list(INVENTORY.keys)
@@ -18,6 +19,7 @@ class LiveStock(StreamJob):
     """Each shelf's latest valid count and the one before it, flagging shelves that just ran out.
 
     Those two counts are all that a later arrival can displace, so they are all the state kept.
+    It is parted by store, and a batch reads and writes only the parts that hold its own stores.
     """
 
     name = "live_stock"
@@ -34,7 +36,9 @@ class LiveStock(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         counts = f"array<struct<raw: {raw_version_type(INVENTORY)}, quantity: int>>"
-        self.table = lake.keyed("gold", self.name, self.levels | {"last_counts": counts}, SHELF)
+        schema = self.levels | {"last_counts": counts}
+        by_store = Partitioning.by_hash(lake.spark, "store_id")
+        self.table = lake.keyed("gold", self.name, schema, SHELF, by_store)
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
         return stamped(bronze)
@@ -43,12 +47,12 @@ class LiveStock(StreamJob):
         valid = accepted(judge(batch.withColumn("raw", raw_version(INVENTORY)), INVENTORY))
         count = F.struct("raw", F.col("available_quantity").alias("quantity"))
         shelves = batch.select(*cleaned_key(INVENTORY)).distinct()
-        touched = self.table.read().join(shelves, SHELF, "left_semi")
+        touched = self.table.replaced_by(shelves)
         known = touched.select(*SHELF, F.explode("last_counts").alias("count"))
         self.table.upsert(_levels(valid.select(*SHELF, count.alias("count")).unionByName(known)))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self.levels)
+        return self.table.read_or_empty().select(*self.levels)
 
 
 def _levels(counts: DataFrame) -> DataFrame:

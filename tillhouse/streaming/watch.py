@@ -15,6 +15,8 @@ from tillhouse.operators.validation import REASON, judge
 from tillhouse.operators.watermarks import stamped
 from tillhouse.plans.runs.audit import FAILED, STARTED, SUCCESS
 from tillhouse.sources.inputs import AUDIT_SCHEMA
+from tillhouse.sources.partitions import Partitioning
+from tillhouse.sources.scratch import spooled
 from tillhouse.streaming.job import StreamJob
 
 
@@ -40,7 +42,8 @@ class IngestionQuality(StreamJob):
             "invalid_rows": "bigint",
             "invalid_share": "double",
         }
-        self.table = lake.keyed("monitoring", self.name, schema, ["source_name", "window_start"])
+        keys, by_year = ["source_name", "window_start"], Partitioning.by_period("window_start", 12)
+        self.table = lake.keyed("monitoring", self.name, schema, keys, by_year)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         verdicts = [
@@ -61,7 +64,7 @@ class IngestionQuality(StreamJob):
         self.table.upsert(batch)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read_or_empty()
 
 
 class OverdueRuns(StreamJob):
@@ -70,6 +73,8 @@ class OverdueRuns(StreamJob):
     A start that arrives late can change which end counts, so events are kept, and the runs that
     a batch mentions are judged anew. Those that turn out to have ended in time leave the watch
     list, which withdraws their alert. The clock is the greatest ``logged_at`` seen.
+
+    Events and list lie in buckets of the run id, and a batch reads only those of its own runs.
     """
 
     name = "overdue_runs"
@@ -78,7 +83,6 @@ class OverdueRuns(StreamJob):
         super().__init__(lake)
         allowed = F.make_dt_interval(secs=F.lit(timeout.total_seconds()))
         self._deadline = F.col("started_at") + allowed
-        self._events = lake.log("monitoring", "run_events", AUDIT_SCHEMA)
         schema = {
             "run_id": "string",
             "source_name": "string",
@@ -86,26 +90,35 @@ class OverdueRuns(StreamJob):
             "ended_at": "timestamp_ntz",
         }
         self.watch_list = lake.keyed("monitoring", "late_or_open_runs", schema, ["run_id"])
+        self._bucket = self.watch_list.partitioning.column
+        placed = AUDIT_SCHEMA | {self._bucket: "int"}
+        self._events = lake.log("monitoring", "run_events", placed, self._bucket)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.append(batch, batch_id)
-        mentioned = self._events.read([batch_id]).where("run_id != ''").select("run_id").distinct()
-        events, status = self._events.read(), F.col("status")
+        self._events.append(self.watch_list.placed(batch), batch_id)
+        arrived = self._events.read([batch_id]).where("run_id != ''")
+        is_near = F.col(self._bucket).isin(self.watch_list.partitions_of(arrived))
+        nearby = self._events.read().where(is_near).drop("error_message")
+        mentioned = arrived.select("run_id").distinct()
+        with spooled(lookup(nearby, mentioned, "run_id", how="left_semi")) as events:
+            self.watch_list.upsert(self._judged(events), delete_where="in_time")
+
+    def read(self) -> DataFrame:
+        now = self._events.read().agg(F.max("logged_at")).first()[0]
+        return self.watch_list.read_or_empty().where(self._deadline < instant(now))
+
+    def _judged(self, events: DataFrame) -> DataFrame:
+        status = F.col("status")
         starts = (
-            lookup(events.where(status == STARTED), mentioned, "run_id", how="left_semi")
+            events.where(status == STARTED)
             .groupBy("run_id")
             .agg(first_start().alias("start"))
             .select("run_id", "start.source_name", "start.started_at")
         )
         is_end = status.isin(SUCCESS, FAILED) & (F.col("logged_at") >= F.col("started_at"))
-        runs = (
+        return (
             lookup(events.select("run_id", status, "logged_at"), starts, "run_id", how="inner")
             .groupBy(*starts.columns)
             .agg(F.min(F.when(is_end, F.col("logged_at"))).alias("ended_at"))
             .withColumn("in_time", F.col("ended_at") <= self._deadline)
         )
-        self.watch_list.upsert(runs, delete_where="in_time")
-
-    def read(self) -> DataFrame:
-        now = self._events.read().agg(F.max("logged_at")).first()[0]
-        return self.watch_list.read().where(self._deadline < instant(now))
