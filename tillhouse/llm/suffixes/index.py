@@ -89,7 +89,7 @@ class SuffixIndex:
             matches = _matches(suffixes, array, list(levels.values()), work)
             matches.write.parquet((files / "matches").path, compression="zstd")
             if carried:
-                self._write_level(reduce(DataFrame.union, carried, array), files / "level", tables)
+                self._write_level(_bucket_by_bucket(array, *carried), files / "level", tables)
             files.rename_to(self._batch(batch))
 
     def matches(self) -> DataFrame:
@@ -126,6 +126,11 @@ def merge_scan(level: DataFrame, array: DataFrame) -> DataFrame:
     return level.join(array.hint("merge"), "head", "left_semi")
 
 
+def _bucket_by_bucket(*levels: DataFrame) -> DataFrame:
+    # A union pairs up equal buckets only if it reads rows, not column batches; a filter sees to it.
+    return reduce(DataFrame.union, [level.where("head IS NOT NULL") for level in levels])
+
+
 def _entries(suffixes: DataFrame) -> DataFrame:
     def only(*columns: str) -> list:
         return [F.min(name).alias(name.rpartition(".")[2]) for name in columns]
