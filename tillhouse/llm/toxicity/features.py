@@ -1,4 +1,4 @@
-"""What the classifiers see of a text: which words, word beginnings and runs of marks it has."""
+"""What the classifiers see of a text: its words, their beginnings and its runs of marks."""
 
 from string import ascii_letters, digits
 
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tillhouse.llm.packed import WHITE_SPACE, Packed, mix
 
 # Beginnings let a model recognise inflections of a word that it has seen in other forms.
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(3, 9)
 
 _SPACE, _LETTER, _MARK = range(3)
 
@@ -27,6 +27,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all features, repeats included, and the offset of each text's."""
     packed = Packed(pc.utf8_lower(texts))
     starts, ends, offsets = packed.runs(_BYTE_CLASSES)
-    stems = [mix(packed.beginnings(starts, np.minimum(ends - starts, n))) for n in STEM_BYTES]
+    first_eight = packed.beginnings(starts, ends - starts)
+    stems = [mix(first_eight & np.uint64((1 << 8 * n) - 1)) for n in STEM_BYTES]
     kinds = [packed.hashes(starts, ends), *stems]
     return np.column_stack(kinds).ravel().view(np.int64), offsets * len(kinds)

@@ -1,4 +1,4 @@
-"""Sparse logistic regression over the presence of features and a few dense inputs."""
+"""Sparse logistic regression over counted features and a few dense inputs."""
 
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,10 +16,11 @@ _SCREEN_SLOTS = 1 << 20
 
 
 class Presence(NamedTuple):
-    """Which of ``n_rows`` texts have which vocabulary entries, as coordinates."""
+    """How strongly each of ``n_rows`` texts has each vocabulary entry, as a sparse matrix."""
 
     rows: np.ndarray
     columns: np.ndarray
+    strengths: np.ndarray
     n_rows: int
 
 
@@ -35,8 +36,9 @@ class Vocabulary:
         places = np.flatnonzero(self._screen[hashes & _SCREEN_SLOTS - 1])
         columns = np.searchsorted(self.hashes[:-1], hashes[places])
         rows = np.searchsorted(offsets, places, "right") - 1
-        cells = np.unique((rows << 32 | columns)[self.hashes[columns] == hashes[places]])
-        return Presence(cells >> 32, cells & 0xFFFFFFFF, len(offsets) - 1)
+        hits = (rows << 32 | columns)[self.hashes[columns] == hashes[places]]
+        cells, counts = np.unique(hits, return_counts=True)
+        return Presence(cells >> 32, cells & 0xFFFFFFFF, 1 + np.log2(counts), len(offsets) - 1)
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ class LinearModel:
 
     def predict(self, presence: Presence, earlier: np.ndarray) -> np.ndarray:
         """The probability for each text, given those of the earlier categories."""
-        evidence = np.bincount(presence.rows, self.weights[presence.columns], presence.n_rows)
+        rows, columns, strengths, n_rows = presence
+        evidence = np.bincount(rows, self.weights[columns] * strengths, n_rows)
         return (1 + np.tanh((evidence + earlier @ self.chain_weights + self.bias) / 2)) / 2
 
 
@@ -61,14 +64,15 @@ def fit_linear(
     """
     is_known = ~np.isnan(labels)
     cells = is_known[presence.rows] & usable[presence.columns]
-    presence = Presence(presence.rows[cells], presence.columns[cells], presence.n_rows)
+    rows, columns, strengths = (part[cells] for part in presence[:3])
+    presence = Presence(rows, columns, strengths, presence.n_rows)
 
     def model_of(values: np.ndarray) -> LinearModel:
         return LinearModel(values[: len(usable)], values[len(usable) : -1], float(values[-1]))
 
     def gradient(values: np.ndarray) -> np.ndarray:
         errors = np.where(is_known, model_of(values).predict(presence, earlier) - labels, 0)
-        of_features = np.bincount(presence.columns, errors[presence.rows], len(usable)) + _L1
+        of_features = np.bincount(columns, errors[rows] * strengths, len(usable)) + _L1
         of_bias = errors.sum() + (1 + np.tanh(values[-1] / 2)) / 2
         return np.concatenate([of_features, errors @ earlier, [of_bias]]) + _L2 * values
 

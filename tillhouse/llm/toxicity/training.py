@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,16 +26,18 @@ from tillhouse.llm.toxicity.features import features
 from tillhouse.llm.toxicity.linear import Presence, Vocabulary, fit_linear
 from tillhouse.llm.workspace import workspace
 
-# The log-likelihood ratio that chance reaches for one feature in a thousand.
-_LEAST_EVIDENCE = 10.83
+# The log-likelihood ratio that chance reaches for one feature in a hundred.
+_LEAST_EVIDENCE = 6.63
+
+_LABELLED = "text_hash bigint, fold bigint, labels array<double>"
 
 
 @dataclass(frozen=True)
 class Training:
     """``sample_rows`` bounds the labelled ids used, and ``features`` those of any one model."""
 
-    sample_rows: int = 20_000
-    features: int = 500
+    sample_rows: int = 12_000
+    features: int = 1000
     folds: int = 3
     seed: int = 0
 
@@ -51,7 +52,7 @@ def train_chain(
     """Fit a model per category: columns of ``labels`` that hold 0 or 1, the deciding one last."""
     with workspace(docs.sparkSession) as work:
         chosen = work.store(_choose_labels(docs, labels, categories, training))
-        sample = work.store(_with_features(docs, chosen, training.folds))
+        sample = work.store(_labelled_texts(docs, chosen, training.folds))
         telling = _telling_features(sample, len(categories), training).toArrow()
         hashes = np.unique(telling["feature"].to_numpy())
         rows = _cut_down(sample, hashes).toArrow().sort_by("text_hash")
@@ -60,8 +61,8 @@ def train_chain(
         is_own = (pc.field("category") == category) & (pc.field("held_out") == held_out)
         return np.isin(hashes, telling.filter(is_own)["feature"].to_numpy())
 
-    cells = pc.list_parent_indices(rows["columns"]), pc.list_flatten(rows["columns"])
-    presence = Presence(cells[0].to_numpy(), cells[1].to_numpy(), rows.num_rows)
+    cells = [pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "strengths")]
+    presence = Presence(pc.list_parent_indices(rows["columns"]).to_numpy(), *cells, rows.num_rows)
     truths = pc.list_flatten(rows["labels"]).to_numpy().reshape(-1, len(categories)).T
     folds, earlier, models = rows["fold"].to_numpy(), np.empty((rows.num_rows, 0)), {}
     for number, (category, truth) in enumerate(zip(categories, truths)):
@@ -103,21 +104,21 @@ def _choose_labels(
     )
 
 
-def _with_features(docs: DataFrame, chosen: DataFrame, folds: int) -> DataFrame:
+def _labelled_texts(docs: DataFrame, chosen: DataFrame, folds: int) -> DataFrame:
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    return first_per(labelled, "text_hash", F.desc("labels")).select(
+        "text_hash", F.pmod("text_hash", F.lit(folds)).alias("fold"), "labels", "text"
+    )
+
+
+def _distinct_features(sample: DataFrame) -> DataFrame:
     def featurize(batches):
         for batch in text_chunks(batches):
             distinct = as_lists(*distinct_within(*features(batch["text"])))
             yield batch.drop_columns("text").append_column("features", distinct)
 
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
-    labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    return (
-        first_per(labelled, "text_hash", F.desc("labels"))
-        .select("text_hash", F.pmod("text_hash", F.lit(folds)).alias("fold"), "labels", "text")
-        .mapInArrow(
-            featurize, "text_hash bigint, fold bigint, labels array<double>, features array<bigint>"
-        )
-    )
+    return sample.mapInArrow(featurize, f"{_LABELLED}, features array<bigint>")
 
 
 def _telling_features(sample: DataFrame, n_categories: int, training: Training) -> DataFrame:
@@ -140,7 +141,8 @@ def _telling_features(sample: DataFrame, n_categories: int, training: Training)
 
     best_first = Window.partitionBy("category", "held_out").orderBy(F.desc("evidence"), "feature")
     return (
-        sample.select("fold", "labels", F.explode("features").alias("feature"))
+        _distinct_features(sample)
+        .select("fold", "labels", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(*counts)
         .select("feature", F.inline(F.array(*[rated(*model) for model in models])))
@@ -150,7 +152,9 @@ def _telling_features(sample: DataFrame, n_categories: int, training: Training)
     )
 
 
-def _evidence(positives: Column, negatives: Column, all_positives: int, all_negatives: int) -> Column:
+def _evidence(
+    positives: Column, negatives: Column, all_positives: int, all_negatives: int
+) -> Column:
     """Dunning's log-likelihood ratio for a feature that positives have more often; else null."""
 
     def entropy(a: Column, b: Column) -> Column:
@@ -164,16 +168,17 @@ def _evidence(positives: Column, negatives: Column, all_positives: int, all_nega
 
 
 def _cut_down(sample: DataFrame, hashes: np.ndarray) -> DataFrame:
-    """The sample with its ``features`` replaced by their ``columns`` among the given hashes."""
+    """The sample with each text replaced by its ``columns`` among the hashes, and ``strengths``."""
 
     def cut(batches):
         vocabulary = Vocabulary(hashes)
-        for batch in batches:
-            lists = batch["features"]
-            offsets = lists.offsets.to_numpy()
-            found = vocabulary.find(lists.flatten().to_numpy(), offsets - offsets[0])
-            columns = as_lists(found.columns, np.searchsorted(found.rows, np.arange(len(offsets))))
-            yield batch.drop_columns("features").append_column("columns", columns)
-
-    schema = "text_hash bigint, fold bigint, labels array<double>, columns array<bigint>"
-    return sample.mapInArrow(cut, schema)
+        for batch in text_chunks(batches):
+            found = vocabulary.find(*features(batch["text"]))
+            offsets = np.searchsorted(found.rows, np.arange(batch.num_rows + 1))
+            yield (
+                batch.drop_columns("text")
+                .append_column("columns", as_lists(found.columns, offsets))
+                .append_column("strengths", as_lists(found.strengths, offsets))
+            )
+
+    return sample.mapInArrow(cut, f"{_LABELLED}, columns array<bigint>, strengths array<double>")
