@@ -78,7 +78,7 @@ class _Network:
                 reached.add(source)
                 if self.unmet[source]:
                     return [*path, (pool, source)]
-                freed = [p for p, amount in self.drawn[source].items() if amount and p not in queued]
+                freed = [p for p, sent in self.drawn[source].items() if sent and p not in queued]
                 queued.update(freed)
                 waiting.extend((other, [*path, (pool, source)]) for other in freed)
         self._dead_ends |= reached

@@ -63,7 +63,7 @@ class SuffixIndex:
         return levels
 
     def merged_away(self) -> list[str]:
-        """The folders of former levels. Nothing reads them, so a retention policy may remove them."""
+        """The folders of former levels, which a retention policy may remove."""
         former = set(range(1, self.batches() + 1)) - set(self.levels())
         return [(self._batch(batch) / "level").path for batch in sorted(former)]
 

@@ -40,6 +40,6 @@ def retained(rows: DataFrame) -> DataFrame:
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     return settings.overridden(spark, cleanup)
