@@ -54,7 +54,8 @@ def test_one_source_step_by_step(lake, config, capsys):
     main(["preview", config, "customers"])
     assert capsys.readouterr().out.count("Ann Lee") == 2
     main(["backlog", config])
-    assert "earlier" in capsys.readouterr().out and not lake.folder("control", "watermarks").exists()
+    assert "earlier" in capsys.readouterr().out
+    assert not lake.folder("control", "watermarks").exists()
     main(["load", config, "customers", "--until", "2025-01-01T19:00-05:00"])
     assert values(lake.silver(CUSTOMERS).read(), "customer_id") == ["2"]
     main(["preview", config, "customers"])
@@ -67,11 +68,13 @@ def test_one_source_step_by_step(lake, config, capsys):
 
 def test_typed_flags_load_and_a_declared_column_reaches_the_fact(lake, tmp_path):
     for number, (kind, flag) in enumerate([("bigint", 1), ("double", 0.0), ("boolean", True)]):
-        schema, row = PRODUCTS.raw_schema | {"is_active_flag": kind}, product(str(number), day(1), flag=flag)
+        schema = PRODUCTS.raw_schema | {"is_active_flag": kind}
+        row = product(str(number), day(1), flag=flag)
         write_file(tmp_path / "products" / f"{kind}.parquet", schema, [row])
     write_file(tmp_path / "sales" / "old.parquet", SALES.raw_schema, [order("a", day(1))])
     rows = [(*order("b", day(2)), " Retail"), (*order("c", day(2), "0"), "web")]
-    write_file(tmp_path / "sales" / "new.parquet", SALES.raw_schema | {"channel_type": "string"}, rows)
+    wider = SALES.raw_schema | {"channel_type": "string"}
+    write_file(tmp_path / "sales" / "new.parquet", wider, rows)
     (tmp_path / "site.toml").write_text(f"""
         lake.root = "{lake.root}"
         sources.products.path = "{tmp_path}/products"

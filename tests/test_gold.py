@@ -108,7 +108,8 @@ def test_the_summary_equals_a_rebuild_through_deletes_and_skipped_refreshes(lake
             str(number): (str(draw.randrange(9)), draw.choice([0.0, 0.07, 19.99, 1e18, math.nan]))
             for number in draw.sample(range(25), 12)
         }
-        rows = [(key, "1", "1", *sale, None, day(1), day(60 * step)) for key, sale in written.items()]
+        times = day(1), day(60 * step)
+        rows = [(key, "1", "1", *sale, None, *times) for key, sale in written.items()]
         batch = frame(lake.spark, SALES.schema, rows)
         summary.note(batch)
         orders.upsert_stored(batch, delete_where="order_amount = 0")

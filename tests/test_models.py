@@ -96,7 +96,8 @@ def person(number, name, city, email=None) -> tuple:
 
 def test_neither_namesakes_nor_look_alikes_hide_a_pair(spark):
     rows = [person(n, "Sam Smith", "Ottawa") for n in range(1000, 2000)]
-    rows += [person(n, "Anna Martin", city) for n, city in enumerate(["Ottawa", "Hope", "Banff", "Ajax"])]
+    cities = ["Ottawa", "Hope", "Banff", "Ajax"]
+    rows += [person(n, "Anna Martin", city) for n, city in enumerate(cities)]
     rows += [person(10, "Anna Martyn", "Ottawa"), person(11, "Anna Marten", "Ottawa")]
     rows += [person(20, "Jo Wu", "Hope"), person(21, "Jo Xu", "Hope")]
     rows += [person(22, "Al Yi", "Hope"), person(23, "Al Li", "Hope")]

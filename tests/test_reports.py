@@ -161,7 +161,7 @@ def test_a_best_sellers_share_is_of_its_whole_category(orders, products):
 
 
 def test_stock_is_valued_and_set_against_recent_orders(spark, orders, products, stores):
-    counts = [stock_count(item, day(1), units) for item, units in [("1", "6"), ("2", "0"), ("8", "4")]]
+    counts = [stock_count(item, day(1), units) for item, units in zip("128", "604")]
     on_hand = curate(bronze(spark, INVENTORY, *counts), INVENTORY)
     assert values(stock.value_by_store(on_hand, products, stores)) == [
         ("1", "High Street", "Kitchen", 2, 1, 6, 0, 120),

@@ -122,14 +122,15 @@ def test_a_control_store_is_read_and_written_back_to(spark, deliver, tmp_path):
 
 def test_no_file_holds_an_erased_person(spark, lake):
     rows = [customer(1, day(-900), "Gone"), customer(1, None, "Gone"), customer(2, day(-800), None)]
-    rows += [customer(3, day(-900), email="b@example.com"), customer(4, day(1), email="b@example.com")]
+    rows += [customer(n, day(at), email="b@example.com") for n, at in [(3, -900), (4, 1)]]
     rows += [customer(5, day(-900), email="c@example.com"), customer(None, day(-900), email=None)]
     held = import_bronze(lake, CUSTOMERS, bronze(spark, CUSTOMERS, *rows))
     run_all(lake, {CUSTOMERS: Location(held.folder.path)})
     sales = curate(bronze(spark, SALES, ("a", "5", *order("a", day(1))[2:])), SALES)
     assert values(erase_lapsed_customers(lake, sales, date(2024, 1, 1))) == [("1",), ("2",)]
     assert values(held.read(), "customer_id") == [3, 4, 5, None]
-    stored = [pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")]
+    files = Path(lake.root).rglob("*.parquet")
+    stored = [pq.ParquetFile(file).read().to_pylist() for file in files]
     assert "b@example.com" in str(stored) and "ann@example.com" not in str(stored)
 
 

@@ -98,7 +98,8 @@ def test_a_backfill_equals_daily_runs_and_replaces_the_table(spark, lake, load,
 
 
 def test_mended_rules_release_orders_without_overwriting_newer_ones(spark, lake, load):
-    rows = [order("new", day(1), " $1,200"), order("old", day(1), "CAD 5"), order("old", day(2), "6")]
+    rows = [order("new", day(1), " $1,200")]
+    rows += [order("old", day(1), "CAD 5"), order("old", day(2), "6")]
     rows += [order("held", day(1)), order("held", day(2), "7", placed="31/01/2025 23:59")]
     rows += [order("twice", day(1), "$1"), order("twice", day(2), "$2")]
     rows += [order("bad", day(1), "$$1"), order("bad", day(2), "$1", placed="31/02/2025 10:00")]

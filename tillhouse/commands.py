@@ -127,7 +127,7 @@ def stream(site: Deployment, job: str, every: str | None) -> None:
     """Run a streaming job from its checkpoint: until it has caught up, or at an interval."""
     lake, kind = site.lake, STREAM_JOBS[job]
     if kind is EnrichedSalesFeed:
-        described = [lake.silver(entity).read_or_empty() for entity in (CUSTOMERS, PRODUCTS, STORES)]
+        described = [lake.silver(e).read_or_empty() for e in (CUSTOMERS, PRODUCTS, STORES)]
         worker = kind(lake, *described)
     else:
         worker = kind(lake)

@@ -118,10 +118,14 @@ def in_layouts_or_usual(text: Column, layouts: Sequence[str]) -> Column:
     A layout is made of ``yyyy``, ``MM`` and ``dd``, and any of ``HH``, ``mm`` and ``ss``.
     """
     units = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+
+    def digits(unit: re.Match) -> str:
+        return rf"(?<{unit[0]}>\d{{{len(unit[0])}}})"
+
     for layout in layouts:
-        pattern = re.sub("|".join(units), lambda u: rf"(?<{u[0]}>\d{{{len(u[0])}}})", re.escape(layout))
-        parts = [f"${{{unit}}}" if unit in layout else "00" for unit in units]
-        text = F.regexp_replace(text, rf"\A\s*+{pattern}\s*+\z", "{}-{}-{} {}:{}:{}".format(*parts))
+        pattern = re.sub("|".join(units), digits, re.escape(layout))
+        iso = "{}-{}-{} {}:{}:{}".format(*[f"${{{u}}}" if u in layout else "00" for u in units])
+        text = F.regexp_replace(text, rf"\A\s*+{pattern}\s*+\z", iso)
     return millis_or_iso(text)
 
 

@@ -25,7 +25,7 @@ def as_of_join(
     """Give each row the columns of its key's latest version at or before its time, or nulls.
 
     For a key with a short history this is a ``lookup``, which ``keys_from`` is passed on to. Only
-    the rows and versions of the other keys are merged into a timeline, where work is linear in both.
+    the other keys' rows and versions are merged into a timeline, where work is linear in both.
     ``at`` is never null; a version's key and time are unique.
     """
     attributes = [name for name in versions.columns if name not in keys]

@@ -113,7 +113,7 @@ def _total_counts(counted: DataFrame, held: DataFrame, spared: DataFrame, size:
     """Add up each set's ordinary baskets, its large ones that list their sets, and its spared."""
     members = [f"item_{place}" for place in range(size)]
     listed = counted.unionByName(held.select("items", F.lit(1).alias("baskets")))
-    flat = listed.select(*[F.col("items")[n].alias(name) for n, name in enumerate(members)], "baskets")
+    flat = listed.withColumns({name: F.col("items")[n] for n, name in enumerate(members)})
     sets = totals = flat.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
     for member in members:
         sets = lookup(sets, spared.toDF(member, f"{member}_bits"), member, keys_from=totals)

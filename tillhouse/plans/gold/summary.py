@@ -5,9 +5,9 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import is_finite
 from tillhouse.lake import Lake
 from tillhouse.operators.skew import lookup
+from tillhouse.reports.measures import priced
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.partitions import Partitioning
@@ -59,7 +59,7 @@ class DailySummary:
     def _recomputed(self, noted: DataFrame) -> DataFrame:
         places = self.table.placed(noted).agg(F.collect_set("part"), F.collect_set("year"))
         parts, years = places.first()
-        orders = self._entries(self._orders.read_partitions(parts)).where(is_finite(F.col("amount")))
+        orders = self._entries(priced(self._orders.read_partitions(parts)))
         fresh = (
             lookup(orders, noted, "cell", "part", how="left_semi")
             .unionByName(noted, allowMissingColumns=True)

@@ -73,7 +73,8 @@ def declared_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = tomllib.loads((resources.files(__package__) / "example_sources.toml").read_text())
     for source in declared["sources"].values():
         source["path"] = f"{data_dir}/{source['path']}"
-    site = Deployment.from_settings(spark, {"lake": {"root": scratch_folder(spark).path}} | declared)
+    declared["lake"] = {"root": scratch_folder(spark).path}
+    site = Deployment.from_settings(spark, declared)
 
     def first_run(entity: Entity, bronze: Location) -> None:
         run_source(site.lake, entity, bronze, until=_EXAMPLE_WATERMARKS[entity.name])

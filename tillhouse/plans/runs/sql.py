@@ -118,7 +118,8 @@ active AS (
     UNION SELECT customer_id, true FROM sales_silver WHERE order_timestamp >= '2024-01-01'),
 lapsed AS (
     SELECT c.customer_id, count(is_active) OVER (PARTITION BY person_id) = 0 AS is_lapsed
-    FROM ({CUSTOMER_IDENTITY_CLUSTERS}) c LEFT JOIN active a ON a.customer_id = c.customer_id::VARCHAR),
+    FROM ({CUSTOMER_IDENTITY_CLUSTERS}) c
+    LEFT JOIN active a ON a.customer_id = c.customer_id::VARCHAR),
 held AS (
     SELECT customer_id::BIGINT AS customer_id, count(*) FILTER (layer = 1) AS in_bronze,
            count(*) FILTER (layer = 2) AS in_silver, count(*) FILTER (layer = 3) AS in_quarantine
