@@ -109,7 +109,9 @@ def test_secrets_come_from_the_environment(spark, tmp_path, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("CONTROL_PASSWORD", "made-up")
     site = Deployment.from_file(spark, path)
-    assert site.control.options == {"password": "made-up"} and "made-up" not in repr(site)
+    assert site.lake.control_store.watermarks.options == {"password": "made-up"}
+    assert site.lake.control_store.watermarks.reader_options()["preferTimestampNTZ"] == "true"
+    assert "made-up" not in repr(site)
 
 
 @pytest.mark.parametrize(

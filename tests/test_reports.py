@@ -164,8 +164,8 @@ def test_stock_is_valued_and_set_against_recent_orders(spark, orders, products,
     counts = [stock_count(item, day(1), units) for item, units in zip("128", "604")]
     on_hand = curate(bronze(spark, INVENTORY, *counts), INVENTORY)
     assert values(stock.value_by_store(on_hand, products, stores)) == [
-        ("1", "High Street", "Kitchen", 2, 1, 6, 0, 120),
-        ("1", "High Street", None, 1, 0, 4, 4, 0),
+        ("1", "Kitchen", "High Street", 2, 1, 6, 0, 120),
+        ("1", None, "High Street", 1, 0, 4, 4, 0),
     ]
     january = Period(date(2025, 1, 1), date(2025, 1, 31))
     assert values(stock.days_of_cover(on_hand, orders, january)) == [

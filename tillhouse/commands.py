@@ -10,6 +10,7 @@ from tillhouse.declarations import ConfigError
 from tillhouse.entities import CUSTOMERS, ENTITIES, PRODUCTS, SALES, STORES, Entity
 from tillhouse.functions.times import utc_now
 from tillhouse.monitoring import runs
+from tillhouse.plans.bronze.landing import bronze_table
 from tillhouse.plans.bronze.unstamped import quarantine_unstamped
 from tillhouse.plans.runs import incremental
 from tillhouse.plans.runs.audit import AuditLog
@@ -119,7 +120,8 @@ def health(site: Deployment) -> DataFrame:
 
 def backlog(site: Deployment) -> DataFrame:
     """Show each stored watermark and the bronze rows waiting behind it."""
-    bronze = dict(_bronze(site, entity.name) for entity in site.sources)
+    bronze = {entity: bronze_table(site.lake, entity).read() for entity in site.landing}
+    bronze.update(_bronze(site, entity.name) for entity in site.sources.keys() - bronze.keys())
     return runs.backlog_by_job(ControlTable(site.lake).read(), bronze)
 
 
