@@ -1,86 +1,77 @@
-"""Splitting texts into words, gathered in blocks so that each distinct word is merged once.
+"""Gathering documents into blocks, so that each distinct word of a block is merged only once.
 
 Words are distinct within a block and not across the corpus. That repeats some merging, but saves
 shuffling every word of every text to its encoding and back.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe.ranks import Ranks
+from tillhouse.llm.bpe.splitting import character_classes, split_words
 from tillhouse.llm.expressions import or_empty
-from tillhouse.llm.packed import as_lists, offsets_of, text_chunks
+from tillhouse.llm.packed import Packed, as_lists, offsets_of, rows_as_lists, text_chunks
 
-BLOCK_CHARS = 16 << 20
+BLOCK_BYTES = 32 << 20
 # Folding copies a word at every merge, so longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 512
 
-_BLOCK = "doc_ids array<bigint>, texts array<array<int>>, words array<array<int>>, done array<boolean>"
+_BLOCK = """doc_ids array<bigint>, texts array<array<int>>,
+    words array<array<int>>, done array<boolean>"""
 
 
-def word_blocks(docs: DataFrame, ranks: Ranks, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per block of whole documents.
 
     ``words`` holds each distinct word as the ids of its single bytes, and ``texts`` each document
     as positions in ``words``. Where ``done`` is set, a word's ids are final: it is a token as it
     stands, or too long to fold.
     """
+    classes = character_classes()
 
     def gather(batches):
-        split = regex.compile(ranks.pattern).findall
-        rows = (
-            row
-            for batch in text_chunks(batches)
-            for row in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-        )
-        while block := _next_block(rows, split, ranks, block_chars):
+        chunks = text_chunks(batches)
+        while block := _next_block(chunks, ranks, classes, block_bytes):
             yield block
 
     text = F.make_valid_utf8(or_empty("text")).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(gather, _BLOCK)
 
 
-def _next_block(rows: Iterator, split, ranks: Ranks, block_chars: int) -> pa.RecordBatch | None:
-    places = defaultdict(count().__next__)
-    doc_ids, texts, held = [], [], 0
-    for doc_id, text in rows:
-        doc_ids.append(doc_id)
-        texts.append(np.fromiter(map(places.__getitem__, split(text)), np.int32))
-        # A document takes up room even if it is empty.
-        held += len(text) + 100
-        if held >= block_chars:
-            break
-    if not doc_ids:
+def _next_block(
+    chunks: Iterator[pa.RecordBatch], ranks: Ranks, classes: np.ndarray, block_bytes: int
+) -> pa.RecordBatch | None:
+    parts, held = [], 0
+    while held < block_bytes and (chunk := next(chunks, None)):
+        parts.append((pa.concat_arrays([chunk["doc_id"]]), *split_words(chunk["text"], classes)))
+        held += chunk.nbytes
+    if not parts:
         return None
-    words, done = _initial_ids([word.encode() for word in places], ranks)
+    doc_ids, words, counts = zip(*parts)
+    numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
     columns = {
-        "doc_ids": pa.array(doc_ids, pa.int64()),
-        "texts": as_lists(np.concatenate(texts), offsets_of(list(map(len, texts)))),
-        "words": words,
-        "done": done,
-    }
+        "doc_ids": pa.concat_arrays(doc_ids),
+        "texts": as_lists(numbered.indices.to_numpy(), offsets_of(np.concatenate(counts))),
+    } | _initial_ids(numbered.dictionary, ranks)
     return pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
     )
 
 
-def _initial_ids(words: Sequence[bytes], ranks: Ranks) -> tuple[pa.Array, pa.Array]:
-    known = ranks.by_token
-    id_of_byte = [known[bytes([byte])] for byte in range(256)]
+def _initial_ids(words: pa.BinaryArray, ranks: Ranks) -> dict[str, pa.Array]:
+    known, packed = ranks.by_token, Packed(words)
+    id_of_byte = np.array([known[bytes([byte])] for byte in range(256)], np.int32)
+    as_bytes = as_lists(id_of_byte[np.frombuffer(packed.data, np.uint8)], packed.offsets)
 
-    def ids(word: bytes) -> list[int]:
-        if word in known:
-            return [known[word]]
-        if len(word) > LONGEST_FOLDED_WORD:
-            return ranks.merge_long_word(word)
-        return [id_of_byte[byte] for byte in word]
+    whole_tokens = rows_as_lists(np.fromiter(known.values(), np.int32)[:, None])
+    as_token = whole_tokens.take(pc.index_in(words, pa.array(list(known), pa.binary())))
 
-    done = [word in known or len(word) > LONGEST_FOLDED_WORD for word in words]
-    return pa.array(map(ids, words), pa.list_(pa.int32())), pa.array(done, pa.bool_())
+    is_long = np.diff(packed.offsets) > LONGEST_FOLDED_WORD
+    merged = pa.array(map(ranks.merge_long_word, words.filter(is_long).to_pylist()), as_bytes.type)
+    final = pc.coalesce(as_token, merged.take(pa.array(np.cumsum(is_long) - 1, mask=~is_long)))
+    return {"words": pc.coalesce(final, as_bytes), "done": final.is_valid()}

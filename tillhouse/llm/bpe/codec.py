@@ -11,17 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe.blocks import BLOCK_CHARS, word_blocks
+from tillhouse.llm.bpe.blocks import BLOCK_BYTES, word_blocks
 from tillhouse.llm.bpe.ranks import ID_BITS, Ranks
 from tillhouse.llm.expressions import let
 
 # Stands for the ends of a word, and for the rank of a pair that does not merge.
 _NONE = (1 << ID_BITS) - 1
 # Spark searches a map from its start, so the rank map is spread over this prime number of maps.
-_BUCKETS = 16381
+_BUCKETS = 32749
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every row: ``doc_id`` and the ``ids`` of its text."""
 
     def encoded_words(rank_map: Column) -> Column:
@@ -34,7 +34,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_chars: int = BLOCK_CHARS) -> Dat
 
     ids = let(let(_rank_map(ranks), encoded_words), encoded_texts)
     documents = F.arrays_zip(F.col("doc_ids").alias("doc_id"), ids.alias("ids"))
-    return word_blocks(docs, ranks, block_chars).select(F.inline(documents))
+    return word_blocks(docs, ranks, block_bytes).select(F.inline(documents))
 
 
 def decode(ids: str | Column, ranks: Ranks) -> Column:
@@ -62,50 +62,45 @@ def spelled(ids: str | Column, pieces: Sequence[bytes | None]) -> Column:
 def _fold(ids: Column, rank_map: Column) -> Column:
     """Merge a word's best-ranked pair of neighbours, the leftmost of equals, until none is left.
 
-    The state has one number per token: from the top, the rank of merging it with the next token,
-    its place, and its id. So the least number is the next merge, and each step needs only the
-    ranks of the two pairs that it creates.
+    The state has one number per token: at the top the rank of merging it with the next token, and
+    at the bottom its id. With each one's place put in between, the least number is the next merge.
+    A step then needs only the ranks of the two pairs that it creates.
     """
 
-    def cell(token: Column, place: Column, following: Column) -> Column:
+    def cell(token: Column, following: Column) -> Column:
         pair = F.shiftleft(token, ID_BITS).bitwiseOR(following)
-        rank = F.coalesce(rank_map[pair % _BUCKETS][pair], F.lit(_NONE))
-        return F.shiftleft(rank, 2 * ID_BITS).bitwiseOR(place).bitwiseOR(token)
+        rank = F.coalesce(let(pair, lambda pair: rank_map[pair % _BUCKETS][pair]), F.lit(_NONE))
+        return F.shiftleft(rank, 2 * ID_BITS).bitwiseOR(token)
 
     def token_of(cell: Column) -> Column:
         return cell.bitwiseAND(_NONE)
 
-    def place_of(cell: Column) -> Column:
-        return cell.bitwiseAND(_NONE << ID_BITS)
+    def merge(cells: Column, best: Column) -> Column:
+        merged = F.shiftright(best, 2 * ID_BITS)
 
-    def merge(cells: Column, at: Column) -> Column:
-        before, first = cells[at - 2], cells[at - 1]
-        merged = F.shiftright(first, 2 * ID_BITS)
-        changed = F.array(
-            cell(token_of(before), place_of(before), merged),
-            cell(merged, place_of(first), token_of(cells[at + 1])),
-        )
-        return F.concat(F.slice(cells, 1, at - 2), changed, F.slice(cells, at + 2, F.size(cells)))
+        def around(at: Column) -> Column:
+            before, after = token_of(cells[at - 1]), token_of(cells[at + 2])
+            changed = F.array(cell(before, merged), cell(merged, after))
+            parts = F.slice(cells, 1, at - 1), changed, F.slice(cells, at + 3, F.size(cells))
+            return F.flatten(F.array(*parts))
+
+        return let(token_of(F.shiftright(best, ID_BITS)).cast("int"), around)
 
     def step(cells: Column, _: Column) -> Column:
-        def unless_finished(at: Column) -> Column:
-            return F.when(cells[at - 1] < _NONE << 2 * ID_BITS, merge(cells, at)).otherwise(cells)
+        placed = F.transform(cells, lambda cell, at: cell.bitwiseOR(F.shiftleft(at, ID_BITS)))
+        merged = let(F.array_min(placed), lambda best: merge(cells, best))
+        return F.call_function("if", F.array_min(cells) < _NONE << 2 * ID_BITS, merged, cells)
 
-        return let(F.array_position(cells, F.array_min(cells)).cast("int"), unless_finished)
+    def first_cell(token: Column, at: Column) -> Column:
+        return cell(token.cast("bigint"), F.coalesce(F.get(ids, at + 1), F.lit(_NONE)))
 
-    def first_cell(token: Column, place: Column) -> Column:
-        following = F.coalesce(F.get(ids, place + 1), F.lit(_NONE))
-        return cell(token.cast("bigint"), F.shiftleft(place, ID_BITS), following)
+    def tokens(cells: Column) -> Column:
+        inner = F.slice(cells, 2, F.size(cells) - 2)
+        return F.transform(inner, lambda cell: token_of(cell).cast("int"))
 
     end = F.array(F.lit(_NONE << 2 * ID_BITS | _NONE))
-    return F.aggregate(
-        ids,
-        F.concat(end, F.transform(ids, first_cell), end),
-        step,
-        lambda cells: F.transform(
-            F.slice(cells, 2, F.size(cells) - 2), lambda cell: token_of(cell).cast("int")
-        ),
-    )
+    unmerged = F.flatten(F.array(end, F.transform(ids, first_cell), end))
+    return F.aggregate(ids, unmerged, step, tokens)
 
 
 def _rank_map(ranks: Ranks) -> Column:

@@ -6,18 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
-# The usual split before byte-level merges: contractions, letters, digits, marks, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 ID_BITS = 20
 
 
 @dataclass(frozen=True)
 class Ranks:
-    """Tokens by rank, and the pattern whose matches, called words here, are encoded separately."""
-
     by_token: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.by_token for byte in range(256)):
@@ -26,10 +20,10 @@ class Ranks:
             raise ValueError(f"ranks must stay below {(1 << ID_BITS) - 1}")
 
     @classmethod
-    def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Ranks":
+    def load(cls, path: str | Path) -> "Ranks":
         """Read a local file with a base64 token and its rank on each line."""
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def tokens(self) -> list[bytes | None]:
         """The token of each id; none for an id that the file skips."""

@@ -23,7 +23,7 @@ def ascii_lower(text: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once for an expression that uses it often, such as inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def joined_bytes(pieces: Column) -> Column:
