@@ -45,6 +45,7 @@ def test_later_runs_of_lines_go(strained):
     rows = [(10 + n, "\n".join(draw.choices(lines, k=draw.randrange(12)))) for n in range(60)]
     rows += [*enumerate(ODD_TEXTS), (None, "a\nb\nc"), rows[3], (10, "other\ntext\nhere")]
     rows.append((99, "\n".join(f"line {number % 20_000}" for number in range(30_000))))
+    rows.append((100, "\n".join(f"x\ny\nz\n{number}" for number in range(60_000))))
     cleaned = remove_repeated_lines(documents(strained, rows))
     expected = in_order(brute_force.without_repeated_lines(rows))
     assert values(cleaned, "doc_id", "text", "n_removed") == expected

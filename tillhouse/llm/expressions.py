@@ -26,6 +26,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
+def indices(count: Column) -> Column:
+    """0, 1, 2 and so on. Unlike ``sequence``, it is empty for a count of zero or less."""
+    return F.transform(F.array_repeat(F.lit(0), count), lambda _, index: index)
+
+
 def joined_bytes(pieces: Column) -> Column:
     """Concatenate an array of binary pieces in linear time.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import keyed_rows, keyed_texts, with_notes
-from tillhouse.llm.expressions import let, or_empty
+from tillhouse.llm.expressions import indices, let, or_empty
 from tillhouse.llm.packed import WHITE_SPACE
 from tillhouse.llm.spans import covered, gaps, merged_spans, or_no_spans
 from tillhouse.llm.workspace import retained, workspace
@@ -65,22 +65,27 @@ def _windows(text: Column, window_lines: int) -> Column:
 
         return let(F.btrim(line, F.lit(WHITE_SPACE.decode())), unless_blank)
 
-    def window(lines: Column) -> Column:
+    def window(run: Column) -> Column:
         return F.struct(
-            F.unhex(F.md5(F.array_join(lines["hash"], ""))).alias("key"),
-            lines[0]["at"].alias("start"),
-            (lines[window_lines - 1]["at"] + 1).alias("end"),
+            F.unhex(F.md5(F.array_join(run["hash"], ""))).alias("key"),
+            run[0]["at"].alias("start"),
+            (run[window_lines - 1]["at"] + 1).alias("end"),
         )
 
     def windows(lines: Column) -> Column:
-        runs = F.transform(lines, lambda _, first: F.slice(lines, first + 1, window_lines))
-        return F.transform(F.filter(runs, lambda run: F.size(run) == window_lines), window)
+        firsts = indices(F.size(lines) - window_lines + 1)
+        return F.transform(firsts, lambda at: let(_run(lines, at, F.lit(window_lines)), window))
 
     return let(F.array_compact(F.transform(_lines(text), hashed)), windows)
 
 
 def _without(lines: Column, spans: Column) -> Column:
     def remaining(lines: Column) -> Column:
-        return F.flatten(gaps(spans, F.size(lines), lambda first, n: F.slice(lines, first, n)))
+        return F.flatten(gaps(spans, F.size(lines), lambda first, n: _run(lines, first - 1, n)))
 
     return F.array_join(let(lines, remaining), "\n")
+
+
+def _run(lines: Column, start: Column, count: Column) -> Column:
+    """Consecutive lines. Spark's ``slice`` would copy all of a text's lines on every call."""
+    return F.transform(indices(count), lambda step: lines[start + step])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import settings
 from tillhouse.llm.documents import document_key, first_per, keyed_rows, row_order
-from tillhouse.llm.expressions import WORD, or_empty
+from tillhouse.llm.expressions import WORD, indices, or_empty
 from tillhouse.llm.mixing.flow import capped_targets, route
 from tillhouse.llm.workspace import Workspace, retained, workspace
 from tillhouse.sources.frames import from_records
@@ -168,7 +168,7 @@ def _select(members: DataFrame, pools: DataFrame, seed: int, work: Workspace) ->
 
     in_partial_pass = F.col("fits") | F.col("offset").eqNullSafe(F.col("filler"))
     copies = F.when(F.col("size") > 0, F.col("passes") + in_partial_pass.cast("int")).otherwise(0)
-    uses = F.transform(F.array_repeat(F.lit(0), copies), lambda _, use: source_of(use))
+    uses = F.transform(indices(copies), source_of)
     with_fillers = rows.join(F.broadcast(fillers), "pool", "left")
     return with_fillers.select("document", "size", "sources", uses.alias("uses"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import DOCUMENT, keyed_texts, only_noted
+from tillhouse.llm.expressions import let
 from tillhouse.llm.packed import CHUNK_BYTES, Packed, positions_within, slices
 from tillhouse.llm.workspace import Workspace
 from tillhouse.operators.skew import lookup
@@ -71,16 +72,18 @@ def _undecided(contexts: DataFrame, piece_contexts: int, work: Workspace) -> Dat
 def _pieces(undecided: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``contexts`` of each ``head`` with their bytes; ``piece`` is null if they are all."""
 
-    def fetched(wanted: Column) -> Column:
-        data = F.substring("data", wanted["start"] + 1, wanted["end"] - wanted["start"])
+    def fetched(text: Column, wanted: Column) -> Column:
+        data = F.substring(text, wanted["start"] + 1, wanted["end"] - wanted["start"])
         context = F.struct("document", wanted["start"].alias("start"), data.alias("data"))
         return wanted.dropFields("start", "end").withField("context", context)
 
-    texts = keyed_texts(docs).select("document", F.col("text").cast("binary").alias("data"))
+    def all_fetched(text: Column) -> Column:
+        return F.transform("wanted", lambda wanted: fetched(text, wanted))
+
     return (
-        only_noted(texts, undecided)
+        only_noted(keyed_texts(docs), undecided)
         .dropDuplicates(["document"])
-        .select(F.inline(F.transform("wanted", fetched)))
+        .select(F.inline(let(F.col("text").cast("binary"), all_fetched)))
         .groupBy("head", "piece")
         .agg(F.collect_list("context").alias("contexts"))
     )
