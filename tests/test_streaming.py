@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import sample_data
 from tests.comparing import assert_matches_sql, run_sql, values
-from tests.faults import Outage
+from tests.faults import Outage, failing
 from tests.sample_data import TICK, day, order, write_file
 from tillhouse.datasets import SCHEMAS, Dataset
 from tillhouse.entities import CUSTOMERS, PRODUCTS, STORES
@@ -104,6 +104,16 @@ def test_a_tie_between_batches_goes_to_the_greater_raw_row(spark, lake, tmp_path
     assert values(job.read(), "order_id", "order_amount") == [("a", 9), ("b", 9), ("c", 1)]
 
 
+def test_an_order_that_changes_partition_is_not_doubled_by_a_crash(spark, lake, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "bronze_sales"), LiveSales(lake)
+    inbox.deliver(order("a", day(1), "1"))
+    inbox.deliver(order("a", day(200), "2"))
+    with pytest.raises(StreamingQueryException), failing("period=202501"):
+        job.catch_up(inbox.stream)
+    job.catch_up(inbox.stream)
+    assert values(job.read(), "order_amount") == [2]
+
+
 def test_an_alert_is_withdrawn_when_a_timely_end_arrives_late(spark, lake, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "audit_log"), OverdueRuns(lake, timedelta(days=1))
 

@@ -121,6 +121,13 @@ def test_a_batch_opens_only_the_buckets_of_its_own_keys(lake, rows):
             lake.keyed("gold", "things", SCHEMA, ["id"]).upsert(batch)
 
 
+def test_a_key_in_another_type_finds_its_bucket(lake):
+    table = lake.keyed("gold", "things", {"id": "bigint"}, ["id"])
+    table.upsert(lake.spark.range(40))
+    table.upsert(lake.spark.range(2).selectExpr("int(id) AS id"))
+    assert values(table.read(), "id") == list(range(40))
+
+
 def test_a_named_batch_is_appended_once(lake, rows):
     log = lake.log("silver", "events", SCHEMA)
     log.append(rows(("a", "x", 1)), batch=4)

@@ -32,9 +32,9 @@ def unseen(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFr
     return rows.alias("new").join(stored.alias("old"), alike(columns, "new", "old"), "left_anti")
 
 
-def newer_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """The source rows whose ``by`` exceeds that of every target row with their key."""
-    outdated = _same_key(keys) & (F.col(f"new.`{by}`") <= F.col(f"old.`{by}`"))
+def not_outdated(target: DataFrame, source: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """The source rows whose ``by`` no target row with their key exceeds."""
+    outdated = _same_key(keys) & (F.col(f"new.`{by}`") < F.col(f"old.`{by}`"))
     return source.alias("new").join(target.alias("old"), outdated, "left_anti")
 
 

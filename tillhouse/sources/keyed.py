@@ -68,7 +68,10 @@ class KeyedTable:
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """The rows with the partition that each belongs in."""
-        return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
+        # A hash depends on its input's type, so the table's own types have to be used.
+        typed = {name: F.col(name).cast(self.schema[name]) for name in self.partitioning.inputs}
+        partition = F.expr(self.partitioning.expression)
+        return rows.withColumns(typed).withColumn(self.partitioning.column, partition)
 
     def partitions_of(self, placed: DataFrame) -> list[int]:
         return [row[0] for row in placed.select(self.partitioning.column).distinct().collect()]

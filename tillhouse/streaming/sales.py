@@ -7,7 +7,7 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.entities import SALES, STAMP
 from tillhouse.functions.times import epoch_micros
 from tillhouse.lake import Lake
-from tillhouse.operators.merge import newer_rows, without_keys
+from tillhouse.operators.merge import not_outdated, without_keys
 from tillhouse.operators.ranking import RANK, top
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, judge, rejected
@@ -41,9 +41,12 @@ class _OrderKeeper(StreamJob):
         return _with_micros(bronze)
 
     def news(self, batch: DataFrame, rivals: DataFrame) -> DataFrame:
-        """Each order's greatest valid version in the batch, unless a stored one is as great."""
+        """Each order's greatest valid version in the batch, unless a stored one is greater.
+
+        An equal one is written again, which completes an upsert that was stopped midway.
+        """
         newest = top(accepted(_judged(batch)), 1, F.desc(RAW), per=SALES.keys).drop(RANK)
-        return newer_rows(rivals, newest, SALES.keys, by=RAW).select(*self.orders.schema)
+        return not_outdated(rivals, newest, SALES.keys, by=RAW).select(*self.orders.schema)
 
 
 class LiveSales(_OrderKeeper):
