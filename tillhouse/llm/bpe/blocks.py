@@ -5,6 +5,7 @@ shuffling every word of every text to its encoding and back.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,61 +18,70 @@ from tillhouse.llm.bpe.splitting import character_classes, split_words
 from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.packed import Packed, as_lists, offsets_of, rows_as_lists, text_chunks
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 # Folding copies a word at every merge, so longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 512
 
 _BLOCK = """doc_ids array<bigint>, texts array<array<int>>,
-    words array<array<int>>, done array<boolean>"""
+    words array<array<smallint>>, known_ids array<array<int>>"""
 
 
 def word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per block of whole documents.
 
-    ``words`` holds each distinct word as the ids of its single bytes, and ``texts`` each document
-    as positions in ``words``. Where ``done`` is set, a word's ids are final: it is a token as it
-    stands, or too long to fold.
+    ``words`` holds each distinct word as an array of bytes, and ``texts`` each document as
+    positions in ``words``. A word has ``known_ids`` if it is a token as it stands, or too long to
+    fold.
     """
     classes = character_classes()
 
     def gather(batches):
         chunks = text_chunks(batches)
-        while block := _next_block(chunks, ranks, classes, block_bytes):
-            yield block
+        for first in chunks:
+            yield _block(chain([first], chunks), ranks, classes, block_bytes)
 
     text = F.make_valid_utf8(or_empty("text")).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(gather, _BLOCK)
 
 
-def _next_block(
+def _block(
     chunks: Iterator[pa.RecordBatch], ranks: Ranks, classes: np.ndarray, block_bytes: int
-) -> pa.RecordBatch | None:
-    parts, held = [], 0
-    while held < block_bytes and (chunk := next(chunks, None)):
-        parts.append((pa.concat_arrays([chunk["doc_id"]]), *split_words(chunk["text"], classes)))
-        held += chunk.nbytes
-    if not parts:
-        return None
-    doc_ids, words, counts = zip(*parts)
-    numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+) -> pa.RecordBatch:
+    doc_ids, texts, words = _numbered_words(chunks, classes, block_bytes)
+    packed = Packed(words)
     columns = {
-        "doc_ids": pa.concat_arrays(doc_ids),
-        "texts": as_lists(numbered.indices.to_numpy(), offsets_of(np.concatenate(counts))),
-    } | _initial_ids(numbered.dictionary, ranks)
+        "doc_ids": doc_ids,
+        "texts": texts,
+        "words": as_lists(np.frombuffer(packed.data, np.uint8).astype(np.int16), packed.offsets),
+        "known_ids": _known_ids(words, ranks),
+    }
+    # The executor needs its memory most while this process waits for the block to be folded.
+    pa.default_memory_pool().release_unused()
     return pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
     )
 
 
-def _initial_ids(words: pa.BinaryArray, ranks: Ranks) -> dict[str, pa.Array]:
-    known, packed = ranks.by_token, Packed(words)
-    id_of_byte = np.array([known[bytes([byte])] for byte in range(256)], np.int32)
-    as_bytes = as_lists(id_of_byte[np.frombuffer(packed.data, np.uint8)], packed.offsets)
-
-    whole_tokens = rows_as_lists(np.fromiter(known.values(), np.int32)[:, None])
-    as_token = whole_tokens.take(pc.index_in(words, pa.array(list(known), pa.binary())))
-
-    is_long = np.diff(packed.offsets) > LONGEST_FOLDED_WORD
-    merged = pa.array(map(ranks.merge_long_word, words.filter(is_long).to_pylist()), as_bytes.type)
-    final = pc.coalesce(as_token, merged.take(pa.array(np.cumsum(is_long) - 1, mask=~is_long)))
-    return {"words": pc.coalesce(final, as_bytes), "done": final.is_valid()}
+def _numbered_words(
+    chunks: Iterator[pa.RecordBatch], classes: np.ndarray, block_bytes: int
+) -> tuple[pa.Array, pa.ListArray, pa.BinaryArray]:
+    """Number the words of each chunk, so that its text can go, and then those of all chunks."""
+    doc_ids, counts, numbered, held = [], [], [], 0
+    while held < block_bytes and (chunk := next(chunks, None)):
+        words, n_words = split_words(chunk["text"], classes)
+        doc_ids += chunk["doc_id"].to_pylist()
+        counts.append(n_words)
+        numbered.append(words.dictionary_encode())
+        held += chunk.nbytes
+    together = pa.concat_arrays(numbered)
+    texts = as_lists(together.indices.to_numpy(), offsets_of(np.concatenate(counts)))
+    return pa.array(doc_ids, pa.int64()), texts, together.dictionary
+
+
+def _known_ids(words: pa.BinaryArray, ranks: Ranks) -> pa.ListArray:
+    tokens = pa.array(list(ranks.by_token), pa.binary())
+    as_one_id = rows_as_lists(np.fromiter(ranks.by_token.values(), np.int32)[:, None])
+    is_long = pc.binary_length(words).to_numpy() > LONGEST_FOLDED_WORD
+    merged = pa.array(map(ranks.merge_long_word, words.filter(is_long).to_pylist()), as_one_id.type)
+    place_if_long = pa.array(np.cumsum(is_long) - 1, mask=~is_long)
+    return pc.coalesce(as_one_id.take(pc.index_in(words, tokens)), merged.take(place_if_long))

@@ -25,9 +25,10 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> Dat
     """For every row: ``doc_id`` and the ``ids`` of its text."""
 
     def encoded_words(rank_map: Column) -> Column:
-        return F.zip_with(
-            "words", "done", lambda ids, done: F.when(done, ids).otherwise(_fold(ids, rank_map))
-        )
+        def encoded(word: Column, known_ids: Column) -> Column:
+            return F.coalesce(known_ids, _fold(word, _first_cells(ranks), rank_map))
+
+        return F.zip_with("words", "known_ids", encoded)
 
     def encoded_texts(words: Column) -> Column:
         return F.transform("texts", lambda text: F.flatten(F.transform(text, lambda at: words[at])))
@@ -59,7 +60,7 @@ def spelled(ids: str | Column, pieces: Sequence[bytes | None]) -> Column:
     return F.concat_ws("", picked).cast("binary")
 
 
-def _fold(ids: Column, rank_map: Column) -> Column:
+def _fold(word: Column, first_cells: Column, rank_map: Column) -> Column:
     """Merge a word's best-ranked pair of neighbours, the leftmost of equals, until none is left.
 
     The state has one number per token: at the top the rank of merging it with the next token, and
@@ -91,16 +92,27 @@ def _fold(ids: Column, rank_map: Column) -> Column:
         merged = let(F.array_min(placed), lambda best: merge(cells, best))
         return F.call_function("if", F.array_min(cells) < _NONE << 2 * ID_BITS, merged, cells)
 
-    def first_cell(token: Column, at: Column) -> Column:
-        return cell(token.cast("bigint"), F.coalesce(F.get(ids, at + 1), F.lit(_NONE)))
+    def first_cell(byte: Column, at: Column) -> Column:
+        return first_cells[byte][F.coalesce(F.get(word, at + 1), F.lit(256))]
 
     def tokens(cells: Column) -> Column:
         inner = F.slice(cells, 2, F.size(cells) - 2)
         return F.transform(inner, lambda cell: token_of(cell).cast("int"))
 
     end = F.array(F.lit(_NONE << 2 * ID_BITS | _NONE))
-    unmerged = F.flatten(F.array(end, F.transform(ids, first_cell), end))
-    return F.aggregate(ids, unmerged, step, tokens)
+    unmerged = F.flatten(F.array(end, F.transform(word, first_cell), end))
+    return F.aggregate(word, unmerged, step, tokens)
+
+
+def _first_cells(ranks: Ranks) -> Column:
+    """What the fold starts with for each byte, by the next byte or the word's end."""
+    known, singles = ranks.by_token, [bytes([byte]) for byte in range(256)]
+
+    def cells(byte: bytes) -> list[int]:
+        pair_ranks = [*(known.get(byte + following, _NONE) for following in singles), _NONE]
+        return [rank << 2 * ID_BITS | known[byte] for rank in pair_ranks]
+
+    return _literal(list(map(cells, singles)), "array<array<bigint>>")
 
 
 def _rank_map(ranks: Ranks) -> Column:
