@@ -65,6 +65,12 @@ def test_an_id_without_a_token_is_an_error(spark):
         spark.range(1).select(decode(F.lit([65, 256]), ranks)).collect()
 
 
+def test_a_token_that_no_merges_lead_to_is_used_for_whole_words_only(spark):
+    ranks = Ranks({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
+    encoded = encode(documents(spark, [(1, "abc"), (2, "abcx")]), ranks)
+    assert values(encoded) == [(1, [256]), (2, list(b"abcx"))]
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         Ranks({b"a": 0})

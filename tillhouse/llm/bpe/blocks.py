@@ -4,7 +4,8 @@ Words are distinct within a block and not across the corpus. That repeats some m
 shuffling every word of every text to its encoding and back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe.ranks import Ranks
-from tillhouse.llm.bpe.splitting import character_classes, split_words
+from tillhouse.llm.bpe.splitting import Seams, character_classes, split_words
 from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.packed import Packed, as_lists, offsets_of, rows_as_lists, text_chunks
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 # Folding copies a word at every merge, so longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 512
 
@@ -34,20 +35,23 @@ def word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -
     fold.
     """
     classes = character_classes()
+    # A part of a word may stand for a token only if merging would have made that token too.
+    may_cut = all(ranks.merge_long_word(token) == [rank] for token, rank in ranks.by_token.items())
 
     def gather(batches):
-        chunks = text_chunks(batches)
+        seams = Seams(ranks.by_token) if may_cut else None
+        chunks, split = text_chunks(batches), partial(split_words, classes=classes, seams=seams)
         for first in chunks:
-            yield _block(chain([first], chunks), ranks, classes, block_bytes)
+            yield _block(chain([first], chunks), ranks, split, block_bytes)
 
     text = F.make_valid_utf8(or_empty("text")).alias("text")
     return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(gather, _BLOCK)
 
 
 def _block(
-    chunks: Iterator[pa.RecordBatch], ranks: Ranks, classes: np.ndarray, block_bytes: int
+    chunks: Iterator[pa.RecordBatch], ranks: Ranks, split: Callable, block_bytes: int
 ) -> pa.RecordBatch:
-    doc_ids, texts, words = _numbered_words(chunks, classes, block_bytes)
+    doc_ids, texts, words = _numbered_words(chunks, split, block_bytes)
     packed = Packed(words)
     columns = {
         "doc_ids": doc_ids,
@@ -63,12 +67,12 @@ def _block(
 
 
 def _numbered_words(
-    chunks: Iterator[pa.RecordBatch], classes: np.ndarray, block_bytes: int
+    chunks: Iterator[pa.RecordBatch], split: Callable, block_bytes: int
 ) -> tuple[pa.Array, pa.ListArray, pa.BinaryArray]:
     """Number the words of each chunk, so that its text can go, and then those of all chunks."""
     doc_ids, counts, numbered, held = [], [], [], 0
     while held < block_bytes and (chunk := next(chunks, None)):
-        words, n_words = split_words(chunk["text"], classes)
+        words, n_words = split(chunk["text"])
         doc_ids += chunk["doc_id"].to_pylist()
         counts.append(n_words)
         numbered.append(words.dictionary_encode())

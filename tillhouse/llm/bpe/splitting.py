@@ -2,9 +2,13 @@
 
 It gives the matches of ``SPLIT_PATTERN`` from comparisons of character classes, many times faster
 than a pattern engine that makes a Python string of every match.
+
+Words are then cut further wherever no token could lie across two bytes. That changes no id, and
+the shorter words repeat more often, so fewer of them have to be merged.
 """
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,29 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def split_words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
+class Seams:
+    """Finds the places that no token spans: as two bytes, or with a third on either side."""
+
+    def __init__(self, tokens: Iterable[bytes]):
+        self._pairs, self._triples = np.zeros(1 << 16, bool), np.zeros(1 << 24, bool)
+        for token in tokens:
+            if len(token) == 2:
+                self._pairs[int.from_bytes(token)] = True
+            for start in range(len(token) - 2):
+                self._triples[int.from_bytes(token[start : start + 3])] = True
+
+    def between(self, data: np.ndarray) -> np.ndarray:
+        pairs = data[:-1].astype(np.intp) << 8 | data[1:]
+        in_triple = self._triples.take(pairs[:-1] << 8 | data[2:])
+        spanned = self._pairs.take(pairs)
+        spanned[:-1] |= in_triple
+        spanned[1:] |= in_triple
+        return ~spanned
+
+
+def split_words(
+    texts: pa.Array, classes: np.ndarray, seams: Seams | None = None
+) -> tuple[pa.BinaryArray, np.ndarray]:
     """The words of all texts in order, and how many each text has."""
     packed = Packed(texts)
     data = np.frombuffer(packed.data + b"\0", np.uint8)
@@ -39,7 +65,11 @@ def split_words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.BinaryArray, n
     opens_text = np.zeros(len(first_bytes), bool)
     opens_text[np.searchsorted(first_bytes, packed.offsets)] = True
 
-    edges = first_bytes[np.flatnonzero(_opens_word(points, classes.take(points), opens_text))]
+    is_edge = np.zeros(len(data), bool)
+    is_edge[first_bytes] = _opens_word(points, classes.take(points), opens_text)
+    if seams:
+        is_edge[1:] |= seams.between(data)
+    edges = np.flatnonzero(is_edge)
     buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(packed.data)]
     words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
     return words, np.diff(np.searchsorted(edges, packed.offsets))

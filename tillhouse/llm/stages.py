@@ -24,6 +24,8 @@ from tillhouse.llm.workspace import retained, workspace
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Executors that have run the earlier stages have less memory to spare than fresh ones.
+ENCODING_BLOCK_BYTES = 8 << 20
 
 
 def cycling_weights(sources: Sequence[str | None]) -> Weights:
@@ -69,7 +71,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """For every row, repeated ones too: ``doc_id``, ``ids`` and ``n_tokens``."""
-    return encode(docs, load_ranks()).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    encoded = encode(docs, load_ranks(), ENCODING_BLOCK_BYTES)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[Stage]) -> DataFrame:
