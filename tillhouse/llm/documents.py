@@ -7,8 +7,9 @@ from tillhouse.llm.expressions import or_empty
 
 DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
 
-# The sieve has at most this many rows of two numbers, whatever the size of the corpus.
-_SIEVE_WORDS = 1 << 20
+# The sieve is so many of Spark's bitmaps at most: 8 MB, whatever the size of the corpus.
+_SIEVE_BITMAPS = 2048
+_BITMAP_BITS = 32768
 
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -41,15 +42,16 @@ def row_order() -> Column:
 def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """Part rows, without a shuffle, into those whose key may be wanted and those whose is not.
 
-    This is a Bloom filter of 64 million bits. The fuller it is, the more unwanted rows come out
+    This is a Bloom filter of 67 million bits. The fuller it is, the more unwanted rows come out
     in the first part, which costs work but never changes a result.
     """
     code = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(code, 6), F.lit(_SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
-    maybe = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    page = F.pmod(F.shiftright(code, 32), F.lit(_SIEVE_BITMAPS))
+    bit = F.pmod(code, F.lit(_BITMAP_BITS))
+    sieve = wanted.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bitmap"))
+    marked = rows.withColumn("_page", page).join(F.broadcast(sieve), "_page", "left")
+    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10)
+    maybe = F.getbit(byte.cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
     return marked.where(maybe).select(*rows.columns), marked.where(~maybe).select(*rows.columns)
 
 
