@@ -33,12 +33,15 @@ def remove_repeated_strings(
         raise ValueError("the corpus needs at least one batch")
     spark = docs.sparkSession
     batch_of_document = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    shards = settings.shuffle_partitions(spark)
     with workspace(spark) as work:
-        shards = settings.shuffle_partitions(spark)
-        index = SuffixIndex(spark, work.new_folder().path, shards, min_bytes)
-        for batch in range(batches):
-            index.add(docs.where(batch_of_document == batch))
-        return remove_indexed_repeats(docs, index)
+        # The levels make room before any text is shuffled.
+        with workspace(spark) as levels:
+            index = SuffixIndex(spark, levels.new_folder().path, shards, min_bytes)
+            for batch in range(batches):
+                index.add(docs.where(batch_of_document == batch))
+            matches = work.store(index.matches())
+        return _without_repeats(docs, repeated_stretches(matches, docs, min_bytes, work))
 
 
 def remove_indexed_repeats(
@@ -52,8 +55,11 @@ def remove_indexed_repeats(
     with workspace(docs.sparkSession) as work:
         matches = work.store(index.matches())
         stretches = repeated_stretches(matches, docs, index.min_bytes, work, piece_contexts)
-        removed = retained(merged_spans(stretches))
+        return _without_repeats(docs, stretches)
 
+
+def _without_repeats(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    removed = retained(merged_spans(stretches))
     spans, n_bytes = or_no_spans("spans"), F.octet_length("text")
     kept = let(F.col("text").cast("binary"), lambda data: gaps(spans, n_bytes, data.substr))
     return with_notes(keyed_texts(docs), removed).select(

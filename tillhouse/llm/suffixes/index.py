@@ -144,10 +144,8 @@ def _matches(
     suffixes: DataFrame, array: DataFrame, levels: list[DataFrame], work: Workspace
 ) -> DataFrame:
     """The batch's suffixes that begin like any other, and the older suffixes that they meet."""
-    within_batch = array.where("context IS NULL")
-    met = work.store(reduce(DataFrame.union, [merge_scan(a, array) for a in levels], within_batch))
-    older = met.where("context IS NOT NULL").select("head", "context.*")
-    hashed = {"head": F.xxhash64("head")}
-    heads = met.select("head").withColumns(hashed)
-    newer = lookup(suffixes.withColumns(hashed), heads, "head", how="left_semi")
-    return newer.unionByName(older.withColumns(hashed))
+    hashed, within_batch = {"head": F.xxhash64("head")}, array.where("context IS NULL")
+    scans = [merge_scan(level, array) for level in levels]
+    met = work.store(reduce(DataFrame.union, scans, within_batch).withColumns(hashed))
+    newer = lookup(suffixes.withColumns(hashed), met, "head", how="left_semi")
+    return newer.unionByName(met.where("context IS NOT NULL").select("head", "context.*"))

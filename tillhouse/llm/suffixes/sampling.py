@@ -3,7 +3,7 @@
 A window is a string of the least length that counts as a repeat. Each window picks one of its own
 positions, its minimizer, by its content alone. Equal windows therefore pick suffixes that begin
 alike, and it is enough to index those (Grabowski and Raniszewski, "Sampled suffix array with
-minimizers", 2017). Neighbouring windows mostly pick the same one: about 1 suffix in 80 is chosen
+minimizers", 2017). Neighbouring windows mostly pick the same one: about 1 suffix in 70 is chosen
 for windows of 200 bytes.
 """
 
