@@ -5,7 +5,7 @@ levels. Levels of equally many batches then merge, like the carries of a binary
 batches there are at most log2(n) + 1 levels, and no suffix has been rewritten more often.
 
 A level is a bucketed Parquet table, each bucket sorted by suffix. So scans are sort-merge joins
-that neither shuffle nor sort, and merges do not shuffle. Spark knows of buckets only through its
+that neither shuffle nor sort, while a merge shuffles once. Spark knows of buckets only through its
 catalog, in which the levels are external tables while a batch is being added.
 """
 
@@ -89,7 +89,7 @@ class SuffixIndex:
             matches = _matches(suffixes, array, list(levels.values()), work)
             matches.write.parquet((files / "matches").path, compression="zstd")
             if carried:
-                self._write_level(_bucket_by_bucket(array, *carried), files / "level", tables)
+                self._write_level(_all_entries(array, *carried), files / "level", tables)
             files.rename_to(self._batch(batch))
 
     def matches(self) -> DataFrame:
@@ -126,8 +126,8 @@ def merge_scan(level: DataFrame, array: DataFrame) -> DataFrame:
     return level.join(array.hint("merge"), "head", "left_semi")
 
 
-def _bucket_by_bucket(*levels: DataFrame) -> DataFrame:
-    # A union pairs up equal buckets only if it reads rows, not column batches; a filter sees to it.
+def _all_entries(*levels: DataFrame) -> DataFrame:
+    # Over bare scans Spark would skip the shuffle, and write a file per bucket and input level.
     return reduce(DataFrame.union, [level.where("head IS NOT NULL") for level in levels])
 
 
