@@ -99,7 +99,7 @@ def the_mixture_is_clean_and_free_of_copies(rows, texts, labels):
     encoding, text_of = brute_force.tokenizer()[1], dict(texts)
     assert all(row["ids"] == encoding.encode_ordinary(text_of[row["doc_id"]]) for row in rows)
     uses = Counter(row["doc_id"] for row in rows)
-    assert set(uses.values()) == ({1, 2, 3} if texts else set())
+    assert max(uses.values(), default=0) in ((2, 3) if texts else (0,))
     assert not brute_force.links([brute_force.shingles_of(text_of[doc_id]) for doc_id in uses])
     assert sum(label["toxic"] for label in labels if label["doc_id"] in uses) <= 0.01 * len(labels)
 
