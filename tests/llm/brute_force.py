@@ -123,7 +123,7 @@ def quality_signals(text: str | None) -> tuple:
 
 def base_secrets(text: str | None) -> list[tuple[int, int, str]]:
     found = [
-        (*match.span(group), kind)
+        (*match.span(), kind)
         for kind, pattern, group, least in _BASE_SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
