@@ -7,9 +7,20 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparing import plan_of, values
-from tests.sample_data import bronze, customer, day, frame
+from tests.sample_data import bronze, customer, day, frame, order
+from tillhouse import settings
 from tillhouse.entities import CUSTOMERS, SALES
 from tillhouse.models.matching import probable_duplicates
+from tillhouse.operators.versions import counted_latest_versions, latest_versions
+from tillhouse.sources.scratch import materialize
+
+
+@pytest.fixture(scope="module")
+def large(spark):
+    session = spark.newSession()
+    session.conf.set(settings.TASK_BYTES, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture
@@ -25,9 +36,27 @@ def written():
         yield plans
 
 
+def versions(session):
+    keys = [None, " 7", "7 ", *["hot"] * 9, *map(str, range(25))]
+    rows = [order(key, day(n % 4), str(n % 5)) for n, key in enumerate(keys * 5)]
+    return materialize(bronze(session, SALES, *rows, order("3", None)).coalesce(2))
+
+
 def test_the_spellings_of_names_are_not_broadcast(spark, written):
     people = [customer(n, day(1), f"Anna Mart{v}n", f"{n}@example.com") for n, v in enumerate("iy")]
     pairs = probable_duplicates(bronze(spark, CUSTOMERS, *people), frame(spark, SALES.schema, []))
     assert values(pairs, "customer_id", "matched_id") == [(1, 0)]
     joins = re.findall(r"(\w+Join) \[spelling", "".join(plan for _, plan in written))
     assert joins == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize("choose", [latest_versions, counted_latest_versions])
+def test_reading_tasks_sort_the_versions_of_hot_keys_only(spark, large, choose):
+    rows, expected = versions(large), values(choose(versions(spark), SALES))
+    _, before_shuffle = plan_of(choose(rows, SALES)).split("Exchange")
+    assert "Sort" not in before_shuffle
+    assert values(choose(rows, SALES)) == expected
+    with settings.overridden(large, {settings.HOT_KEY_ROWS: "20"}):
+        latest = choose(rows, SALES)
+    assert re.search(r"Partial|partial_max", plan_of(latest).split("Exchange hash")[-1])
+    assert values(latest) == expected
