@@ -11,7 +11,9 @@ from tests.sample_data import bronze, customer, day, frame, order
 from tillhouse import settings
 from tillhouse.entities import CUSTOMERS, SALES
 from tillhouse.models.matching import probable_duplicates
+from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
+from tillhouse.reports.sales import cube
 from tillhouse.sources.scratch import materialize
 
 
@@ -60,3 +62,16 @@ def test_reading_tasks_sort_the_versions_of_hot_keys_only(spark, large, choose):
         latest = choose(rows, SALES)
     assert re.search(r"Partial|partial_max", plan_of(latest).split("Exchange hash")[-1])
     assert values(latest) == expected
+
+
+def test_the_cube_takes_more_tasks_for_more_orders(large):
+    stores = frame(large, {"store_id": "string", "province": "string"}, [])
+    products = frame(large, {"product_id": "string", "product_category": "string"}, [])
+
+    def tasks(orders):
+        plan = plan_of(cube(orders, stores, products))
+        return int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan)[1])
+
+    orders = materialize(curate(versions(large), SALES))
+    with settings.overridden(large, {settings.TASK_BYTES: "100"}):
+        assert tasks(orders.union(orders)) > tasks(orders)

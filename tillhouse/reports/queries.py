@@ -11,6 +11,7 @@ from tillhouse.operators.skew import stored_for_lookups
 from tillhouse.operators.validation import valid_versions
 from tillhouse.reports import customers, estimates, sales, stock
 from tillhouse.reports.measures import Period, priced
+from tillhouse.sources.scratch import materialize_all
 
 AS_OF = date(2026, 1, 1)
 REPORTING_PERIOD = Period(date(2022, 1, 1), AS_OF)
@@ -61,7 +62,10 @@ def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of year, store province, category and channel."""
     data = Dataset(spark, data_dir)
-    stores, products = data.silver(STORES), data.silver(PRODUCTS)
+    stores, products = materialize_all(
+        data.silver(STORES).select("store_id", "province"),
+        data.silver(PRODUCTS).select("product_id", "product_category"),
+    )
     orders = priced(data.silver(SALES)).drop("order_id", STAMP)
     return sales.cube(stored_for_lookups(orders, stores, products), stores, products)
 

@@ -16,9 +16,12 @@ from tillhouse.reports.measures import (
     summed_totals,
     totals_by,
 )
+from tillhouse.sources.frames import tasks_for
 from tillhouse.sources.scratch import materialize
 
 CUBE_ATTRIBUTES = ("order_year", "store_province", "product_category", "sales_channel")
+# A narrow cell in each of the sixteen subsets takes about the room of this many whole orders.
+_CUBE_GROWTH = 6
 
 
 def by_province(sales: DataFrame, places: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -117,7 +120,8 @@ def cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
 
     ``DataFrame.cube`` with a distinct count would shuffle sixteen copies of each buyer's rows.
     Here a buyer's finest cells meet in one task, and are widened and made distinct there; only
-    the totals are shuffled on. No buyer has more cells than the cube itself.
+    the totals are shuffled on. No buyer has more cells than the cube itself, and the tasks grow
+    in number with the orders, so that the widened cells need not spill.
     """
     orders = priced(sales)
     provinces = stores.select("store_id", F.col("province").alias("store_province"))
@@ -131,7 +135,7 @@ def cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
         for bit, name in enumerate(reversed(CUBE_ATTRIBUTES))
     }
     return (
-        cells.repartition("customer_id")
+        cells.repartition(tasks_for(orders, growth=_CUBE_GROWTH), "customer_id")
         .withColumn("rolled_up", subsets)
         .withColumns(blanked)
         .groupBy("rolled_up", *CUBE_ATTRIBUTES, "customer_id")
