@@ -1,7 +1,7 @@
 """The sieve that keeps unconcerned texts out of shuffles."""
 
 from tests.comparing import plan_of
-from tillhouse.llm.documents import sift
+from tillhouse.operators.sieve import sift
 
 
 def test_the_sieve_lets_all_wanted_rows_through_and_few_others(strained):

@@ -5,14 +5,17 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, values
 from tests.sample_data import bronze, customer, day, frame, order
 from tillhouse import settings
 from tillhouse.entities import CUSTOMERS, SALES
+from tillhouse.lake import Lake
 from tillhouse.models.matching import probable_duplicates
 from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
+from tillhouse.plans.gold.fact import build_fact, fact_table
 from tillhouse.reports.sales import cube
 from tillhouse.sources.scratch import materialize
 
@@ -75,3 +78,26 @@ def test_the_cube_takes_more_tasks_for_more_orders(large):
     orders = materialize(curate(versions(large), SALES))
     with settings.overridden(large, {settings.TASK_BYTES: "100"}):
         assert tasks(orders.union(orders)) > tasks(orders)
+
+
+def test_an_upsert_shuffles_only_rows_that_may_be_replaced(large, tmp_path, written):
+    table = Lake(large, str(tmp_path)).keyed("silver", "kept", {"id": "bigint", "n": "int"}, ["id"])
+    table.replace(materialize(large.range(500).selectExpr("nullif(id, 0) AS id", "1 AS n")))
+    table.upsert(large.range(490, 600).selectExpr("int(id) AS id", "2 AS n"), "id = 495")
+    expected = [(n, 1 + (n >= 490)) for n in range(1, 600) if n != 495]
+    assert values(table.read()) == [*expected, (None, 1)]
+    first, second = [plan for path, plan in written if path == table.folder.path]
+    assert "Exchange" not in first and "REBALANCE" not in second and "_bitmap" in second
+    assert large.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_fact_is_not_shuffled_for_ids_that_small_dimensions_lack(spark, tmp_path, written):
+    lake = Lake(spark, str(tmp_path))
+    orders = curate(bronze(spark, SALES, order("a", day(1))), SALES).crossJoin(spark.range(5000))
+    ids = dict.fromkeys(["order_id", "customer_id"], F.md5(F.col("id").cast("string")))
+    lake.silver(SALES).replace(orders.withColumns(ids))
+    with settings.overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        build_fact(lake)
+    (plan,) = [plan for path, plan in written if path == fact_table(lake).standby.path]
+    assert "SortMergeJoin" not in plan
+    assert values(fact_table(lake).read(), "has_customer") == [False] * 5000

@@ -4,13 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import or_empty
+from tillhouse.operators.sieve import sift
 
 DOCUMENT = "document struct<doc_id: bigint, text_hash: bigint>"
 
-# The sieve is so many of Spark's bitmaps at most: 8 MB, whatever the size of the corpus.
-_SIEVE_BITMAPS = 2048
-_BITMAP_BITS = 32768
-
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """What identifies a document. It is never null, so it joins even where the id is."""
@@ -39,22 +36,6 @@ def row_order() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
-def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """Part rows, without a shuffle, into those whose key may be wanted and those whose is not.
-
-    This is a Bloom filter of 67 million bits. The fuller it is, the more unwanted rows come out
-    in the first part, which costs work but never changes a result.
-    """
-    code = F.xxhash64(*keys)
-    page = F.pmod(F.shiftright(code, 32), F.lit(_SIEVE_BITMAPS))
-    bit = F.pmod(code, F.lit(_BITMAP_BITS))
-    sieve = wanted.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bitmap"))
-    marked = rows.withColumn("_page", page).join(F.broadcast(sieve), "_page", "left")
-    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10)
-    maybe = F.getbit(byte.cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
-    return marked.where(maybe).select(*rows.columns), marked.where(~maybe).select(*rows.columns)
-
-
 def only_noted(rows: DataFrame, notes: DataFrame) -> DataFrame:
     """An inner join on ``document`` with stored notes on some of the documents."""
     maybe, _ = sift(rows, notes, "document")

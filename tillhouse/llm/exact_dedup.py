@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import first_per, row_order, sift
+from tillhouse.llm.documents import first_per, row_order
 from tillhouse.llm.expressions import ascii_lower, or_empty
 from tillhouse.llm.workspace import retained, workspace
+from tillhouse.operators.sieve import sift
 from tillhouse.operators.skew import lookup
 
 # Long enough to reach past the header lines that unrelated documents share.

@@ -12,12 +12,13 @@ linking, so they may repeat or be null; a null id names a group only if the grou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import first_per, keyed_rows, keyed_texts, only_noted, row_order, sift
+from tillhouse.llm.documents import first_per, keyed_rows, keyed_texts, only_noted, row_order
 from tillhouse.llm.minhash.banding import Banding, bucket_members, pivot_pairs, sketches
 from tillhouse.llm.minhash.remainder import remaining_pairs, unsettled_nodes
 from tillhouse.llm.minhash.shingles import Similarity, verified
 from tillhouse.llm.workspace import Workspace, retained, workspace
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.sieve import sift
 from tillhouse.operators.skew import lookup
 
 

@@ -1,6 +1,6 @@
 """The sales fact, and the check that its keys lead somewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.entities import SALES
 from tillhouse.functions.numbers import finite_sum
 from tillhouse.lake import Lake
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fits_broadcast, lookup
 from tillhouse.operators.validation import REASON, judge_latest
 from tillhouse.operators.watermarks import stamped
 from tillhouse.plans.gold.dimensions import DIMENSIONS, Dimension
+from tillhouse.sources.frames import no_rows
 from tillhouse.sources.scratch import spooled
 from tillhouse.sources.tables import Snapshot
 
@@ -41,30 +42,50 @@ def build_fact(lake: Lake) -> DataFrame:
     orders = lake.silver(SALES).as_stored().read()
     columns = [*FACT_COLUMNS, *(name for name in OPTIONAL_COLUMNS if name in orders.columns)]
     orders = orders.select(*columns)
-    with spooled(unknown_ids(lake, orders)) as unknown:
-        stored = fact_table(lake).overwrite(with_flags(orders, unknown))
+    tables = {dimension: _members(lake, dimension) for dimension in DIMENSIONS}
+    small = {dimension: rows for dimension, rows in tables.items() if fits_broadcast(rows)}
+    large = [dimension for dimension in DIMENSIONS if dimension not in small]
+    with spooled(unknown_ids(lake, orders, large)) as unknown:
+        stored = fact_table(lake).overwrite(with_flags(orders, unknown, small))
     return lake.snapshot("reporting", "fact_sales").overwrite(stored.select(*columns))
 
 
-def unknown_ids(lake: Lake, orders: DataFrame) -> DataFrame:
+def _members(lake: Lake, dimension: Dimension) -> DataFrame:
+    table = dimension.table(lake)
+    table.create_if_missing()
+    return table.read()
+
+
+def unknown_ids(
+    lake: Lake, orders: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
     """Each ``id`` that orders use and its ``dimension`` lacks. Only distinct ids are shuffled."""
-    known = []
-    for dimension in DIMENSIONS:
-        table = dimension.table(lake)
-        table.create_if_missing()
-        known.append(table.read().select(F.lit(dimension.name), dimension.key))
-    keys = [F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS]
+    if not dimensions:
+        return no_rows(lake.spark, {"dimension": "string", "id": "string"})
+    known = [_members(lake, d).select(F.lit(d.name), d.key) for d in dimensions]
+    keys = [F.col(dimension.key).alias(dimension.name) for dimension in dimensions]
     used = orders.unpivot([], keys, "dimension", "id").distinct()
     return used.join(reduce(DataFrame.union, known).toDF(*used.columns), used.columns, "left_anti")
 
 
-def with_flags(orders: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Flag orders by the unknown ids, which unlike the dimensions mostly fit a broadcast."""
+def with_flags(
+    orders: DataFrame, unknown: DataFrame, small: Mapping[Dimension, DataFrame] | None = None
+) -> DataFrame:
+    """Flag orders by the unknown ids, which unlike large dimensions mostly fit a broadcast.
+
+    A ``small`` dimension is asked itself, since it may lack any number of ids.
+    """
     fact = orders
     for dimension in DIMENSIONS:
-        own = unknown.where(F.col("dimension") == dimension.name).toDF("missed", dimension.key)
-        matched = lookup(fact, own, dimension.key, keys_from=orders)
-        fact = matched.select(*fact.columns, F.isnull("missed").alias(f"has_{dimension.name}"))
+        key = dimension.key
+        if small and dimension in small:
+            ids = small[dimension].select(key, F.lit(True).alias("found")).distinct()
+            matched = fact.join(F.broadcast(ids), key, "left")
+            flag = F.isnotnull("found") | F.isnull(key)
+        else:
+            ids = unknown.where(F.col("dimension") == dimension.name).toDF("missed", key)
+            matched, flag = lookup(fact, ids, key, keys_from=orders), F.isnull("missed")
+        fact = matched.select(*fact.columns, flag.alias(f"has_{dimension.name}"))
     return fact
 
 
