@@ -18,6 +18,7 @@ from tillhouse.operators.versions import counted_latest_versions, latest_version
 from tillhouse.plans.gold.fact import build_fact, fact_table
 from tillhouse.reports.sales import cube
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.sales import LiveRevenue
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +102,11 @@ def test_the_fact_is_not_shuffled_for_ids_that_small_dimensions_lack(spark, tmp_
     (plan,) = [plan for path, plan in written if path == fact_table(lake).standby.path]
     assert "SortMergeJoin" not in plan
     assert values(fact_table(lake).read(), "has_customer") == [False] * 5000
+
+
+def test_a_stream_shuffles_orders_in_their_raw_form_only(large, tmp_path):
+    job = LiveRevenue(Lake(large, str(tmp_path)))
+    news = job.news(job.prepare(versions(large)), job.orders.read_or_empty())
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(news, "formatted"))
+    assert re.findall(r"(\w+)#", shuffled) == ["order_id", "raw_version"]
+    assert values(news.where("order_id = 'hot'"), "order_amount") == [4]

@@ -8,7 +8,7 @@ from tillhouse.entities import SALES, STAMP
 from tillhouse.functions.times import epoch_micros
 from tillhouse.lake import Lake
 from tillhouse.operators.merge import not_outdated, without_keys
-from tillhouse.operators.ranking import RANK, top
+from tillhouse.operators.ranking import top
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, judge, rejected
 from tillhouse.operators.versions import RAW, cleaned_key, raw_version, raw_version_type
@@ -45,8 +45,11 @@ class _OrderKeeper(StreamJob):
 
         An equal one is written again, which completes an upsert that was stopped midway.
         """
-        newest = top(accepted(_judged(batch)), 1, F.desc(RAW), per=SALES.keys).drop(RANK)
-        return not_outdated(rivals, newest, SALES.keys, by=RAW).select(*self.orders.schema)
+        # Cleaning the winners again saves shuffling every row in both its forms.
+        valid = accepted(_judged(batch)).select(*SALES.keys, RAW)
+        newest = top(valid, 1, F.desc(RAW), per=SALES.keys)
+        winners = not_outdated(rivals, newest, SALES.keys, by=RAW).select(f"{RAW}.*")
+        return _judged(_with_micros(winners)).select(*self.orders.schema)
 
 
 class LiveSales(_OrderKeeper):
@@ -84,8 +87,8 @@ class LiveRevenue(_OrderKeeper):
         self._summary = DailySummary(lake, self.name, self.orders, by="sales_channel")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rivals = self.orders.replaced_by(batch.select(*cleaned_key(SALES)).distinct())
-        with spooled(self.news(batch, rivals)) as news:
+        stored = self.orders.replaced_by(batch.select(*cleaned_key(SALES)).distinct())
+        with spooled(self.news(batch, _not_older(stored, batch))) as news:
             self._summary.note(news)
             self.orders.upsert_stored(news)
         self._summary.refresh()
