@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import plan_of, values
 from tests.sample_data import bronze, customer, day, frame, order
 from tillhouse import settings
+from tillhouse.datasets import Dataset
 from tillhouse.entities import CUSTOMERS, SALES
 from tillhouse.lake import Lake
 from tillhouse.models.matching import probable_duplicates
@@ -18,6 +19,7 @@ from tillhouse.operators.versions import counted_latest_versions, latest_version
 from tillhouse.plans.gold.fact import build_fact, fact_table
 from tillhouse.reports.sales import cube
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.replay import Deliveries
 from tillhouse.streaming.sales import LiveRevenue
 
 
@@ -110,3 +112,10 @@ def test_a_stream_shuffles_orders_in_their_raw_form_only(large, tmp_path):
     (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(news, "formatted"))
     assert re.findall(r"(\w+)#", shuffled) == ["order_id", "raw_version"]
     assert values(news.where("order_id = 'hot'"), "order_amount") == [4]
+
+
+def test_deliveries_are_stored_compactly(spark, tmp_path, written):
+    versions(spark).write.parquet(str(tmp_path / "bronze_sales.parquet"))
+    Deliveries(Dataset(spark, str(tmp_path)), "bronze_sales", "ingestion_time", 3)
+    parts = spark.read.parquet(written[-1][0])
+    assert parts.count() == 186 and all(".zstd." in file for file in parts.inputFiles())

@@ -13,7 +13,8 @@ from tillhouse.entities import STAMP
 from tillhouse.functions.times import epoch_micros
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import Location
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.partitions import keeping_files_open
+from tillhouse.sources.scratch import COMPRESSION, scratch_folder
 from tillhouse.streaming.job import StreamJob, read_stream
 
 _LEAST_ROWS_PER_FILE = 20_000
@@ -59,4 +60,6 @@ def _write_parts(rows: DataFrame, time: str, count: int, folder: Folder) -> None
     part = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
     file_rows = math.ceil(total / count / settings.shuffle_partitions(rows.sparkSession))
     writer = rows.withColumn("part", part).write.partitionBy("part")
-    writer.option("maxRecordsPerFile", max(file_rows, _LEAST_ROWS_PER_FILE)).parquet(folder.path)
+    writer.option("maxRecordsPerFile", max(file_rows, _LEAST_ROWS_PER_FILE))
+    with keeping_files_open(rows.sparkSession):
+        writer.parquet(folder.path, compression=COMPRESSION)
