@@ -119,3 +119,10 @@ def test_deliveries_are_stored_compactly(spark, tmp_path, written):
     Deliveries(Dataset(spark, str(tmp_path)), "bronze_sales", "ingestion_time", 3)
     parts = spark.read.parquet(written[-1][0])
     assert parts.count() == 186 and all(".zstd." in file for file in parts.inputFiles())
+
+
+def test_a_large_append_is_parted_without_a_shuffle(large, tmp_path, written):
+    log = Lake(large, str(tmp_path)).log("bronze", "parted", {"id": "bigint", "n": "int"}, "n")
+    log.append(materialize(large.range(500).selectExpr("id", "id % 40 AS n")))
+    assert "Exchange" not in written[-1][1]
+    assert values(log.read(), "id", "n") == [(n, n % 40) for n in range(500)]
