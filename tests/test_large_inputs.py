@@ -14,6 +14,7 @@ from tillhouse.datasets import Dataset
 from tillhouse.entities import CUSTOMERS, SALES
 from tillhouse.lake import Lake
 from tillhouse.models.matching import probable_duplicates
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
 from tillhouse.plans.gold.fact import build_fact, fact_table
@@ -126,3 +127,11 @@ def test_a_large_append_is_parted_without_a_shuffle(large, tmp_path, written):
     log.append(materialize(large.range(500).selectExpr("id", "id % 40 AS n")))
     assert "Exchange" not in written[-1][1]
     assert values(log.read(), "id", "n") == [(n, n % 40) for n in range(500)]
+
+
+def test_suggestions_fetch_pages_of_a_list_and_not_single_places(large, tmp_path, written):
+    bought = [("all", n) for n in range(150)] + [("most", n) for n in range(147)]
+    rows = [("1", buyer, str(n), "1", 1.0, "store", day(1), day(1)) for buyer, n in bought]
+    best = recommend(Lake(large, str(tmp_path)), frame(large, SALES.schema, rows), day(9).date())
+    assert values(best, "customer_id", "product_id") == [("most", str(n)) for n in range(147, 150)]
+    assert not any(re.search(r"Join \[.*place#", plan) for _, plan in written)

@@ -12,15 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import settings
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.times import instant
 from tillhouse.lake import Lake
 from tillhouse.models.storage import Stored
-from tillhouse.operators.merge import without_keys
 from tillhouse.operators.ordered import sum_before, with_running
 from tillhouse.operators.ranking import RANK, top
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, per_key
 from tillhouse.sources.scratch import materialize, materialize_all
 
 PURCHASE = ["customer_id", "product_id"]
@@ -30,7 +28,9 @@ PRIOR_MEMBERS = 20
 
 # The list that all customers share. No taste has this label, because ids are trimmed.
 _EVERYONE = " "
-_PLACES_PER_ROW = 10_000
+_PLACES_PER_ROW = 64
+# About so many listed products and purchases meet for each stored purchase.
+_LISTING_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -85,26 +85,43 @@ def _candidates(history: DataFrame, n: int, passes: int) -> DataFrame:
     lists, sizes = materialize_all(
         _ranked_lists(history, products, members), members.groupBy("taste").count()
     )
-    # A catch-all account needs very many places, so they are dealt out in blocks.
-    depth, first = F.col("bought") + n, F.col("first_place")
-    block_starts = F.sequence(F.lit(0), depth - 1, F.lit(_PLACES_PER_ROW))
-    block = F.sequence(first, F.least(first + _PLACES_PER_ROW, depth) - 1)
-    places = (
-        lookup(members, sizes, "taste")
-        .withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
-        .withColumn("first_place", F.explode(block_starts))
-        .repartition(settings.shuffle_partitions(history.sparkSession), "customer_id", first)
-        .withColumn("place", F.explode(block))
+    listed = _listed(lookup(members, sizes, "taste"), lists, n).select(
+        *PURCHASE, "support", "count", (F.col("taste") == _EVERYONE).alias("overall")
     )
-    listed = lookup(places, lists, "taste", "place", how="inner")
-    return (
-        without_keys(listed, history, PURCHASE)
-        .groupBy(*PURCHASE)
-        .agg(
+    owned = history.select(*PURCHASE, F.lit(True).alias("owned"))
+
+    def unbought(rows: DataFrame) -> DataFrame:
+        rated = rows.groupBy(*PURCHASE).agg(
             F.max(F.col("support") / (F.col("count") + PRIOR_MEMBERS)).alias("score"),
-            F.max(F.when(F.col("taste") == _EVERYONE, F.col("support"))).alias("popularity"),
+            F.max(F.when(F.col("overall"), F.col("support"))).alias("popularity"),
+            F.max("owned").alias("owned"),
         )
+        return rated.where(F.isnull("owned")).drop("owned")
+
+    # With a customer's candidates side by side, picking the best later shuffles no others.
+    rows = listed.unionByName(owned, allowMissingColumns=True)
+    return per_key(rows, ["customer_id"], unbought, _LISTING_GROWTH)
+
+
+def _listed(members: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """Each member with the first ``bought + n`` products of their taste's list, and of everyone's.
+
+    Members fetch whole pages of a list, so that the join moves a row per page and not per place.
+    """
+    depth = F.col("bought") + n
+    readers = members.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    every_page = F.sequence(F.lit(0), F.floor((depth - 1) / _PLACES_PER_ROW))
+    wanted = materialize(readers.withColumn("page", F.explode(every_page)))
+    placed = lists.withColumn("page", F.floor(F.col("place") / _PLACES_PER_ROW))
+    in_use = materialize(wanted.select("taste", "page").distinct())
+    pages = materialize(
+        lookup(placed, in_use, "taste", "page", how="left_semi")
+        .groupBy("taste", "page")
+        .agg(F.collect_list(F.struct("place", "product_id", "support")).alias("entries"))
     )
+    fetched = lookup(wanted, pages, "taste", "page", how="inner")
+    needed = F.filter("entries", lambda entry: entry["place"] < depth)
+    return fetched.select(*members.columns, F.inline(needed))
 
 
 def _tastes(history: DataFrame, products: DataFrame, passes: int) -> DataFrame:
