@@ -15,6 +15,7 @@ from tillhouse.entities import CUSTOMERS, SALES
 from tillhouse.lake import Lake
 from tillhouse.models.matching import probable_duplicates
 from tillhouse.models.recommendations import recommend
+from tillhouse.monitoring.quality import key_conflicts
 from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
 from tillhouse.plans.gold.fact import build_fact, fact_table
@@ -135,3 +136,10 @@ def test_suggestions_fetch_pages_of_a_list_and_not_single_places(large, tmp_path
     best = recommend(Lake(large, str(tmp_path)), frame(large, SALES.schema, rows), day(9).date())
     assert values(best, "customer_id", "product_id") == [("most", str(n)) for n in range(147, 150)]
     assert not any(re.search(r"Join \[.*place#", plan) for _, plan in written)
+
+
+def test_conflicts_are_found_without_grouping_whole_splits(spark, large):
+    conflicts = key_conflicts(versions(large), SALES)
+    assert not re.search(r"hashpartitioning\(.*ingestion_time", plan_of(conflicts))
+    assert values(conflicts) == values(key_conflicts(versions(spark), SALES))
+    assert values(conflicts.where("record_key = '7'"), "spellings") == [3]

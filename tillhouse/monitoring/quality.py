@@ -10,10 +10,11 @@ from tillhouse.entities import SALES, STAMP, Entity
 from tillhouse.functions.text import identifier
 from tillhouse.functions.times import instant, micros_between, month_of
 from tillhouse.operators.ranking import FREQUENCY, histogram, values_at_ranks
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, per_key
 from tillhouse.operators.validation import REASON, accepted, judge, judge_latest
 from tillhouse.operators.versions import cleaned_key, raw_version, reported_key
 from tillhouse.operators.watermarks import DEFAULT_WATERMARK, stamped
+from tillhouse.sources.frames import tasks_for
 from tillhouse.sources.scratch import materialize
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -67,18 +68,32 @@ def key_conflicts(bronze: DataFrame, entity: Entity) -> DataFrame:
     # Few keys are padded, so their spellings are listed apart and the plain one is just noted.
     is_plain = reduce(and_, [F.col(k).cast("string") == identifier(F.col(k)) for k in entity.keys])
     padded = rows.where(~is_plain).select(*entity.keys).distinct().select(*reported_key(entity))
-    per_stamp = (
-        rows.distinct()
-        .groupBy(*reported_key(entity), STAMP)
-        .agg(F.count("*").alias("rows"), F.max(is_plain.cast("int")).alias("plain"))
-    )
+    key = padded.columns
+    # Spark reuses no shuffle whose columns include a constant, as an unused key part is.
+    parts = key[: len(entity.keys)]
+
+    def latest_ties(versions: DataFrame) -> DataFrame:
+        return (
+            versions.distinct()
+            .groupBy(*key, STAMP)
+            .agg(F.count("*").alias("rows"), F.max(is_plain.cast("int")).alias("plain"))
+            .groupBy(*key)
+            .agg(
+                F.max("plain").alias("spellings"),
+                F.max(STAMP).alias("latest_time"),
+                F.max_by("rows", STAMP).alias("tied_rows"),
+            )
+        )
+
     return (
-        per_stamp.unionByName(padded, allowMissingColumns=True)
-        .groupBy(*padded.columns)
+        per_key(rows.select(*reported_key(entity), "*"), parts, latest_ties)
+        .unionByName(padded.withColumn("spellings", F.lit(1)), allowMissingColumns=True)
+        .repartition(tasks_for(rows), *parts)
+        .groupBy(*key)
         .agg(
-            (F.max("plain") + F.count_if(F.isnull(STAMP))).alias("spellings"),
-            F.max(STAMP).alias("latest_time"),
-            F.max_by("rows", STAMP).alias("tied_rows"),
+            F.sum("spellings").alias("spellings"),
+            F.max("latest_time").alias("latest_time"),
+            F.max("tied_rows").alias("tied_rows"),
         )
         .where("spellings > 1 OR tied_rows > 1")
     )
