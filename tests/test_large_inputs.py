@@ -19,6 +19,7 @@ from tillhouse.monitoring.quality import key_conflicts
 from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
 from tillhouse.plans.gold.fact import build_fact, fact_table
+from tillhouse.plans.silver.backfill import after_daily_runs
 from tillhouse.reports.sales import cube
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.replay import Deliveries
@@ -143,3 +144,11 @@ def test_conflicts_are_found_without_grouping_whole_splits(spark, large):
     assert not re.search(r"hashpartitioning\(.*ingestion_time", plan_of(conflicts))
     assert values(conflicts) == values(key_conflicts(versions(spark), SALES))
     assert values(conflicts.where("record_key = '7'"), "spellings") == [3]
+
+
+def test_a_backfill_does_not_sort_whole_splits(large):
+    daily = curate(versions(large), SALES).selectExpr("*", "string(NULL) AS reject_reason")
+    history = after_daily_runs(materialize(daily), SALES)
+    _, before_shuffle = plan_of(history).split("Exchange")
+    assert "Sort" not in before_shuffle
+    assert values(history, *SALES.schema) == values(daily, *SALES.schema)

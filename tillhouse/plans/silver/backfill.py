@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import STAMP, Entity
 from tillhouse.lake import Lake
+from tillhouse.operators.skew import per_key
 from tillhouse.operators.validation import REASON, accepted, judge, rejected
 from tillhouse.operators.versions import RAW, latest_versions, raw_version
 from tillhouse.operators.watermarks import DEFAULT_WATERMARK, stamped
@@ -25,14 +26,16 @@ def after_daily_runs(daily: DataFrame, entity: Entity) -> DataFrame:
     wins. So two shuffles replace years of runs.
     """
     last = F.max_by(F.struct(*entity.attributes, STAMP), STAMP)
-    return (
-        accepted(daily)
-        .groupBy(*entity.keys)
-        .agg(
+
+    def history(days: DataFrame) -> DataFrame:
+        return days.groupBy(*entity.keys).agg(
             last.alias("last"),
             F.to_date(F.min(STAMP)).alias("first_loaded_on"),
             F.count("*").alias("load_days"),
         )
+
+    return (
+        per_key(accepted(daily), entity.keys, history)
         .select(*entity.keys, "last.*", *LOAD_HISTORY)
         .select(*entity.schema, *LOAD_HISTORY)
     )
