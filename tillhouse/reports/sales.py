@@ -16,7 +16,7 @@ from tillhouse.reports.measures import (
     summed_totals,
     totals_by,
 )
-from tillhouse.sources.frames import tasks_for
+from tillhouse.sources.frames import is_large, tasks_for
 from tillhouse.sources.scratch import materialize
 
 CUBE_ATTRIBUTES = ("order_year", "store_province", "product_category", "sales_channel")
@@ -134,8 +134,9 @@ def cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
         name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_ATTRIBUTES))
     }
+    tasks = [tasks_for(orders, _CUBE_GROWTH)] if is_large(orders) else []
     return (
-        cells.repartition(tasks_for(orders, growth=_CUBE_GROWTH), "customer_id")
+        cells.repartition(*tasks, "customer_id")
         .withColumn("rolled_up", subsets)
         .withColumns(blanked)
         .groupBy("rolled_up", *CUBE_ATTRIBUTES, "customer_id")
