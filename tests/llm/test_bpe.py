@@ -41,6 +41,12 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     )
 
 
+def test_the_plan_does_not_grow_with_the_vocabulary(spark, vocabulary):
+    docs, bare = documents(spark, [(1, "abc")]), Ranks({bytes([byte]): byte for byte in range(256)})
+    small, large = (len(plan_of(encode(docs, ranks))) for ranks in (bare, vocabulary[0]))
+    assert large < 1.1 * small < 50_000
+
+
 @settings(deadline=None, database=None)
 @given(word=st.text("abehnst", min_size=1, max_size=200))
 def test_long_words_merge_like_short_ones(vocabulary, word):

@@ -4,7 +4,7 @@ Words are distinct within a block and not across the corpus. That repeats some m
 shuffling every word of every text to its encoding and back.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import chain
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.bpe.ranks import Ranks
 from tillhouse.llm.bpe.splitting import Seams, character_classes, split_words
@@ -27,12 +28,14 @@ _BLOCK = """doc_ids array<bigint>, texts array<array<int>>,
     words array<array<smallint>>, known_ids array<array<int>>"""
 
 
-def word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def word_blocks(
+    docs: DataFrame, ranks: Ranks, tables: Mapping[str, pa.Array], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """One row per block of whole documents.
 
     ``words`` holds each distinct word as an array of bytes, and ``texts`` each document as
     positions in ``words``. A word has ``known_ids`` if it is a token as it stands, or too long to
-    fold.
+    fold. Each of the ``tables`` is one more array column, the same in every block.
     """
     classes = character_classes()
     # A part of a word may stand for a token only if merging would have made that token too.
@@ -42,14 +45,20 @@ def word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -
         seams = Seams(ranks.by_token) if may_cut else None
         chunks, split = text_chunks(batches), partial(split_words, classes=classes, seams=seams)
         for first in chunks:
-            yield _block(chain([first], chunks), ranks, split, block_bytes)
+            yield _block(chain([first], chunks), ranks, tables, split, block_bytes)
 
     text = F.make_valid_utf8(or_empty("text")).alias("text")
-    return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(gather, _BLOCK)
+    kinds = {name: from_arrow_type(table.type).simpleString() for name, table in tables.items()}
+    schema = ", ".join([_BLOCK, *(f"{name} array<{kind}>" for name, kind in kinds.items())])
+    return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(gather, schema)
 
 
 def _block(
-    chunks: Iterator[pa.RecordBatch], ranks: Ranks, split: Callable, block_bytes: int
+    chunks: Iterator[pa.RecordBatch],
+    ranks: Ranks,
+    tables: Mapping[str, pa.Array],
+    split: Callable,
+    block_bytes: int,
 ) -> pa.RecordBatch:
     doc_ids, texts, words = _numbered_words(chunks, split, block_bytes)
     packed = Packed(words)
@@ -58,6 +67,7 @@ def _block(
         "texts": texts,
         "words": as_lists(np.frombuffer(packed.data, np.uint8).astype(np.int16), packed.offsets),
         "known_ids": _known_ids(words, ranks),
+        **tables,
     }
     # The executor needs its memory most while this process waits for the block to be folded.
     pa.default_memory_pool().release_unused()

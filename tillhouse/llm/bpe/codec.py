@@ -1,4 +1,4 @@
-"""Encoding and decoding with Spark's higher-order functions and literal tables, without a shuffle.
+"""Encoding and decoding with Spark's higher-order functions and lookup tables, without a shuffle.
 
 Every row is encoded on its own, whatever its id. A null or empty text has no ids. Special tokens
 are ordinary text, and bytes that are not valid UTF-8 are read as the replacement character.
@@ -8,12 +8,15 @@ import base64
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe.blocks import BLOCK_BYTES, word_blocks
 from tillhouse.llm.bpe.ranks import ID_BITS, Ranks
 from tillhouse.llm.expressions import let
+from tillhouse.llm.packed import offsets_of, rows_as_lists
 
 # Stands for the ends of a word, and for the rank of a pair that does not merge.
 _NONE = (1 << ID_BITS) - 1
@@ -22,20 +25,22 @@ _BUCKETS = 32749
 
 
 def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For every row: ``doc_id`` and the ``ids`` of its text."""
+    """For every row: ``doc_id`` and the ``ids`` of its text.
 
-    def encoded_words(rank_map: Column) -> Column:
-        def encoded(word: Column, known_ids: Column) -> Column:
-            return F.coalesce(known_ids, _fold(word, _first_cells(ranks), rank_map))
+    The merge tables come with each block, as data. As literals they would add megabytes to every
+    copy and every description of the plan, which Spark keeps long after the job.
+    """
 
-        return F.zip_with("words", "known_ids", encoded)
+    def encoded(word: Column, known_ids: Column) -> Column:
+        return F.coalesce(known_ids, _fold(word, F.col("first_cells"), F.col("rank_map")))
 
     def encoded_texts(words: Column) -> Column:
         return F.transform("texts", lambda text: F.flatten(F.transform(text, lambda at: words[at])))
 
-    ids = let(let(_rank_map(ranks), encoded_words), encoded_texts)
+    tables = {"first_cells": _first_cells(ranks), "rank_map": _rank_map(ranks)}
+    ids = let(F.zip_with("words", "known_ids", encoded), encoded_texts)
     documents = F.arrays_zip(F.col("doc_ids").alias("doc_id"), ids.alias("ids"))
-    return word_blocks(docs, ranks, block_bytes).select(F.inline(documents))
+    return word_blocks(docs, ranks, tables, block_bytes).select(F.inline(documents))
 
 
 def decode(ids: str | Column, ranks: Ranks) -> Column:
@@ -104,24 +109,23 @@ def _fold(word: Column, first_cells: Column, rank_map: Column) -> Column:
     return F.aggregate(word, unmerged, step, tokens)
 
 
-def _first_cells(ranks: Ranks) -> Column:
+def _first_cells(ranks: Ranks) -> pa.ListArray:
     """What the fold starts with for each byte, by the next byte or the word's end."""
-    known, singles = ranks.by_token, [bytes([byte]) for byte in range(256)]
-
-    def cells(byte: bytes) -> list[int]:
-        pair_ranks = [*(known.get(byte + following, _NONE) for following in singles), _NONE]
-        return [rank << 2 * ID_BITS | known[byte] for rank in pair_ranks]
-
-    return _literal(list(map(cells, singles)), "array<array<bigint>>")
-
-
-def _rank_map(ranks: Ranks) -> Column:
-    buckets = [[] for _ in range(_BUCKETS)]
-    for (left, right), rank in ranks.merges().items():
-        pair = left << ID_BITS | right
-        buckets[pair % _BUCKETS].append((pair, rank))
-    maps = _literal(list(map(dict, buckets)), "array<map<string, bigint>>")
-    return maps.cast("array<map<bigint, bigint>>")
+    pair_ranks = np.full((256, 257), _NONE, np.int64)
+    for token, rank in ranks.by_token.items():
+        if len(token) == 2:
+            pair_ranks[token[0], token[1]] = rank
+    singles = np.array([ranks.by_token[bytes([byte])] for byte in range(256)])
+    return rows_as_lists(pair_ranks << 2 * ID_BITS | singles[:, None])
+
+
+def _rank_map(ranks: Ranks) -> pa.MapArray:
+    left, right, merged = np.fromiter(ranks.merges(), (np.int64, 3)).T
+    pairs = left << ID_BITS | right
+    buckets = pairs % _BUCKETS
+    offsets = offsets_of(np.bincount(buckets, minlength=_BUCKETS)).astype(np.int32)
+    order = np.argsort(buckets, kind="stable")
+    return pa.MapArray.from_arrays(offsets, pairs[order], merged[order])
 
 
 def _literal(value: object, kind: str) -> Column:

@@ -2,7 +2,7 @@
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -30,15 +30,15 @@ class Ranks:
         by_rank = {rank: token for token, rank in self.by_token.items()}
         return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
 
-    def merges(self) -> dict[tuple[int, int], int]:
-        """For every two tokens that spell a third, the rank of that one."""
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """For every two tokens that spell a third, the ranks of all three."""
         known = self.by_token
-        return {
-            (known[token[:cut]], known[token[cut:]]): rank
+        return (
+            (known[token[:cut]], known[token[cut:]], rank)
             for token, rank in known.items()
             for cut in range(1, len(token))
             if token[:cut] in known and token[cut:] in known
-        }
+        )
 
     def merge_long_word(self, word: bytes) -> list[int]:
         """The ids of one word, in time n log n where folding takes n squared."""
