@@ -1,6 +1,7 @@
 """The routes that large inputs take, on a few made-up rows that a setting declares large."""
 
 import re
+import uuid
 from unittest import mock
 
 import pytest
@@ -18,7 +19,7 @@ from tillhouse.models.recommendations import recommend
 from tillhouse.monitoring.quality import key_conflicts
 from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
-from tillhouse.plans.gold.fact import build_fact, fact_table
+from tillhouse.plans.gold.fact import build_fact, fact_table, with_flags
 from tillhouse.plans.silver.backfill import after_daily_runs
 from tillhouse.reports.sales import cube
 from tillhouse.sources.scratch import materialize
@@ -53,6 +54,19 @@ def versions(session):
     return materialize(bronze(session, SALES, *rows, order("3", None)).coalesce(2))
 
 
+def shuffled_rows(rows):
+    """Run the rows' plan, and count what it shuffles."""
+    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    rows.write.format("noop").save(mode="append")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_the_spellings_of_names_are_not_broadcast(spark, written):
     people = [customer(n, day(1), f"Anna Mart{v}n", f"{n}@example.com") for n, v in enumerate("iy")]
     pairs = probable_duplicates(bronze(spark, CUSTOMERS, *people), frame(spark, SALES.schema, []))
@@ -109,6 +123,20 @@ def test_the_fact_is_not_shuffled_for_ids_that_small_dimensions_lack(spark, tmp_
     assert values(fact_table(lake).read(), "has_customer") == [False] * 5000
 
 
+def test_only_orders_that_may_use_an_unknown_id_are_shuffled(spark, large):
+    def flagged(session):
+        ids = {"customer": "nullif(id, 0)", "product": "id % 1000", "store": "id % 500"}
+        orders = session.range(3000).selectExpr("id", *(f"string({ids[d]}) {d}_id" for d in ids))
+        lacking = [("customer", None), ("customer", "7"), ("product", "7"), ("store", "9")]
+        unknown = frame(session, {"dimension": "string", "id": "string"}, lacking)
+        return with_flags(materialize(orders), materialize(unknown))
+
+    expected = [(n, n != 7, n % 1000 != 7, n % 500 != 9) for n in range(3000)]
+    for fact in map(flagged, (spark, large)):
+        assert sorted(values(fact, "id", "has_customer", "has_product", "has_store")) == expected
+        assert shuffled_rows(fact) < 100
+
+
 def test_a_stream_shuffles_orders_in_their_raw_form_only(large, tmp_path):
     job = LiveRevenue(Lake(large, str(tmp_path)))
     news = job.news(job.prepare(versions(large)), job.orders.read_or_empty())

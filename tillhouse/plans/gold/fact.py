@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import SALES
 from tillhouse.functions.numbers import finite_sum
 from tillhouse.lake import Lake
+from tillhouse.operators.sieve import sift
 from tillhouse.operators.skew import fits_broadcast, lookup
 from tillhouse.operators.validation import REASON, judge_latest
 from tillhouse.operators.watermarks import stamped
@@ -73,20 +74,42 @@ def with_flags(
 ) -> DataFrame:
     """Flag orders by the unknown ids, which unlike large dimensions mostly fit a broadcast.
 
-    A ``small`` dimension is asked itself, since it may lack any number of ids.
+    If they do not, only the orders that may use one of them are shuffled. A ``small`` dimension is
+    asked itself, since it may lack any number of ids.
     """
-    fact = orders
-    for dimension in DIMENSIONS:
-        key = dimension.key
-        if small and dimension in small:
-            ids = small[dimension].select(key, F.lit(True).alias("found")).distinct()
-            matched = fact.join(F.broadcast(ids), key, "left")
-            flag = F.isnotnull("found") | F.isnull(key)
-        else:
-            ids = unknown.where(F.col("dimension") == dimension.name).toDF("missed", key)
-            matched, flag = lookup(fact, ids, key, keys_from=orders), F.isnull("missed")
-        fact = matched.select(*fact.columns, flag.alias(f"has_{dimension.name}"))
-    return fact
+    small = small or {}
+    lacking = {
+        dimension: unknown.where(F.col("dimension") == dimension.name).toDF("missed", dimension.key)
+        for dimension in DIMENSIONS
+        if dimension not in small
+    }
+    if not lacking or fits_broadcast(unknown):
+        fact = _looked_up(orders, lacking, orders)
+    else:
+        suspects, known = [], orders
+        for dimension, ids in lacking.items():
+            maybe, known = sift(known, ids, dimension.key)
+            suspects.append(maybe)
+        fact = _looked_up(reduce(DataFrame.unionByName, suspects), lacking, orders)
+        fact = fact.unionByName(known.withColumns({_flag(d): F.lit(True) for d in lacking}))
+    for dimension, members in small.items():
+        ids = members.select(dimension.key, F.lit(True).alias("found")).distinct()
+        flag = (F.isnotnull("found") | F.isnull(dimension.key)).alias(_flag(dimension))
+        fact = fact.join(F.broadcast(ids), dimension.key, "left").select(*fact.columns, flag)
+    return fact.select(*orders.columns, *map(_flag, DIMENSIONS))
+
+
+def _looked_up(
+    orders: DataFrame, lacking: Mapping[Dimension, DataFrame], keys_from: DataFrame
+) -> DataFrame:
+    for dimension, ids in lacking.items():
+        matched = lookup(orders, ids, dimension.key, keys_from=keys_from)
+        orders = matched.select(*orders.columns, F.isnull("missed").alias(_flag(dimension)))
+    return orders
+
+
+def _flag(dimension: Dimension) -> str:
+    return f"has_{dimension.name}"
 
 
 def orphan_keys(sales: DataFrame, bronze: Mapping[Dimension, DataFrame]) -> DataFrame:
