@@ -111,6 +111,16 @@ def test_an_upsert_shuffles_only_rows_that_may_be_replaced(large, tmp_path, writ
     assert large.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_finding_replaced_rows_does_not_shuffle_every_stored_key(large, tmp_path):
+    table = Lake(large, str(tmp_path)).keyed("silver", "kept", {"id": "bigint", "n": "int"}, ["id"])
+    table.replace(large.range(5000).selectExpr("nullif(id, 4990) AS id", "1 AS n"))
+    batch = materialize(large.range(4980, 5020, 1, 4).selectExpr("nullif(id, 4985) AS id"))
+    expected = [n for n in range(4980, 5000) if n not in (4985, 4990)]
+    assert values(table.replaced_by(batch), "id") == expected
+    assert values(table.replaced_by(batch.selectExpr("int(id) AS id")), "id") == expected
+    assert shuffled_rows(table.replaced_by(batch)) < 200
+
+
 def test_the_fact_is_not_shuffled_for_ids_that_small_dimensions_lack(spark, tmp_path, written):
     lake = Lake(spark, str(tmp_path))
     orders = curate(bronze(spark, SALES, order("a", day(1))), SALES).crossJoin(spark.range(5000))
