@@ -2,6 +2,9 @@
 
 import re
 import uuid
+from collections import Counter
+from contextlib import ExitStack
+from itertools import combinations
 from unittest import mock
 
 import pytest
@@ -17,6 +20,7 @@ from tillhouse.lake import Lake
 from tillhouse.models.matching import probable_duplicates
 from tillhouse.models.recommendations import recommend
 from tillhouse.monitoring.quality import key_conflicts
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
 from tillhouse.plans.gold.fact import build_fact, fact_table, with_flags
@@ -67,6 +71,22 @@ def shuffled_rows(rows):
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def with_largest_task(session, action):
+    """The action's result, and the most rows that one of its tasks read."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    result = action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs, read = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)), []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 1000)
+        for task in (tasks.apply(n).taskMetrics().get() for n in range(tasks.size())):
+            read.append(task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead())
+    return result, max(read)
+
+
 def test_the_spellings_of_names_are_not_broadcast(spark, written):
     people = [customer(n, day(1), f"Anna Mart{v}n", f"{n}@example.com") for n, v in enumerate("iy")]
     pairs = probable_duplicates(bronze(spark, CUSTOMERS, *people), frame(spark, SALES.schema, []))
@@ -190,3 +210,36 @@ def test_a_backfill_does_not_sort_whole_splits(large):
     _, before_shuffle = plan_of(history).split("Exchange")
     assert "Sort" not in before_shuffle
     assert values(history, *SALES.schema) == values(daily, *SALES.schema)
+
+
+@pytest.mark.parametrize("first_basket", [3, 30], ids=["ordinary", "large"])
+def test_item_sets_are_counted_in_tasks_of_bounded_size(spark, first_basket):
+    baskets, counts = {}, Counter()
+    for n in range(36_000):
+        baskets.setdefault(n // 3 if n >= first_basket else 0, set()).add(n % 35_900)
+    for items in baskets.values():
+        counts.update(part for size in range(3) for part in combinations(sorted(items), size))
+
+    session = spark.newSession()
+    session.conf.set(settings.TASK_BYTES, "24000")
+    usual = session.conf.getAll
+    rows = session.range(0, 36_000, 1, 12).selectExpr(
+        f"if(id >= {first_basket}, id div 3, 0) AS basket", "id % 35900 AS item"
+    )
+    found, most_rows = with_largest_task(
+        session, lambda: values(frequent_sets(rows, ["basket"], "item", 2, 2))
+    )
+    assert found == sorted((list(items), n) for items, n in counts.items() if n >= 2)
+    assert most_rows < 36_000 / 4
+    assert session.conf.getAll == usual
+
+
+def test_settings_stay_until_the_last_of_overlapping_blocks_ends(large):
+    name = "spark.sql.shuffle.partitions"
+    usual = large.conf.get(name)
+    with ExitStack() as first:
+        first.enter_context(settings.overridden_jointly(large, {name: "30"}))
+        with settings.overridden_jointly(large, {name: "50"}):
+            first.close()
+            assert large.conf.get(name) == "50"
+    assert large.conf.get(name) == usual

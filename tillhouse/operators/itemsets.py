@@ -10,6 +10,7 @@ listing any. The largest, such as a catch-all account's, are: each item just car
 of them that holds it, and a set lies in those whose bits all its items have.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse import settings
 from tillhouse.operators.ranking import RANK, top
 from tillhouse.operators.skew import lookup
+from tillhouse.sources.frames import bounded_tasks, is_large
 from tillhouse.sources.scratch import materialize
 
 ORDINARY_BASKET = 16
@@ -42,10 +44,36 @@ def frequent_sets(
     """
     contents = materialize(rows.select(*basket, F.col(item).alias("item")))
     sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > ordinary_basket))
-    if large.isEmpty():
-        return _subset_counts(contents, basket, max_size).where(F.col("baskets") >= min_baskets)
+    with bounded_tasks(contents):
+        baskets, largest, growth = _measured(sizes, max_size, ordinary_basket)
+    is_frequent = F.col("baskets") >= min_baskets
+    with bounded_tasks(contents, growth):
+        if largest <= ordinary_basket:
+            return materialize(_subset_counts(contents, basket, max_size).where(is_frequent))
+        large = materialize(sizes.where(F.col("size") > ordinary_basket))
+        found = _size_by_size(contents, large, basket, min_baskets, max_size)
+    everything = rows.sparkSession.range(1).select(
+        F.array().alias("items"), F.lit(baskets).cast("bigint").alias("baskets")
+    )
+    return reduce(DataFrame.unionByName, found, everything.where(is_frequent))
+
+
+def _measured(sizes: DataFrame, max_size: int, ordinary_basket: int) -> tuple[int, int, int]:
+    """The number of baskets, the size of the largest, and the sets listed per input row."""
+    size, subsets, of_size = F.col("size"), F.lit(1), F.lit(1)
+    for picked in range(max_size):
+        of_size = of_size * (size - picked) / (picked + 1)
+        subsets += of_size
+    listed = F.when(size <= ordinary_basket, subsets).otherwise(size)
+    totals = sizes.agg(F.count("*"), F.max(size), F.sum(listed) / F.sum(size))
+    baskets, largest, growth = totals.first()
+    return baskets, largest or 0, math.ceil(growth or 1)
+
 
+def _size_by_size(
+    contents: DataFrame, large: DataFrame, basket: Sequence[str], min_baskets: int, max_size: int
+) -> list[DataFrame]:
+    """The stored frequent sets of each size from one up, where some baskets are ``large``."""
     ordinary = lookup(contents, large, *basket, how="left_anti")
     counted = materialize(_subset_counts(ordinary, basket, max_size))
     in_large = lookup(contents, large, *basket, how="inner")
@@ -57,14 +85,13 @@ def frequent_sets(
 
     # ``held`` has a row for each listing basket and each set of the current size that it contains.
     held = ranked.where(F.isnull(RANK)).select("basket", F.array("item").alias("items"))
-    everything = sizes.agg(F.array().alias("items"), F.count("*").alias("baskets"))
-    found = [everything.where(F.col("baskets") >= min_baskets)]
+    found = []
     for size in range(1, max_size + 1):
         if size > 1:
             held = extended(materialize(lookup(held, found[-1], "items", how="left_semi")), size)
         counts = _total_counts(counted.where(F.size("items") == size), held, spared, size)
         found.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-    return reduce(DataFrame.unionByName, found)
+    return found
 
 
 def extended(parents: DataFrame, size: int) -> DataFrame:
@@ -96,7 +123,10 @@ def _subset_counts(contents: DataFrame, basket: Sequence[str], max_size: int) ->
     """Count the subsets of baskets that are known to be small."""
     # Each step picks one of the items after the last pick, or the closing null to stop.
     closed = F.array_append(F.sort_array(F.collect_set("item")), F.lit(None))
-    rows = contents.repartition(*basket).groupBy(*basket).agg(closed.alias("rest")).select("rest")
+    # Left to itself, Spark would size these tasks by their baskets and not by the many subsets.
+    tasks = [settings.shuffle_partitions(contents.sparkSession)] if is_large(contents) else []
+    baskets = contents.repartition(*tasks, *basket).groupBy(*basket)
+    rows = baskets.agg(closed.alias("rest")).select("rest")
     picks = [f"item_{number}" for number in range(max_size)]
     rest = F.slice("rest", F.least(F.col("position") + 2, F.size("rest")), F.size("rest"))
     for pick in picks:
