@@ -15,11 +15,12 @@ from tests.comparing import plan_of, values
 from tests.sample_data import bronze, customer, day, frame, order
 from tillhouse import settings
 from tillhouse.datasets import Dataset
-from tillhouse.entities import CUSTOMERS, SALES
+from tillhouse.entities import CUSTOMERS, SALES, STAMP
+from tillhouse.functions.times import instant
 from tillhouse.lake import Lake
 from tillhouse.models.matching import probable_duplicates
 from tillhouse.models.recommendations import recommend
-from tillhouse.monitoring.quality import key_conflicts
+from tillhouse.monitoring.quality import key_conflicts, quarantine_recovery
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.validation import curate
 from tillhouse.operators.versions import counted_latest_versions, latest_versions
@@ -243,3 +244,19 @@ def test_settings_stay_until_the_last_of_overlapping_blocks_ends(large):
             first.close()
             assert large.conf.get(name) == "50"
     assert large.conf.get(name) == usual
+
+
+def test_repairs_are_found_in_tasks_of_bounded_size(large):
+    rows = large.range(0, 24_000, 1, 12).select(
+        F.expr("string(id div 2)").alias("order_id"),
+        *[F.lit("1").alias(name) for name in SALES.attributes if name != "order_amount"],
+        F.expr("if(id % 8 = 0, '0', '5')").alias("order_amount"),
+        F.when(F.col("id") % 2 == 0, instant(day(1))).otherwise(instant(day(2))).alias(STAMP),
+    )
+    with settings.overridden(large, {settings.TASK_BYTES: "16000"}):
+        found, most_rows = with_largest_task(
+            large, lambda: values(quarantine_recovery(rows, SALES))
+        )
+    repair = (2, 1, day(1), day(1), day(2), "order_amount")
+    assert found == sorted((str(n), *repair) for n in range(0, 12_000, 4))
+    assert most_rows < 24_000 / 4
